@@ -1,0 +1,186 @@
+"""The reports over a data folder, from its stored silver and gold tables or else straight from its inputs."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.analytics import affidavits, census, dashboard, elections, estimates, explorer, profiling
+from tallyhouse.layers import Layers
+from tallyhouse.operators.frames import project
+from tallyhouse.schemas import CANDIDATE_KEY, GOLD_IDS
+from tallyhouse.session import scratch_folder, side_by_side
+
+
+def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures: candidates, constituencies, states and the party with most wins."""
+    return dashboard.headline_figures(Layers(spark, data_dir).features)
+
+
+def dashboard_party_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten parties with most wins, among those with five or more candidates."""
+    return dashboard.parties_by_wins(Layers(spark, data_dir).features)
+
+
+def dashboard_filter_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The states and parties that the explorer offers as filters."""
+    return dashboard.filter_lists(Layers(spark, data_dir).features)
+
+
+def party_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen parties with the best win rate, among those with ten or more candidates."""
+    return dashboard.parties_by_win_rate(Layers(spark, data_dir).features)
+
+
+def criminal_record_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The win rates of candidates with and without declared criminal cases."""
+    return dashboard.win_rates_by_criminal_record(Layers(spark, data_dir).features)
+
+
+def education_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The education levels by the win rate of their candidates."""
+    return dashboard.win_rates_by_education(Layers(spark, data_dir).features)
+
+
+def explorer_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second page of 25 among the independent candidates of 2019."""
+    request = explorer.PageRequest(party="IND", year=2019, page=2, per_page=25)
+    return explorer.page_of(Layers(spark, data_dir).features, request)
+
+
+def explorer_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 200 matches of a pattern in the candidate and seat names of one state."""
+    request = explorer.PageRequest(state="Varundesh", search=r"^dr\.|pur|van", per_page=200)
+    shown = [*GOLD_IDS, *CANDIDATE_KEY, "party", "criminal_cases", "education", "won"]
+    return explorer.page_of(project(Layers(spark, data_dir).features, *shown), request)
+
+
+def explorer_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all candidates as numbered pages of JSON records to the shared folder; returns the records."""
+    return explorer.export_pages(Layers(spark, data_dir).features, scratch_folder(spark, "export"))
+
+
+def explorer_display_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The initials, party class and labels that the explorer shows for each candidate."""
+    return explorer.display_rows(Layers(spark, data_dir).features)
+
+
+def candidates_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidates and affidavits of each election year."""
+    layers = Layers(spark, data_dir)
+    return elections.candidates_per_year(layers.results, layers.affidavits)
+
+
+def top_parties_by_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parties that field most candidates: twenty over all years and ten in 2019."""
+    return elections.largest_parties(Layers(spark, data_dir).results, year=2019)
+
+
+def major_party_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The large parties by win rate over all elections, with their mean vote share."""
+    return elections.major_party_performance(Layers(spark, data_dir).results)
+
+
+def state_turnout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The states by their mean voter turnout."""
+    return elections.states_by_turnout(Layers(spark, data_dir).results)
+
+
+def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unevenly winners and losers are represented, in all results and in the training table."""
+    layers = Layers(spark, data_dir)
+    return elections.class_balance(layers.results, layers.features)
+
+
+def affidavit_case_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shares of affidavits that have an outcome, declare criminal cases or declare serious ones."""
+    return affidavits.case_rates(Layers(spark, data_dir).outcomes)
+
+
+def latest_affidavit_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Criminal cases and wealth among the candidates of the most recent election."""
+    return affidavits.latest_snapshot(Layers(spark, data_dir).affidavits)
+
+
+def party_criminal_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen parties with the highest share of candidates who declare criminal cases."""
+    return affidavits.parties_by_criminal_share(Layers(spark, data_dir).outcomes)
+
+
+def outcomes_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win rates and vote shares by criminal record, wealth and education."""
+    return affidavits.outcomes_by_attribute(Layers(spark, data_dir).outcomes)
+
+
+def attribute_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation matrix of criminal cases, assets, liabilities, vote share and winning."""
+    return affidavits.attribute_correlations(Layers(spark, data_dir).outcomes)
+
+
+def top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most populous districts with their literacy and sex ratio."""
+    return census.most_populous(Layers(spark, data_dir).census)
+
+
+def state_literacy_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The states by mean district literacy, with the top and bottom five marked."""
+    return census.states_by_literacy(Layers(spark, data_dir).census)
+
+
+def state_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The census rolled up to states, with plain and population-weighted rates."""
+    return census.state_demographics(Layers(spark, data_dir).census)
+
+
+def literacy_turnout_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State literacy against voter turnout, with the correlation and the least-squares line."""
+    layers = Layers(spark, data_dir)
+    return census.literacy_turnout_fit(layers.census, layers.results)
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type and missing values of every column in the three analysis tables; logs a preview of each."""
+    layers = Layers(spark, data_dir)
+    tables = {
+        "silver_election_results": layers.results,
+        "silver_census": layers.census,
+        "affidavit_outcomes": layers.outcomes,
+    }
+    side_by_side(spark, *(partial(profiling.log_preview, name, table) for name, table in tables.items()))
+    return profiling.column_profile(tables)
+
+
+def descriptive_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, spread and exact quartiles of the result and census measures and of declared assets."""
+    layers = Layers(spark, data_dir)
+    return profiling.descriptive_statistics(layers.results, layers.census, layers.outcomes)
+
+
+def vote_share_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vote shares of winners and other candidates in 40 common bins."""
+    return profiling.vote_share_histogram(Layers(spark, data_dir).results)
+
+
+def log_asset_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared assets on a logarithmic scale in 40 bins."""
+    return profiling.log_asset_histogram(Layers(spark, data_dir).outcomes)
+
+
+def literacy_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District literacy rates in 30 bins."""
+    return profiling.literacy_histogram(Layers(spark, data_dir).census)
+
+
+def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The density curves of vote share, declared assets and literacy, at 200 points each."""
+    layers = Layers(spark, data_dir)
+    return profiling.density_curves(layers.results, layers.census, layers.outcomes)
+
+
+def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated numbers of distinct constituencies, candidate names and parties, per year and overall."""
+    return estimates.distinct_counts(Layers(spark, data_dir).results)
+
+
+def approx_asset_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated quartiles and top tail of declared assets, per election and party."""
+    return estimates.asset_quantiles(Layers(spark, data_dir).affidavits)

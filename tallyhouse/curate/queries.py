@@ -1,0 +1,104 @@
+"""Silver and gold jobs over a data folder. They write to a new warehouse in the shared folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.curate import corrections, gold, spellings
+from tallyhouse.ingest.results import delivered_results
+from tallyhouse.layers import Layers
+from tallyhouse.schemas import (
+    BRONZE_AFFIDAVITS,
+    BRONZE_CENSUS,
+    BRONZE_RESULTS,
+    SILVER_AFFIDAVITS,
+    SILVER_CENSUS,
+    SILVER_RESULTS,
+    TableSpec,
+)
+from tallyhouse.session import side_by_side
+from tallyhouse.warehouse import Warehouse
+
+
+def _promoted(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    warehouse = Warehouse.scratch(spark)
+    Layers(spark, data_dir).promote(spec, warehouse)
+    return warehouse.read(spec)
+
+
+def silver_election_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promote the results: clean names, standard parties, one row per candidate and contest."""
+    return _promoted(spark, data_dir, SILVER_RESULTS)
+
+
+def silver_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promote the populated census districts, with standard names and their five rates."""
+    return _promoted(spark, data_dir, SILVER_CENSUS)
+
+
+def silver_affidavits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promote the affidavits: clean names, education levels, case and wealth flags, no repeats."""
+    return _promoted(spark, data_dir, SILVER_AFFIDAVITS)
+
+
+def upsert_result_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivered results into the silver table; returns the table with each row's action."""
+    layers, warehouse = Layers(spark, data_dir), Warehouse.scratch(spark)
+    inputs = layers.inputs
+
+    def read_corrections() -> DataFrame:
+        delivered = delivered_results(inputs.read("landed_files"), inputs.headers["results"])
+        return corrections.latest_corrections(delivered, inputs.parties)
+
+    incoming, _ = side_by_side(spark, read_corrections, lambda: layers.promote(SILVER_RESULTS, warehouse))
+    return corrections.merge_corrections(warehouse, incoming)
+
+
+def gold_candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the feature table for training and dashboards; returns it as stored."""
+    return gold.build_candidate_features(Warehouse.scratch(spark), *Layers(spark, data_dir).silver)
+
+
+def gold_state_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the feature table of all candidates with state-level census means; returns it as stored."""
+    return gold.build_state_features(Warehouse.scratch(spark), *Layers(spark, data_dir).silver)
+
+
+def gold_state_features_one_year(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
+    """Store silver, then build the state-level features from only that year's partitions."""
+    warehouse = Warehouse.scratch(spark)
+    Layers(spark, data_dir).promote_all(warehouse)
+    return gold.build_state_features(warehouse, *gold.stored_silver(warehouse), year=year)
+
+
+def affidavit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every affidavit with its election outcome, where one is found."""
+    return Layers(spark, data_dir).outcomes
+
+
+def census_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The census names and codes, with codes that were filed as names moved back."""
+    return corrections.repair_census_codes(Layers(spark, data_dir).bronze(BRONZE_CENSUS))
+
+
+def clean_name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw spelling of a place or candidate with the cleaned name that it becomes."""
+    layers = Layers(spark, data_dir)
+    specs = {"results": BRONZE_RESULTS, "affidavits": BRONZE_AFFIDAVITS, "census": BRONZE_CENSUS}
+    return spellings.name_spellings({source: layers.bronze(spec) for source, spec in specs.items()})
+
+
+def education_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared education with its level, one of eight."""
+    return spellings.education_spellings(Layers(spark, data_dir).bronze(BRONZE_AFFIDAVITS))
+
+
+def party_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every party spelling with its standard name and use, to find gaps in the alias table."""
+    layers = Layers(spark, data_dir)
+    bronze = layers.bronze(BRONZE_RESULTS), layers.bronze(BRONZE_AFFIDAVITS)
+    return spellings.party_spellings(*bronze, layers.inputs.parties)
+
+
+def state_name_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all three sources per standard state name, and the states without a census."""
+    layers = Layers(spark, data_dir)
+    return spellings.state_alignment(*layers.silver, layers.inputs.states)

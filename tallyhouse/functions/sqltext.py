@@ -1,0 +1,41 @@
+"""Safe spelling of names and values inside Spark SQL expressions."""
+
+import re
+from collections.abc import Iterable, Mapping
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: str | int | float | None) -> str:
+    """The SQL constant for a Python value; any text is safe, including quotes and ``${...}``."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, float):
+        return f"double('{value!r}')"
+    if isinstance(value, str):
+        return "'" + re.sub(r"[\\'$\x00-\x1f]", lambda found: f"\\u{ord(found[0]):04x}", value) + "'"
+    return str(value)
+
+
+def literal_list(values: Iterable) -> str:
+    return ", ".join(map(literal, values))
+
+
+def text_array(values: Iterable[str]) -> str:
+    return f"CAST(array({literal_list(values)}) AS array<string>)"
+
+
+def text_map(pairs: Mapping[str, str]) -> str:
+    return f"map_from_arrays({text_array(pairs.keys())}, {text_array(pairs.values())})"
+
+
+def names_that_hold(conditions: Mapping[str, str]) -> str:
+    """The names whose condition is true, as an array in the given order."""
+    named = ", ".join(f"if({condition}, {literal(name)}, NULL)" for name, condition in conditions.items())
+    return f"array_compact(array({named}))"
+
+
+def none_null(columns: Iterable[str]) -> str:
+    return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"

@@ -1,0 +1,132 @@
+"""Loads and delivery audits over a data folder. Loads write to a new warehouse in the shared folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.ingest import affidavits, audits, census, opendata, results
+from tallyhouse.operators.frames import project
+from tallyhouse.schemas import (
+    AFFIDAVIT_FIELDS,
+    BRONZE_AFFIDAVITS,
+    BRONZE_CENSUS,
+    BRONZE_RESULTS,
+    CANDIDATE_KEY,
+    CENSUS_FIELDS,
+    FILE_PLACE,
+    PAGE_PLACE,
+    RESULT_FIELDS,
+)
+from tallyhouse.session import side_by_side
+from tallyhouse.sources import csv_files, html_pages, json_pages, landing, sheets
+from tallyhouse.sources.inputs import Inputs
+from tallyhouse.warehouse import Warehouse
+
+
+def ingest_election_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed results exports; returns the bronze rows as stored."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    results.load_results(warehouse, inputs.read("landed_files"), inputs.headers["results"])
+    return project(warehouse.read(BRONZE_RESULTS), *FILE_PLACE, *RESULT_FIELDS, "source_file")
+
+
+def ingest_census_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the district lines of the census spreadsheets; returns the bronze rows as stored."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    census.load_census_sheets(warehouse, inputs.read("census_sheets"), inputs.headers["census"])
+    return project(warehouse.read(BRONZE_CENSUS), "sheet_id", "row_no", *CENSUS_FIELDS, "source_file")
+
+
+def ingest_census_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the district lines of the census CSV files; returns the bronze rows as stored."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    census.load_census_files(warehouse, inputs.read("landed_files"), inputs.headers["census"])
+    return project(warehouse.read(BRONZE_CENSUS), *FILE_PLACE, *CENSUS_FIELDS, "source_file")
+
+
+def ingest_affidavit_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the affidavit exports, with amounts in rupees; returns the bronze rows as stored."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    affidavits.load_affidavit_files(warehouse, inputs.read("landed_files"), inputs.headers["affidavits"])
+    return project(warehouse.read(BRONZE_AFFIDAVITS), *FILE_PLACE, *AFFIDAVIT_FIELDS, "source_file")
+
+
+def ingest_affidavit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the candidates of all linked constituency pages; returns the bronze rows as stored."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    affidavits.load_affidavit_pages(warehouse, inputs.read("affidavit_pages"), inputs.headers["affidavits"])
+    stored = warehouse.read(BRONZE_AFFIDAVITS)
+    return project(stored, *PAGE_PLACE, *AFFIDAVIT_FIELDS, "source_url", "source_file")
+
+
+def ingest_opendata_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each known open dataset into its table; returns one row per record and field."""
+    responses = Inputs(spark, data_dir).read("opendata_pages")
+    records = opendata.load_opendata_pages(Warehouse.scratch(spark), responses)
+    return opendata.long_form(records, "pull_id", "source_record_no AS record_no")
+
+
+def ingest_opendata_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the open-data exports into the catch-all table; returns one row per record and header."""
+    files = Inputs(spark, data_dir).read("landed_files")
+    return opendata.long_form(opendata.load_opendata_files(Warehouse.scratch(spark), files), *FILE_PLACE)
+
+
+def append_new_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add delivered candidates to a copy of the loaded results; returns what became of each incoming row."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    incoming, _ = side_by_side(
+        spark,
+        lambda: results.delivered_results(inputs.read("landed_files"), inputs.headers["results"]),
+        lambda: warehouse.table(BRONZE_RESULTS).replace(inputs.read("election_results")),
+    )
+    judged = results.append_new_candidates(warehouse, incoming)
+    return project(judged, *FILE_PLACE, *CANDIDATE_KEY, "votes", "action")
+
+
+def landed_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load, text encoding and size of every landed file."""
+    return landing.file_catalog(Inputs(spark, data_dir).read("landed_files"))
+
+
+def landed_csv_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered records of all recognised CSV deliveries, every cell as text."""
+    files = landing.of_kinds(Inputs(spark, data_dir).read("landed_files"), list(landing.NAME_PATTERNS))
+    return project(csv_files.csv_records(files), *FILE_PLACE, "cells", "overlong")
+
+
+def landed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing columns and unknown headers of each delivery."""
+    inputs = Inputs(spark, data_dir)
+    return audits.schema_drift(inputs.read("landed_files"), inputs.headers)
+
+
+def number_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per numeric results column, the delivered cells that are lost in conversion."""
+    inputs = Inputs(spark, data_dir)
+    return audits.number_losses(inputs.read("landed_files"), inputs.headers["results"])
+
+
+def parse_declared_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every written amount in the affidavit exports with its value in whole rupees."""
+    inputs = Inputs(spark, data_dir)
+    return audits.money_spellings(inputs.read("landed_files"), inputs.headers["affidavits"])
+
+
+def sheet_header_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header row of each census spreadsheet."""
+    inputs = Inputs(spark, data_dir)
+    return sheets.detect_headers(inputs.read("census_sheets"), inputs.headers["census"])
+
+
+def constituency_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The constituency links of the crawled index pages and the page fetched for each."""
+    return html_pages.constituency_links(Inputs(spark, data_dir).read("affidavit_pages"))
+
+
+def candidate_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the candidate tables on the crawled constituency pages."""
+    return html_pages.candidate_table_rows(Inputs(spark, data_dir).read("affidavit_pages"))
+
+
+def opendata_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each open-data pull got, against the total that it announced."""
+    return json_pages.pull_completeness(Inputs(spark, data_dir).read("opendata_pages"))

@@ -1,0 +1,104 @@
+"""The bronze, silver and gold tables of a data folder, whether or not they have been stored yet."""
+
+from collections.abc import Callable
+from functools import cached_property, partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.curate import gold
+from tallyhouse.curate.silver import Promotion, promote, silver_affidavits, silver_census, silver_results
+from tallyhouse.operators.frames import spread
+from tallyhouse.schemas import (
+    BRONZE_AFFIDAVITS,
+    BRONZE_CENSUS,
+    BRONZE_RESULTS,
+    GOLD_CANDIDATES,
+    GOLD_STATES,
+    SILVER,
+    SILVER_AFFIDAVITS,
+    SILVER_CENSUS,
+    SILVER_RESULTS,
+    TableSpec,
+)
+from tallyhouse.session import side_by_side
+from tallyhouse.sources.inputs import Inputs
+from tallyhouse.warehouse import Warehouse
+
+# The input table that holds the rows loaded into each bronze table before the warehouse existed.
+LOADED_INPUTS = {
+    BRONZE_RESULTS.name: "election_results",
+    BRONZE_AFFIDAVITS.name: "candidate_affidavits",
+    BRONZE_CENSUS.name: "census_districts",
+}
+
+
+class Layers:
+    """Reads a table from the warehouse if a job has stored it, and otherwise derives it from the inputs.
+
+    So the same report runs cheaply on a maintained warehouse, and without preparation on bare inputs.
+    The warehouse is looked for in the data folder itself unless another is given.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None):
+        self.spark = spark
+        self.inputs = Inputs(spark, data_dir)
+        self.warehouse = warehouse or Warehouse(spark, data_dir)
+
+    def _stored_or(self, spec: TableSpec, otherwise: Callable[[], DataFrame]) -> DataFrame:
+        table = self.warehouse.table(spec)
+        return table.read() if table.exists() else otherwise()
+
+    def bronze(self, spec: TableSpec, as_stored: bool = False) -> DataFrame:
+        """A bronze table; ``as_stored`` leaves out the declared columns that the input files don't have."""
+        return self._stored_or(spec, lambda: self.inputs.read(LOADED_INPUTS[spec.name], as_stored))
+
+    @cached_property
+    def results(self) -> DataFrame:
+        return self._stored_or(
+            SILVER_RESULTS,
+            lambda: silver_results(spread(self.bronze(BRONZE_RESULTS)), self.inputs.parties),
+        )
+
+    @cached_property
+    def affidavits(self) -> DataFrame:
+        return self._stored_or(
+            SILVER_AFFIDAVITS,
+            lambda: silver_affidavits(spread(self.bronze(BRONZE_AFFIDAVITS)), self.inputs.parties),
+        )
+
+    @cached_property
+    def census(self) -> DataFrame:
+        return self._stored_or(
+            SILVER_CENSUS, lambda: silver_census(self.bronze(BRONZE_CENSUS), self.inputs.states)
+        )
+
+    @cached_property
+    def silver(self) -> list[DataFrame]:
+        """Silver results, affidavits and census, in this order."""
+        return side_by_side(self.spark, lambda: self.results, lambda: self.affidavits, lambda: self.census)
+
+    @cached_property
+    def features(self) -> DataFrame:
+        return self._stored_or(GOLD_CANDIDATES, lambda: gold.candidate_features(*self.silver))
+
+    @cached_property
+    def state_features(self) -> DataFrame:
+        return self._stored_or(GOLD_STATES, lambda: gold.state_features(*self.silver))
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        return gold.affidavit_outcomes(self.results, self.affidavits)
+
+    def promote(self, spec: TableSpec, into: Warehouse) -> Promotion:
+        """Rebuild one silver table of a warehouse from this folder's bronze rows."""
+        sources = {
+            SILVER_RESULTS.name: BRONZE_RESULTS,
+            SILVER_AFFIDAVITS.name: BRONZE_AFFIDAVITS,
+            SILVER_CENSUS.name: BRONZE_CENSUS,
+        }
+        aliases = self.inputs.states if spec is SILVER_CENSUS else self.inputs.parties
+        return promote(into, spec, self.bronze(sources[spec.name], as_stored=True), aliases)
+
+    def promote_all(self, into: Warehouse) -> list[Promotion]:
+        """Rebuild all silver tables side by side, without the validation gate."""
+        return side_by_side(self.spark, *(partial(self.promote, spec, into) for spec in SILVER))

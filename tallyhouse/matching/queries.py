@@ -1,0 +1,23 @@
+"""Name matching over a data folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.layers import Layers
+from tallyhouse.matching import names
+
+
+def closest_district_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each constituency with the census district of its state whose name is closest, within two edits."""
+    layers = Layers(spark, data_dir)
+    return names.closest_districts(layers.results, layers.census)
+
+
+def recover_unmatched_affidavits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely result of each affidavit that the exact join misses because of its spelling."""
+    layers = Layers(spark, data_dir)
+    return names.recover_affidavits(layers.results, layers.affidavits)
+
+
+def candidate_career_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The returning candidates of each constituency, recognised although their spelling drifts."""
+    return names.careers(Layers(spark, data_dir).results)

@@ -1,0 +1,97 @@
+"""Model jobs over a data folder. They write to the shared folder, where they also find the saved model."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.layers import LOADED_INPUTS, Layers
+from tallyhouse.model import features, forest, requests, split, store, training
+from tallyhouse.operators.frames import project
+from tallyhouse.schemas import GOLD_CANDIDATES, GOLD_IDS
+from tallyhouse.session import materialize, shared_folder, side_by_side
+from tallyhouse.sources.inputs import Inputs
+from tallyhouse.warehouse import Warehouse
+
+
+def _model_home(layers: Layers) -> Warehouse:
+    """Where this application keeps the model of these inputs; changed inputs get another place."""
+    spark = layers.spark
+    inputs = layers.inputs.fingerprint(*LOADED_INPUTS.values(), "party_aliases", "state_aliases")
+    return Warehouse(spark, f"{shared_folder(spark)}/model-{spark.sparkContext.applicationId}-{inputs}")
+
+
+def _train(layers: Layers, home: Warehouse) -> DataFrame:
+    home.table(GOLD_CANDIDATES).replace(layers.features)
+    return training.train_and_save(home)
+
+
+def warehouse_with_model(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse with the saved model for a data folder; it is trained only if none is saved yet."""
+    layers = Layers(spark, data_dir)
+    if store.has_model(layers.warehouse):
+        return layers.warehouse
+    home = _model_home(layers)
+    if not store.has_model(home):
+        _train(layers, home)
+    return home
+
+
+def _gold(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """These columns of the gold features, computed once for a job that reads them several times."""
+    return materialize(project(Layers(spark, data_dir).features, *columns))
+
+
+def train_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the random forest; returns its scores on the holdout."""
+    layers = Layers(spark, data_dir)
+    return _train(layers, _model_home(layers))
+
+
+def model_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's holdout precision, recall and F1 per class, their means and the accuracy."""
+    return training.evaluation_report(warehouse_with_model(spark, data_dir).read(training.HOLDOUT_SCORES))
+
+
+def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten inputs that matter most to the saved model."""
+    home = warehouse_with_model(spark, data_dir)
+    return forest.top_importances(spark, store.load_model(home) if store.has_model(home) else None)
+
+
+def validate_candidate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill defaults into the prediction requests and separate the valid ones from the others."""
+    profiles = Inputs(spark, data_dir).read("candidate_profiles")
+    return requests.sort_requests(Warehouse.scratch(spark), profiles).drop("submitted_at")
+
+
+def score_candidate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the valid prediction requests with the saved model."""
+    profiles = Inputs(spark, data_dir).read("candidate_profiles")
+    return requests.score_requests(Warehouse.scratch(spark), profiles, warehouse_with_model(spark, data_dir))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gold row marked train or test, 80 to 20 within winners and within losers."""
+    return split.with_split(_gold(spark, data_dir, *GOLD_IDS, "year", "won"))
+
+
+def numeric_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thirteen numeric inputs of all gold rows, filled and scaled, with balancing class weights."""
+    gold = _gold(spark, data_dir, *GOLD_IDS, "won", *features.NUMERIC_INPUTS)
+    fitted = side_by_side(spark, lambda: features.fit_scales(gold), lambda: features.ClassCounts.of(gold))
+    return features.scaled_matrix(gold, *fitted)
+
+
+def category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-hot slots that each valid request sets, in an encoding learned from the gold table."""
+    gold = _gold(spark, data_dir, *features.CATEGORICAL_INPUTS, *features.NUMERIC_INPUTS)
+    checked = requests.check_requests(Inputs(spark, data_dir).read("candidate_profiles"))
+    return features.category_slots(gold, checked.where("valid"))
+
+
+def backtest_latest_election(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on earlier elections and pick a winner for each contest of the latest one."""
+    return training.backtest(_gold(spark, data_dir, "* EXCEPT (candidate_name, is_crorepati)"))
+
+
+def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The odds ratios of a linear baseline, per standard deviation of each numeric input."""
+    return training.odds_ratios(_gold(spark, data_dir, *GOLD_IDS, "won", *features.NUMERIC_INPUTS))

@@ -1,0 +1,61 @@
+"""Exact order statistics without sorting the table or gathering a series in one task.
+
+The input has the columns ``series`` and ``value`` (never null). The series are few and named by the
+caller, for example one per column. The input is read twice, so pass something that is cheap to read.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.sqltext import literal
+from tallyhouse.operators.frames import project, summarize
+from tallyhouse.operators.ranking import running_totals
+
+# Buckets that rise with the value and are under 1% wide; all doubles fit into 200,000 of them.
+LOGARITHMIC_BUCKETS = "floor(sign(value) * log1p(abs(value)) * 128)"
+
+
+def as_series(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """One row (series, value) for each non-null value of each named numeric expression."""
+    pairs = ", ".join(f"{literal(name)}, double({value})" for name, value in expressions.items())
+    stacked = rows.selectExpr(f"stack({len(expressions)}, {pairs}) AS (series, value)")
+    return stacked.where("value IS NOT NULL")
+
+
+def values_at_ranks(values: DataFrame, ranks: str, bucket: str = LOGARITHMIC_BUCKETS) -> DataFrame:
+    """Rows (series, n, rank, value) for the wanted places, counted from 0, in each sorted series.
+
+    ``ranks`` is an array expression over the series' size ``n``. ``bucket`` must never fall as the value
+    rises and must have a bounded range. A first pass counts the buckets to find the few that hold a
+    wanted place; only the distinct values of those are then sorted.
+    """
+    bucketed = project(values, "series", "value", bucket=bucket)
+    counts = project(
+        summarize(bucketed, "series", "bucket", held="count(*)"),
+        "*",
+        n="sum(held) OVER (PARTITION BY series)",
+        below="sum(held) OVER (PARTITION BY series ORDER BY bucket) - held",
+    )
+    wanted = project(counts, "*", rank=f"explode(array_distinct({ranks}))")
+    # One row per series and wanted place.
+    wanted = F.broadcast(wanted.where("rank >= below AND rank < below + held"))
+    near = bucketed.join(wanted, ["series", "bucket"])
+    distinct = summarize(near, "series", "rank", "n", "below", "value", copies="count(*)")
+    placed = running_totals(distinct, ["series", "rank"], ["value"], reached="copies")
+    hits = placed.where("rank - below >= reached - copies AND rank - below < reached")
+    return project(hits, "series", "n", "rank", "value")
+
+
+def exact_quantiles(values: DataFrame, **levels: float) -> DataFrame:
+    """One row per series with the named quantiles, interpolated linearly at ``(n - 1) * level``."""
+    places = {name: f"(n - 1) * {literal(float(level))}" for name, level in levels.items()}
+    ranks = ", ".join(f"floor({place}), ceil({place})" for place in places.values())
+    found = values_at_ranks(values, f"array({ranks})")
+    interpolated = {}
+    for name, place in places.items():
+        lower = f"max(value) FILTER (WHERE rank = floor({place}))"
+        upper = f"max(value) FILTER (WHERE rank = ceil({place}))"
+        interpolated[name] = f"{lower} + ({upper} - {lower}) * ({place} - floor({place}))"
+    return summarize(found, "series", "n", **interpolated).drop("n")

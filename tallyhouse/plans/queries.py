@@ -1,0 +1,32 @@
+"""The jobs of several steps over a data folder, each into a new warehouse in the shared folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.layers import Layers
+from tallyhouse.plans.curation import resume_curation, run_curation
+from tallyhouse.plans.ingestion import run_ingestion
+from tallyhouse.plans.refresh import refresh
+from tallyhouse.sources.inputs import Inputs
+from tallyhouse.warehouse import Warehouse
+
+
+def ingestion_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load results, census and affidavits into empty bronze tables; returns each table's counts."""
+    return run_ingestion(Warehouse.scratch(spark), Inputs(spark, data_dir)).tables
+
+
+def curation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the gated curation; returns each task's status and row count."""
+    return run_curation(Layers(spark, data_dir, Warehouse.scratch(spark))).tasks.drop("attempt")
+
+
+def curation_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the curation and, if the gate stops it, restart it without the bad rows; returns both attempts."""
+    layers = Layers(spark, data_dir, Warehouse.scratch(spark))
+    run_curation(layers)
+    return resume_curation(layers).tasks
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take all deliveries through bronze and silver to gold; returns gold's counts per year."""
+    return refresh(Layers(spark, data_dir, Warehouse.scratch(spark)))

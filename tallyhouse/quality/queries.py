@@ -1,0 +1,70 @@
+"""Quality checks and audits over a data folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.curate.gold import stored_silver
+from tallyhouse.layers import Layers
+from tallyhouse.operators.frames import project
+from tallyhouse.quality import audits, checks
+from tallyhouse.schemas import BRONZE_AFFIDAVITS, BRONZE_CENSUS, BRONZE_RESULTS, CANDIDATE_KEY, SILVER
+from tallyhouse.warehouse import Warehouse
+
+
+def _beside_bronze(layers: Layers, *silver: DataFrame) -> audits.BronzeAndSilver:
+    specs = {"results": BRONZE_RESULTS, "affidavits": BRONZE_AFFIDAVITS, "census": BRONZE_CENSUS}
+    return {name: (layers.bronze(spec), rows) for (name, spec), rows in zip(specs.items(), silver, strict=True)}
+
+
+def validate_election_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six checks that decide whether the bronze results may be promoted."""
+    results = Layers(spark, data_dir).bronze(BRONZE_RESULTS, as_stored=True)
+    return checks.validate(Warehouse.scratch(spark), results).report
+
+
+def quarantine_bad_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the offending result rows aside; returns them with their reasons."""
+    warehouse = Warehouse.scratch(spark)
+    checks.quarantine(warehouse, Layers(spark, data_dir).bronze(BRONZE_RESULTS))
+    offenders = warehouse.read(checks.QUARANTINED_RESULTS)
+    return project(offenders, "result_id", *CANDIDATE_KEY, "source_file", "reasons")
+
+
+def duplicate_candidate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze result rows that share their natural key, and whether the copies disagree."""
+    return checks.duplicate_rows(Layers(spark, data_dir).bronze(BRONZE_RESULTS))
+
+
+def contest_share_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summed vote shares of every bronze contest."""
+    return checks.contest_share_sums(Layers(spark, data_dir).bronze(BRONZE_RESULTS))
+
+
+def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the not-null, unique and lineage rules in bronze and in silver as stored."""
+    layers = Layers(spark, data_dir)
+    warehouse = layers.warehouse
+    if not all(warehouse.table(spec).exists() for spec in SILVER):
+        warehouse = Warehouse.scratch(spark)
+        layers.promote_all(warehouse)
+    return audits.constraint_violations(_beside_bronze(layers, *stored_silver(warehouse)))
+
+
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze and silver row counts of each dataset."""
+    layers = Layers(spark, data_dir)
+    return audits.layer_counts(_beside_bronze(layers, *layers.silver))
+
+
+def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each feature join matches, and how much it multiplies them."""
+    return audits.feature_join_coverage(*Layers(spark, data_dir).silver)
+
+
+def feature_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row that sums up the state-level feature table."""
+    return audits.feature_summary(Layers(spark, data_dir).state_features)
+
+
+def bronze_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years and states in the bronze results, and the size of the recent elections."""
+    return audits.load_summary(Layers(spark, data_dir).bronze(BRONZE_RESULTS))

@@ -1,0 +1,50 @@
+"""The streaming jobs run over all that a data folder holds, into a new warehouse in the shared folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.layers import Layers
+from tallyhouse.model.queries import warehouse_with_model
+from tallyhouse.model.store import load_model
+from tallyhouse.operators.frames import project
+from tallyhouse.schemas import BRONZE_RESULTS, CANDIDATE_KEY, FILE_PLACE, SILVER_RESULTS
+from tallyhouse.sources.inputs import Inputs
+from tallyhouse.streaming import jobs
+from tallyhouse.warehouse import Warehouse
+
+
+def stream_ingest_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed results exports into bronze; returns the main columns of the final table."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    jobs.ingest_results(warehouse, inputs.stream("landed_files"), inputs.headers["results"]).awaitTermination()
+    shown = [*FILE_PLACE, *CANDIDATE_KEY, "party", "votes", "vote_share", "position", "source_file"]
+    return project(warehouse.read(BRONZE_RESULTS), *shown)
+
+
+def stream_silver_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the bronze results into silver; returns the final table."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    jobs.maintain_silver_results(warehouse, inputs.stream("election_results"), inputs.parties).awaitTermination()
+    return warehouse.read(SILVER_RESULTS)
+
+
+def stream_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track the row-level checks per source file over the stream of results; returns the final report."""
+    warehouse = Warehouse.scratch(spark)
+    jobs.track_quality(warehouse, Inputs(spark, data_dir).stream("election_results")).awaitTermination()
+    return warehouse.read(jobs.FILE_QUALITY)
+
+
+def stream_party_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream results and affidavits into gold; returns the final win rates per year and party."""
+    layers, warehouse = Layers(spark, data_dir), Warehouse.scratch(spark)
+    streams = layers.inputs.stream("election_results"), layers.inputs.stream("candidate_affidavits")
+    jobs.maintain_party_standings(warehouse, *streams, layers.census, layers.inputs.parties).awaitTermination()
+    return warehouse.read(jobs.PARTY_STANDINGS)
+
+
+def stream_score_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the stream of prediction requests with the saved model; returns all answers."""
+    model, warehouse = load_model(warehouse_with_model(spark, data_dir)), Warehouse.scratch(spark)
+    profiles = Inputs(spark, data_dir).stream("candidate_profiles")
+    jobs.answer_requests(warehouse, profiles, model).awaitTermination()
+    return warehouse.read(jobs.ANSWERS)
