@@ -1,100 +1,84 @@
 """Reports on what candidates declare (cases, wealth, education) and how that goes with winning."""
 
-from itertools import combinations, product
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import all_present, named, record
 from tallyhouse.functions.numbers import CRORE, correlation, percentage, rounded_ratio
-from tallyhouse.functions.sqltext import none_null
-from tallyhouse.operators.frames import project, summarize
+from tallyhouse.operators.frames import aggregate_to_rows, stacked
 from tallyhouse.operators.ranking import ranked
 
-ATTRIBUTE_LABELS = {
-    "criminal": "if(has_criminal_case, 'Has Cases', 'Clean Record')",
-    "wealth": "if(is_crorepati, 'Crorepati (>₹1Cr)', 'Non-Crorepati')",
-    "education": "education",
-}
-CORRELATED = [
-    "criminal_cases",
-    "serious_criminal_cases",
-    "total_assets",
-    "total_liabilities",
-    "vote_share",
-    "won",
-]
+CORRELATED = ["criminal_cases", "serious_criminal_cases", "total_assets", "total_liabilities", "vote_share", "won"]
 
 
 def case_rates(outcomes: DataFrame) -> DataFrame:
     """One row: how many affidavits have an outcome, declare assets, cases and serious cases."""
-    counts = summarize(
-        outcomes,
-        total="count(*)",
-        matched="count(position)",
-        with_assets="count(total_assets)",
-        with_cases="count_if(has_criminal_case)",
-        with_serious="count_if(has_serious_case)",
+    counts = outcomes.agg(
+        F.count("*").alias("total"),
+        F.count("position").alias("matched"),
+        F.count("total_assets").alias("with_assets"),
+        F.count_if("has_criminal_case").alias("with_cases"),
+        F.count_if("has_serious_case").alias("with_serious"),
     )
     shares = {"matched_pct": "matched", "cases_pct": "with_cases", "serious_pct": "with_serious"}
-    return project(counts, "*", **{name: percentage(count, "total") for name, count in shares.items()})
+    return counts.withColumns({name: percentage(F.col(count), F.col("total")) for name, count in shares.items()})
 
 
 def latest_snapshot(affidavits: DataFrame) -> DataFrame:
     """One row on the most recent election: affidavits, those with cases, crorepatis and mean assets."""
     counts = {
-        "affidavits": "count(*)",
-        "with_criminal_cases": "count_if(has_criminal_case)",
-        "crorepatis": "count_if(is_crorepati)",
+        "affidavits": F.count("*"),
+        "with_criminal_cases": F.count_if("has_criminal_case"),
+        "crorepatis": F.count_if("is_crorepati"),
     }
-    years = summarize(
-        affidavits.where("year IS NOT NULL"),
-        "year",
-        **counts,
-        assets="sum(CAST(total_assets AS decimal(20, 0)))",
-        declared="CAST(count(total_assets) AS decimal(20, 0))",
-    )
-    return project(
-        summarize(years, latest="max_by(struct(*), year)"),
-        "latest.year",
-        **{name: f"nvl(latest.{name}, 0)" for name in counts},
-        avg_assets_cr=rounded_ratio("latest.assets", f"latest.declared * {CRORE}", per=1),
+    assets = F.col("total_assets").cast("decimal(20, 0)")
+    mean_crores = rounded_ratio(F.sum(assets), F.count(assets).cast("decimal(20, 0)") * CRORE, per=1)
+    return (
+        affidavits.where(F.isnotnull("year"))
+        .groupBy("year")
+        .agg(*named(counts), mean_crores.alias("avg_assets_cr"))
+        .agg(F.max_by(F.struct("*"), "year").alias("latest"))
+        .select("latest.*")
+        .fillna(0, list(counts))
     )
 
 
 def parties_by_criminal_share(outcomes: DataFrame, top: int = 15, min_candidates: int = 30) -> DataFrame:
     """The parties with the highest share of candidates who declare criminal cases."""
-    share = percentage("count_if(has_criminal_case)", "count(*)")
-    parties = summarize(outcomes, "party", total="count(candidate_name)", pct_with_cases=share)
-    large = parties.where(f"party IS NOT NULL AND total >= {min_candidates}")
+    parties = outcomes.groupBy("party").agg(
+        F.count_if(F.isnotnull("candidate_name")).alias("total"),
+        percentage(F.count_if("has_criminal_case"), F.count("*")).alias("pct_with_cases"),
+    )
+    large = parties.where(F.isnotnull("party") & (F.col("total") >= min_candidates))
     return ranked(large, [F.desc("pct_with_cases"), "party"], top)
 
 
 def outcomes_by_attribute(outcomes: DataFrame) -> DataFrame:
     """Win rate and mean vote share by criminal record, wealth and education, where the outcome is known."""
-    pairs = ", ".join(f"'{attribute}', {label}" for attribute, label in ATTRIBUTE_LABELS.items())
-    labelled = project(
-        outcomes.where("position IS NOT NULL"),
-        "won",
-        "vote_share",
-        f"stack({len(ATTRIBUTE_LABELS)}, {pairs}) AS (attribute, label)",
-    )
-    return summarize(
-        labelled,
-        "attribute",
-        "label",
-        candidates="count(*)",
-        win_rate_pct=percentage("sum(won)", "count(*)"),
-        avg_vote_share="avg(vote_share)",
+    labels = {
+        "criminal": F.when(F.col("has_criminal_case"), "Has Cases").otherwise("Clean Record"),
+        "wealth": F.when(F.col("is_crorepati"), "Crorepati (>₹1Cr)").otherwise("Non-Crorepati"),
+        "education": F.col("education"),
+    }
+    return (
+        outcomes.where(F.isnotnull("position"))
+        .select("won", "vote_share", stacked(labels, "attribute", "label"))
+        .groupBy("attribute", "label")
+        .agg(
+            F.count("*").alias("candidates"),
+            percentage(F.sum("won"), F.count("*")).alias("win_rate_pct"),
+            F.avg("vote_share").alias("avg_vote_share"),
+        )
     )
 
 
 def attribute_correlations(outcomes: DataFrame) -> DataFrame:
     """The Pearson correlation of every ordered pair of attributes, over the rows that have them all."""
-    measures = {f"{x}__{y}": correlation(x, y) for x, y in combinations(CORRELATED, 2)}
-    measures |= {f"{x}__{x}": f"if(min({x}) < max({x}), 1D, NULL)" for x in CORRELATED}
-    wide = summarize(outcomes.where(none_null(["position", *CORRELATED])), n="count(*)", **measures)
-    cells = [
-        f"'{x}', '{y}', n, {'__'.join(sorted((x, y), key=CORRELATED.index))}"
-        for x, y in product(CORRELATED, repeat=2)
-    ]
-    return project(wide, f"stack({len(cells)}, {', '.join(cells)}) AS (column_x, column_y, n, r)")
+    matrix = {(x, x): F.when(F.min(x) < F.max(x), 1.0) for x in CORRELATED}
+    for x, y in combinations(CORRELATED, 2):
+        matrix[x, y] = matrix[y, x] = correlation(x, y)
+    used = F.count("*")
+    cells = [record(column_x=x, column_y=y, n=used, r=r) for (x, y), r in matrix.items()]
+    return aggregate_to_rows(outcomes.where(all_present(["position", *CORRELATED])), cells)

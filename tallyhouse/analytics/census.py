@@ -1,60 +1,61 @@
 """Reports on the silver census, and how literacy goes with turnout."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.elections import mean_turnout
+from tallyhouse.functions.columns import all_present, named, record
 from tallyhouse.functions.numbers import correlation
-from tallyhouse.operators.frames import project, summarize
 from tallyhouse.operators.ranking import ranked
 from tallyhouse.schemas import CENSUS_RATES
 from tallyhouse.session import materialize
 
 
-def most_populous(census: DataFrame, top: int = 10) -> DataFrame:
+def most_populous(census: DataFrame, top: int) -> DataFrame:
     shown = ["census_id", "state_name", "district_name", "total_population", "literacy_rate", "sex_ratio"]
-    return ranked(project(census, *shown), [F.desc("total_population"), "census_id"], top)
+    return ranked(census.select(*shown), [F.desc("total_population"), "census_id"], top)
 
 
 def mean_literacy(census: DataFrame) -> DataFrame:
-    known = census.where("state_name IS NOT NULL AND literacy_rate IS NOT NULL")
-    return summarize(known, "state_name", districts="count(*)", avg_literacy_rate="avg(literacy_rate)")
+    return (
+        census.where(all_present(["state_name", "literacy_rate"]))
+        .groupBy("state_name")
+        .agg(F.count("*").alias("districts"), F.avg("literacy_rate").alias("avg_literacy_rate"))
+    )
 
 
 def states_by_literacy(census: DataFrame) -> DataFrame:
     """The states by falling mean district literacy, with the five at either end marked."""
     states = ranked(mean_literacy(census), [F.round("avg_literacy_rate", 6).desc(), "state_name"])
-    return project(states, "*", top_five="rank <= 5", bottom_five="rank > count(*) OVER () - 5")
+    return states.selectExpr("*", "rank <= 5 AS top_five", "rank > count(*) OVER () - 5 AS bottom_five")
 
 
 def state_demographics(census: DataFrame) -> DataFrame:
     """Each state's rates, as the plain mean of its districts and weighted by their populations."""
-    people = "double(total_population)"
-    weighted = {
-        f"weighted_{rate}": f"try_divide(sum({rate} * {people}), sum({people}) FILTER (WHERE {rate} IS NOT NULL))"
-        for rate in CENSUS_RATES
+
+    def weighted_mean(rate: str) -> Column:
+        people = F.when(F.isnotnull(rate), F.col("total_population").cast("double"))
+        return F.try_divide(F.sum(F.col(rate) * people), F.sum(people))
+
+    measures = {
+        "districts": F.count("*"),
+        "population": F.sum("total_population"),
+        **{f"avg_{rate}": F.avg(rate) for rate in CENSUS_RATES},
+        **{f"weighted_{rate}": weighted_mean(rate) for rate in CENSUS_RATES},
     }
-    return summarize(
-        census.where("state_name IS NOT NULL"),
-        "state_name",
-        districts="count(*)",
-        population="sum(total_population)",
-        **{f"avg_{rate}": f"avg({rate})" for rate in CENSUS_RATES},
-        **weighted,
-    )
+    return census.where(F.isnotnull("state_name")).groupBy("state_name").agg(*named(measures))
+
+
+def _varies(mean: str) -> Column:
+    """Means of equal values can differ in their last bits, which must not pass for variation."""
+    return F.max(mean) - F.min(mean) > 1e-12 * F.max(F.abs(mean))
 
 
 def literacy_turnout_fit(census: DataFrame, results: DataFrame) -> DataFrame:
     """Each state's literacy and turnout, with their correlation and least-squares line over all states."""
     x, y = "avg_literacy_rate", "avg_turnout"
-    paired = mean_literacy(census).join(mean_turnout(results), "state_name")
-    states = materialize(project(paired, "state_name", x, y))
-    # Means of equal values can differ in their last bits, which must not pass for variation.
-    varies = {mean: f"max({mean}) - min({mean}) > 1e-12 * max(abs({mean}))" for mean in (x, y)}
-    line = f"""if({varies[x]}, struct(
-        if({varies[y]}, {correlation(x, y)}, NULL) AS r,
-        regr_slope({y}, {x}) AS slope,
-        regr_intercept({y}, {x}) AS intercept
-    ), NULL)"""
-    fitted = states.withColumn("line", summarize(states, line=line).scalar())
-    return project(fitted, "state_name", x, y, f"line.intercept + line.slope * {x} AS fitted_turnout", "line.*")
+    states = materialize(mean_literacy(census).join(mean_turnout(results), "state_name").select("state_name", x, y))
+    line = record(r=F.when(_varies(y), correlation(x, y)), slope=F.regr_slope(y, x), intercept=F.regr_intercept(y, x))
+    fitted = F.col("line.intercept") + F.col("line.slope") * F.col(x)
+    with_line = states.withColumn("line", states.agg(F.when(_varies(x), line)).scalar())
+    return with_line.select("state_name", x, y, fitted.alias("fitted_turnout"), "line.*")

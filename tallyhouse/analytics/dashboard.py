@@ -3,64 +3,64 @@
 A candidate counts once for each gold row. Ties are broken by name, so every ranking is repeatable.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import rounded_ratio
-from tallyhouse.operators.frames import project, summarize
+from tallyhouse.functions.numbers import rounded_ratio, sum_or_zero
+from tallyhouse.operators.frames import stacked
 from tallyhouse.operators.ranking import ranked
 
 
-def win_rates(features: DataFrame, *keys: str) -> DataFrame:
-    """Candidates, wins and the win rate in percent for each group."""
-    counts = summarize(features, *keys, candidates="count(*)", wins="count_if(won = 1)")
-    return project(counts, "*", win_rate=rounded_ratio("wins", "candidates"))
-
-
-def _parties_with(features: DataFrame, min_candidates: int) -> DataFrame:
-    return win_rates(features, "party").where(f"party IS NOT NULL AND candidates >= {min_candidates}")
+def _tallies(features: DataFrame, *keys: str) -> DataFrame:
+    return features.groupBy(*keys).agg(F.count("*").alias("candidates"), F.count_if(F.col("won") == 1).alias("wins"))
 
 
 def _tallies_per_value(features: DataFrame, **lists: str) -> DataFrame:
     """Rows (list_name, value, candidates, wins) for the values of several columns, from one pass."""
-    pairs = ", ".join(f"'{name}', {column}" for name, column in lists.items())
-    listed = project(features, "won", f"stack({len(lists)}, {pairs}) AS (list_name, value)")
-    return summarize(listed, "list_name", "value", candidates="count(*)", wins="count_if(won = 1)")
+    return _tallies(features.select("won", stacked(lists, "list_name", "value")), "list_name", "value")
+
+
+def win_rates(features: DataFrame, *keys: str) -> DataFrame:
+    """Candidates, wins and the win rate in percent for each group."""
+    return _tallies(features, *keys).withColumn("win_rate", rounded_ratio(F.col("wins"), F.col("candidates")))
 
 
 def headline_figures(features: DataFrame) -> DataFrame:
     """One row: candidates, constituencies, states and the party with most wins."""
-    totals = summarize(
-        _tallies_per_value(features, seats="constituency_name", states="state_name", parties="party"),
-        total_candidates="nvl(sum(candidates) FILTER (WHERE list_name = 'states'), 0)",
-        total_constituencies="count(value) FILTER (WHERE list_name = 'seats')",
-        total_states="count(value) FILTER (WHERE list_name = 'states')",
-        top="""min(struct(-wins AS behind, value, wins))
-            FILTER (WHERE list_name = 'parties' AND value IS NOT NULL AND wins > 0)""",
+    lists = {"seats": "constituency_name", "states": "state_name", "parties": "party"}
+    is_seat, is_state, is_party = (F.col("list_name") == name for name in lists)
+    has_name, wins = F.isnotnull("value"), F.col("wins")
+    party_wins = F.when(is_party & has_name & (wins > 0), wins)
+    top_party = F.min_by("value", F.when(party_wins.isNotNull(), F.struct(-wins, "value")))
+    return _tallies_per_value(features, **lists).agg(
+        sum_or_zero(F.when(is_state, F.col("candidates"))).alias("total_candidates"),
+        F.count_if(is_seat & has_name).alias("total_constituencies"),
+        F.count_if(is_state & has_name).alias("total_states"),
+        F.coalesce(top_party, F.lit("N/A")).alias("top_party"),
+        F.coalesce(F.max(party_wins), F.lit(0)).alias("top_party_wins"),
     )
-    return project(totals, "*", top_party="nvl(top.value, 'N/A')", top_party_wins="nvl(top.wins, 0)").drop("top")
-
 
-def parties_by_wins(features: DataFrame, top: int = 10, min_candidates: int = 5) -> DataFrame:
-    return ranked(_parties_with(features, min_candidates), [F.desc("wins"), "party"], top)
 
-
-def parties_by_win_rate(features: DataFrame, top: int = 15, min_candidates: int = 10) -> DataFrame:
-    return ranked(_parties_with(features, min_candidates), [F.desc("win_rate"), "party"], top)
+def top_parties(features: DataFrame, measure: str, top: int, min_candidates: int) -> DataFrame:
+    """The named parties of some size that lead by ``wins`` or by ``win_rate``."""
+    large = win_rates(features, "party").where(F.isnotnull("party") & (F.col("candidates") >= min_candidates))
+    return ranked(large, [F.desc(measure), "party"], top)
 
 
 def filter_lists(features: DataFrame, min_candidates: int = 5) -> DataFrame:
     """The choices of the explorer's two menus: all states by name, and the larger parties by size."""
-    tallies = _tallies_per_value(features, states="state_name", parties="party")
-    offered = tallies.where(f"list_name = 'states' OR candidates >= {min_candidates}")
-    order = "if(list_name = 'parties', candidates, 0) DESC, value NULLS LAST"
-    rank = f"row_number() OVER (PARTITION BY list_name ORDER BY {order}) AS rank"
-    return project(offered, "list_name", rank, "value", "candidates")
+    is_party, candidates = F.col("list_name") == "parties", F.col("candidates")
+    menu = Window.partitionBy("list_name").orderBy(F.when(is_party, candidates).desc(), F.asc_nulls_last("value"))
+    return (
+        _tallies_per_value(features, states="state_name", parties="party")
+        .where(~is_party | (candidates >= min_candidates))
+        .select("list_name", F.row_number().over(menu).alias("rank"), "value", "candidates")
+    )
 
 
 def win_rates_by_criminal_record(features: DataFrame) -> DataFrame:
-    labelled = project(features, "won", label="if(criminal_cases > 0, 'Has Criminal Cases', 'Clean Record')")
-    return win_rates(labelled, "label")
+    label = F.when(F.col("criminal_cases") > 0, "Has Criminal Cases").otherwise("Clean Record")
+    return win_rates(features.withColumn("label", label), "label")
 
 
 def win_rates_by_education(features: DataFrame) -> DataFrame:

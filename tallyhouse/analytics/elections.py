@@ -1,55 +1,61 @@
 """Reports on the silver results: fields, parties, turnout and the balance of winners and losers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.labels import WON
+from tallyhouse.functions.columns import all_present
+from tallyhouse.functions.labels import won
 from tallyhouse.functions.numbers import percentage
-from tallyhouse.operators.frames import project, summarize, union_all
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.ranking import ranked
 
 
 def candidates_per_year(results: DataFrame, affidavits: DataFrame) -> DataFrame:
     """The candidates and the affidavits of each year that has either."""
-    years = union_all([project(results, "year", filed="false"), project(affidavits, "year", filed="true")])
-    counts = {"candidates": "count_if(NOT filed)", "affidavits": "count_if(filed)"}
-    return summarize(years.where("year IS NOT NULL"), "year", **counts)
+    sources = {"candidates": results, "affidavits": affidavits}
+    years = union_all(rows.select("year", F.lit(1).alias(name)) for name, rows in sources.items())
+    return years.where(F.isnotnull("year")).groupBy("year").agg(*(F.count(name).alias(name) for name in sources))
 
 
 def largest_parties(results: DataFrame, year: int, top_overall: int = 20, top_of_year: int = 10) -> DataFrame:
     """The parties that field most candidates overall and in one year, where the unnamed party counts too."""
-    scoped = project(results, "party", scope=f"explode(if(year = {year}, array('all', '{year}'), array('all')))")
-    counts = summarize(scoped, "scope", "party", candidates="count(*)")
-    places = project(
-        counts.where("party IS NOT NULL OR scope <> 'all'"),
-        "scope",
-        "row_number() OVER (PARTITION BY scope ORDER BY candidates DESC, party NULLS LAST) AS rank",
-        "party",
-        "candidates",
+    scopes = F.when(F.col("year") == year, F.lit(["all", str(year)])).otherwise(F.lit(["all"]))
+    overall, rank = F.col("scope") == "all", F.col("rank")
+    by_size = Window.partitionBy("scope").orderBy(F.desc("candidates"), F.asc_nulls_last("party"))
+    return (
+        results.select("party", F.explode(scopes).alias("scope"))
+        .groupBy("scope", "party")
+        .agg(F.count("*").alias("candidates"))
+        .where(F.isnotnull("party") | ~overall)
+        .select("scope", F.row_number().over(by_size).alias("rank"), "party", "candidates")
+        # The constant bound lets every task drop its smaller parties before the shuffle.
+        .where(rank <= max(top_overall, top_of_year))
+        .where(rank <= F.when(overall, top_overall).otherwise(top_of_year))
     )
-    # The constant bound lets every task drop its smaller parties before the shuffle.
-    near_top = places.where(f"rank <= {max(top_overall, top_of_year)}")
-    return near_top.where(f"rank <= if(scope = 'all', {top_overall}, {top_of_year})")
 
 
 def major_party_performance(results: DataFrame, top: int = 15, min_candidates: int = 50) -> DataFrame:
     """The large parties by win rate over all elections, with their mean vote share."""
-    parties = summarize(
-        results,
-        "party",
-        total_candidates="count(candidate_name)",
-        total_wins="count_if(position = 1)",
-        avg_vote_share="avg(vote_share)",
+    parties = (
+        results.groupBy("party")
+        .agg(
+            F.count_if(F.isnotnull("candidate_name")).alias("total_candidates"),
+            F.count_if(F.col("position") == 1).alias("total_wins"),
+            F.avg("vote_share").alias("avg_vote_share"),
+        )
+        .where(F.isnotnull("party") & (F.col("total_candidates") >= min_candidates))
+        .withColumn("win_rate_pct", percentage(F.col("total_wins"), F.col("total_candidates")))
     )
-    large = parties.where(f"party IS NOT NULL AND total_candidates >= {min_candidates}")
-    rated = project(large, "*", win_rate_pct=percentage("total_wins", "total_candidates"))
-    return ranked(rated, [F.desc("win_rate_pct"), "party"], top)
+    return ranked(parties, [F.desc("win_rate_pct"), "party"], top)
 
 
 def mean_turnout(results: DataFrame) -> DataFrame:
     """Each state's turnout, averaged over candidate rows, so that a contest weighs as much as its field."""
-    known = results.where("state_name IS NOT NULL AND turnout_percentage IS NOT NULL")
-    return summarize(known, "state_name", avg_turnout="avg(turnout_percentage)", row_count="count(*)")
+    return (
+        results.where(all_present(["state_name", "turnout_percentage"]))
+        .groupBy("state_name")
+        .agg(F.avg("turnout_percentage").alias("avg_turnout"), F.count("*").alias("row_count"))
+    )
 
 
 def states_by_turnout(results: DataFrame) -> DataFrame:
@@ -59,15 +65,19 @@ def states_by_turnout(results: DataFrame) -> DataFrame:
 
 def class_balance(results: DataFrame, features: DataFrame) -> DataFrame:
     """The numbers and shares of losers and winners, in all results and in the training table."""
+    sources = {"results": results.withColumn("won", won(F.col("position"))), "gold": features}
     counts = union_all(
-        summarize(rows, source=f"'{source}'", losers=f"count_if({won} = 0)", winners=f"count_if({won} = 1)")
-        for source, rows, won in [("results", results, WON), ("gold", features, "won")]
+        rows.agg(
+            F.lit(source).alias("source"),
+            F.count_if(F.col("won") == 0).alias("losers"),
+            F.count_if(F.col("won") == 1).alias("winners"),
+        )
+        for source, rows in sources.items()
     )
-    return project(
-        project(counts, "*", "stack(2, 0, losers, 1, winners) AS (won, row_count)"),
+    return counts.select("*", F.posexplode(F.array("losers", "winners")).alias("won", "row_count")).select(
         "source",
         "won",
         "row_count",
-        share_pct=percentage("row_count", "losers + winners"),
-        imbalance_ratio="losers div greatest(winners, 1)",
+        percentage(F.col("row_count"), F.col("losers") + F.col("winners")).alias("share_pct"),
+        F.expr("losers div greatest(winners, 1)").alias("imbalance_ratio"),
     )

@@ -1,9 +1,10 @@
 """Quick summaries of very large tables from sketches, which have a fixed size and merge across tasks."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.sqltext import literal_list, none_null
-from tallyhouse.operators.frames import project, small_frame, summarize, union_all
+from tallyhouse.functions.columns import all_present, named
+from tallyhouse.operators.frames import small_frame, union_all
 
 # 2^15 registers give a standard error of about 0.6%.
 REGISTER_BITS = 15
@@ -20,29 +21,35 @@ def distinct_counts(results: DataFrame) -> DataFrame:
     The table is sketched once per year; the overall row is the union of those sketches.
     """
     # The sketch would skip empty text, so each value gets a mark in front.
-    sketches = {name: f"hll_sketch_agg('=' || {value}, {REGISTER_BITS})" for name, value in DISTINCT_COUNTS.items()}
-    years = summarize(results, "year", row_count="count(*)", **sketches)
-    periods = project(years, "*", period="explode(array_compact(array('all', string(year))))")
+    sketches = {
+        name: F.hll_sketch_agg(F.concat(F.lit("="), column), REGISTER_BITS) for name, column in DISTINCT_COUNTS.items()
+    }
+    years = results.groupBy("year").agg(F.count("*").alias("row_count"), *named(sketches))
+    periods = F.array_compact(F.array(F.lit("all"), F.col("year").cast("string")))
     always = small_frame(results.sparkSession, [("all", 0)], {"period": "string", "row_count": "bigint"})
-    estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}, true))" for name in DISTINCT_COUNTS}
-    return summarize(union_all([periods, always]), "period", row_count="sum(row_count)", **estimates)
+    estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name, True)) for name in DISTINCT_COUNTS}
+    return (
+        union_all([years.withColumn("period", F.explode(periods)), always])
+        .groupBy("period")
+        .agg(F.sum("row_count").alias("row_count"), *named(estimates))
+    )
 
 
 def asset_quantiles(affidavits: DataFrame) -> DataFrame:
     """Per election and party, the exact count and extremes of declared assets and estimated quantiles."""
-    levels = f"array({literal_list(ASSET_QUANTILES.values())})"
-    groups = summarize(
-        affidavits.where(none_null(["year", "party", "total_assets"])),
-        "year",
-        "party",
-        n="count(*)",
-        min_assets="min(total_assets)",
-        quantiles=f"percentile_approx(total_assets, {levels}, {QUANTILE_ACCURACY})",
-        max_assets="max(total_assets)",
+    groups = (
+        affidavits.where(all_present(["year", "party", "total_assets"]))
+        .groupBy("year", "party")
+        .agg(
+            F.count("*").alias("n"),
+            F.min("total_assets").alias("min_assets"),
+            F.percentile_approx("total_assets", list(ASSET_QUANTILES.values()), QUANTILE_ACCURACY).alias("estimates"),
+            F.max("total_assets").alias("max_assets"),
+        )
     )
     # The sketch holds doubles, which could carry an amount beyond 2^53 past the exact extremes.
     quantiles = {
-        name: f"least(greatest(quantiles[{place}], min_assets), max_assets)"
+        name: F.least(F.greatest(F.get("estimates", place), "min_assets"), "max_assets")
         for place, name in enumerate(ASSET_QUANTILES)
     }
-    return project(groups, "year", "party", "n", "min_assets", **quantiles, max_assets="max_assets")
+    return groups.select("year", "party", "n", "min_assets", *named(quantiles), "max_assets")

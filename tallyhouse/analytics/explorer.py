@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import all_of, named
 from tallyhouse.functions.labels import initials, party_class
-from tallyhouse.functions.sqltext import literal
-from tallyhouse.operators.frames import project, summarize
-from tallyhouse.operators.ranking import number_rows
+from tallyhouse.operators.frames import small_frame
+from tallyhouse.operators.ranking import Order, number_rows, ranked
 from tallyhouse.schemas import GOLD_CANDIDATES, GOLD_IDS, without
 
 MIN_PER_PAGE, MAX_PER_PAGE, USUAL_PER_PAGE = 10, 200, 50
@@ -18,94 +18,101 @@ SHALLOW_ROWS = 10_000
 
 
 @dataclass(frozen=True)
-class PageRequest:
-    """A page of candidates. A filter left out keeps everything; ``search`` is a regular expression."""
+class Page:
+    """A page of the listing, counted from 1."""
 
-    state: str | None = None
-    party: str | None = None
-    year: int | None = None
-    search: str | None = None
-    page: int = 1
-    per_page: int = USUAL_PER_PAGE
+    number: int = 1
+    size: int = USUAL_PER_PAGE
 
     def __post_init__(self):
-        if self.page < 1:
-            raise ValueError(f"page must be 1 or more, not {self.page}")
-        if not MIN_PER_PAGE <= self.per_page <= MAX_PER_PAGE:
-            raise ValueError(f"per_page must be from {MIN_PER_PAGE} to {MAX_PER_PAGE}, not {self.per_page}")
+        if self.number < 1:
+            raise ValueError(f"page must be 1 or more, not {self.number}")
+        if not MIN_PER_PAGE <= self.size <= MAX_PER_PAGE:
+            raise ValueError(f"per_page must be from {MIN_PER_PAGE} to {MAX_PER_PAGE}, not {self.size}")
 
 
-def _listing_order() -> list[Column | str]:
+def _listing_order() -> Order:
     return [F.desc("year"), F.asc_nulls_last("state_name"), "constituency_name", *GOLD_IDS]
 
 
 def _search_pattern(spark: SparkSession, search: str) -> str:
-    """The search text as a case-blind SQL pattern, tried once so that a bad one fails before any job."""
-    pattern = literal(f"(?iu){search}")
+    """The search text as a case-blind pattern, tried once so that a bad one fails before any job starts."""
+    pattern = f"(?iu){search}"
     try:
-        spark.sql(f"SELECT probe RLIKE {pattern} FROM VALUES ('') AS trial(probe)").collect()
+        small_frame(spark, [("",)], {"text": "string"}).select(F.col("text").rlike(pattern)).first()
     except PySparkException as error:
         raise ValueError(f"The search text {search!r} is not a valid regular expression") from error
     return pattern
 
 
-def matching(features: DataFrame, request: PageRequest) -> DataFrame:
-    """The rows that equal every given filter and hold the search in the candidate's or the seat's name."""
-    filters = {"state_name": request.state, "party": request.party, "year": request.year}
-    conditions = [f"{column} = {literal(value)}" for column, value in filters.items() if value]
-    if request.search:
-        pattern = _search_pattern(features.sparkSession, request.search)
-        conditions.append(f"(candidate_name RLIKE {pattern} OR constituency_name RLIKE {pattern})")
-    return features.where(" AND ".join(conditions) or "true")
-
-
-def page_of(features: DataFrame, request: PageRequest, shallow_rows: int = SHALLOW_ROWS) -> DataFrame:
-    """One page of the matching rows, newest election first, with ``row_no``, ``total`` and ``total_pages``."""
-    kept = matching(features, request)
-    last = request.page * request.per_page
-    order = _listing_order()
-    if last <= shallow_rows:
-        numbered = kept.orderBy(*order).limit(last).withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
+def matching(
+    features: DataFrame,
+    state: str | None = None,
+    party: str | None = None,
+    year: int | None = None,
+    search: str | None = None,
+) -> DataFrame:
+    """The rows that equal every filter and hold the pattern ``search`` in the candidate's or the seat's name.
+
+    A filter that is left out or empty keeps everything.
+    """
+    filters = {"state_name": state, "party": party, "year": year}
+    conditions = [F.col(column) == value for column, value in filters.items() if value]
+    if search:
+        pattern = _search_pattern(features.sparkSession, search)
+        conditions.append(F.col("candidate_name").rlike(pattern) | F.col("constituency_name").rlike(pattern))
+    return features.where(all_of(conditions))
+
+
+def page_of(rows: DataFrame, page: Page) -> DataFrame:
+    """One page of gold rows, newest election first, with ``row_no``, ``total`` and ``total_pages``.
+
+    ``rows`` is read twice.
+    """
+    last = page.number * page.size
+    if last <= SHALLOW_ROWS:
+        numbered = ranked(rows, _listing_order(), top=last)
     else:
-        numbered = number_rows(kept, order, "row_no")
-    page = numbered.where(f"row_no > {last - request.per_page} AND row_no <= {last}")
-    return project(
-        page.withColumn("total", summarize(kept, total="count(*)").scalar()),
-        "bigint(row_no) AS row_no",
+        numbered = number_rows(rows, _listing_order(), "rank")
+    on_page = numbered.where(F.col("rank").between(last - page.size + 1, last))
+    return on_page.withColumn("total", rows.agg(F.count("*")).scalar()).select(
+        F.col("rank").cast("bigint").alias("row_no"),
         "total",
-        f"(total + {request.per_page - 1}) div {request.per_page} AS total_pages",
-        *features.columns,
+        F.ceil(F.col("total") / page.size).alias("total_pages"),
+        *rows.columns,
     )
 
 
-def all_pages(features: DataFrame, per_page: int = USUAL_PER_PAGE) -> DataFrame:
-    """Every row with its place, its page and a ``record`` of its columns in which nulls are empty text."""
-    values = ", ".join(
-        f"coalesce(CAST({name} AS variant), CAST('' AS variant)) AS {name}"
-        for name in without(GOLD_CANDIDATES.columns, *GOLD_IDS)
-    )
-    page_no = f"(row_no + {per_page - 1}) div {per_page} AS page_no"
-    numbered = number_rows(features, _listing_order(), "row_no")
-    return project(numbered, "row_no", page_no, *GOLD_IDS, record=f"struct({values})")
-
+def export_pages(features: DataFrame, folder: str, per_page: int = USUAL_PER_PAGE) -> DataFrame:
+    """Write every row with its place and page to a new folder of JSON files that follow each other.
 
-def export_pages(features: DataFrame, folder: str) -> DataFrame:
-    """Write all pages to a new folder of JSON files that follow each other; returns the records as text."""
-    pages = all_pages(features)
+    Nulls become empty text. Returns the exported rows, each ``record`` as JSON text.
+    """
+    # As variants, the fields can hold a number in one row and empty text in the next.
+    blank = F.lit("").cast("variant")
+    fields = {
+        name: F.coalesce(F.col(name).cast("variant"), blank) for name in without(GOLD_CANDIDATES.columns, *GOLD_IDS)
+    }
+    pages = number_rows(features, _listing_order(), "row_no").select(
+        "row_no",
+        F.ceil(F.col("row_no") / per_page).alias("page_no"),
+        *GOLD_IDS,
+        F.struct(*named(fields)).alias("record"),
+    )
     pages.write.json(folder)
-    return project(pages, "row_no", "page_no", *GOLD_IDS, record="to_json(record)")
+    return pages.withColumn("record", F.to_json("record"))
 
 
 def display_rows(features: DataFrame) -> DataFrame:
     """The initials, colour class and labels that the explorer shows for each candidate."""
-    return project(
-        features,
+    cases = F.col("criminal_cases")
+    return features.select(
         *GOLD_IDS,
         "candidate_name",
         "party",
-        initials=initials("candidate_name"),
-        party_class=party_class("party"),
-        cases_label="concat(criminal_cases, if(criminal_cases = 1, ' case', ' cases'))",
-        education_label="coalesce(nullif(education, ''), 'Not Declared')",
-        result_label="if(won = 1, 'WON', 'LOST')",
+        initials(F.col("candidate_name")).alias("initials"),
+        party_class(F.col("party")).alias("party_class"),
+        F.concat(cases, F.when(cases == 1, " case").otherwise(" cases")).alias("cases_label"),
+        F.coalesce(F.nullif("education", F.lit("")), F.lit("Not Declared")).alias("education_label"),
+        F.when(F.col("won") == 1, "WON").otherwise("LOST").alias("result_label"),
     )

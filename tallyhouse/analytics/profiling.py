@@ -3,114 +3,98 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import record
+from tallyhouse.functions.labels import won
 from tallyhouse.functions.numbers import CRORE
-from tallyhouse.functions.sqltext import literal, quoted
-from tallyhouse.operators.distributions import describe, histogram, kernel_density
-from tallyhouse.operators.frames import project, small_frame, summarize, union_all
-from tallyhouse.operators.quantiles import as_series
-from tallyhouse.schemas import CENSUS_RATES, POPULATIONS
+from tallyhouse.operators.distributions import describe, histogram, kernel_density, value_counts
+from tallyhouse.operators.frames import aggregate_to_rows, small_frame, union_all
+from tallyhouse.schemas import CENSUS_RATES, POPULATIONS, SILVER_RESULTS, without
 from tallyhouse.session import materialize
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
 RESULT_MEASURES = [
-    "year",
-    "constituency_no",
-    "votes",
-    "vote_share",
-    "position",
-    "electors",
-    "turnout_percentage",
-    "valid_votes",
-    "n_cand",
-    "margin",
-    "margin_percentage",
+    name for name, kind in without(SILVER_RESULTS.columns, "result_id").items() if kind in ("int", "bigint", "double")
 ]
-WINNER_SHARE = "if(position = 1, vote_share, NULL)"
-OTHER_SHARE = "if(position = 1, NULL, vote_share)"
-LOG_ASSETS = "log10(if(total_assets < 1, 1, total_assets))"
 
 _BIN_COLUMNS = ["bin", "bin_start", "bin_end", "row_count"]
 
 
-def preview(table: DataFrame) -> DataFrame:
-    """The first rows of a table by its two leading columns, which hold its ids."""
-    return table.orderBy(*table.columns[:2]).limit(PREVIEW_ROWS)
+def _vote_share_of(outcome: int) -> Column:
+    return F.when(won(F.col("position")) == outcome, F.col("vote_share"))
+
+
+def _log_amount(amount: Column) -> Column:
+    """The base-10 logarithm, with amounts below 1 counting as 1."""
+    return F.log10(F.when(amount < 1, 1).otherwise(amount))
 
 
 def log_preview(name: str, table: DataFrame) -> None:
-    for row in preview(table).collect():
+    for row in table.take(PREVIEW_ROWS):
         log.info("%s: %s", name, row.asDict())
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The type, rows and nulls of every column, from one pass over each table."""
+    rows = F.count("*")
     parts = []
-    for name, table in tables.items():
-        columns = ", ".join(
-            f"""struct({literal(column)} AS column_name, {literal(kind)} AS data_type,
-                count(*) AS row_count, count(*) - count({quoted(column)}) AS null_count)"""
-            for column, kind in table.dtypes
-        )
-        profiled = summarize(table, profile=f"array({columns})")
-        parts.append(project(profiled, f"{literal(name)} AS table_name", "inline(profile)"))
+    for table_name, table in tables.items():
+        columns = [
+            record(column_name=name, data_type=kind, row_count=rows, null_count=rows - F.count(name))
+            for name, kind in table.dtypes
+        ]
+        parts.append(aggregate_to_rows(table, columns).select(F.lit(table_name).alias("table_name"), "*"))
     return union_all(parts)
 
 
 def descriptive_statistics(results: DataFrame, census: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Count, mean, spread and exact quartiles of the measures in results and census, and of assets in crore."""
-    result_series = {f"results.{name}": name for name in RESULT_MEASURES} | {"winners.vote_share": WINNER_SHARE}
-    census_series = {f"census.{name}": name for name in [*POPULATIONS, *CENSUS_RATES]}
-    series = result_series | census_series | {"assets.total_assets": f"total_assets / {CRORE}"}
-    measures = union_all(
-        [
-            project(results, *RESULT_MEASURES),
-            project(census, *census_series.values()),
-            project(outcomes, "total_assets"),
-        ]
-    )
-    described = describe(as_series(materialize(measures), series))
-    names = small_frame(
+    in_results = {f"results.{name}": F.col(name) for name in RESULT_MEASURES}
+    measures = [
+        (results, in_results | {"winners.vote_share": _vote_share_of(1)}),
+        (census, {f"census.{name}": F.col(name) for name in [*POPULATIONS, *CENSUS_RATES]}),
+        (outcomes, {"assets.total_assets": F.col("total_assets") / CRORE}),
+    ]
+    described = describe(union_all(value_counts(table, series) for table, series in measures))
+    every_series = small_frame(
         results.sparkSession,
-        [(name, *name.split(".")) for name in series],
+        [(name, *name.split(".")) for _, series in measures for name in series],
         dict.fromkeys(["series", "subject", "column_name"], "string"),
     )
-    return project(
-        names.join(described, "series", "left"),
-        *("subject", "column_name", "nvl(n, 0) AS n", "mean", "std", "min", "p25", "p50", "p75", "max"),
-    )
+    return every_series.join(described, "series", "left").fillna(0, ["n"]).drop("series")
 
 
-def vote_share_histogram(results: DataFrame, bins: int = 40) -> DataFrame:
+def vote_share_histogram(results: DataFrame, bins: int) -> DataFrame:
     """The vote shares of winners and of the other candidates in common bins, each scaled to a density."""
-    shares = as_series(results, {"Winner (Pos 1)": WINNER_SHARE, "Non-Winner": OTHER_SHARE})
+    shares = value_counts(results, {"Winner (Pos 1)": _vote_share_of(1), "Non-Winner": _vote_share_of(0)})
     return histogram(materialize(shares), bins).withColumnRenamed("series", "outcome")
 
 
-def log_asset_histogram(outcomes: DataFrame, bins: int = 40) -> DataFrame:
-    """Declared assets on a base-10 logarithmic scale; there is none unless some amount is positive."""
-    amounts = materialize(project(outcomes, "total_assets"))
-    logs = as_series(amounts, {"log_assets": LOG_ASSETS})
-    any_positive = summarize(amounts, found="max(total_assets) > 0").scalar()
-    return project(histogram(logs, bins).where(any_positive), *_BIN_COLUMNS)
+def log_asset_histogram(outcomes: DataFrame, bins: int) -> DataFrame:
+    """Declared assets on a logarithmic scale; there is none unless some amount is positive."""
+    amounts = materialize(value_counts(outcomes, {"assets": F.col("total_assets")}))
+    any_positive = not amounts.where("value > 0").isEmpty()
+    logs = amounts.where(F.lit(any_positive)).withColumn("value", _log_amount(F.col("value")))
+    return histogram(logs, bins).select(*_BIN_COLUMNS)
 
 
-def literacy_histogram(census: DataFrame, bins: int = 30) -> DataFrame:
-    rates = as_series(census, {"literacy": "literacy_rate"})
-    return project(histogram(rates, bins), *_BIN_COLUMNS)
+def literacy_histogram(census: DataFrame, bins: int) -> DataFrame:
+    rates = value_counts(census, {"literacy": F.col("literacy_rate")})
+    return histogram(materialize(rates), bins).select(*_BIN_COLUMNS)
 
 
 def density_curves(results: DataFrame, census: DataFrame, outcomes: DataFrame, points: int = 200) -> DataFrame:
     """The smooth curves over the three histograms; the two vote share curves have a common axis."""
-    values = union_all(
+    shares = {"winner_share": _vote_share_of(1), "non_winner_share": _vote_share_of(0)}
+    counts = union_all(
         [
-            as_series(results, {"winner_share": WINNER_SHARE, "non_winner_share": OTHER_SHARE}),
-            as_series(outcomes, {"log_assets": LOG_ASSETS}),
-            as_series(census, {"literacy": "literacy_rate"}),
+            value_counts(results, shares),
+            value_counts(outcomes, {"log_assets": _log_amount(F.col("total_assets"))}),
+            value_counts(census, {"literacy": F.col("literacy_rate")}),
         ]
     )
-    axis = "if(endswith(series, '_share'), 'share', series)"
-    return kernel_density(materialize(values), points, axis).withColumnRenamed("series", "curve")
+    return kernel_density(materialize(counts), points, on_one_axis=shares).withColumnRenamed("series", "curve")

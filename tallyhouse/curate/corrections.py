@@ -3,14 +3,13 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.curate.silver import clean_results
-from tallyhouse.functions.sqltext import literal
-from tallyhouse.operators.frames import project, summarize
-from tallyhouse.operators.groups import keep_first
-from tallyhouse.operators.joins import Aliases, join_null_safe, join_side
-from tallyhouse.operators.merge import stored_beside, upsert
-from tallyhouse.schemas import CANDIDATE_KEY, FILE_PLACE, SILVER_RESULTS, without
+from tallyhouse.curate.silver import silver_results
+from tallyhouse.functions.columns import all_of, named
+from tallyhouse.operators.joins import Aliases, join_null_safe, join_skewed
+from tallyhouse.operators.merge import upsert
+from tallyhouse.schemas import CANDIDATE_KEY, SILVER_RESULTS, without
 from tallyhouse.session import materialize
 from tallyhouse.warehouse import Warehouse
 
@@ -22,11 +21,9 @@ _PLACES = ("state", "district")
 
 
 def latest_corrections(delivered: DataFrame, parties: Aliases) -> DataFrame:
-    """The last delivered row of each candidate, cleaned. Rows that bypassed bronze have no ``result_id``."""
-    if "result_id" not in delivered.columns:
-        delivered = project(delivered, "*", result_id="bigint(NULL)")
-    cleaned = clean_results(delivered, parties, *FILE_PLACE)
-    return materialize(keep_first(cleaned, CANDIDATE_KEY, "file_id DESC, row_no DESC").drop(*FILE_PLACE))
+    """The last delivered row of each candidate, cleaned. Having bypassed bronze, they have no ``result_id``."""
+    latest_first = delivered.withColumn("result_id", -F.col("arrival"))
+    return silver_results(latest_first, parties).withColumn("result_id", F.lit(None).cast("bigint"))
 
 
 def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
@@ -35,31 +32,23 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> DataFrame
     Returns the table as stored afterwards, each row with its action: inserted, updated or unchanged.
     """
     table = warehouse.table(SILVER_RESULTS)
-    content = f"struct({', '.join(DATA_COLUMNS)})"
-    stored = project(stored_beside(table, corrections), *CANDIDATE_KEY, _stored=content)
-    differing = join_null_safe(corrections, stored, CANDIDATE_KEY, "left").where(f"NOT _stored <=> {content}")
-    changes = materialize(
-        project(differing, *corrections.columns, action="if(_stored IS NULL, 'inserted', 'updated')")
-    )
-    upsert(table, changes, CANDIDATE_KEY)
-    merged = join_null_safe(table.read(), project(changes, *CANDIDATE_KEY, "action"), CANDIDATE_KEY, "left")
-    return project(merged, *DATA_COLUMNS, action="coalesce(action, 'unchanged')")
+    differs = ~all_of(F.equal_null(column, f"stored.{column}") for column in DATA_COLUMNS)
+    actions = upsert(table, corrections, CANDIDATE_KEY, replaces=differs).select(*CANDIDATE_KEY, "action")
+    merged = join_null_safe(table.read(), actions, CANDIDATE_KEY, "left")
+    return merged.select(*DATA_COLUMNS, "action").fillna({"action": "unchanged"})
 
 
 def repair_census_codes(census: DataFrame) -> DataFrame:
     """Move numeric codes out of the name columns, in files where all names are codes and no code is given."""
-    verdicts = {
-        f"{place}_moved": f"coalesce(bool_and({place}_name RLIKE {literal(_CODE)}), false)"
-        f" AND count({place}_code) = 0"
-        for place in _PLACES
-    }
-    repaired = join_side(summarize(census, "source_file", **verdicts).where(" OR ".join(verdicts)))
-    for file in repaired.toLocalIterator():
-        moved = " and ".join(place for place in _PLACES if file[f"{place}_moved"])
-        log.warning("%s holds %s codes in place of names; they were moved", file.source_file, moved)
-    columns = {}
+    verdicts, repairs = {}, {}
     for place in _PLACES:
-        columns[f"{place}_code"] = f"if({place}_moved, {place}_name, {place}_code)"
-        columns[f"{place}_name"] = f"if({place}_moved, NULL, {place}_name)"
-    flags = {flag: f"coalesce({flag}, false)" for flag in verdicts}
-    return project(census.join(repaired, "source_file", "left"), "census_id", **columns, **flags)
+        code, name, moved = (F.col(f"{place}_{suffix}") for suffix in ("code", "name", "moved"))
+        verdicts[f"{place}_moved"] = F.bool_and(name.rlike(_CODE)) & (F.count(code) == 0)
+        repairs[f"{place}_code"] = F.when(moved, name).otherwise(code)
+        repairs[f"{place}_name"] = F.when(~moved, name)
+    files = materialize(census.groupBy("source_file").agg(*named(verdicts)).where("state_moved OR district_moved"))
+    for file in files.toLocalIterator():
+        places = " and ".join(place for place in _PLACES if file[f"{place}_moved"])
+        log.warning("%s holds %s codes in place of names; they were moved", file.source_file, places)
+    judged = join_skewed(census, files, ["source_file"], spread_by=["census_id"]).fillna(False, list(verdicts))
+    return judged.select("census_id", *named(repairs), *verdicts)

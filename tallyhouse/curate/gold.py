@@ -1,117 +1,103 @@
 """The gold layer: two feature tables, and the affidavits with their election outcomes.
 
-The census grows with the results, so no join forces a broadcast of it: Spark decides from the actual
-size, and splits the partitions of a hot seat when it shuffles.
+Silver holds each candidate once, so results and affidavits meet on keys that are never hot. The census
+grows with the results, so no join forces a broadcast of it: Spark decides from the actual size, and
+splits the partitions of a hot seat when it shuffles.
 """
 
 import logging
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.labels import WON
+from tallyhouse.functions.columns import named
+from tallyhouse.functions.labels import won
 from tallyhouse.functions.numbers import percentage
-from tallyhouse.operators.frames import project, summarize, with_missing_as_null
-from tallyhouse.operators.joins import join_side
+from tallyhouse.operators.frames import conform
+from tallyhouse.operators.joins import join_skewed
 from tallyhouse.schemas import (
     CANDIDATE_KEY,
     CENSUS_RATES,
     FILING_KEY,
     GOLD_CANDIDATES,
     GOLD_STATES,
+    SEAT_KEY,
     SILVER_AFFIDAVITS,
     SILVER_CENSUS,
     SILVER_RESULTS,
     without,
 )
-from tallyhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# What a candidate without an affidavit is taken to have declared.
+UNDECLARED = {
+    "criminal_cases": 0,
+    "serious_criminal_cases": 0,
+    "has_criminal_case": False,
+    "has_serious_case": False,
+    "is_crorepati": False,
+}
 
-def candidate_features(results: DataFrame, affidavits: DataFrame, census: DataFrame) -> DataFrame:
-    """One row per affidavit, matching result and census district named like the seat, if there is one.
 
-    Affidavits and results meet without the state, so namesakes in like-named seats give a row each.
+def filings(results: DataFrame, affidavits: DataFrame) -> DataFrame:
+    """Every affidavit with each matching result, or once with nulls; the state is always the result's.
+
+    They meet without the state, so namesakes in like-named seats give a row each.
     """
-    outcomes = project(
-        results,
-        "result_id",
-        *CANDIDATE_KEY,
-        "electors",
-        "turnout_percentage",
-        total_candidates="n_cand",
-        won=WON,
-    )
-    districts = census.withColumnRenamed("district_name", "constituency_name")
-    filed = affidavits.drop("state_name").join(outcomes, FILING_KEY)
-    placed = filed.join(districts, ["state_name", "constituency_name"], "left")
-    return project(placed, *GOLD_CANDIDATES.columns)
+    paired = affidavits.drop("state_name").join(results.drop("party"), FILING_KEY, "left")
+    return paired.withColumn("won", won(F.col("position")))
 
 
-def affidavit_outcomes(results: DataFrame, affidavits: DataFrame) -> DataFrame:
-    """Every affidavit with each matching result, or once with nulls; the state is always the result's."""
-    measures = ["position", "votes", "vote_share"]
-    outcomes = project(results, "result_id", *CANDIDATE_KEY, *measures)
-    paired = affidavits.drop("state_name").join(outcomes, FILING_KEY, "left")
+def affidavit_outcomes(filings: DataFrame) -> DataFrame:
+    """What each affidavit declares, beside the candidate's place, votes and vote share."""
     declared = without(SILVER_AFFIDAVITS.columns, "affidavit_id")
-    return project(paired, "affidavit_id", "result_id", *declared, *measures, won=WON)
+    return filings.selectExpr("affidavit_id", "result_id", *declared, "position", "votes", "vote_share", "won")
 
 
-def _log_feature(amount: str) -> str:
-    return f"round(log1p(greatest({amount}, 0)), 4)"
+def candidate_features(filings: DataFrame, census: DataFrame) -> DataFrame:
+    """One row per affidavit, matching result and census district named like the seat, if there is one."""
+    matched = filings.where(F.isnotnull("result_id")).withColumnRenamed("n_cand", "total_candidates")
+    districts = census.withColumnRenamed("district_name", "constituency_name")
+    return matched.join(districts, SEAT_KEY, "left").selectExpr(*GOLD_CANDIDATES.columns)
 
 
-def state_features(
-    results: DataFrame, affidavits: DataFrame, census: DataFrame, year: int | None = None
-) -> DataFrame:
-    """Every candidate, of one year if given, with affidavit data where filed and the state's census means."""
-    results, affidavits, census = (
-        with_missing_as_null(rows, spec.columns, spec.name)
-        for rows, spec in [(results, SILVER_RESULTS), (affidavits, SILVER_AFFIDAVITS), (census, SILVER_CENSUS)]
-    )
+def candidacies(results: DataFrame, affidavits: DataFrame, year: int | None = None) -> DataFrame:
+    """Every result, of one year if given, with the affidavit filed under the same state and names, if any."""
+    results = conform(results, SILVER_RESULTS.columns, warn_as=SILVER_RESULTS.name)
+    affidavits = conform(affidavits, SILVER_AFFIDAVITS.columns, warn_as=SILVER_AFFIDAVITS.name)
     if year is not None:
-        results, affidavits = (rows.where(f"year = {int(year)}") for rows in (results, affidavits))
-    means = {f"district_{rate}": f"avg({rate})" for rate in CENSUS_RATES}
-    states = summarize(census, "state_name", **means, population="sum(double(total_population))")
-    joined = results.join(affidavits.drop("party"), CANDIDATE_KEY, "left")
-    joined = joined.join(join_side(states), "state_name", "left")
-    rules = {
-        "won": WON,
-        "log_total_assets": _log_feature("total_assets"),
-        "log_district_population": _log_feature("population"),
-        **{count: f"coalesce({count}, 0)" for count in ("criminal_cases", "serious_criminal_cases")},
-        **{flag: f"coalesce({flag}, false)" for flag, kind in GOLD_STATES.columns.items() if kind == "boolean"},
-    }
-    return project(joined, **{name: rules.get(name, name) for name in GOLD_STATES.columns})
+        results, affidavits = (rows.where(F.col("year") == year) for rows in (results, affidavits))
+    return results.join(affidavits.drop("party"), CANDIDATE_KEY, "left")
 
 
-def stored_silver(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return warehouse.read(SILVER_RESULTS), warehouse.read(SILVER_AFFIDAVITS), warehouse.read(SILVER_CENSUS)
+def _log_feature(amount: str) -> Column:
+    return F.round(F.log1p(F.greatest(amount, F.lit(0))), 4)
 
 
-def build_candidate_features(warehouse: Warehouse, *silver: DataFrame) -> DataFrame:
-    """Replace the candidate feature table from silver results, affidavits and census; returns it as stored.
+def state_features(candidacies: DataFrame, census: DataFrame) -> DataFrame:
+    """Every candidacy with its state's census means, and with logarithms of assets and population."""
+    means = {f"district_{rate}": F.avg(rate) for rate in CENSUS_RATES}
+    states = (
+        conform(census, SILVER_CENSUS.columns, warn_as=SILVER_CENSUS.name)
+        .where(F.isnotnull("state_name"))
+        .groupBy("state_name")
+        .agg(F.sum(F.col("total_population").cast("double")).alias("population"), *named(means))
+    )
+    features = {
+        "won": won(F.col("position")),
+        "log_total_assets": _log_feature("total_assets"),
+        "log_district_population": _log_feature("population"),
+    }
+    placed = join_skewed(candidacies, states, ["state_name"], spread_by=["result_id"])
+    return placed.fillna(UNDECLARED).withColumns(features).selectExpr(*GOLD_STATES.columns)
 
-    Its folders by year and its order by state let readers of one year or state skip the rest.
-    """
-    table = warehouse.table(GOLD_CANDIDATES)
-    table.replace(candidate_features(*silver))
-    return table.read()
-
-
-def match_rates(features: DataFrame) -> Row:
-    """The percentages of state-level feature rows that found an affidavit and census data."""
-    return summarize(
-        features,
-        affidavit_pct=percentage("count(education)", "count(*)"),
-        census_pct=percentage("count_if(log_district_population > 0)", "count(*)"),
-    ).first()
-
-
-def build_state_features(warehouse: Warehouse, *silver: DataFrame, year: int | None = None) -> DataFrame:
-    """Replace the state-level feature table as a whole, also when it is built for one year only."""
-    table = warehouse.table(GOLD_STATES)
-    table.replace(state_features(*silver, year=year))
-    stored = table.read()
-    log.info("%s: %s%% with an affidavit, %s%% with census data", GOLD_STATES.name, *match_rates(stored))
-    return stored
+
+def log_match_rates(state_features: DataFrame) -> None:
+    """Report the shares of state-level feature rows that found an affidavit and census data."""
+    rates = state_features.agg(
+        percentage(F.count("education"), F.count("*")),
+        percentage(F.count_if(F.col("log_district_population") > 0), F.count("*")),
+    )
+    with_affidavit, with_census = (rate or 0 for rate in rates.first())
+    log.info("%s: %.1f%% with an affidavit, %.1f%% with census data", GOLD_STATES.name, with_affidavit, with_census)

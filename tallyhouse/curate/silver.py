@@ -1,97 +1,104 @@
 """The silver layer: clean names, standard parties and states, rates, and one row per candidate.
 
-Every silver row keeps the id of the bronze row it came from.
+Every silver row keeps the id of the bronze row it came from. A column that bronze lacks counts as null.
 """
 
 import logging
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import education_level, yes_or_no
+from tallyhouse.functions.names import with_clean_names, with_display_names, with_name_keys
 from tallyhouse.functions.numbers import CRORE, finite, rounded_ratio
-from tallyhouse.functions.text import clean_names, trimmed
-from tallyhouse.operators.frames import project, spread, with_missing_as_null
+from tallyhouse.functions.text import trimmed
+from tallyhouse.operators.frames import conform
 from tallyhouse.operators.groups import keep_first
 from tallyhouse.operators.joins import Aliases
 from tallyhouse.schemas import (
     AFFIDAVIT_FIELDS,
+    BRONZE_RESULTS,
     CANDIDATE_KEY,
     CENSUS_FIELDS,
     SILVER_AFFIDAVITS,
     SILVER_CENSUS,
     SILVER_RESULTS,
-    Columns,
     TableSpec,
+    only,
 )
 from tallyhouse.session import side_by_side
 from tallyhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Each census rate: the head count, the count that it is a share of, and per how many.
+RATES = {
+    "literacy_rate": ("total_literate", "total_population", 100),
+    "sex_ratio": ("female_population", "male_population", 1000),
+    "sc_percentage": ("sc_population", "total_population", 100),
+    "st_percentage": ("st_population", "total_population", 100),
+    "worker_participation": ("total_workers", "total_population", 100),
+}
+
+
+@cache
+def _result_rules() -> dict[str, Column]:
+    measures = {name: finite(F.col(name)) for name, kind in SILVER_RESULTS.columns.items() if kind == "double"}
+    return {"party": trimmed(F.col("party")), "deposit_lost": yes_or_no(F.col("deposit_lost")), **measures}
+
 
-def _cleaned(bronze: DataFrame, needed: Columns, spec: TableSpec, *kept: str, **rules: str) -> DataFrame:
-    """The columns of a silver table, each by its rule or else unchanged; missing input counts as null."""
-    complete = with_missing_as_null(bronze, needed, f"The input of {spec.name}")
-    return project(complete, *kept, **{name: rules.get(name, name) for name in spec.columns})
+@cache
+def _affidavit_rules() -> dict[str, Column]:
+    """Undeclared case counts are taken as 0, while undeclared amounts stay null."""
+    cases, serious_cases = F.zeroifnull("criminal_cases"), F.zeroifnull("serious_criminal_cases")
+    return {
+        "party": trimmed(F.col("party")),
+        "criminal_cases": cases,
+        "serious_criminal_cases": serious_cases,
+        "has_criminal_case": cases > 0,
+        "has_serious_case": serious_cases > 0,
+        "education": education_level(F.col("education")),
+        "is_crorepati": F.zeroifnull("total_assets") > CRORE,
+    }
 
 
-def clean_results(bronze: DataFrame, parties: Aliases, *kept: str) -> DataFrame:
-    """Results in the ``kept`` columns and the silver ones, before repeats are removed."""
-    columns = SILVER_RESULTS.columns
-    cleaned = _cleaned(
-        bronze,
-        {**columns, "deposit_lost": "string"},
-        SILVER_RESULTS,
-        *kept,
-        **clean_names("results"),
-        **{name: finite(name) for name, kind in columns.items() if kind == "double"},
-        party=trimmed("party"),
-        deposit_lost=yes_or_no("deposit_lost"),
-    )
-    return parties.standardize(cleaned, "party")
+@cache
+def _census_rules() -> dict[str, Column]:
+    return {rate: rounded_ratio(F.col(part), F.col(whole), per) for rate, (part, whole, per) in RATES.items()}
+
+
+def keyed_results(bronze: DataFrame, parties: Aliases) -> DataFrame:
+    """``silver_results`` with name keys in place of the names."""
+    rows = conform(bronze, only(BRONZE_RESULTS.columns, SILVER_RESULTS.columns), warn_as="The bronze results table")
+    first = keep_first(with_name_keys(rows, "results"), CANDIDATE_KEY, "result_id")
+    return parties.standardize(first.withColumns(_result_rules()), "party")
 
 
 def silver_results(bronze: DataFrame, parties: Aliases) -> DataFrame:
     """Clean results with one row per candidate and contest: the one that was loaded first."""
-    return keep_first(clean_results(bronze, parties), CANDIDATE_KEY, "result_id")
+    return with_display_names(keyed_results(bronze, parties), "results")
+
+
+def keyed_affidavits(bronze: DataFrame, parties: Aliases) -> DataFrame:
+    """``silver_affidavits`` with name keys in place of the names."""
+    rows = conform(bronze, {"affidavit_id": "bigint", **AFFIDAVIT_FIELDS}, warn_as="The bronze affidavit table")
+    first = keep_first(with_name_keys(rows, "affidavits"), CANDIDATE_KEY, "affidavit_id")
+    cleaned = parties.standardize(first.withColumns(_affidavit_rules()), "party")
+    return cleaned.selectExpr(*SILVER_AFFIDAVITS.columns)
 
 
 def silver_affidavits(bronze: DataFrame, parties: Aliases) -> DataFrame:
-    """Clean affidavits with an education level and case and wealth flags; the first filing counts.
-
-    Undeclared case counts are taken as 0, while undeclared amounts stay null.
-    """
-    cleaned = _cleaned(
-        bronze,
-        {"affidavit_id": "bigint", **AFFIDAVIT_FIELDS},
-        SILVER_AFFIDAVITS,
-        **clean_names("affidavits"),
-        party=trimmed("party"),
-        criminal_cases="coalesce(criminal_cases, 0)",
-        serious_criminal_cases="coalesce(serious_criminal_cases, 0)",
-        has_criminal_case="coalesce(criminal_cases > 0, false)",
-        has_serious_case="coalesce(serious_criminal_cases > 0, false)",
-        education=education_level("education"),
-        is_crorepati=f"coalesce(total_assets > {CRORE}, false)",
-    )
-    return keep_first(parties.standardize(cleaned, "party"), CANDIDATE_KEY, "affidavit_id")
+    """Clean affidavits with an education level and case and wealth flags; the first filing counts."""
+    return with_display_names(keyed_affidavits(bronze, parties), "affidavits")
 
 
 def silver_census(bronze: DataFrame, states: Aliases) -> DataFrame:
     """The populated districts with standard names and their rates; a district listed twice stays twice."""
-    cleaned = _cleaned(
-        bronze,
-        {"census_id": "bigint", **CENSUS_FIELDS},
-        SILVER_CENSUS,
-        **clean_names("census"),
-        literacy_rate=rounded_ratio("total_literate", "total_population"),
-        sex_ratio=rounded_ratio("female_population", "male_population", per=1000),
-        sc_percentage=rounded_ratio("sc_population", "total_population"),
-        st_percentage=rounded_ratio("st_population", "total_population"),
-        worker_participation=rounded_ratio("total_workers", "total_population"),
-    )
-    return states.standardize(cleaned.where("total_population > 0"), "state_name")
+    rows = conform(bronze, {"census_id": "bigint", **CENSUS_FIELDS}, warn_as="The bronze census table")
+    named = with_clean_names(rows.where("total_population > 0"), "census")
+    return states.standardize(named.withColumns(_census_rules()), "state_name").selectExpr(*SILVER_CENSUS.columns)
 
 
 TRANSFORMS = {
@@ -105,6 +112,7 @@ TRANSFORMS = {
 class Promotion:
     """The row counts of a dataset before and after cleaning."""
 
+    table: str
     bronze_rows: int
     silver_rows: int
 
@@ -116,8 +124,8 @@ class Promotion:
 def promote(warehouse: Warehouse, spec: TableSpec, bronze: DataFrame, aliases: Aliases) -> Promotion:
     """Replace one silver table by the cleaned bronze rows, and report how many were dropped."""
     table = warehouse.table(spec)
-    cleaned = TRANSFORMS[spec.name](spread(bronze), aliases)
-    bronze_rows, _ = side_by_side(warehouse.spark, bronze.count, lambda: table.replace(cleaned))
-    counts = Promotion(bronze_rows, table.count())
-    log.info("%s: %d bronze rows, %d silver, %d dropped", spec.name, *astuple(counts), counts.dropped_rows)
-    return counts
+    transform = TRANSFORMS[spec.name]
+    bronze_rows, _ = side_by_side(warehouse.spark, bronze.count, lambda: table.replace(transform(bronze, aliases)))
+    done = Promotion(spec.name, bronze_rows, table.count())
+    log.info("%s: %d bronze rows, %d silver, %d dropped", done.table, bronze_rows, done.silver_rows, done.dropped_rows)
+    return done

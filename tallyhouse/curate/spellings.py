@@ -1,64 +1,69 @@
-"""What cleaning does to each distinct spelling, for those who maintain the rules and alias tables."""
+"""What cleaning does to each distinct spelling, for those who maintain the rules and alias tables.
+
+Rows are counted first, so that each spelling is cleaned only once.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import education_level
-from tallyhouse.functions.text import NAME_RULES, trimmed
-from tallyhouse.operators.frames import project, summarize, union_all
+from tallyhouse.functions.names import NAME_RULES, with_clean_names
+from tallyhouse.functions.numbers import sum_or_zero
+from tallyhouse.functions.text import trimmed
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import Aliases
 
 
+def _spellings_of(source: str, bronze: DataFrame) -> DataFrame:
+    # Each grouping set leaves one name column filled, which the source's usual cleaning then handles.
+    fields = list(NAME_RULES[source])
+    counted = bronze.groupingSets([[field] for field in fields], *fields).agg(F.count("*").alias("row_count"))
+    given = counted.withColumn("raw_name", F.coalesce(*fields)).where(F.isnotnull("raw_name"))
+    return with_clean_names(given, source).select(
+        F.lit(source).alias("source"),
+        F.coalesce(*(F.when(F.isnotnull(field), field) for field in fields)).alias("field"),
+        "raw_name",
+        F.coalesce(*fields).alias("clean_name"),
+        "row_count",
+    )
+
+
 def name_spellings(bronze_by_source: Mapping[str, DataFrame]) -> DataFrame:
-    """Every raw name with its cleaned form and frequency; each distinct spelling is cleaned once."""
-    parts = []
-    for source, bronze in bronze_by_source.items():
-        rules = NAME_RULES[source]
-        fields = ", ".join(f"'{field}', {field}" for field in rules)
-        names = project(bronze, f"stack({len(rules)}, {fields}) AS (field, raw_name)")
-        counted = summarize(names.where("raw_name IS NOT NULL"), "field", "raw_name", row_count="count(*)")
-        cleaned = " ".join(f"WHEN '{field}' THEN {rule('raw_name')}" for field, rule in rules.items())
-        columns = [f"'{source}' AS source", "field", "raw_name", f"CASE field {cleaned} END AS clean_name"]
-        parts.append(project(counted, *columns, "row_count"))
-    return union_all(parts)
+    """Every raw name with its cleaned form and frequency."""
+    return union_all(_spellings_of(source, bronze) for source, bronze in bronze_by_source.items())
 
 
 def education_spellings(affidavits: DataFrame) -> DataFrame:
     """Every declared education with the level that it is counted as."""
-    counted = summarize(affidavits, "education", row_count="count(*)")
-    return project(counted, "education", bucket=education_level("education"), row_count="row_count")
+    counted = affidavits.groupBy("education").agg(F.count("*").alias("row_count"))
+    return counted.select("education", education_level(F.col("education")).alias("bucket"), "row_count")
 
 
 def party_spellings(results: DataFrame, affidavits: DataFrame, parties: Aliases) -> DataFrame:
     """Every party spelling in bronze with its standard name, whether an alias covers it, and its use."""
-    uses = union_all(
-        [project(results, raw_party="party", result="true"), project(affidavits, raw_party="party", result="false")]
-    )
-    counts = {"result_rows": "count_if(result)", "affidavit_rows": "count_if(NOT result)"}
-    counted = summarize(uses.where("raw_party IS NOT NULL"), "raw_party", **counts)
-    listed = parties.look_up(project(counted, "*", bare=trimmed("raw_party")), "bare", "standard")
-    return project(
-        listed, "raw_party", "coalesce(standard, bare) AS party", "standard IS NOT NULL AS mapped", *counts
+    sources = {"result_rows": results, "affidavit_rows": affidavits}
+    uses = union_all(rows.select("party", F.lit(1).alias(count)) for count, rows in sources.items())
+    counted = uses.where(F.isnotnull("party")).groupBy("party").agg(*(sum_or_zero(n).alias(n) for n in sources))
+    return parties.look_up(counted.withColumn("bare", trimmed(F.col("party"))), "bare", "standard").select(
+        F.col("party").alias("raw_party"),
+        F.coalesce("standard", "bare").alias("party"),
+        F.isnotnull("standard").alias("mapped"),
+        *sources,
     )
 
 
 def state_alignment(results: DataFrame, affidavits: DataFrame, census: DataFrame, states: Aliases) -> DataFrame:
     """The silver rows of each source per standard state name; the census has standard names already."""
-    sources = {"result": results, "affidavit": affidavits, "census": census}
-    named = union_all(project(rows, "state_name", source=f"'{source}'") for source, rows in sources.items())
-    counted = summarize(named.where("state_name IS NOT NULL"), "source", "state_name", held="count(*)")
-    aligned = project(
-        states.look_up(counted, "state_name", "standard"),
-        "source",
-        "held",
-        given="state_name",
-        state_name="if(source = 'census', state_name, coalesce(standard, state_name))",
-    )
-    totals = summarize(
-        aligned,
-        "state_name",
-        **{f"{source}_rows": f"sum(if(source = '{source}', held, 0))" for source in sources},
-        renamed_result_rows="sum(if(source = 'result' AND given <> state_name, held, 0))",
+    sources = {"result_rows": results, "affidavit_rows": affidavits, "census_rows": census}
+    counted = union_all(rows.groupBy("state_name").agg(F.count("*").alias(count)) for count, rows in sources.items())
+    given = F.col("state_name")
+    standard = F.coalesce(F.when(F.isnull("census_rows"), F.col("standard")), given)
+    return (
+        states.look_up(counted.where(given.isNotNull()), "state_name", "standard")
+        .withColumns({"state_name": standard, "renamed_result_rows": F.when(standard != given, F.col("result_rows"))})
+        .groupBy("state_name")
+        .agg(*(sum_or_zero(count).alias(count) for count in [*sources, "renamed_result_rows"]))
+        .withColumn("lacks_census", F.expr("result_rows > 0 AND census_rows = 0"))
     )
-    return project(totals, "*", lacks_census="result_rows > 0 AND census_rows = 0")

@@ -1,4 +1 @@
-"""Scalar rules. Each takes Spark SQL expressions as text and returns one, for ``selectExpr`` or ``expr``.
-
-They use built-in functions only, so they run in generated JVM code, in batches and streams alike.
-"""
+"""Column expressions made of built-in functions only, so they run in the JVM, in batches and streams."""

@@ -3,7 +3,8 @@
 import re
 from collections.abc import Mapping, Sequence
 
-from tallyhouse.functions.sqltext import literal, literal_list
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Education levels and the pieces of text that indicate them; the first level with a match wins.
 EDUCATION_LEVELS = {
@@ -34,35 +35,35 @@ NO_WORDS = ("no", "No", "NO", "0", "False")
 # Colour classes of the explorer and the pieces of a party name that select them.
 PARTY_CLASSES = {"bjp": ("BJP",), "inc": ("INC", "CONGRESS"), "aap": ("AAP",)}
 
-WON = "if(position = 1, 1, 0)"
 
-
-def _first_containing(text: str, pieces_by_label: Mapping[str, Sequence[str]], otherwise: str) -> str:
-    cases = " ".join(
-        f"WHEN {text} RLIKE {literal('|'.join(map(re.escape, pieces)))} THEN {literal(label)}"
+def _first_containing(text: Column, pieces_by_label: Mapping[str, Sequence[str]], otherwise: str) -> Column:
+    matches = [
+        F.when(text.rlike("|".join(map(re.escape, pieces))), label)
         for label, pieces in pieces_by_label.items()
-    )
-    return f"CASE {cases} ELSE {literal(otherwise)} END"
+    ]
+    return F.coalesce(*matches, F.lit(otherwise))
+
+
+def education_level(declaration: Column) -> Column:
+    return _first_containing(F.lower(declaration), EDUCATION_LEVELS, "Others")
 
 
-def education_level(declaration: str) -> str:
-    return _first_containing(f"lower({declaration})", EDUCATION_LEVELS, "Others")
+def yes_or_no(word: Column) -> Column:
+    return F.when(word.isin(*YES_WORDS), True).when(word.isin(*NO_WORDS), False)
 
 
-def yes_or_no(word: str) -> str:
-    return f"""CASE
-        WHEN {word} IN ({literal_list(YES_WORDS)}) THEN true
-        WHEN {word} IN ({literal_list(NO_WORDS)}) THEN false
-    END"""
+def won(position: Column) -> Column:
+    """1 for the first place, and 0 for any other or an unknown one."""
+    return F.when(position == 1, 1).otherwise(0)
 
 
-def party_class(party: str) -> str:
-    return _first_containing(f"upper({party})", PARTY_CLASSES, "ind")
+def party_class(party: Column) -> Column:
+    return _first_containing(F.upper(party), PARTY_CLASSES, "ind")
 
 
-def initials(name: str) -> str:
+def initials(name: Column) -> Column:
     """The first letters of the first two words, the first two letters of a single word, or ``C``."""
-    words = f"array_remove(split({name}, ' '), '')"
-    return f"""upper(coalesce(
-        left(get({words}, 0), 1) || left(get({words}, 1), 1), left(get({words}, 0), 2), 'C'
-    ))"""
+    words = F.array_remove(F.split(name, " "), "")
+    first, second = F.get(words, 0), F.get(words, 1)
+    of_two_words = F.concat(F.substring(first, 1, 1), F.substring(second, 1, 1))
+    return F.upper(F.coalesce(of_two_words, F.substring(first, 1, 2), F.lit("C")))

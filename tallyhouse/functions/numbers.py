@@ -1,6 +1,11 @@
 """Numbers and money from text, and exact rates. Unreadable input gives null, never an error."""
 
-from tallyhouse.functions.sqltext import literal
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import evaluated_once, text_map
 from tallyhouse.functions.text import SPACE
 
 LAKH = 100_000
@@ -23,77 +28,90 @@ _NUMBER = rf"\A{SPACE}*+(([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?){SP
 _AMOUNT = rf"\A(?:rs\.?+)?+(-?\d++)(?:\.(\d++))?({'|'.join(MONEY_UNITS)})?\+?\z"
 
 
-def _groups(text: str, pattern: str, count: int) -> list[str]:
-    return [f"regexp_extract({text}, {literal(pattern)}, {group})" for group in range(1, count + 1)]
+def _groups(text: Column, pattern: str, count: int) -> list[Column]:
+    return [F.regexp_extract(text, pattern, group) for group in range(1, count + 1)]
 
 
-def finite(number: str) -> str:
+def finite(number: Column) -> Column:
     """The number, or null for NaN and the infinities."""
-    return f"CASE WHEN abs({number}) < double('inf') THEN {number} END"
+    return F.when(F.abs(number) < math.inf, number)
 
 
-def without_nan(number: str) -> str:
-    return f"nanvl({number}, NULL)"
+def without_nan(number: Column) -> Column:
+    return F.nanvl(number, F.lit(None))
 
 
-def to_double(text: str) -> str:
+def to_double(text: Column) -> Column:
     """A signed ASCII decimal with an optional exponent; ``1,000``, ``1d`` and ``inf`` are no numbers."""
-    return finite(f"try_cast({_groups(text, _NUMBER, 1)[0]} AS double)")
+    return evaluated_once(F.regexp_extract(text, _NUMBER, 1).try_cast("double"), finite)
 
 
-def to_integer(text: str, kind: str = "bigint") -> str:
-    """Like ``to_double``, cut toward zero. It works on the digits, so all 64 bits stay exact."""
+def _whole_digits(text: Column) -> Column:
+    """The sign and the digits before the point, once the exponent has moved it."""
     number, sign, whole, fraction, exponent = _groups(text, _NUMBER, 5)
-    size = f"abs(try_cast({number} AS double))"
-    point = f"length({whole}) + coalesce(try_cast(nullif({exponent}, '') AS int), 0)"
-    return f"""CASE
-        WHEN {text} RLIKE {literal(r"\A-?\d++\z")} THEN try_cast({text} AS {kind})
-        WHEN {size} < 0.5 THEN 0
-        WHEN {size} < 1e19 THEN try_cast({sign} || '0' || rpad({whole} || {fraction}, {point}, '0') AS {kind})
-    END"""
+    size = F.abs(number.try_cast("double"))
+    point = F.length(whole) + F.when(exponent == "", 0).otherwise(exponent.try_cast("int"))
+    moved = F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), point, "0"))
+    return F.when(number == "", None).when(size < 0.5, "0").when(size < 1e19, moved)
+
+
+def to_integer(text: Column, kind: str = "bigint") -> Column:
+    """Like ``to_double``, cut toward zero. It works on the digits, so all 64 bits stay exact."""
+    digits = F.when(text.rlike(r"\A-?\d++\z"), text).otherwise(evaluated_once(text, _whole_digits))
+    return digits.try_cast(kind)
 
 
-def to_boolean(text: str) -> str:
-    return f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+def to_boolean(text: Column) -> Column:
+    word = F.lower(text)
+    return F.when(word == "true", True).when(word == "false", False)
 
 
-def typed(text: str, kind: str) -> str:
+def typed(text: Column, kind: str) -> Column:
     """A delivered cell as a value of the given column type."""
-    if kind in ("int", "bigint"):
-        return to_integer(text, kind)
-    return {"double": to_double, "boolean": to_boolean, "string": str}[kind](text)
+    if kind == "string":
+        return text
+    if kind == "boolean":
+        return to_boolean(text)
+    return to_double(text) if kind == "double" else to_integer(text, kind)
+
+
+def _rupee_digits(amount: Column) -> Column:
+    whole, fraction, unit = _groups(amount, _AMOUNT, 3)
+    zeros = text_map({name: str(worth).removeprefix("1") for name, worth in MONEY_UNITS.items()} | {"": ""})
+    return F.concat(whole, F.rpad(fraction, F.length(F.element_at(zeros, unit)), "0"))
 
 
-def rupees(text: str) -> str:
+def rupees(text: Column) -> Column:
     """Whole rupees of a declared amount, such as ``1.5 Crore`` or ``Rs 1,23,456 ~ 1 Lacs+``.
 
-    What follows ``~`` is a rounded hint and is ignored. A unit moves the decimal point, which is exact.
+    What follows ``~`` is a rough hint and is ignored. A unit moves the decimal point, which is exact.
     """
-    bare = f"regexp_replace(lower(substring_index({text}, '~', 1)), {literal(f'[,{SPACE}]+')}, '')"
-    whole, fraction, unit = _groups(bare, _AMOUNT, 3)
-    zeros = " ".join(f"WHEN '{name}' THEN {len(str(worth)) - 1}" for name, worth in MONEY_UNITS.items())
-    digits = f"{whole} || rpad({fraction}, CASE {unit} {zeros} ELSE 0 END, '0')"
-    return f"try_cast(nullif({digits}, '') AS bigint)"
+    bare = F.regexp_replace(F.substring_index(text, "~", 1), f"[,{SPACE}]+", "")
+    return evaluated_once(F.lower(bare), _rupee_digits).try_cast("bigint")
 
 
-def rounded_ratio(part: str, whole: str, per: int = 100) -> str:
+def rounded_ratio(part: Column, whole: Column, per: int = 100) -> Column:
     """``per * part / whole`` of two integers, to 2 decimals with halves away from zero; null over 0.
 
-    The rounding is done on integers, because a double can fall on the wrong side of a half.
+    The quotient is first cut to exact thousandths, because a double can fall on the wrong side of a half.
     """
-    top = f"abs(CAST({part} AS decimal(30, 0))) * {200 * per}BD"
-    bottom = f"abs(CAST(nullif({whole}, 0) AS decimal(30, 0)))"
-    raised, step = f"({top} + {bottom})", f"({bottom} * 2BD)"
-    hundredths = f"({raised} - {raised} % {step}) / {step}"
-    return f"(double({hundredths}) * sign({part}) * sign({whole}) / 100 + 0D)"
+    dividend = part.cast("decimal(30, 0)") * (per * 1000)
+    divisor = F.nullif(whole, F.lit(0)).cast("decimal(30, 0)")
+    thousandths = (dividend - dividend % divisor) / divisor
+    return F.round(thousandths / 1000, 2).cast("double")
 
 
-def percentage(part: str, whole: str) -> str:
+def percentage(part: Column, whole: Column) -> Column:
     """``100 * part / whole``, unrounded; null over 0."""
-    return f"try_divide(100D * ({part}), {whole})"
+    return F.try_divide(part * 100.0, whole)
+
+
+def sum_or_zero(amount: Column | str) -> Column:
+    """The aggregate ``sum``, but 0 where there is nothing to add."""
+    return F.coalesce(F.sum(amount), F.lit(0))
 
 
-def correlation(x: str, y: str) -> str:
+def correlation(x: str, y: str) -> Column:
     """The Pearson correlation as an aggregate; null if a column is constant, where ``corr`` would fail."""
-    varied = f"min({x}) < max({x}) AND min({y}) < max({y})"
-    return f"if({varied}, try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y})), NULL)"
+    varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(varied, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))

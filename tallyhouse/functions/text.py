@@ -1,90 +1,38 @@
-"""Unicode-aware trimming and title case, and the name-cleaning chain of each source."""
+"""Unicode-aware trimming and title case."""
 
-from tallyhouse.functions.sqltext import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The characters with Unicode's White_Space property.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 WHITE_SPACE = " \t\n\v\f\r" + "".join(map(chr, _WIDE_SPACES))
 SPACE = r"\p{IsWhite_Space}"
-UNCASED = r"[^a-zA-Z\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
-# What crawling leaves in candidate names: undecoded no-break spaces, and the outcome after the name.
-NBSP_LEFTOVER = r"(?i)&nbsp;?"
-STATUS_SUFFIX = rf"(?i:deposit lost|lost|winner){SPACE}*+\z"
+_UNCASED = r"[^a-zA-Z\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
 
-def trimmed(text: str) -> str:
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+def trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def collapsed(text: str) -> str:
+def collapsed(text: Column) -> Column:
     """Every run of white space as one blank."""
-    return f"regexp_replace({text}, {literal(SPACE + '+')}, ' ')"
+    return F.regexp_replace(text, f"{SPACE}+", " ")
 
 
-def without_underscores(text: str) -> str:
-    return f"replace({text}, '_', ' ')"
+def replaced(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
 
 
-def title_case(text: str) -> str:
-    """Capitalise each letter that doesn't follow a cased one: ``r.k. o'dev`` gives ``R.K. O'Dev``.
-
-    ``initcap`` starts words only after blanks, so every uncased character lends it one for a moment.
-    """
-    spaced = f"regexp_replace({text}, {literal(UNCASED)}, '$0 ')"
-    return f"regexp_replace(initcap({spaced}), {literal(f'({UNCASED}) ')}, '$1')"
-
-
-def _null_only_with(name: str, cleaned: str) -> str:
-    """Tell the optimizer that cleaning makes no nulls, so that a join's null filter doesn't repeat it."""
-    return f"CASE WHEN {name} IS NOT NULL THEN coalesce({cleaned}, '') END"
-
-
-def result_place(name: str) -> str:
-    return _null_only_with(name, title_case(trimmed(without_underscores(name))))
-
-
-def result_candidate(name: str) -> str:
-    return _null_only_with(name, title_case(trimmed(name)))
-
-
-def census_place(name: str) -> str:
-    return _null_only_with(name, title_case(collapsed(without_underscores(trimmed(name)))))
+def is_ascii(text: Column) -> Column:
+    return F.length(text) == F.octet_length(text)
 
 
-def _affidavit_text(name: str) -> str:
-    return title_case(f"trim({collapsed(without_underscores(name))})")
-
-
-def affidavit_state(name: str) -> str:
-    return _null_only_with(name, _affidavit_text(name))
-
-
-def affidavit_constituency(name: str) -> str:
-    """Affidavits spell out the ``&`` that the results use in seat names."""
-    return _null_only_with(name, f"replace({_affidavit_text(name)}, ' And ', ' & ')")
-
-
-def affidavit_candidate(name: str) -> str:
-    spaced = f"regexp_replace({name}, {literal(NBSP_LEFTOVER)}, ' ')"
-    return _null_only_with(name, _affidavit_text(f"regexp_replace({spaced}, {literal(STATUS_SUFFIX)}, '')"))
-
-
-NAME_RULES = {
-    "results": {
-        "state_name": result_place,
-        "constituency_name": result_place,
-        "candidate_name": result_candidate,
-    },
-    "affidavits": {
-        "state_name": affidavit_state,
-        "constituency_name": affidavit_constituency,
-        "candidate_name": affidavit_candidate,
-    },
-    "census": {"state_name": census_place, "district_name": census_place},
-}
-
+def title_case(text: Column) -> Column:
+    """Capitalise each letter that doesn't follow a cased one: ``r.k. o'dev`` gives ``R.K. O'Dev``.
 
-def clean_names(source: str) -> dict[str, str]:
-    """The cleaning expression for each name column of a source."""
-    return {column: rule(column) for column, rule in NAME_RULES[source].items()}
+    ``initcap`` starts words only after blanks, so a blank is put after every uncased character and
+    taken out again afterwards.
+    """
+    spaced = F.regexp_replace(text, _UNCASED, "$0 ")
+    return F.regexp_replace(F.initcap(spaced), f"({_UNCASED}) ", "$1")

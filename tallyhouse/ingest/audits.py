@@ -2,63 +2,71 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import rupees, typed
-from tallyhouse.functions.sqltext import text_array
-from tallyhouse.ingest.affidavits import MONEY_COLUMNS, affidavit_records
-from tallyhouse.ingest.results import result_cells, result_records
-from tallyhouse.operators.frames import project, summarize
+from tallyhouse.functions.columns import record, text_array
+from tallyhouse.functions.numbers import rupees
+from tallyhouse.ingest.affidavits import MONEY_COLUMNS
+from tallyhouse.ingest.results import typed_cells
+from tallyhouse.operators.frames import aggregate_to_rows
 from tallyhouse.quality.checks import CHECKED_COLUMNS
-from tallyhouse.schemas import AFFIDAVIT_FIELDS, RESULT_FIELDS
-from tallyhouse.sources.csv_files import data_records, file_headers
-from tallyhouse.sources.headers import HeaderRules, picked_cells
-from tallyhouse.sources.landing import choose_files, of_kinds
+from tallyhouse.schemas import AFFIDAVIT_FIELDS, RESULT_FIELDS, Columns
+from tallyhouse.sources.csv_files import csv_records, data_records, with_headers
+from tallyhouse.sources.headers import HeaderRules, with_picked_cells
+from tallyhouse.sources.landing import choose_files, with_kind
 
 
-def expected_columns(rules: HeaderRules) -> list[str]:
-    """The columns that a complete delivery gives. ``year`` needs no alias; the census helpers are optional."""
+def _missing_columns(rules: HeaderRules) -> Column:
+    """What a complete delivery gives and this one doesn't. ``year`` needs no alias; helpers are optional."""
     expected = set(rules.aliases.values())
     if rules.source == "affidavits":
         expected.add("year")
     if rules.source == "census":
         expected -= {"level", "name_raw"}
-    return sorted(expected)
+    return F.array_except(text_array(sorted(expected)), rules.columns())
+
+
+def _unknown_headers(rules: HeaderRules) -> Column:
+    return F.filter("headers", lambda header: ~F.array_contains(text_array(rules.aliases), header))
 
 
 def schema_drift(files: DataFrame, rules_by_kind: Mapping[str, HeaderRules]) -> DataFrame:
     """For each CSV delivery, the expected columns it lacks and the headers that no alias covers."""
-    missing, unknown = [], []
-    for kind, rules in rules_by_kind.items():
-        expected = text_array(expected_columns(rules))
-        missing.append(f"WHEN '{kind}' THEN array_except({expected}, {rules.columns('headers')})")
-        unknown.append(f"WHEN '{kind}' THEN filter(headers, name -> NOT array_contains({rules.known()}, name))")
-    drift = project(
-        file_headers(of_kinds(files, list(rules_by_kind))),
-        "file_id",
-        "kind",
-        missing_columns=f"CASE kind {' '.join(missing)} END",
-        unknown_headers=f"CASE kind {' '.join(unknown)} END",
-    )
-    blocks = f"kind = 'results' AND arrays_overlap(missing_columns, {text_array(CHECKED_COLUMNS)})"
-    return project(drift, "*", blocks_validation=blocks)
+    kind = F.col("kind")
+    findings = {
+        name: F.coalesce(*(F.when(kind == source, finding(rules)) for source, rules in rules_by_kind.items()))
+        for name, finding in [("missing_columns", _missing_columns), ("unknown_headers", _unknown_headers)]
+    }
+    blocks = (kind == "results") & F.arrays_overlap("missing_columns", text_array(CHECKED_COLUMNS))
+    headed = with_headers(with_kind(files).where(kind.isin(*rules_by_kind)))
+    return headed.withColumns(findings).select("file_id", "kind", *findings, blocks.alias("blocks_validation"))
+
+
+def _delivered_cells(files: DataFrame, rules: HeaderRules, columns: Columns) -> DataFrame:
+    """The records that the source's load would take, with the text of each column."""
+    records = csv_records(choose_files(files, rules.source), rules.layout(columns))
+    return with_picked_cells(data_records(records), columns)
 
 
 def number_losses(files: DataFrame, rules: HeaderRules) -> DataFrame:
     """For each numeric results column, its filled cells and how many of them don't convert."""
-    numeric = {name: kind for name, kind in RESULT_FIELDS.items() if kind in ("int", "bigint", "double")}
-    tallies = ", ".join(
-        f"struct('{name}' AS column_name, count({name}) AS filled, count({typed(name, kind)}) AS parsed)"
-        for name, kind in numeric.items()
-    )
-    counts = summarize(result_cells(result_records(choose_files(files, "results"), rules)), all=f"array({tallies})")
-    return project(project(counts, "inline(`all`)"), "*", lost="filled - parsed")
+    tallies = [
+        record(column_name=name, filled=F.count(name), parsed=F.count(number))
+        for name, number in typed_cells().items()
+        if RESULT_FIELDS[name] != "boolean"
+    ]
+    counts = aggregate_to_rows(_delivered_cells(files, rules, RESULT_FIELDS), tallies)
+    return counts.withColumn("lost", F.col("filled") - F.col("parsed"))
 
 
 def money_spellings(files: DataFrame, rules: HeaderRules) -> DataFrame:
     """Each way an amount is written in the affidavit files, its value in rupees and its frequency."""
-    records = data_records(affidavit_records(choose_files(files, "affidavits"), rules))
-    cells = picked_cells(AFFIDAVIT_FIELDS)
-    amounts = project(records, raw_text=f"explode(array({', '.join(cells[name] for name in MONEY_COLUMNS)}))")
-    counted = summarize(amounts.where("raw_text IS NOT NULL"), "raw_text", cells="count(*)")
-    return project(counted, "raw_text", rupees=rupees("raw_text"), cells="cells")
+    return (
+        _delivered_cells(files, rules, AFFIDAVIT_FIELDS)
+        .select(F.explode(F.array(*MONEY_COLUMNS)).alias("raw_text"))
+        .where(F.isnotnull("raw_text"))
+        .groupBy("raw_text")
+        .agg(F.count("*").alias("cells"))
+        .select("raw_text", rupees(F.col("raw_text")).alias("rupees"), "cells")
+    )

@@ -1,15 +1,17 @@
 """What all loads share: ids in load order, the load time, overlong records and the closing report."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.sqltext import literal
-from tallyhouse.operators.frames import derive, summarize
+from tallyhouse.operators.frames import cached
 from tallyhouse.operators.merge import not_yet_in
 from tallyhouse.schemas import FILE_PLACE, TableSpec
+from tallyhouse.sources.csv_files import block_records, file_blocks
 from tallyhouse.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,22 +39,31 @@ def report_load(table: Table, rows_before: int) -> LoadReport:
     return report
 
 
-def append_in_load_order(table: Table, rows: DataFrame, order: Sequence[str]) -> LoadReport:
-    """Append rows with the load time and with ids that rise in ``order``, above all stored ones.
+def with_arrival(sorted_rows: DataFrame) -> DataFrame:
+    """Add ``arrival``, a number that rises in the rows' order. Its gaps spare the tasks from coordinating."""
+    return sorted_rows.withColumn("arrival", F.monotonically_increasing_id())
 
-    The id is the table's first column. Ids have gaps, which spares the tasks from coordinating.
+
+def append_arrivals(table: Table, rows: DataFrame) -> LoadReport:
+    """Append rows with the load time and with ids that rise with their ``arrival``, above all stored ids.
+
+    The id is the table's first column.
     """
     id_column = next(iter(table.spec.columns))
-    before, highest = 0, 0
-    if table.exists():
-        stored = summarize(table.read(), held="count(*)", highest=f"coalesce(max({id_column}), 0)")
-        before, highest = stored.first()
-    stamps = {id_column: f"{highest}L + 1 + monotonically_increasing_id()", "loaded_at": "current_timestamp()"}
-    table.append(derive(rows.orderBy(*order), **stamps))
+    before, highest = (0, None) if table.is_blank() else table.read().agg(F.count("*"), F.max(id_column)).first()
+    new_id = F.col("arrival") + (highest or 0) + 1
+    table.append(rows.withColumns({id_column: new_id, "loaded_at": F.current_timestamp()}))
     return report_load(table, before)
 
 
-def set_overlong_aside(warehouse: Warehouse, records: DataFrame, kind: str) -> None:
-    """Store the records with more fields than headers; call it before the load marks their files as done."""
-    table = warehouse.table(OVERLONG_RECORDS)
-    table.append(derive(not_yet_in(records.where("overlong"), table, ["file_id"]), kind=literal(kind)))
+@contextmanager
+def screened_blocks(warehouse: Warehouse, files: DataFrame, kind: str) -> Iterator[DataFrame]:
+    """The blocks of some CSV files, once their records with more fields than headers are in quarantine.
+
+    Those are stored first, because a file whose rows have been appended is never looked at again.
+    """
+    quarantine = warehouse.table(OVERLONG_RECORDS)
+    with cached(file_blocks(files)) as blocks:
+        overlong = block_records(blocks).where("overlong").withColumn("kind", F.lit(kind))
+        quarantine.append(not_yet_in(overlong, quarantine, ["file_id"]))
+        yield blocks

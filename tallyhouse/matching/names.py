@@ -3,39 +3,42 @@
 Each job first reduces its rows to distinct spellings, so that a name with many copies is compared once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.sqltext import none_null
+from tallyhouse.functions.columns import all_present
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.frames import project, summarize
 from tallyhouse.operators.groups import keep_first, with_group_totals
 from tallyhouse.operators.similarity import similar_names
-from tallyhouse.schemas import CANDIDATE_KEY, FILING_KEY
+from tallyhouse.schemas import CANDIDATE_KEY, FILING_KEY, SEAT_KEY
 from tallyhouse.session import materialize, materialize_all
 
-SEAT = ["state_name", "constituency_name"]
+# The party of the "None of the Above" line, which is no person.
+NOBODY = "NOTA"
+
+
+def _closest(tiebreak: str, *details: str) -> Column:
+    """An aggregate over similar names: the struct ``best`` with the least distance, then the lowest tiebreak."""
+    return F.min(F.struct("distance", *(f"similar.{field}" for field in (tiebreak, "name", *details)))).alias("best")
 
 
 def closest_districts(results: DataFrame, census: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each seat, the district of its state with the closest name; ties go to the one loaded first."""
-    seats = project(results.where(none_null(SEAT)), "state_name", name="constituency_name").distinct()
-    named = project(census, "state_name", "census_id", "literacy_rate", name="district_name")
-    districts = keep_first(named.where(none_null(["state_name", "name"])), ["state_name", "name"], "census_id")
-    seats, districts = materialize_all(seats, districts)
-    best = summarize(
-        similar_names(seats, districts, ["state_name"], max_edits),
-        "state_name",
-        "name",
-        best="min(struct(distance, similar.census_id, similar.name, similar.literacy_rate))",
+    key = ["state_name", "name"]
+    seats = results.select("state_name", F.col("constituency_name").alias("name"))
+    districts = census.select("state_name", F.col("district_name").alias("name"), "census_id", "literacy_rate")
+    seats, districts = materialize_all(
+        seats.where(all_present(key)).distinct(), keep_first(districts.where(all_present(key)), key, "census_id")
     )
-    return project(
-        seats.join(best, ["state_name", "name"], "left"),
+    near = similar_names(seats, districts, ["state_name"], max_edits)
+    matches = near.groupBy(*key).agg(_closest("census_id", "literacy_rate"))
+    return seats.join(matches, key, "left").selectExpr(
         "state_name",
-        constituency_name="name",
-        census_id="best.census_id",
-        district_name="best.name",
-        distance="best.distance",
-        literacy_rate="best.literacy_rate",
+        "name AS constituency_name",
+        "best.census_id",
+        "best.name AS district_name",
+        "best.distance",
+        "best.literacy_rate",
     )
 
 
@@ -45,58 +48,68 @@ def recover_affidavits(results: DataFrame, affidavits: DataFrame, max_edits: int
     The state must agree where the affidavit gives one. Ties go to the result loaded first.
     """
     contest = ["year", "constituency_name"]
-    standing, filed = (
-        project(rows.where(none_null(FILING_KEY)), row_id, *contest, "state_name", name="candidate_name")
-        for rows, row_id in [(results, "result_id"), (affidavits, "affidavit_id")]
-    )
-    standing = materialize(standing)
-    unmatched = materialize(filed.join(standing, [*contest, "name"], "left_anti"))
-    near = similar_names(unmatched, standing, contest, max_edits)
-    best = summarize(
-        near.where("state_name IS NULL OR state_name = similar.state_name"),
-        "affidavit_id",
-        best="min(struct(distance, similar.result_id, similar.name))",
+
+    def names_of(rows: DataFrame, id_column: str) -> DataFrame:
+        named = rows.where(all_present(FILING_KEY)).withColumnRenamed("candidate_name", "name")
+        return named.select(id_column, *contest, "state_name", "name")
+
+    standing = materialize(names_of(results, "result_id"))
+    unmatched = materialize(names_of(affidavits, "affidavit_id").join(standing, [*contest, "name"], "left_anti"))
+    matches = (
+        similar_names(unmatched, standing, contest, max_edits)
+        .where("state_name IS NULL OR state_name = similar.state_name")
+        .groupBy("affidavit_id")
+        .agg(_closest("result_id"))
     )
-    return project(
-        unmatched.join(best, "affidavit_id", "left"),
+    return unmatched.join(matches, "affidavit_id", "left").selectExpr(
         "affidavit_id",
         *contest,
-        candidate_name="name",
-        result_id="best.result_id",
-        matched_name="best.name",
-        distance="best.distance",
+        "name AS candidate_name",
+        "best.result_id",
+        "best.name AS matched_name",
+        "best.distance",
+    )
+
+
+def _spellings(results: DataFrame) -> DataFrame:
+    """One row per seat and spelling of a candidate's name, identified as ``node`` by its lowest result id."""
+    return (
+        results.where(all_present(CANDIDATE_KEY) & ~F.col("party").eqNullSafe(NOBODY))
+        .groupBy(*SEAT_KEY, F.col("candidate_name").alias("name"))
+        .agg(
+            F.min("result_id").alias("node"),
+            F.when(F.count("*") == 1, F.min("year")).alias("only_year"),
+            F.count_if(F.col("position") == 1).alias("won"),
+            # Silver holds a spelling once per seat and year, so this list is no longer than that of the years.
+            F.collect_list(F.struct("result_id", "year")).alias("stood"),
+        )
     )
 
 
+def _links(spellings: DataFrame) -> DataFrame:
+    """The pairs of a seat's spellings that are one edit apart, unless both occur in just one and the same year."""
+    near = similar_names(spellings.select(*SEAT_KEY, "name", "node", "only_year"), None, SEAT_KEY, max_edits=1)
+    return near.where("coalesce(only_year <> similar.only_year, true)").select("node", "similar.node")
+
+
 def careers(results: DataFrame) -> DataFrame:
     """Group a seat's candidates into persons, and give each row its person's contests, wins and spellings.
 
     Rows of different years whose names are at most one edit apart are one person, also through chains
-    of such links. The person's id is the lowest result id. The "None of the Above" line is no person.
+    of such links. The person's id is the lowest result id.
     """
-    standing = results.where(f"{none_null(CANDIDATE_KEY)} AND NOT party <=> 'NOTA'")
-    rows = project(standing, *SEAT, "result_id", "year", "position", name="candidate_name")
-    # Silver holds a spelling once per seat and year, so its list of rows is as short as that of the years.
-    spellings = materialize(
-        summarize(
-            rows,
-            *SEAT,
-            "name",
-            node="min(result_id)",
-            only_year="if(count(*) = 1, min(year), NULL)",
-            won="count_if(position = 1)",
-            stood="collect_list(struct(result_id, year))",
-        )
-    )
-    near = similar_names(project(spellings, *SEAT, "name", "node", "only_year"), None, SEAT, max_edits=1)
-    links = project(near.where("coalesce(only_year <> similar.only_year, true)"), "node", other="similar.node")
-    rooted = spellings.join(connected_components(links), "node", "left")
-    persons = with_group_totals(
-        project(rooted, "name", "node", "won", "stood", person_id="coalesce(root, node)"),
-        ["person_id"],
-        "node",
-        contests=("sum", "size(stood)"),
-        wins=("sum", "won"),
-        spellings=("sum", "1"),
+    spellings = materialize(_spellings(results))
+    roots = connected_components(_links(spellings))
+    members = roots.unionByName(roots.select("root", F.col("root").alias("node")).distinct())
+
+    # Most spellings are a person of their own; only the linked ones need to be summed up.
+    own = {"contests": F.size("stood").cast("bigint"), "wins": F.col("won"), "spellings": F.lit(1).cast("bigint")}
+    totals = {name: F.sum(amount) for name, amount in own.items()}
+    linked = materialize(spellings.select("node", "won", "stood").join(members, "node"))
+    persons = with_group_totals(linked, ["root"], totals, spread_by=["node"]).select("node", "root", *totals)
+    return spellings.join(persons, "node", "left").select(
+        F.inline("stood"),
+        F.col("name").alias("candidate_name"),
+        F.coalesce("root", "node").alias("person_id"),
+        *(F.coalesce(name, amount).alias(name) for name, amount in own.items()),
     )
-    return project(persons, "inline(stood)", "name AS candidate_name", "person_id", "contests", "wins", "spellings")

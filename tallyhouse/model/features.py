@@ -1,23 +1,29 @@
 """The model's inputs: thirteen numbers, filled and scaled, then party and education as one-hot slots."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.functions.numbers import without_nan
-from tallyhouse.functions.sqltext import literal
-from tallyhouse.operators.frames import collect_at_most, project, small_frame, summarize
-from tallyhouse.operators.quantiles import as_series, exact_quantiles
+from tallyhouse.operators.distributions import describe, value_counts
+from tallyhouse.operators.frames import collect_at_most, small_frame
 from tallyhouse.schemas import GOLD_IDS, PROFILE_FIELDS
+from tallyhouse.session import side_by_side
 
 CATEGORICAL_INPUTS = ["party", "education"]
 NUMERIC_INPUTS = [name for name in PROFILE_FIELDS if name not in CATEGORICAL_INPUTS]
 MAX_CATEGORIES = 100_000
 
+# The preprocessing is saved with the model as a SQL statement, so its parts are kept as SQL text.
+_CATEGORY_SQL = {column: f"'{column}_' || coalesce({column}, 'Unknown')" for column in CATEGORICAL_INPUTS}
+_CATEGORIES_SQL = f"array({', '.join(_CATEGORY_SQL.values())})"
+
 
 @dataclass(frozen=True)
 class Scale:
@@ -28,26 +34,20 @@ class Scale:
     mean: float
     deviation: float
 
-    def expression(self) -> str:
+    @classmethod
+    def after_filling(cls, given: Row, rows: int) -> "Scale":
+        """The scale of a column of ``rows`` values, from the description of those that aren't null."""
+        if given.min == given.max:
+            return cls(given.series, given.p50, given.p50, 0.0)
+        filled_share, offset = 1 - given.n / rows, given.p50 - given.mean
+        squares = given.std**2 * (given.n - 1) + given.n * filled_share * offset**2
+        return cls(given.series, given.p50, given.mean + filled_share * offset, math.sqrt(squares / rows))
+
+    def sql(self) -> str:
         if not self.deviation:
             return "0D"
-        return f"({_filled(self.column, self.median)} - {literal(self.mean)}) / {literal(self.deviation)}"
-
-
-def _filled(column: str, median: float) -> str:
-    return f"coalesce({without_nan(f'double({column})')}, {literal(median)})"
-
-
-def fit_scales(rows: DataFrame) -> list[Scale]:
-    """The exact median, mean and population deviation of each numeric input that has any value."""
-    values = as_series(rows, {name: without_nan(f"double({name})") for name in NUMERIC_INPUTS})
-    medians = dict(exact_quantiles(values, median=0.5).collect())
-    filled = {name: _filled(name, medians[name]) for name in NUMERIC_INPUTS if name in medians}
-    if not filled:
-        return []
-    moments = {name: f"struct(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0D))" for name in filled}
-    measured = summarize(project(rows, **filled), **moments).first()
-    return [Scale(name, medians[name], *measured[name]) for name in filled]
+        filled = f"coalesce(nanvl(double({self.column}), NULL), {self.median!r}D)"
+        return f"({filled} - {self.mean!r}D) / {self.deviation!r}D"
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ class ClassCounts:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "ClassCounts":
-        return cls(*summarize(rows, losers="count_if(won = 0)", winners="count_if(won = 1)").first())
+        return cls(*rows.agg(F.count_if(F.col("won") == 0), F.count_if(F.col("won") == 1)).first())
 
     @property
     def total(self) -> int:
@@ -69,39 +69,44 @@ class ClassCounts:
     def has_both(self) -> bool:
         return self.lost > 0 and self.won > 0
 
-    def weight(self) -> str:
+    def weight(self) -> Column:
         """A row's weight, such that both classes weigh the same in sum."""
-        return f"try_divide({self.total}D, 2D * if(won = 1, {self.won}, {self.lost}))"
+        return F.try_divide(F.lit(self.total / 2), F.when(F.col("won") == 1, self.won).otherwise(self.lost))
 
 
-def scaled_matrix(features: DataFrame, scales: Sequence[Scale], classes: ClassCounts) -> DataFrame:
-    """The gold ids, label and class weight with all numeric inputs prepared; one without a scale is null."""
-    prepared = dict.fromkeys(NUMERIC_INPUTS, "double(NULL)") | {s.column: s.expression() for s in scales}
-    return project(features, *GOLD_IDS, "won", class_weight=classes.weight(), **prepared)
-
+def fit_numbers(rows: DataFrame) -> tuple[list[Scale], ClassCounts]:
+    """The scale of each numeric input that has any value, with its exact median, and the class sizes."""
+    counts = value_counts(rows, {name: without_nan(F.col(name).cast("double")) for name in NUMERIC_INPUTS})
+    described, classes = side_by_side(
+        rows.sparkSession, lambda: describe(counts).collect(), lambda: ClassCounts.of(rows)
+    )
+    described.sort(key=lambda given: NUMERIC_INPUTS.index(given.series))
+    return [Scale.after_filling(given, classes.total) for given in described], classes
 
-def _category(column: str) -> str:
-    return f"'{column}_' || coalesce({column}, 'Unknown')"
 
-
-_CATEGORIES = f"array({', '.join(map(_category, CATEGORICAL_INPUTS))})"
+def scaled_matrix(features: DataFrame, scales: Sequence[Scale], classes: ClassCounts) -> DataFrame:
+    """The gold ids, label and class weight with all numeric inputs prepared; one without a scale is null."""
+    prepared = dict.fromkeys(NUMERIC_INPUTS, F.lit(None).cast("double"))
+    prepared |= {scale.column: F.expr(scale.sql()) for scale in scales}
+    return features.select(*GOLD_IDS, "won", classes.weight().alias("class_weight"), *named(prepared))
 
 
-def fit_categories(rows: DataFrame) -> list[str]:
-    """The names of the one-hot slots, such as ``party_IND``: parties, then education, by code point."""
-    found = project(rows, name=f"explode({_CATEGORIES})").distinct()
-    names = [row.name for row in collect_at_most(found, MAX_CATEGORIES, "parties and education levels")]
-    return sorted(names, key=lambda name: (CATEGORICAL_INPUTS.index(name.partition("_")[0]), name))
+def fit_categories(rows: DataFrame) -> dict[str, int]:
+    """The one-hot slots, such as ``party_IND``, and their rows: parties, then education, each by code point."""
+    found = rows.select(F.explode(F.expr(_CATEGORIES_SQL)).alias("name")).groupBy("name").count()
+    sizes = dict(collect_at_most(found, MAX_CATEGORIES, "parties and education levels"))
+    in_order = sorted(sizes, key=lambda name: (CATEGORICAL_INPUTS.index(name.partition("_")[0]), name))
+    return {name: sizes[name] for name in in_order}
 
 
 def encoding_stages(scales: Sequence[Scale], categories: list[str]) -> list[Transformer]:
-    """Pipeline stages from the fifteen raw columns to the vector ``features``; an unseen value sets no slot."""
-    prepared = {f"scaled_{scale.column}": scale.expression() for scale in scales} | {"categories": _CATEGORIES}
-    columns = ", ".join(f"{expression} AS {name}" for name, expression in prepared.items())
+    """Pipeline stages from the fifteen raw columns to the vector ``encoded``; an unseen value sets no slot."""
+    scaled = {f"scaled_{scale.column}": scale.sql() for scale in scales}
+    columns = "".join(f"{sql} AS {name}, " for name, sql in scaled.items())
     return [
-        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
+        SQLTransformer(statement=f"SELECT *, {columns}{_CATEGORIES_SQL} AS categories FROM __THIS__"),
         CountVectorizerModel.from_vocabulary(categories, "categories", "one_hot", binary=True),
-        VectorAssembler(inputCols=[*list(prepared)[:-1], "one_hot"], outputCol="features"),
+        VectorAssembler(inputCols=[*scaled, "one_hot"], outputCol="encoded"),
     ]
 
 
@@ -113,11 +118,15 @@ def slot_names(stages: Sequence[Transformer]) -> list[str]:
 
 def category_slots(features: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request, the slots that its party and education set in an encoding learned from ``features``."""
-    numeric = sum(map(bool, summarize(features, **{name: f"count({name})" for name in NUMERIC_INPUTS}).first()))
-    slots = [(name, slot) for slot, name in enumerate(fit_categories(features), start=numeric)]
-    for column in CATEGORICAL_INPUTS:
-        known = small_frame(requests.sparkSession, slots, {f"{column}_name": "string", f"{column}_slot": "int"})
-        # The categories were counted when they were fitted.
-        requests = requests.join(F.broadcast(known), F.expr(f"{_category(column)} = {column}_name"), "left")
-    width = f"int({numeric + len(slots)})"
-    return project(requests, "profile_id", *CATEGORICAL_INPUTS, "party_slot", "education_slot", width=width)
+    spark = features.sparkSession
+    values_given, categories = side_by_side(
+        spark, features.agg(*map(F.count, NUMERIC_INPUTS)).first, lambda: fit_categories(features)
+    )
+    numeric_slots = sum(count > 0 for count in values_given)
+    slots = list(enumerate(categories, start=numeric_slots))
+    for column, category in _CATEGORY_SQL.items():
+        # There are at most MAX_CATEGORIES of them.
+        known = F.broadcast(small_frame(spark, slots, {f"{column}_slot": "int", "category": "string"}))
+        requests = requests.withColumn("category", F.expr(category)).join(known, "category", "left")
+    width = F.lit(numeric_slots + len(slots)).alias("width")
+    return requests.select("profile_id", *CATEGORICAL_INPUTS, "party_slot", "education_slot", width)

@@ -1,24 +1,26 @@
-"""The random forest that predicts winners: fitting, saving, loading and applying it."""
+"""The random forest that predicts winners: fitting it, applying it, and what it relies on."""
 
 import math
 from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.model.features import ClassCounts, Scale, encoding_stages, fit_categories, fit_scales, slot_names
+from tallyhouse.model.features import Scale, encoding_stages, fit_categories, fit_numbers, slot_names
 from tallyhouse.model.split import SEED
-from tallyhouse.operators.frames import cached, project, small_frame
-from tallyhouse.operators.ranking import ranked
+from tallyhouse.operators.frames import cached, small_frame
 from tallyhouse.schemas import GOLD_IDS
 from tallyhouse.session import side_by_side
 
 TREES = 100
 MAX_DEPTH = 10
-ROWS_PER_TASK = 50_000
+# A leaf holds at least this share of the training rows.
+MIN_LEAF_SHARE = 0.001
+ROWS_PER_TASK = 100_000
 FEWEST_TASKS = 8
 
 
@@ -33,33 +35,48 @@ def fit_forest(train: DataFrame) -> PipelineModel | None:
     The same rows give the same model on any cluster: they are laid out by their ids, since the forest
     draws its samples per partition, and the weights are binary fractions, whose sums are exact.
     """
-    classes, scales, categories = side_by_side(
-        train.sparkSession, lambda: ClassCounts.of(train), lambda: fit_scales(train), lambda: fit_categories(train)
+    (scales, classes), categories = side_by_side(
+        train.sparkSession, lambda: fit_numbers(train), lambda: fit_categories(train)
     )
     if not classes.has_both:
         return None
-    encoding = encoding_stages([_without_noise(scale) for scale in scales], categories)
+    min_leaf_rows = math.ceil(classes.total * MIN_LEAF_SHARE)
+    # No tree can split on a category with fewer rows than a leaf. Spark would still hold each such slot
+    # in memory for every row, and most parties are that small, so they are kept from the forest.
+    slot_rows = [classes.total] * len(scales) + list(categories.values())
+    usable = [slot for slot, rows in enumerate(slot_rows) if rows >= min_leaf_rows]
+    stages = encoding_stages([_without_noise(scale) for scale in scales], list(categories))
+    stages.append(VectorSlicer(inputCol="encoded", outputCol="features", indices=usable))
+
     tasks = max(FEWEST_TASKS, math.ceil(classes.total / ROWS_PER_TASK))
     laid_out = train.repartition(tasks, *GOLD_IDS).sortWithinPartitions(*GOLD_IDS)
-    weight = f"rint({classes.weight()} * 4096) / 4096"
+    weight = (F.rint(classes.weight() * 4096) / 4096).alias("weight")
     classifier = RandomForestClassifier(
-        labelCol="won", weightCol="weight", numTrees=TREES, maxDepth=MAX_DEPTH, seed=SEED
+        labelCol="won",
+        weightCol="weight",
+        numTrees=TREES,
+        maxDepth=MAX_DEPTH,
+        minInstancesPerNode=min_leaf_rows,
+        seed=SEED,
     )
-    with cached(project(PipelineModel(encoding).transform(laid_out), "features", "won", weight=weight)) as rows:
-        return PipelineModel([*encoding, classifier.fit(rows)])
+    with cached(PipelineModel(stages).transform(laid_out).select("features", "won", weight)) as rows:
+        return PipelineModel([*stages, classifier.fit(rows)])
 
 
 def with_win_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``win_probability``, from 0 to 1, to rows that have the fifteen inputs; works on streams too."""
-    scored = model.transform(rows).withColumn("win_probability", vector_to_array("probability")[1])
-    return project(scored, *rows.columns, "win_probability")
-
-
-def top_importances(spark: SparkSession, model: PipelineModel | None, top: int = 10) -> DataFrame:
-    """The encoded inputs with the largest share of the forest's decrease in Gini impurity."""
-    shares = []
-    if model:
-        *encoding, forest = model.stages
-        shares = zip(slot_names(encoding), forest.featureImportances.toArray().tolist(), strict=True)
-    inputs = small_frame(spark, shares, {"feature": "string", "importance": "double"})
-    return ranked(inputs, [F.desc("importance"), "feature"], top)
+    """Add ``win_probability``, from 0 to 1, to rows that have the fifteen inputs."""
+    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("win_probability"))
+
+
+def importances(model: PipelineModel) -> dict[str, float]:
+    """Each encoded input's share of the forest's decrease in Gini impurity."""
+    *encoding, slicer, forest = model.stages
+    shares = dict(zip(slicer.getIndices(), forest.featureImportances.toArray().tolist(), strict=True))
+    return {name: shares.get(slot, 0.0) for slot, name in enumerate(slot_names(encoding))}
+
+
+def top_importances(spark: SparkSession, model: PipelineModel | None, top: int) -> DataFrame:
+    """The inputs that matter most, ties going by name; none without a model."""
+    shares = sorted(importances(model).items(), key=lambda share: (-share[1], share[0])) if model else []
+    places = [(rank, *share) for rank, share in enumerate(shares[:top], start=1)]
+    return small_frame(spark, places, {"rank": "int", "feature": "string", "importance": "double"})

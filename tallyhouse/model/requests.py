@@ -2,12 +2,12 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import names_that_hold
 from tallyhouse.functions.numbers import without_nan
-from tallyhouse.functions.sqltext import literal, names_that_hold
 from tallyhouse.model.forest import with_win_probability
-from tallyhouse.model.store import load_model
-from tallyhouse.operators.frames import cached, derive, project
+from tallyhouse.operators.frames import cached
 from tallyhouse.schemas import INPUTS, PROFILE_FIELDS, TableSpec, only
 from tallyhouse.session import side_by_side
 from tallyhouse.warehouse import Warehouse
@@ -30,27 +30,21 @@ BROKEN_LIMITS = {
 }
 
 _CHECKED = {**INPUTS["candidate_profiles"], "errors": "array<string>", "valid": "boolean"}
+_ECHOED = ["profile_id", "party", "education", "criminal_cases", "turnout_percentage", "total_candidates"]
 VALID_REQUESTS = TableSpec("serving.valid_requests", _CHECKED)
 REJECTED_REQUESTS = TableSpec("serving.rejected_requests", _CHECKED)
 PROFILE_SCORES = TableSpec(
     "serving.profile_scores",
-    {
-        **only(_CHECKED, ["profile_id", "party", "education", "criminal_cases"]),
-        **only(_CHECKED, ["turnout_percentage", "total_candidates"]),
-        "prediction": "string",
-        "win_probability": "double",
-        "lose_probability": "double",
-    },
+    {**only(_CHECKED, _ECHOED), "prediction": "string", "win_probability": "double", "lose_probability": "double"},
 )
 
 
 def check_requests(profiles: DataFrame) -> DataFrame:
     """Each request once, with defaults filled in, the fields that break a limit, and whether it is valid."""
-    given = {name: without_nan(name) if kind == "double" else name for name, kind in PROFILE_FIELDS.items()}
-    filled = given | {name: f"coalesce({given[name]}, {literal(value)})" for name, value in DEFAULTS.items()}
-    requests = project(profiles.distinct(), "profile_id", **filled, submitted_at="submitted_at")
-    judged = project(requests, "*", errors=names_that_hold(BROKEN_LIMITS))
-    return project(judged, "*", valid="size(errors) = 0")
+    numbers = {name: without_nan(F.col(name)) for name, kind in PROFILE_FIELDS.items() if kind == "double"}
+    errors = names_that_hold({field: F.expr(broken) for field, broken in BROKEN_LIMITS.items()})
+    filled = profiles.distinct().withColumns(numbers).fillna(DEFAULTS)
+    return filled.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
 
 
 def sort_requests(warehouse: Warehouse, profiles: DataFrame) -> DataFrame:
@@ -67,21 +61,18 @@ def sort_requests(warehouse: Warehouse, profiles: DataFrame) -> DataFrame:
 
 def predictions(model: PipelineModel, requests: DataFrame) -> DataFrame:
     """Add WIN or LOSE to filled requests, and the chances of both in percent."""
-    percent = "round(100 * win_probability, 2)"
-    return derive(
-        with_win_probability(model, requests),
-        prediction="if(win_probability > 0.5, 'WIN', 'LOSE')",
-        lose_probability=f"round(100 - {percent}, 2)",
-        win_probability=percent,
-    )
+    probability = F.col("win_probability")
+    percent = F.round(100 * probability, 2)
+    verdicts = {
+        "prediction": F.when(probability > 0.5, "WIN").otherwise("LOSE"),
+        "win_probability": percent,
+        "lose_probability": F.round(100 - percent, 2),
+    }
+    return with_win_probability(model, requests).withColumns(verdicts)
 
 
-def score_requests(warehouse: Warehouse, profiles: DataFrame, models: Warehouse | None = None) -> DataFrame:
-    """Score the valid requests with the saved model and set the others aside; returns the stored scores.
-
-    The model is that of ``models``, by default the same warehouse.
-    """
-    model = load_model(models or warehouse)
+def score_requests(warehouse: Warehouse, profiles: DataFrame, model: PipelineModel) -> DataFrame:
+    """Score the valid requests and set the others aside; returns the stored scores."""
     scores = warehouse.table(PROFILE_SCORES)
     with cached(check_requests(profiles)) as checked:
         side_by_side(

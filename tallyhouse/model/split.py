@@ -1,31 +1,59 @@
-"""A stratified, repeatable split of the gold rows into training and test rows."""
+"""A stratified, repeatable split of the gold rows into training and test rows.
 
-from pyspark.sql import DataFrame
+Each row draws a lot, a seeded hash of its ids, and the lowest lots of a class are its test rows. So the
+split doesn't depend on the table's layout, and nothing has to be sorted: only the last test row's draw
+is searched for, by counting the lots in ever narrower ranges.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import project
-from tallyhouse.operators.quantiles import values_at_ranks
+from tallyhouse.functions.columns import record
 from tallyhouse.schemas import GOLD_IDS
-from tallyhouse.session import materialize
+from tallyhouse.session import side_by_side
 
 SEED = 42
 TEST_PCT = 20
+# Each counting pass looks at this many further bits of the 64-bit lots, until few enough rows are left.
+BITS_PER_PASS = 12
+FEW_DRAWS = 10_000
+
+
+def _range_sizes(draws: DataFrame, ignored_bits: int) -> list[tuple[int, int]]:
+    return sorted(draws.groupBy(F.shiftright("lot", ignored_bits)).count().collect())
+
+
+def _last_test_draw(draws: DataFrame, test_pct: int) -> Column:
+    """The highest draw among the lowest ``test_pct`` percent of one class; null if that is no row."""
+    ignored_bits = 64 - BITS_PER_PASS
+    sizes = _range_sizes(draws, ignored_bits)
+    place = (sum(size for _, size in sizes) * test_pct + 50) // 100
+    if place == 0:
+        return F.lit(None)
+    while True:
+        for leading_bits, size in sizes:
+            if place <= size:
+                draws = draws.where(F.shiftright("lot", ignored_bits) == leading_bits)
+                break
+            place -= size
+        if place <= FEW_DRAWS or ignored_bits < BITS_PER_PASS:
+            last = draws.orderBy(*draws.columns).offset(place - 1).first()
+            return record(**last.asDict()).cast(draws.schema.simpleString())
+        ignored_bits -= BITS_PER_PASS
+        sizes = _range_sizes(draws, ignored_bits)
 
 
 def with_split(features: DataFrame, test_pct: int = TEST_PCT, seed: int = SEED) -> DataFrame:
     """Add ``split``: test for ``test_pct`` percent of each class, to the nearest row, and else train.
 
-    Each row draws a seeded hash of its ids, and the lowest draws of a class are its test rows. So the
-    split doesn't depend on the table's layout, and only the draw at the cut has to be found.
+    ``features`` is read several times.
     """
-    ids = ", ".join(GOLD_IDS)
-    draw = f"struct(xxhash64({seed}, {ids}) AS lot, {ids})"
-    cuts = values_at_ranks(
-        project(features, series="won", value=draw),
-        ranks=f"array((n * {test_pct} + 50) div 100 - 1)",
-        bucket="shiftright(value.lot, 52)",
+    draw = F.struct(F.xxhash64(F.lit(seed), *GOLD_IDS).alias("lot"), *GOLD_IDS)
+    classes = [features.where(F.col("won") == won).select(draw.alias("draw")).select("draw.*") for won in (0, 1)]
+    losers_last, winners_last = side_by_side(
+        features.sparkSession, *(partial(_last_test_draw, draws, test_pct) for draws in classes)
     )
-    # One row per class.
-    last_draws = F.broadcast(materialize(project(cuts, won="series", _last_test_draw="value")))
-    judged = features.join(last_draws, "won", "left")
-    return project(judged, *features.columns, split=f"if({draw} <= _last_test_draw, 'test', 'train')")
+    is_test = draw <= F.when(F.col("won") == 1, winners_last).otherwise(losers_last)
+    return features.withColumn("split", F.when(is_test, "test").otherwise("train"))

@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.ml import PipelineModel
 
+from tallyhouse.errors import ModelMissingError
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.schemas import TableSpec
 from tallyhouse.warehouse import Warehouse
@@ -11,10 +12,6 @@ from tallyhouse.warehouse import Warehouse
 CURRENT_MODEL = TableSpec("ops.current_model", {"version": "string"})
 
 
-class ModelMissingError(LookupError):
-    """Scoring was asked for before any model was trained and saved."""
-
-
 def has_model(warehouse: Warehouse) -> bool:
     return warehouse.table(CURRENT_MODEL).exists()
 
@@ -31,10 +28,14 @@ def publish_model(warehouse: Warehouse, version: str) -> None:
     warehouse.table(CURRENT_MODEL).replace(small_frame(warehouse.spark, [(version,)], CURRENT_MODEL.columns))
 
 
+def require_model(warehouse: Warehouse) -> None:
+    if not has_model(warehouse):
+        raise ModelMissingError(f"No win model is saved in {warehouse.root}; run train_win_model first")
+
+
 def load_model(warehouse: Warehouse, version: str | None = None) -> PipelineModel:
     """The given version of the model, or else the published one."""
     if version is None:
-        if not has_model(warehouse):
-            raise ModelMissingError(f"No win model is saved in {warehouse.root}; run the training job first")
+        require_model(warehouse)
         version = warehouse.read(CURRENT_MODEL).first().version
     return PipelineModel.load(warehouse.folder("models", version))

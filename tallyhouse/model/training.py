@@ -1,20 +1,23 @@
-"""Training jobs and their evaluation: the holdout, a backtest over time, and a linear baseline."""
+"""Training the win model and evaluating it: on a holdout, over time, and against a linear baseline."""
 
 import logging
 import math
+from collections import Counter
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.model.features import ClassCounts, fit_scales, scaled_matrix
+from tallyhouse.errors import JobFailedError
+from tallyhouse.model.features import ClassCounts, fit_numbers, scaled_matrix
 from tallyhouse.model.forest import fit_forest, with_win_probability
 from tallyhouse.model.split import with_split
 from tallyhouse.model.store import load_model, publish_model, save_model
-from tallyhouse.operators.frames import project, small_frame, summarize
+from tallyhouse.operators.frames import small_frame
 from tallyhouse.operators.groups import with_group_totals
-from tallyhouse.schemas import GOLD_CANDIDATES, GOLD_IDS, TableSpec, only
+from tallyhouse.schemas import GOLD_CANDIDATES, GOLD_IDS, SEAT_KEY, TableSpec, only
 from tallyhouse.session import materialize, side_by_side
 from tallyhouse.warehouse import Warehouse
 
@@ -24,33 +27,40 @@ HOLDOUT_SCORES = TableSpec(
     "gold.holdout_scores",
     {**only(GOLD_CANDIDATES.columns, [*GOLD_IDS, "won"]), "win_probability": "double", "prediction": "int"},
 )
+REPORT_COLUMNS = {
+    "label": "string",
+    **dict.fromkeys(["support", "predicted", "correct"], "bigint"),
+    **dict.fromkeys(["precision", "recall", "f1", "accuracy"], "double"),
+}
 RIDGE_PENALTY = 0.005
 
 
 def _scored(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """The rows with their win probability; none without a model."""
     if model is None:
-        return project(rows.where("false"), "*", win_probability="double(NULL)")
+        return rows.where(F.lit(False)).withColumn("win_probability", F.lit(None).cast("double"))
     return with_win_probability(model, rows)
 
 
-def holdout_scores(model: PipelineModel | None, split: DataFrame) -> DataFrame:
-    scored = _scored(model, split.where("split = 'test'"))
-    return project(scored, *GOLD_IDS, "won", "win_probability", prediction="int(win_probability > 0.5)")
+def _holdout_scores(model: PipelineModel | None, split: DataFrame) -> DataFrame:
+    prediction = (F.col("win_probability") > 0.5).cast("int")
+    scored = _scored(model, split.where("split = 'test'")).withColumn("prediction", prediction)
+    return scored.select(*HOLDOUT_SCORES.columns)
 
 
 def _checksum(scores: DataFrame) -> int:
-    return summarize(scores, digest=f"bit_xor(xxhash64({', '.join(GOLD_IDS)}, win_probability))").first().digest
+    return scores.agg(F.bit_xor(F.xxhash64(*GOLD_IDS, "win_probability"))).first()[0]
 
 
-def _log_training(split: DataFrame, scores: DataFrame) -> None:
-    sizes = summarize(
-        split, train="count_if(split = 'train')", test="count_if(split = 'test')", winners="100 * avg(won)"
-    )
-    train, test, winners = sizes.first()
-    log.info("%d train and %d test rows; %.2f%% won and %.2f%% lost", train, test, winners, 100 - winners)
-    for row in evaluation_report(scores).where("label = 'won'").collect():
-        log.info("Holdout accuracy %.4f, precision %.4f, recall %.4f", row.accuracy, row.precision, row.recall)
+def _log_training(features: DataFrame, scores: DataFrame) -> None:
+    classes = ClassCounts.of(features)
+    report = {line.label: line for line in evaluation_report(scores).collect()}
+    test_rows, won_pct = report["macro"].support if report else 0, 100 * classes.won / classes.total
+    log.info("%.2f%% of the candidates won and %.2f%% lost", won_pct, 100 - won_pct)
+    log.info("%d train rows and %d test rows", classes.total - test_rows, test_rows)
+    if winners := report.get("won"):
+        measures = winners.accuracy, winners.precision, winners.recall
+        log.info("Holdout accuracy %.4f, precision %.4f, recall %.4f", *measures)
 
 
 def train_and_save(warehouse: Warehouse) -> DataFrame:
@@ -59,93 +69,86 @@ def train_and_save(warehouse: Warehouse) -> DataFrame:
     The model replaces the older one only after its saved copy has reproduced those scores. If the
     training rows lack a class, nothing is saved and there are no scores.
     """
-    split = materialize(with_split(warehouse.read(GOLD_CANDIDATES)))
+    split = with_split(warehouse.read(GOLD_CANDIDATES))
     model = fit_forest(split.where("split = 'train'"))
     if model is None:
         log.warning("No model was trained: the training rows need both winners and losers")
-        return holdout_scores(None, split)
-    table = warehouse.table(HOLDOUT_SCORES)
+        return _holdout_scores(None, split)
 
-    def score() -> int:
-        table.replace(holdout_scores(model, split))
-        _log_training(split, table.read())
-        return _checksum(table.read())
+    def score() -> DataFrame:
+        scores = materialize(_holdout_scores(model, split))
+        _log_training(split, scores)
+        return scores
 
     def save_and_score_again() -> tuple[str, int]:
         version = save_model(warehouse, model)
-        return version, _checksum(holdout_scores(load_model(warehouse, version), split))
+        return version, _checksum(_holdout_scores(load_model(warehouse, version), split))
 
-    expected, (version, reproduced) = side_by_side(warehouse.spark, score, save_and_score_again)
-    if reproduced != expected:
-        raise RuntimeError(f"The saved model {version} doesn't reproduce the holdout scores")
+    scores, (version, reproduced) = side_by_side(warehouse.spark, score, save_and_score_again)
+    if reproduced != _checksum(scores):
+        raise JobFailedError(f"The saved model {version} doesn't reproduce the holdout scores")
+    warehouse.table(HOLDOUT_SCORES).replace(scores)
     publish_model(warehouse, version)
-    return table.read()
+    return warehouse.read(HOLDOUT_SCORES)
+
+
+def _share(part: int, whole: int) -> float:
+    return part / whole if whole else 0.0
 
 
 def evaluation_report(scores: DataFrame) -> DataFrame:
     """Precision, recall and F1 of each class, their plain and support-weighted means, and the accuracy."""
-    per_class = project(scores, "won", "prediction", "stack(2, 'lost', 0, 'won', 1) AS (label, class)")
-    counts = {
-        "support": "count_if(won = class)",
-        "predicted": "count_if(prediction = class)",
-        "correct": "count_if(won = class AND prediction = class)",
-    }
-    measures = {
-        "precision": "nvl(try_divide(correct, predicted), 0D)",
-        "recall": "nvl(try_divide(correct, support), 0D)",
-        "f1": "nvl(try_divide(2 * correct, support + predicted), 0D)",
-    }
-    classes = project(
-        summarize(per_class, "label", **counts),
-        "*",
-        **measures,
-        accuracy="sum(correct) OVER () / sum(support) OVER ()",
-    )
-    lines = project(classes, "*", "stack(3, label, 1L, 'macro', 1L, 'weighted', support) AS (line, weight)")
-    report = summarize(
-        lines,
-        "line",
-        **{name: f"sum({name})" for name in counts},
-        **{name: f"sum({name} * weight) / sum(weight)" for name in measures},
-        accuracy="max(accuracy)",
-    )
-    return report.withColumnRenamed("line", "label")
+    cells = scores.groupBy("won", "prediction").count().collect()
+    confusion = Counter({(won, prediction): rows for won, prediction, rows in cells})
+    total, all_correct = confusion.total(), confusion[0, 0] + confusion[1, 1]
+    if not total:
+        return small_frame(scores.sparkSession, [], REPORT_COLUMNS)
+
+    counts, measures = {}, {}
+    for won, label in enumerate(("lost", "won")):
+        correct = confusion[won, won]
+        support, predicted = correct + confusion[won, 1 - won], correct + confusion[1 - won, won]
+        counts[label] = support, predicted, correct
+        measures[label] = _share(correct, predicted), _share(correct, support), _share(2 * correct, support + predicted)
+    for label, winners_weight in {"macro": 0.5, "weighted": counts["won"][0] / total}.items():
+        both = zip(measures["lost"], measures["won"], strict=True)
+        counts[label] = total, total, all_correct
+        measures[label] = [lost * (1 - winners_weight) + won * winners_weight for lost, won in both]
+    lines = [(label, *counts[label], *measures[label], all_correct / total) for label in counts]
+    return small_frame(scores.sparkSession, lines, REPORT_COLUMNS)
 
 
 def backtest(features: DataFrame) -> DataFrame:
     """Train on the earlier elections, score the latest one, and pick the likeliest winner of each contest."""
-    latest = summarize(features, year="coalesce(max(year), 0)").first().year
-    contest = ["state_name", "constituency_name"]
-    shown = [*GOLD_IDS, *contest, "won", "win_probability"]
-    model = fit_forest(features.where(f"year < {latest}"))
-    scored = materialize(project(_scored(model, features.where(f"year = {latest}")), *shown))
-    claim = f"struct(-win_probability AS doubt, {', '.join(GOLD_IDS)})"
-    compared = with_group_totals(scored, contest, "result_id div 256", best=("min", claim))
-    picks = materialize(project(compared, *shown, picked=f"best = {claim}"))
-    hits = summarize(picks.where("picked"), contests="count(*)", share="nvl(100 * avg(won), 0D)").first()
-    log.info("Backtest on %d: %.2f%% of the picks in %d contests won", latest, hits.share, hits.contests)
+    latest = features.agg(F.max("year")).first()[0]
+    shown = [*GOLD_IDS, *SEAT_KEY, "won", "win_probability"]
+    model = fit_forest(features.where(F.col("year") < F.lit(latest)))
+    scored = materialize(_scored(model, features.where(F.col("year") == F.lit(latest))).select(*shown))
+    claim = F.struct((-F.col("win_probability")).alias("doubt"), *GOLD_IDS)
+    compared = with_group_totals(scored, SEAT_KEY, {"best": F.min(claim)}, spread_by=GOLD_IDS)
+    picks = compared.select(*shown, (F.col("best") == claim).alias("picked"))
+    contests, share = picks.where("picked").agg(F.count("*"), F.avg("won")).first()
+    log.info("Backtest on %s: %.2f%% of the picks in %d contests won", latest, 100 * (share or 0), contests)
     return picks
 
 
 def odds_ratios(features: DataFrame) -> DataFrame:
     """A class-weighted ridge logistic regression: the change in odds per standard deviation of each number."""
-    spark = features.sparkSession
-    classes, scales = side_by_side(spark, lambda: ClassCounts.of(features), lambda: fit_scales(features))
+    scales, classes = fit_numbers(features)
     coefficients = {}
     if classes.has_both:
         names = [scale.column for scale in scales]
-        rows = VectorAssembler(inputCols=names, outputCol="features").transform(
-            scaled_matrix(features, scales, classes)
-        )
+        assembler = VectorAssembler(inputCols=names, outputCol="features")
         # Spark's penalty is half of regParam times the squared coefficients.
-        fitted = LogisticRegression(
+        regression = LogisticRegression(
             labelCol="won",
             weightCol="class_weight",
             regParam=2 * RIDGE_PENALTY,
             standardization=False,
             tol=1e-12,
             maxIter=500,
-        ).fit(rows)
+        )
+        fitted = regression.fit(assembler.transform(scaled_matrix(features, scales, classes)))
         coefficients = dict(zip(names, fitted.coefficients.toArray(), strict=True), intercept=fitted.intercept)
     ratios = [(name, math.exp(value)) for name, value in coefficients.items()]
-    return small_frame(spark, ratios, {"feature": "string", "odds_ratio": "double"})
+    return small_frame(features.sparkSession, ratios, {"feature": "string", "odds_ratio": "double"})

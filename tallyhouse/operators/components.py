@@ -5,31 +5,37 @@ flattens chains in a logarithmic number of passes in practice, and never adds li
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import project, summarize
 from tallyhouse.operators.groups import with_group_totals
 from tallyhouse.session import materialize
 
 
+def _with_lowest_neighbour(links: DataFrame) -> DataFrame:
+    """Add the node's ``lowest`` neighbour, if it has one below itself."""
+    lowest = {"lowest": F.min("neighbour")}
+    return with_group_totals(links, ["node"], lowest, ["neighbour"], having=F.col("lowest") < F.col("node"))
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+    return links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest node that it knows."""
-    around = with_group_totals(_both_ways(links), ["node"], "neighbour", lowest=("min", "neighbour"))
-    return project(around.where("neighbour > node"), high="neighbour", low="least(lowest, node)")
+    higher = _with_lowest_neighbour(_both_ways(links)).where("neighbour > node")
+    return higher.selectExpr("neighbour AS node", "coalesce(lowest, node) AS neighbour")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    around = with_group_totals(links, ["high"], "low", lowest=("min", "low"))
-    return project(around, high="if(low = lowest, high, low)", low="lowest").distinct()
+    moved = "if(neighbour = lowest, node, neighbour) AS node"
+    return _with_lowest_neighbour(links).selectExpr(moved, "lowest AS neighbour").distinct()
 
 
 def _all_stars(links: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other link."""
-    nodes = summarize(_both_ways(links), "node", links="count(*)", lowest="min(neighbour)")
+    nodes = _both_ways(links).groupBy("node").agg(F.count("*").alias("links"), F.min("neighbour").alias("lowest"))
     return nodes.where("lowest < node AND links > 1").isEmpty()
 
 
@@ -39,7 +45,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves get no row.
     """
     ends = edges.toDF("one", "other").where("one <> other")
-    links = materialize(project(ends, high="greatest(one, other)", low="least(one, other)").distinct())
+    # Between the steps, every link leads from a node to a lower neighbour.
+    downward = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS neighbour")
+    links = materialize(downward.distinct())
     while not _all_stars(links):
         links = materialize(_small_star(materialize(_large_star(links))))
     return links.toDF("node", "root")

@@ -1,99 +1,135 @@
-"""Summaries, histograms and density curves of a few named series, given as rows (series, value)."""
+"""Exact summaries, histograms and density curves of a few named series of numbers.
+
+All of them start from ``value_counts``, so the table is read once, and a value that occurs in a third
+of the rows is one row from then on.
+"""
 
 import math
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sqltext import literal
-from tallyhouse.operators.frames import project, summarize
-from tallyhouse.operators.quantiles import exact_quantiles
+from tallyhouse.functions.columns import named, text_array
+from tallyhouse.operators.ranking import running_totals
+from tallyhouse.session import materialize
 
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 CELLS_PER_BANDWIDTH = 128
 # Beyond this many bandwidths the Gaussian kernel is 0 in double precision.
 KERNEL_REACH = 39
 
 
-def describe(values: DataFrame) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each series that has values."""
-    moments = summarize(
-        values,
-        "series",
-        n="count(*)",
-        mean="avg(value)",
-        std="stddev_samp(value)",
-        min="min(value)",
-        max="max(value)",
-    )
-    return moments.join(exact_quantiles(values, p25=0.25, p50=0.5, p75=0.75), "series")
+def value_counts(rows: DataFrame, series: Mapping[str, Column]) -> DataFrame:
+    """Rows (series, value, copies) for the distinct non-null values of each named numeric column."""
+    values = F.array(*(column.cast("double") for column in series.values()))
+    listed = rows.select(F.posexplode(values).alias("place", "value")).where(F.isnotnull("value"))
+    counts = listed.groupBy("place", "value").agg(F.count("*").alias("copies"))
+    return counts.select(F.get(text_array(series), "place").alias("series"), "value", "copies")
+
 
+def _sample_deviation(mean: Column) -> Column:
+    value, copies = F.col("value"), F.col("copies")
+    squares = F.when(F.min(value) < F.max(value), F.sum(copies * (value - mean) ** 2)).otherwise(0.0)
+    return F.sqrt(F.try_divide(squares, F.sum(copies) - 1))
 
-def _with_axis(values: DataFrame, axis: str, **measures: str) -> DataFrame:
-    """Give each value its series' measures and the range (lo, hi) of all series on the same ``axis``."""
-    per_series = summarize(values, "series", lowest="min(value)", highest="max(value)", **measures)
-    shared = f"OVER (PARTITION BY {axis})"
-    ranges = project(per_series, "*", lo=f"min(lowest) {shared}", hi=f"max(highest) {shared}")
-    # One row per series.
-    return values.join(F.broadcast(ranges), "series")
 
+def _quantile(level: float) -> Column:
+    """The sorted values, numbered from 0, interpolated linearly at ``(n - 1) * level``."""
+    place, reached = (F.col("total_copies") - 1) * level, F.col("running_copies")
+    lower = F.min(F.when(reached > F.floor(place), F.col("value")))
+    upper = F.min(F.when(reached > F.ceil(place), F.col("value")))
+    return lower + (upper - lower) * F.max(place - F.floor(place))
 
-def _on_full_grid(amounts: DataFrame, slot: str, slots: int) -> DataFrame:
-    """Complete sparse rows (series, lo, hi, slot, amount) to all slots, with 0 where nothing fell."""
-    filled = f"map_from_entries(collect_list(struct({slot}, amount)))"
-    per_series = summarize(amounts, "series", "lo", "hi", filled=filled, total="sum(amount)")
-    grid = project(per_series, "*", **{slot: f"explode(sequence(0, {slots - 1}))"})
-    return project(grid, "*", amount=f"coalesce(try_element_at(filled, {slot}), 0)")
 
+def describe(counts: DataFrame) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of each series that has values.
+
+    Spark's own exact ``percentile`` would gather each series in one task; here the sort is distributed.
+    """
+    weighed = counts.withColumn("mass", F.col("value") * F.col("copies"))
+    mean = F.col("total_mass") / F.col("total_copies")
+    measures = {
+        "n": F.sum("copies"),
+        "mean": F.max(mean),
+        "std": _sample_deviation(mean),
+        "min": F.min("value"),
+        **{name: _quantile(level) for name, level in QUARTILES.items()},
+        "max": F.max("value"),
+    }
+    return running_totals(weighed, "series", "value", "copies", "mass").groupBy("series").agg(*named(measures))
+
+
+def _with_series(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Attach facts that have one row for each of the few series."""
+    return rows.join(F.broadcast(facts), "series")
+
+
+def _extents(counts: DataFrame, axis: Column) -> DataFrame:
+    """Per series: its size ``n``, its ``mean``, and the range (lo, hi) of all series with the same axis."""
+    same_axis = Window.partitionBy(axis)
+    return counts.groupBy("series").agg(
+        F.sum("copies").alias("n"),
+        (F.sum(F.col("value") * F.col("copies")) / F.sum("copies")).alias("mean"),
+        F.min(F.min("value")).over(same_axis).alias("lo"),
+        F.max(F.max("value")).over(same_axis).alias("hi"),
+    )
 
-def histogram(values: DataFrame, bins: int) -> DataFrame:
+
+def _on_full_grid(facts: DataFrame, amounts: DataFrame, slot: str, slots: int) -> DataFrame:
+    """Each series' facts for every slot, with the summed ``amount`` that fell there, or 0."""
+    grid = facts.withColumn(slot, F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
+    sums = amounts.groupBy("series", slot).agg(F.sum("amount").alias("amount"))
+    return grid.join(sums, ["series", slot], "left").fillna(0, ["amount"])
+
+
+def histogram(counts: DataFrame, bins: int) -> DataFrame:
     """Equal-width bins over the joint range of all series, empty bins included.
 
     The highest value belongs to the last bin, and a range of one value is widened by 0.5 on both sides.
-    Densities are scaled so that each series integrates to 1.
+    Densities are scaled so that each series integrates to 1. ``counts`` is read twice.
     """
-    ranged = project(
-        _with_axis(values, axis="true"),
-        "series",
-        "value",
-        lo="if(lo = hi, lo - 0.5D, lo)",
-        hi="if(lo = hi, hi + 0.5D, hi)",
-    )
-    binned = project(ranged, "*", bin=f"int(least(floor((value - lo) / (hi - lo) * {bins}), {bins - 1}))")
-    counts = summarize(binned, "series", "lo", "hi", "bin", amount="count(*)")
-    width = f"((hi - lo) / {bins})"
-    return project(
-        _on_full_grid(counts, "bin", bins),
+    lo, hi, number = F.col("lo"), F.col("hi"), F.col("bin")
+    margin = F.when(lo == hi, 0.5).otherwise(0.0)
+    facts = materialize(_extents(counts, axis=F.lit("joint")).withColumns({"lo": lo - margin, "hi": hi + margin}))
+    place = F.least(F.floor((F.col("value") - lo) / (hi - lo) * bins), F.lit(bins - 1))
+    binned = _with_series(counts, facts).withColumns({"bin": place.cast("int"), "amount": F.col("copies")})
+    width = (hi - lo) / bins
+    return _on_full_grid(facts, binned, "bin", bins).select(
         "series",
         "bin",
-        bin_start=f"lo + bin * {width}",
-        bin_end=f"lo + (bin + 1) * {width}",
-        row_count="amount",
-        density=f"amount / ({width} * total)",
+        (lo + number * width).alias("bin_start"),
+        (lo + (number + 1) * width).alias("bin_end"),
+        F.col("amount").alias("row_count"),
+        (F.col("amount") / (width * F.col("n"))).alias("density"),
     )
 
 
-def kernel_density(values: DataFrame, points: int, axis: str = "series") -> DataFrame:
-    """Gaussian kernel density with Scott's bandwidth at evenly spaced points of each series' axis.
+def kernel_density(counts: DataFrame, points: int, on_one_axis: Collection[str] = ()) -> DataFrame:
+    """Gaussian kernel density with Scott's bandwidth, at evenly spaced points over each series' range.
 
-    All values count. They are first merged into cells far narrower than the bandwidth, and each cell
-    then reaches only the points near it, so the kernel work hardly grows with the table. A constant
-    series has no curve.
+    The series ``on_one_axis`` use their joint range, and a constant series has no curve. All values
+    count: they are merged into cells far narrower than the bandwidth, and each cell reaches only the
+    points near it, so the kernel work hardly grows with the table. ``counts`` is read three times.
     """
-    ranged = _with_axis(values, axis, n="count(*)", bandwidth="stddev_samp(value) * pow(count(*), -0.2D)")
-    celled = project(
-        ranged.where("lowest < highest AND bandwidth > 0"),
-        "*",
-        cell=f"floor((value - lowest) / bandwidth * {CELLS_PER_BANDWIDTH})",
-    )
-    cell_keys = ["series", "lo", "hi", "n", "bandwidth", "cell"]
-    cells = summarize(celled, *cell_keys, weight="count(*)", centre="avg(value)")
-    step = f"((hi - lo) / {points - 1})"
-    first = f"greatest(floor((centre - {KERNEL_REACH} * bandwidth - lo) / {step}), 0)"
-    last = f"least(ceil((centre + {KERNEL_REACH} * bandwidth - lo) / {step}), {points - 1})"
-    reached = project(cells, "*", point=f"explode(sequence(int({first}), int({last})))")
-    offset = f"((lo + point * {step} - centre) / bandwidth)"
-    kernel = f"exp(-0.5D * {offset} * {offset}) / (n * bandwidth * {literal(math.sqrt(math.tau))})"
-    sums = summarize(reached, "series", "lo", "hi", "point", amount=f"sum(weight * {kernel})")
-    return project(
-        _on_full_grid(sums, "point", points), "series", "point", x=f"lo + point * {step}", density="amount"
+    value, copies, lo, bandwidth = (F.col(name) for name in ("value", "copies", "lo", "bandwidth"))
+    extents = _extents(counts, axis=F.when(~F.col("series").isin(*on_one_axis), F.col("series")))
+    scott = _sample_deviation(F.col("mean")) * F.col("n") ** -0.2
+    facts = _with_series(counts, extents).groupBy(*extents.columns).agg(scott.alias("bandwidth"))
+    facts = materialize(facts.where(bandwidth > 0))
+
+    cell = F.floor((value - F.col("mean")) / bandwidth * CELLS_PER_BANDWIDTH)
+    cells = (
+        _with_series(counts, facts)
+        .groupBy(*facts.columns, cell.alias("cell"))
+        .agg(F.sum(copies).alias("copies"), (F.sum(value * copies) / F.sum(copies)).alias("value"))
     )
+    step = (F.col("hi") - lo) / (points - 1)
+    first = F.greatest(F.floor((value - KERNEL_REACH * bandwidth - lo) / step), F.lit(0))
+    last = F.least(F.ceil((value + KERNEL_REACH * bandwidth - lo) / step), F.lit(points - 1))
+    reached = cells.withColumn("point", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
+    x = lo + F.col("point") * step
+    kernels = reached.withColumn("amount", copies * F.exp(-0.5 * ((x - value) / bandwidth) ** 2))
+    density = F.col("amount") / (F.col("n") * bandwidth * math.sqrt(math.tau))
+    grid = _on_full_grid(facts, kernels, "point", points)
+    return grid.select("series", "point", x.alias("x"), density.alias("density"))

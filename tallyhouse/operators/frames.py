@@ -1,77 +1,54 @@
-"""Shorthand for the DataFrame steps that nearly every job takes."""
+"""Shaping DataFrames to declared columns, and moving small ones in and out of Spark."""
 
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.sqltext import quoted
 from tallyhouse.schemas import Columns, ddl
 
 log = logging.getLogger(__name__)
 
-# Spark reads no less than this per task, which leaves cores idle on a small table with costly rows.
-SMALLEST_SPLIT_BYTES = 4 * 2**20
-WORTHWHILE_TASK_BYTES = 400 * 2**10
-
-
-def _named(expressions: dict[str, str]) -> list[str]:
-    return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]
-
-
-def project(rows: DataFrame, /, *kept: str, **computed: str) -> DataFrame:
-    """Select the ``kept`` columns, then one column for each named SQL expression."""
-    return rows.selectExpr(*kept, *_named(computed))
-
-
-def derive(rows: DataFrame, /, **computed: str) -> DataFrame:
-    """Add or replace columns by SQL expressions."""
-    return rows.withColumns({name: F.expr(expression) for name, expression in computed.items()})
-
-
-def summarize(rows: DataFrame, /, *keys: str, **measures: str) -> DataFrame:
-    """Group by ``keys`` and compute the named SQL aggregates; without keys there is exactly one row."""
-    return rows.groupBy(*keys).agg(*map(F.expr, _named(measures))) if keys else project(rows, **measures)
-
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null there."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 
-def with_missing_as_null(rows: DataFrame, needed: Columns, what: str) -> DataFrame:
-    """Add the needed columns that the rows lack as typed nulls, with a warning that names them."""
-    present = set(rows.columns)
-    missing = {name: f"CAST(NULL AS {kind})" for name, kind in needed.items() if name not in present}
-    if not missing:
-        return rows
-    log.warning("%s lacks the columns %s; they are taken as null", what, ", ".join(missing))
-    return project(rows, "*", **missing)
+def stacked(values: Mapping[str, Column | str], name_column: str, value_column: str) -> Column:
+    """For ``select``: turns each row into one row per named value, with its name and the value."""
+    pairs = [part for name, value in values.items() for part in (F.lit(name), value)]
+    return F.stack(F.lit(len(values)), *pairs).alias(name_column, value_column)
+
+
+def aggregate_to_rows(rows: DataFrame, records: Iterable[Column]) -> DataFrame:
+    """One row for each struct of aggregates, all from a single pass over ``rows``."""
+    return rows.agg(F.array(*records).alias("records")).select(F.inline("records"))
+
 
+def conform(rows: DataFrame, columns: Columns, warn_as: str | None = None) -> DataFrame:
+    """Exactly the declared columns, in their order and with their types.
 
-def conform(rows: DataFrame, columns: Columns) -> DataFrame:
-    """Exactly the declared columns, in their order and with their types; missing ones are null."""
+    Missing ones are null; with ``warn_as``, a warning names them under that description of the rows.
+    """
     present = dict(rows.dtypes)
+    missing = [name for name in columns if name not in present]
+    if missing and warn_as:
+        log.warning("%s lacks the columns %s; they are taken as null", warn_as, ", ".join(missing))
     if list(present.items()) == list(columns.items()):
         return rows
-    sources = {name: quoted(name) if name in present else "NULL" for name in columns}
-    return project(rows, **{name: f"CAST({sources[name]} AS {kind})" for name, kind in columns.items()})
-
-
-def spread(table: DataFrame) -> DataFrame:
-    """Deal a table that is too small to occupy all cores out by its id; a larger one isn't shuffled."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = min(cores, size // WORTHWHILE_TASK_BYTES)
-    if tasks < 2 or size >= cores * SMALLEST_SPLIT_BYTES:
-        return table
-    return table.repartition(tasks, table.columns[0])
+    return rows.selectExpr(
+        *(
+            name if present.get(name) == kind else f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}"
+            for name, kind in columns.items()
+        )
+    )
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:

@@ -1,38 +1,53 @@
-"""Per-group operations that never send a whole group to one task."""
+"""Per-group operations that never send a whole group to one task.
 
-from collections.abc import Sequence
+They are aggregations, which Spark applies on both sides of the shuffle: an input task sends one row per
+key, however many copies the key has. Nulls in a key are equal.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from functools import cache
 
-from tallyhouse.operators.frames import project, summarize
-from tallyhouse.operators.joins import join_null_safe
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-LANES = 65_536
+from tallyhouse.functions.columns import named
+from tallyhouse.operators.joins import join_skewed
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The first row of each key in the SQL ``order``, nulls in the key being equal.
+@cache
+def _first_value(column: str, id_column: str) -> Column:
+    return (F.min(column) if column == id_column else F.min_by(column, id_column)).alias(column)
 
-    Spark applies a filter on ``row_number`` on both sides of the shuffle (WindowGroupLimit), so each
-    input task sends at most one row per key, however many copies the key has.
+
+def keep_first(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """The row with the lowest id of each key; the ids must be distinct and never null.
+
+    Each column has an aggregate of its own, so that the unused ones are neither read nor shuffled.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
-    return project(rows, "*", _place=place).where("_place = 1").drop("_place")
+    picks = [_first_value(column, id_column) for column in rows.columns if column not in keys]
+    return rows.groupBy(*keys).agg(*picks).selectExpr(*rows.columns)
+
+
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each key in the order of the given columns."""
+    others = [column for column in rows.columns if column not in keys]
+    last = F.max_by(F.struct(*others), F.struct(*order))
+    return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
 
 
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: tuple[str, str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, Column],
+    spread_by: Sequence[str],
+    having: Column | None = None,
 ) -> DataFrame:
-    """Add aggregates of each row's group, like a window over ``keys`` but with hot groups salted.
+    """Add ``group_size`` and the named aggregates of each row's group, like a window over ``keys``.
 
-    Each total is a pair of an aggregate that can merge its own results (sum, min, max, bool_and,
-    bool_or) and the expression to aggregate. ``spread_by`` is an expression that cuts a large group
-    into lanes; only one row per lane meets the rest of its group.
+    Groups that fail the condition ``having`` get nulls instead, which keeps the join back small.
+    ``rows`` is read twice, and ``spread_by`` tells the rows of a hot group apart.
     """
-    lane_keys = [*keys, "_lane"]
-    laned = project(rows, "*", _lane=f"pmod(xxhash64({spread_by}), {LANES})")
-    partial = {name: f"{merge}({value})" for name, (merge, value) in totals.items()}
-    group = f"OVER (PARTITION BY {', '.join(keys)})"
-    whole = {name: f"{merge}({name}) {group}" for name, (merge, _) in totals.items()}
-    per_lane = project(summarize(laned, *lane_keys, **partial), *lane_keys, **whole)
-    return join_null_safe(laned, per_lane, lane_keys).drop("_lane")
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("group_size"), *named(totals))
+    if having is not None:
+        groups = groups.where(having)
+    return join_skewed(rows, groups, keys, spread_by, size_column="group_size")

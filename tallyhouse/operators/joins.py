@@ -1,35 +1,57 @@
-"""Joins on keys that may hold nulls, and lookups that are broadcast only after a size check."""
+"""Joins on keys that may be null or hot. Nothing is broadcast before its rows have been counted."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sqltext import text_map
-from tallyhouse.operators.frames import derive
+from tallyhouse.functions.columns import all_of, null_only_with, text_map
 from tallyhouse.session import materialize
 
 MAX_INLINED_ALIASES = 256
 MAX_BROADCAST_ROWS = 200_000
+# A key with more rows than this is salted over several lanes of about this size.
+ROWS_PER_LANE = 100_000
+MAX_LANES = 20_000
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: str = "true"
-) -> DataFrame:
-    """Equi-join in which null equals null, under the further condition ``also``; keys come from the left."""
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which null equals null; the result has the left side's key columns."""
     renamed = {key: f"_other_{key}" for key in keys}
-    condition = " AND ".join([*(f"{key} <=> {other}" for key, other in renamed.items()), f"({also})"])
-    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+    equal = all_of(F.equal_null(key, other) for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def join_side(rows: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Prepare narrow per-key rows for a join with a large table whose keys may be hot.
+def join_skewed(
+    rows: DataFrame,
+    details: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    size_column: str | None = None,
+) -> DataFrame:
+    """An inner or left join of ``rows``, where a key may be hot, to narrow ``details``, where none is.
 
-    Few rows are broadcast. More are joined by shuffle, where Spark can split the hot partitions because
-    this side no longer comes straight out of an aggregation on the join key.
+    The details are computed once and counted. Few are broadcast. Otherwise the join shuffles, and the
+    rows of each hot key are salted by the columns ``spread_by``. Finding those keys takes another pass
+    over ``rows``, unless the details tell each key's rows in ``size_column``. Null keys are equal.
     """
-    rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= max_broadcast_rows else rows
+    details = materialize(details)
+    if details.count() <= MAX_BROADCAST_ROWS:
+        return join_null_safe(rows, F.broadcast(details), keys, how)
+
+    sizes, size = (details, F.col(size_column)) if size_column else (rows.groupBy(*keys).count(), F.col("count"))
+    # Keys beyond the hottest ones are still joined, each in a single lane.
+    hottest = sizes.where(size > ROWS_PER_LANE).orderBy(size.desc()).limit(MAX_BROADCAST_ROWS)
+    hot = materialize(hottest.select(*keys, F.least(F.ceil(size / ROWS_PER_LANE), F.lit(MAX_LANES)).alias("_lanes")))
+    if hot.isEmpty():
+        return join_null_safe(rows, details.hint("merge"), keys, how)
+
+    rows, details = (join_null_safe(side, F.broadcast(hot), keys, "left") for side in (rows, details))
+    lanes = F.coalesce("_lanes", F.lit(1))
+    salted = rows.withColumn("_lane", F.pmod(F.xxhash64(*spread_by), lanes)).drop("_lanes")
+    copied = details.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop("_lanes")
+    return join_null_safe(salted, copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")
 
 
 class Aliases:
@@ -39,20 +61,18 @@ class Aliases:
     A longer one is joined.
     """
 
-    def __init__(self, table: DataFrame, max_inlined: int = MAX_INLINED_ALIASES):
-        head = table.limit(max_inlined + 1).collect()
-        inlined = len(head) <= max_inlined
-        self._map = text_map(dict(head)) if inlined else None
-        self._table = None if inlined else join_side(table.toDF("_alias", "_standard"))
+    def __init__(self, table: DataFrame):
+        head = table.limit(MAX_INLINED_ALIASES + 1).collect()
+        self._map = text_map(dict(head)) if len(head) <= MAX_INLINED_ALIASES else None
+        self._table = table
 
     def look_up(self, rows: DataFrame, column: str, into: str) -> DataFrame:
         """Add the column ``into``: the standard name for ``column``, null if the spelling isn't listed."""
-        if self._map:
-            return derive(rows, **{into: f"try_element_at({self._map}, {column})"})
-        joined = rows.join(self._table, F.expr(f"{column} = _alias"), "left")
-        return joined.drop("_alias").withColumnRenamed("_standard", into)
+        if self._map is None:
+            return join_skewed(rows, self._table.toDF(column, into), [column], spread_by=rows.columns)
+        return rows.withColumn(into, F.try_element_at(self._map, column))
 
     def standardize(self, rows: DataFrame, column: str) -> DataFrame:
         """Replace the listed spellings in ``column``, once, and leave the others."""
-        listed = self.look_up(rows, column, "_listed")
-        return derive(listed, **{column: f"coalesce(_listed, {column})"}).drop("_listed")
+        listed = self.look_up(rows, column, "_standard")
+        return listed.withColumn(column, null_only_with(column, F.coalesce("_standard", column))).drop("_standard")

@@ -1,12 +1,17 @@
-"""Changes to stored tables that can safely be made again after a stop."""
+"""Changes to stored tables that can safely be made again after a stop.
+
+Keys are compared with nulls being equal. In a partitioned table they include the partition column, so
+that only the partitions which the incoming rows fall into are read or rewritten.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.sqltext import literal_list
-from tallyhouse.operators.frames import cached, collect_at_most, project
+from tallyhouse.operators.frames import collect_at_most
 from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.session import materialize
 from tallyhouse.warehouse import Table
 
 MAX_PARTITIONS = 100_000
@@ -17,49 +22,57 @@ def not_yet_in(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
 
     An append is all or nothing, so appending only these rows loads each delivery exactly once.
     """
-    if not table.exists():
+    if table.is_blank():
         return rows
-    return rows.join(project(table.read(), *keys).distinct(), list(keys), "left_anti")
+    return rows.join(table.read().select(*keys).distinct(), list(keys), "left_anti")
 
 
-def partitions_of(table: Table, rows: DataFrame) -> str:
+def partitions_of(table: Table, rows: DataFrame) -> Column:
     """A condition that selects the table's partitions that ``rows`` fall into."""
-    column = table.spec.partition_by
-    if not column:
-        return "true"
-    touched = collect_at_most(project(rows, column).distinct(), MAX_PARTITIONS, f"values of {column}")
-    values = [value for (value,) in touched]
-    listed = f"{column} IN ({literal_list(values)})" if values else "false"
-    return f"{listed} OR {column} IS NULL" if None in values else listed
+    name = table.spec.partition_by
+    if not name:
+        return F.lit(True)
+    values = [value for (value,) in collect_at_most(rows.select(name).distinct(), MAX_PARTITIONS, "partitions")]
+    listed = F.col(name).isin([value for value in values if value is not None])
+    return listed | F.isnull(name) if None in values else listed
 
 
-def stored_beside(table: Table, rows: DataFrame) -> DataFrame:
-    """The stored rows of the partitions that ``rows`` fall into; the other partitions aren't read."""
-    return table.read().where(partitions_of(table, rows))
+def _rewrite(table: Table, stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> None:
+    kept = join_null_safe(stored, rows.select(*keys), keys, "left_anti")
+    table.replace_partitions(kept.unionByName(rows.select(*stored.columns)))
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Let ``rows`` take the place of the stored rows with their keys, nulls being equal, in one write.
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str], replaces: Column) -> DataFrame:
+    """Merge rows with distinct keys into a table in one write; returns those that were written.
 
-    If all keys are new the rows are appended; otherwise only the partitions they fall into are
-    rewritten, so the partition column must be among the keys. ``rows`` is read several times.
+    A row with a new key gets the ``action`` inserted. Another takes the place of the stored row, as
+    updated, if the condition ``replaces`` holds, which sees that row as the struct ``stored``. As long
+    as nothing is updated, the rows are simply appended. ``rows`` is read twice.
     """
-    if not table.exists():
+    if table.is_blank():
         table.replace(rows)
-    elif not rows.isEmpty():
-        stored, incoming = stored_beside(table, rows), project(rows, *keys)
-        if join_null_safe(project(stored, *keys), incoming, keys, "left_semi").isEmpty():
-            table.append(rows)
-        else:
-            kept = join_null_safe(stored, incoming, keys, "left_anti")
-            table.replace_partitions(kept.unionByName(project(rows, *stored.columns)))
-
-
-def merge_keeping_lowest(table: Table, rows: DataFrame, keys: Sequence[str], id_column: str) -> None:
-    """Merge rows with distinct keys so that the lowest id holds each key, whichever came first."""
-    if not table.exists():
+        return rows.withColumn("action", F.lit("inserted"))
+    stored = table.read()
+    holders = stored.where(partitions_of(table, rows)).select(*keys, F.struct("*").alias("stored"))
+    action = F.when(F.isnull("stored"), "inserted").when(replaces, "updated")
+    judged = join_null_safe(rows, holders, keys, "left").select(*rows.columns, action.alias("action"))
+    changes = materialize(judged.where(F.isnotnull("action")))
+    changed, updated = changes.agg(F.count("*"), F.count_if(F.col("action") == "updated")).first()
+    if updated:
+        _rewrite(table, stored.where(partitions_of(table, changes)), changes, keys)
+    elif changed:
+        table.append(changes)
+    return changes
+
+
+def replace_groups(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Let ``rows``, of which a key may have several, take the place of all stored rows with their keys."""
+    if table.is_blank():
         table.replace(rows)
         return
-    holders = project(stored_beside(table, rows), *keys, _holder=id_column)
-    with cached(join_null_safe(rows, holders, keys, "left_anti", also=f"_holder <= {id_column}")) as winners:
-        upsert(table, winners, keys)
+    rows = materialize(rows)
+    stored = table.read().where(partitions_of(table, rows))
+    if join_null_safe(stored.select(*keys), rows.select(*keys), keys, "left_semi").isEmpty():
+        table.append(rows)
+    else:
+        _rewrite(table, stored, rows, keys)

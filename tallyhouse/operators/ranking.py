@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import derive, project, summarize
+from tallyhouse.functions.columns import named
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.session import materialize
 
-type Order = Sequence[Column | str]
+Order = Sequence[Column | str]
 
 
 def ranked(report: DataFrame, order: Order, top: int | None = None) -> DataFrame:
@@ -29,36 +29,38 @@ def ranked(report: DataFrame, order: Order, top: int | None = None) -> DataFrame
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Sort into slices and pin them: range bounds are sampled, so a recomputation could cut elsewhere."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(
-        project(ordered, "*", _slice="spark_partition_id()", _serial="monotonically_increasing_id()")
-    )
+    places = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(ordered.withColumns(places))
 
 
-def _sum_of_earlier_slices(column: str, within: Sequence[str]) -> str:
-    group = f"PARTITION BY {', '.join(within)}" if within else ""
-    return f"sum({column}) OVER ({group} ORDER BY _slice) - {column}"
+def _in_earlier_slices(amount: str, within: Sequence[str]) -> Column:
+    return F.sum(amount).over(Window.partitionBy(*within).orderBy("_slice")) - F.col(amount)
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Number the rows from 1 without gaps, over the whole table or ``within`` each group."""
     sliced = _sorted_slices(rows, [*within, *order])
-    run_keys = [*within, "_slice"]
-    runs = summarize(sliced, *run_keys, _rows="count(*)", _start="min(_serial)")
-    shifts = project(runs, *run_keys, _shift=f"{_sum_of_earlier_slices('_rows', within)} - _start + 1")
+    run = [*within, "_slice"]
+    runs = sliced.groupBy(*run).agg(F.count("*").alias("_rows"), F.min("_serial").alias("_start"))
+    shifts = runs.select(*run, (_in_earlier_slices("_rows", within) - F.col("_start") + 1).alias("_shift"))
     if not within:
         # One row per shuffle partition.
         shifts = F.broadcast(shifts)
-    numbered = derive(join_null_safe(sliced, shifts, run_keys), **{name: "_serial + _shift"})
+    numbered = join_null_safe(sliced, shifts, run).withColumn(name, F.col("_serial") + F.col("_shift"))
     return numbered.drop("_slice", "_serial", "_shift")
 
 
-def running_totals(rows: DataFrame, within: Sequence[str], order: Order, **amounts: str) -> DataFrame:
-    """Add, for each named non-null amount, its sum over the group's rows up to and including this one."""
-    sliced = _sorted_slices(derive(rows, **amounts), [*within, *order])
-    run_keys = [*within, "_slice"]
-    runs = summarize(sliced, *run_keys, **{name: f"sum({name})" for name in amounts})
-    earlier = {f"_before_{name}": _sum_of_earlier_slices(name, within) for name in amounts}
-    shifted = join_null_safe(sliced, project(runs, *run_keys, **earlier), run_keys)
-    in_run = f"OVER (PARTITION BY {', '.join(run_keys)} ORDER BY _serial ROWS UNBOUNDED PRECEDING)"
-    totals = {name: f"_before_{name} + sum({name}) {in_run}" for name in amounts}
-    return derive(shifted, **totals).drop("_slice", "_serial", *earlier)
+def running_totals(rows: DataFrame, group: str, order: str, *amounts: str) -> DataFrame:
+    """For each amount, add ``running_<amount>`` up to and including the row, and ``total_<amount>``.
+
+    Neither the group nor the amounts may be null.
+    """
+    sliced = _sorted_slices(rows, [group, order])
+    run = [group, "_slice"]
+    runs = sliced.groupBy(*run).agg(*named({amount: F.sum(amount) for amount in amounts}))
+    earlier = {f"_before_{amount}": _in_earlier_slices(amount, [group]) for amount in amounts}
+    whole = {f"total_{amount}": F.sum(amount).over(Window.partitionBy(group)) for amount in amounts}
+    shifted = sliced.join(runs.select(*run, *named(earlier | whole)), run)
+    so_far = Window.partitionBy(*run).orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
+    running = {f"running_{name}": F.col(f"_before_{name}") + F.sum(name).over(so_far) for name in amounts}
+    return shifted.withColumns(running).drop("_slice", "_serial", *earlier)

@@ -8,57 +8,75 @@ missed, and the number of signatures doesn't depend on the length of a name.
 
 from collections.abc import Iterator, Sequence
 from itertools import combinations, product
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import project, small_frame, summarize
-from tallyhouse.operators.joins import join_side
+from tallyhouse.operators.frames import small_frame
+from tallyhouse.operators.joins import MAX_BROADCAST_ROWS
+from tallyhouse.session import materialize
 
-# Groups with more names than this are cut into that many segments. Finer cuts cost more signatures
-# per name, but fewer unrelated names share one, which keeps crowded groups from going quadratic.
+# In groups with more names than this, names are cut into that many segments. Finer cuts cost more
+# signatures per name, but fewer unrelated names share one, so that crowded groups don't go quadratic.
 SEGMENTS_BY_CROWD = {20_000: 16, 2_000: 8}
 
-_GAP_COLUMNS = dict.fromkeys(["_segments", "_first", "_last", "_shift", "_growth"], "int")
 
+class Gap(NamedTuple):
+    """Where the edits may lie in a name that is cut into ``segments``.
 
-def _gaps(segments: int, max_edits: int) -> Iterator[tuple[int, ...]]:
-    """Where the edits can lie: the first and last segment left out, and the length gained after each."""
+    The segments ``first`` and ``last`` are left out. Edits in the first have moved the middle part by
+    ``shift`` characters, and all edits together have lengthened the name by ``growth``.
+    """
+
+    segments: int
+    first: int
+    last: int
+    shift: int
+    growth: int
+
+
+def _gaps(segments: int, max_edits: int) -> Iterator[Gap]:
     steps = (-1, 0, 1)
     if max_edits == 1:
-        yield from ((segments, gap, gap, 0, growth) for gap, growth in product(range(segments), steps))
+        yield from (Gap(segments, only, only, 0, growth) for only, growth in product(range(segments), steps))
         return
     for first, last in combinations(range(segments), 2):
         if last == first + 1:
-            yield from ((segments, first, last, 0, growth) for growth in range(-2, 3))
+            yield from (Gap(segments, first, last, 0, growth) for growth in range(-2, 3))
         else:
-            yield from ((segments, first, last, shift, shift + more) for shift, more in product(steps, steps))
+            yield from (Gap(segments, first, last, one, one + other) for one, other in product(steps, steps))
 
 
-def _signatures(names: DataFrame, group: Sequence[str], gaps: list[tuple[int, ...]]) -> DataFrame:
-    """One row per name and gap: a hash of what remains of a name of length ``_length`` around the gap."""
+def _with_signatures(names: DataFrame, group: Sequence[str], gaps: list[Gap]) -> DataFrame:
+    """One row per name and gap, with a hash of what remains of the name around the gap."""
     # The gaps are a fixed list of at most a few thousand small rows.
-    gapped = names.join(F.broadcast(small_frame(names.sparkSession, gaps, _GAP_COLUMNS)), "_segments")
-    length = "(_length - _growth)"
-    head_end, middle_start, middle_end, tail_start = (
-        f"int({length} * bigint({segment}) div _segments)"
-        for segment in ("_first", "_first + 1", "_last", "_last + 1")
-    )
-    remains = f"""
-        left(name, {head_end}),
-        substr(name, {middle_start} + _shift + 1, {middle_end} - {middle_start}),
-        right(name, {length} - {tail_start})"""
-    signature = f"xxhash64({', '.join(group)}, {length}, _first, _last, {remains})"
-    signed = project(gapped.where(f"{length} >= 0"), "*", _signature=signature)
-    return signed.drop("_length", *_GAP_COLUMNS)
+    gap_table = F.broadcast(small_frame(names.sparkSession, gaps, dict.fromkeys(Gap._fields, "int")))
+    first, last, shift = F.col("first"), F.col("last"), F.col("shift")
+    unedited_length = F.col("length") - F.col("growth")
+
+    def start_of(segment: Column) -> Column:
+        return (unedited_length.cast("long") * segment / F.col("segments")).cast("int")
+
+    head = F.left("name", start_of(first))
+    middle = F.substr("name", start_of(first + 1) + shift + 1, start_of(last) - start_of(first + 1))
+    tail = F.right("name", unedited_length - start_of(last + 1))
+    signature = F.xxhash64(*group, unedited_length, first, last, head, middle, tail)
+    gapped = names.withColumn("length", F.length("name")).join(gap_table, "segments")
+    return gapped.where(unedited_length >= 0).withColumn("signature", signature).drop("length", *Gap._fields)
+
+
+def _crowded_groups(names: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The number of segments for the most crowded groups. Any others are cut coarsely, which is as exact."""
+    size = F.col("count")
+    tiers = [F.when(size > crowd, cut) for crowd, cut in sorted(SEGMENTS_BY_CROWD.items(), reverse=True)]
+    crowded = names.groupBy(*group).count().where(size > min(SEGMENTS_BY_CROWD))
+    largest = crowded.orderBy(size.desc()).limit(MAX_BROADCAST_ROWS)
+    return F.broadcast(materialize(largest.select(*group, F.coalesce(*tiers).alias("segments"))))
 
 
 def similar_names(
-    probes: DataFrame,
-    targets: DataFrame | None,
-    group: Sequence[str],
-    max_edits: int,
-    segments_by_crowd: dict[int, int] = SEGMENTS_BY_CROWD,
+    probes: DataFrame, targets: DataFrame | None, group: Sequence[str], max_edits: int
 ) -> DataFrame:
     """Each probe row with each target row of its group whose name is at most ``max_edits`` away.
 
@@ -71,23 +89,20 @@ def similar_names(
         raise ValueError("max_edits must be 1 or 2")
     among_themselves = targets is None
     targets = probes if among_themselves else targets
+    crowded = _crowded_groups(targets, group)
 
-    tiers = " ".join(f"WHEN count(*) > {n} THEN {cut}" for n, cut in sorted(segments_by_crowd.items())[::-1])
-    crowded = join_side(summarize(targets, *group, _cut=f"CASE {tiers} END").where("_cut IS NOT NULL"))
-
-    def filed(names: DataFrame, gaps: list[tuple[int, ...]]) -> DataFrame:
-        known = names.join(crowded, list(group), "left")
-        cut = project(known, "*", _length="length(name)", _segments=f"coalesce(_cut, {max_edits + 1})")
-        return _signatures(cut, group, gaps)
+    def filed(names: DataFrame, gaps: list[Gap]) -> DataFrame:
+        cut = names.join(crowded, list(group), "left").fillna(max_edits + 1, ["segments"])
+        return _with_signatures(cut, group, gaps)
 
-    gaps = [gap for cut in {max_edits + 1, *segments_by_crowd.values()} for gap in _gaps(cut, max_edits)]
-    sought = filed(probes, [gap for gap in gaps if gap[-1] >= 0 or not among_themselves])
-    offered = filed(targets, [gap for gap in gaps if gap[-2:] == (0, 0)])
-    details = ", ".join(column for column in targets.columns if column not in group)
+    gaps = [gap for cut in {max_edits + 1, *SEGMENTS_BY_CROWD.values()} for gap in _gaps(cut, max_edits)]
+    sought = filed(probes, [gap for gap in gaps if gap.growth >= 0 or not among_themselves])
+    offered = filed(targets, [gap for gap in gaps if gap.shift == gap.growth == 0])
+    details = F.struct(*(column for column in targets.columns if column not in group))
     # Size estimates overlook the many signatures per name, so a broadcast is ruled out.
-    offered = project(offered, "_signature", *group, similar=f"struct({details})").hint("merge")
-    pairs = sought.join(offered, ["_signature", *group])
+    offered = offered.select("signature", *group, details.alias("similar")).hint("merge")
+    pairs = sought.join(offered, ["signature", *group])
     if among_themselves:
         pairs = pairs.where("length(name) > length(similar.name) OR name > similar.name")
-    distance = f"levenshtein(name, similar.name, {max_edits})"
-    return project(pairs, *probes.columns, "similar", distance=distance).where("distance >= 0").distinct()
+    distance = F.levenshtein("name", "similar.name", max_edits).alias("distance")
+    return pairs.select(*probes.columns, "similar", distance).where("distance >= 0").distinct()

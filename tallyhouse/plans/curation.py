@@ -8,33 +8,27 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.curate.silver import promote
-from tallyhouse.layers import Layers
-from tallyhouse.operators.frames import small_frame, summarize
+from tallyhouse.lakehouse import Lakehouse
+from tallyhouse.operators.frames import small_frame
 from tallyhouse.plans.retries import with_retry
 from tallyhouse.quality.checks import ACCEPTED_RESULTS, quarantine, validate
-from tallyhouse.schemas import (
-    BRONZE_RESULTS,
-    SILVER,
-    SILVER_AFFIDAVITS,
-    SILVER_CENSUS,
-    SILVER_RESULTS,
-    TableSpec,
-)
+from tallyhouse.schemas import BRONZE_RESULTS, SILVER, SILVER_AFFIDAVITS, SILVER_CENSUS, SILVER_RESULTS, TableSpec
 from tallyhouse.session import side_by_side
 from tallyhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 TASK_LOG = TableSpec(
-    "ops.curation_tasks",
-    {"run": "int", "attempt": "int", "task": "string", "status": "string", "row_count": "bigint"},
+    "ops.curation_tasks", {"run": "int", "attempt": "int", "task": "string", "status": "string", "row_count": "bigint"}
 )
 VALIDATE = "validate_election_results"
 VERIFY = "verify_silver_counts"
 
-type Task = Callable[[], tuple[bool, int]]
+# A task tells whether it succeeded, and the number of rows that it checked or wrote.
+Task = Callable[[], tuple[bool, int]]
 
 
 @dataclass(frozen=True)
@@ -45,21 +39,24 @@ class Curation:
     tasks: DataFrame
 
 
-def _outcome(warehouse: Warehouse, run: int, passed: bool) -> Curation:
-    return Curation(passed, warehouse.read(TASK_LOG).where(f"run = {run}").drop("run"))
+def _tasks_of(warehouse: Warehouse, run: int) -> DataFrame:
+    return warehouse.read(TASK_LOG).where(F.col("run") == run).drop("run")
 
 
 @dataclass
 class _Attempt:
     """One pass over the tasks. Those ``finished`` in an earlier attempt, with their counts, are kept."""
 
-    layers: Layers
+    lake: Lakehouse
     run: int
     number: int
     finished: dict[str, int] = field(default_factory=dict)
 
     def _step(self, name: str, task: Task, allowed: bool = True) -> bool:
-        """Run a task unless it is kept or blocked, store its outcome, and tell whether it is done."""
+        """Run a task unless it is kept or blocked, store its outcome, and tell whether it is done.
+
+        A task that ends in an error twice has failed without a row count.
+        """
         if name in self.finished:
             status, row_count = "kept", self.finished[name]
         elif not allowed:
@@ -69,83 +66,73 @@ class _Attempt:
             status = "success" if succeeded else "failed"
         log.info("Curation run %d, attempt %d: %s %s", self.run, self.number, name, status)
         entry = [(self.run, self.number, name, status, row_count)]
-        self.layers.warehouse.table(TASK_LOG).append(small_frame(self.layers.spark, entry, TASK_LOG.columns))
+        self.lake.warehouse.table(TASK_LOG).append(small_frame(self.lake.spark, entry, TASK_LOG.columns))
         return status in ("success", "kept")
 
     def _transform(self, name: str, spec: TableSpec) -> bool:
-        return self._step(name, lambda: (True, self.layers.promote(spec, self.layers.warehouse).silver_rows))
+        return self._step(name, lambda: (True, self.lake.promote(spec)[0].silver_rows))
 
     def _gate_and_transform(self, results: DataFrame) -> bool:
-        warehouse = self.layers.warehouse
+        warehouse = self.lake.warehouse
 
         def gate() -> tuple[bool, int]:
-            validation = validate(warehouse, results)
+            validation = validate(results)
+            validation.store(warehouse)
             return validation.passed, validation.row_count
 
         def transform() -> tuple[bool, int]:
-            return True, promote(warehouse, SILVER_RESULTS, results, self.layers.inputs.parties).silver_rows
+            return True, promote(warehouse, SILVER_RESULTS, results, self.lake.inputs.parties).silver_rows
 
         return self._step("transform_election_results", transform, allowed=self._step(VALIDATE, gate))
 
     def _verify(self) -> tuple[bool, int]:
-        counts = silver_counts(self.layers.warehouse)
-        return all(counts.values()), sum(counts.values())
+        counts = side_by_side(self.lake.spark, *(self.lake.warehouse.table(spec).count for spec in SILVER))
+        return all(counts), sum(counts)
 
     def curate(self, results: DataFrame) -> Curation:
         done = side_by_side(
-            self.layers.spark,
+            self.lake.spark,
             lambda: self._gate_and_transform(results),
             lambda: self._transform("transform_census", SILVER_CENSUS),
             lambda: self._transform("transform_affidavits", SILVER_AFFIDAVITS),
         )
-        return _outcome(self.layers.warehouse, self.run, self._step(VERIFY, self._verify, allowed=all(done)))
-
-
-def silver_counts(warehouse: Warehouse) -> dict[str, int]:
-    counts = side_by_side(warehouse.spark, *(warehouse.table(spec).count for spec in SILVER))
-    return {spec.name: count for spec, count in zip(SILVER, counts, strict=True)}
+        passed = self._step(VERIFY, self._verify, allowed=all(done))
+        return Curation(passed, _tasks_of(self.lake.warehouse, self.run))
 
 
 def _last_run(warehouse: Warehouse) -> int:
     table = warehouse.table(TASK_LOG)
-    return summarize(table.read(), run="max(run)").first().run if table.exists() else 0
+    return table.read().agg(F.max("run")).first()[0] if table.exists() else 0
 
 
-def run_curation(layers: Layers) -> Curation:
+def run_curation(lake: Lakehouse) -> Curation:
     """Start a new run: validate, rebuild the silver tables that may be written, and verify them."""
-    warehouse = layers.warehouse
-    warehouse.create(*SILVER)
-    attempt = _Attempt(layers, run=_last_run(warehouse) + 1, number=1)
-    return attempt.curate(layers.bronze(BRONZE_RESULTS, as_stored=True))
+    lake.warehouse.create(*SILVER)
+    attempt = _Attempt(lake, run=_last_run(lake.warehouse) + 1, number=1)
+    return attempt.curate(lake.bronze(BRONZE_RESULTS, as_stored=True))
 
 
-def resume_curation(layers: Layers) -> Curation:
-    """Take up the last run without redoing its finished tasks.
+def resume_curation(lake: Lakehouse) -> Curation:
+    """Take up the last run without redoing its finished tasks; if there is none, one is started first.
 
     If it stopped at the gate, the offending rows are quarantined and the rest is validated again.
     A run whose tables were all written is left as it is.
     """
-    warehouse = layers.warehouse
+    warehouse = lake.warehouse
+    if not lake.is_stored(TASK_LOG):
+        run_curation(lake)
     run = _last_run(warehouse)
-    if not run:
-        return run_curation(layers)
-    history = summarize(
-        warehouse.read(TASK_LOG).where(f"run = {run}"),
-        "task",
-        attempts="max(attempt)",
-        rejected="bool_or(status = 'failed' AND row_count IS NOT NULL)",
-        rows_when_done="max(row_count) FILTER (WHERE status = 'success')",
-    )
-    tasks = {row.task: row for row in history.collect()}
-    finished = {name: row.rows_when_done for name, row in tasks.items() if row.rows_when_done is not None}
-    rejected = {name for name, row in tasks.items() if row.rejected}
-    if VERIFY in finished or VERIFY in rejected:
-        return _outcome(warehouse, run, passed=VERIFY in finished)
-    results = layers.bronze(BRONZE_RESULTS, as_stored=True)
-    if VALIDATE in rejected:
+    # Five rows for each attempt.
+    history = _tasks_of(warehouse, run).collect()
+    finished = {row.task: row.row_count for row in history if row.status == "success"}
+    refused = {row.task for row in history if row.status == "failed" and row.row_count is not None}
+    if VERIFY in finished or VERIFY in refused:
+        return Curation(VERIFY in finished, _tasks_of(warehouse, run))
+
+    results = lake.bronze(BRONZE_RESULTS, as_stored=True)
+    if VALIDATE in refused:
         if VALIDATE not in finished:
-            quarantine(warehouse, layers.bronze(BRONZE_RESULTS))
+            quarantine(warehouse, lake.bronze(BRONZE_RESULTS))
         never_delivered = set(BRONZE_RESULTS.columns) - set(results.columns)
         results = warehouse.read(ACCEPTED_RESULTS).drop(*never_delivered)
-    number = max(row.attempts for row in tasks.values()) + 1
-    return _Attempt(layers, run, number, finished).curate(results)
+    return _Attempt(lake, run, max(row.attempt for row in history) + 1, finished).curate(results)

@@ -6,17 +6,18 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.ingest.affidavits import load_affidavit_files, load_affidavit_pages
 from tallyhouse.ingest.bronze import LoadReport
 from tallyhouse.ingest.census import load_census_files, load_census_sheets
 from tallyhouse.ingest.results import load_results
-from tallyhouse.operators.frames import project, summarize, union_all
+from tallyhouse.lakehouse import Lakehouse
+from tallyhouse.operators.frames import small_frame
 from tallyhouse.plans.retries import with_retry
 from tallyhouse.schemas import BRONZE
-from tallyhouse.session import materialize, side_by_side
-from tallyhouse.sources.inputs import Inputs
-from tallyhouse.warehouse import Warehouse
+from tallyhouse.session import side_by_side
+from tallyhouse.warehouse import Table
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +27,7 @@ LOADS: dict[str, dict[str, Callable[..., LoadReport]]] = {
     "census": {"census_sheets": load_census_sheets, "landed_files": load_census_files},
     "affidavits": {"landed_files": load_affidavit_files, "affidavit_pages": load_affidavit_pages},
 }
+COUNT_COLUMNS = {"table_name": "string", "row_count": "bigint", "source_files": "bigint", "status": "string"}
 
 
 @dataclass(frozen=True)
@@ -36,41 +38,33 @@ class Ingestion:
     tables: DataFrame
 
 
-def _load_source(warehouse: Warehouse, inputs: Inputs, source: str) -> list[str]:
+def _load_source(lake: Lakehouse, source: str) -> list[str]:
     """Run the loads of one source in turn; returns the names of those that failed."""
-    failed = []
+    broken = []
     for table, load in LOADS[source].items():
         name = f"The load of {source} from {table}"
-        if not inputs.has(table):
+        if table != "landed_files" and not lake.inputs.has(table):
             log.warning("%s has no input", name)
             continue
-        if with_retry(name, partial(load, warehouse, inputs.read(table), inputs.headers[source])) is None:
-            failed.append(name)
-    return failed
+        deliveries = lake.landed_files if table == "landed_files" else lake.inputs.read(table)
+        if with_retry(name, partial(load, lake.warehouse, deliveries, lake.inputs.headers[source])) is None:
+            broken.append(name)
+    return broken
 
 
-def bronze_counts(warehouse: Warehouse) -> DataFrame:
-    """The rows and source files of each bronze table as stored."""
-    counts = union_all(
-        summarize(
-            summarize(warehouse.read(spec), "source_file", held="count(*)"),
-            table_name=f"'{spec.name}'",
-            row_count="nvl(sum(held), 0)",
-            source_files="count(source_file)",
-        )
-        for spec in BRONZE
-    )
-    return project(counts, "*", status="if(row_count > 0, 'OK', 'EMPTY')")
+def _verify(table: Table) -> tuple[str, int, int, str]:
+    rows, source_files = table.read().agg(F.count("*"), F.count_distinct("source_file")).first()
+    if not rows:
+        log.warning("%s holds no rows after the loads", table.spec.name)
+    return table.spec.name, rows, source_files, "OK" if rows else "EMPTY"
 
 
-def run_ingestion(warehouse: Warehouse, inputs: Inputs) -> Ingestion:
+def run_ingestion(lake: Lakehouse) -> Ingestion:
     """Load all new deliveries, the three sources side by side, and verify that each table holds rows.
 
     A failing load is tried once more and doesn't hold up the others. An empty table is only a warning.
     """
-    warehouse.create(*BRONZE)
-    failures = side_by_side(warehouse.spark, *(partial(_load_source, warehouse, inputs, s) for s in LOADS))
-    tables = materialize(bronze_counts(warehouse))
-    for empty in tables.where("status = 'EMPTY'").collect():
-        log.warning("%s holds no rows after the loads", empty.table_name)
-    return Ingestion([name for failed in failures for name in failed], tables)
+    lake.warehouse.create(*BRONZE)
+    failures = side_by_side(lake.spark, *(partial(_load_source, lake, source) for source in LOADS))
+    counts = side_by_side(lake.spark, *(partial(_verify, lake.warehouse.table(spec)) for spec in BRONZE))
+    return Ingestion([name for broken in failures for name in broken], small_frame(lake.spark, counts, COUNT_COLUMNS))

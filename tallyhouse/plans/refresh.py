@@ -3,61 +3,45 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.curate.gold import build_candidate_features, stored_silver
-from tallyhouse.layers import LOADED_INPUTS, Layers
-from tallyhouse.operators.frames import summarize
+from tallyhouse.errors import JobFailedError
+from tallyhouse.lakehouse import Lakehouse
 from tallyhouse.plans.ingestion import run_ingestion
 from tallyhouse.quality.checks import validate
-from tallyhouse.schemas import BRONZE, BRONZE_RESULTS, SILVER
+from tallyhouse.schemas import BRONZE, BRONZE_RESULTS, GOLD_CANDIDATES, SILVER
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.inputs import Inputs
-from tallyhouse.warehouse import Warehouse
-
-
-class RefreshError(RuntimeError):
-    """The refresh stopped before gold, which stays as it was; it can be run again."""
-
-
-def seed_bronze(warehouse: Warehouse, inputs: Inputs) -> None:
-    """Start each bronze table that doesn't exist yet as a copy of the rows that were loaded earlier."""
-    copies = [
-        partial(warehouse.table(spec).replace, inputs.read(LOADED_INPUTS[spec.name]))
-        for spec in BRONZE
-        if inputs.has(LOADED_INPUTS[spec.name]) and not warehouse.table(spec).exists()
-    ]
-    side_by_side(warehouse.spark, *copies)
 
 
 def gold_by_year(features: DataFrame) -> DataFrame:
-    return summarize(
-        features,
-        "year",
-        row_count="count(*)",
-        winners="count_if(won = 1)",
-        with_census="count(census_id)",
-        with_cases="count_if(criminal_cases > 0)",
-        crorepatis="count_if(is_crorepati)",
-        constituencies="count(DISTINCT constituency_name)",
+    return features.groupBy("year").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("won") == 1).alias("winners"),
+        F.count("census_id").alias("with_census"),
+        F.count_if(F.col("criminal_cases") > 0).alias("with_cases"),
+        F.count_if("is_crorepati").alias("crorepatis"),
+        F.count_distinct("constituency_name").alias("constituencies"),
     )
 
 
-def refresh(layers: Layers) -> DataFrame:
+def refresh(lake: Lakehouse) -> DataFrame:
     """Append new deliveries to bronze, rebuild silver and gold, and sum gold up by year as stored.
 
-    Failed validation is stored and logged but doesn't block. Running it again appends nothing twice.
+    Failed validation is stored and logged but doesn't block. A broken load or an empty silver table stops
+    the refresh before gold, which stays as it was. Running it again appends nothing twice.
     """
-    warehouse = layers.warehouse
-    seed_bronze(warehouse, layers.inputs)
-    failed = run_ingestion(warehouse, layers.inputs).broken_loads
-    if failed:
-        raise RefreshError(f"These loads failed twice: {'; '.join(failed)}")
+    side_by_side(lake.spark, *(partial(lake.adopt_loaded_rows, spec) for spec in BRONZE))
+    ingestion = run_ingestion(lake)
+    if ingestion.broken_loads:
+        raise JobFailedError(f"These loads failed twice: {'; '.join(ingestion.broken_loads)}", ingestion.tables)
     promotions, _ = side_by_side(
-        layers.spark,
-        lambda: layers.promote_all(warehouse),
-        lambda: validate(warehouse, warehouse.read(BRONZE_RESULTS)),
+        lake.spark,
+        lambda: lake.promote(*SILVER),
+        lambda: validate(lake.bronze(BRONZE_RESULTS)).store(lake.warehouse),
     )
-    empty = [spec.name for spec, counts in zip(SILVER, promotions, strict=True) if not counts.silver_rows]
+    empty = [promotion.table for promotion in promotions if not promotion.silver_rows]
     if empty:
-        raise RefreshError(f"These silver tables are empty: {', '.join(empty)}")
-    return gold_by_year(build_candidate_features(warehouse, *stored_silver(warehouse)))
+        raise JobFailedError(f"These silver tables are empty: {', '.join(empty)}")
+    gold = lake.warehouse.table(GOLD_CANDIDATES)
+    gold.replace(lake.derive_features())
+    return gold_by_year(gold.read())

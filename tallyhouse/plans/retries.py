@@ -2,13 +2,16 @@
 
 import logging
 from collections.abc import Callable
+from typing import TypeVar
 
 log = logging.getLogger(__name__)
 
 TRIES = 2
 
+Result = TypeVar("Result")
 
-def with_retry[T](name: str, step: Callable[[], T]) -> T | None:
+
+def with_retry(name: str, step: Callable[[], Result]) -> Result | None:
     """The step's result, or None if it failed twice; its errors are logged so that other steps can go on."""
     for attempt in range(1, TRIES + 1):
         try:

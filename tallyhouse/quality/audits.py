@@ -4,111 +4,112 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import percentage
-from tallyhouse.functions.sqltext import none_null
-from tallyhouse.operators.frames import project, summarize, union_all
-from tallyhouse.schemas import CANDIDATE_KEY, FILING_KEY
+from tallyhouse.functions.columns import all_present, named, record
+from tallyhouse.functions.numbers import percentage, sum_or_zero
+from tallyhouse.operators.frames import aggregate_to_rows, union_all
+from tallyhouse.schemas import CANDIDATE_KEY, FILING_KEY, SEAT_KEY
 
 FIRST_RECENT_YEAR = 2009
 
 
 class Constraints(NamedTuple):
-    """What is declared for a dataset: its tables' names and keys, its id, and silver's required columns."""
+    """What is declared for a table: its natural key, and the columns that may not be null."""
 
-    bronze_name: str
-    bronze_key: list[str]
-    silver_name: str
-    silver_key: list[str]
-    id_column: str
-    also_required: list[str]
+    table_name: str
+    key: Sequence[str]
+    required: Sequence[str] = ()
 
 
+_DISTRICT_KEY = ["state_name", "district_name"]
+# For each dataset, the constraints of its bronze and its silver table.
 CONSTRAINTS = {
-    "results": Constraints(
-        "election_results",
-        CANDIDATE_KEY,
-        "silver_election_results",
-        CANDIDATE_KEY,
-        "result_id",
-        ["party", "votes", "position"],
+    "results": (
+        Constraints("election_results", CANDIDATE_KEY),
+        Constraints("silver_election_results", CANDIDATE_KEY, [*CANDIDATE_KEY, "party", "votes", "position"]),
     ),
-    "affidavits": Constraints(
-        "candidate_affidavits", CANDIDATE_KEY, "silver_affidavits", CANDIDATE_KEY, "affidavit_id", []
+    "affidavits": (
+        Constraints("candidate_affidavits", CANDIDATE_KEY),
+        Constraints("silver_affidavits", CANDIDATE_KEY, CANDIDATE_KEY),
     ),
-    "census": Constraints(
-        "census_districts",
-        ["state_code", "district_code"],
-        "silver_census",
-        ["state_name", "district_name"],
-        "census_id",
-        ["total_population"],
+    "census": (
+        Constraints("census_districts", ["state_code", "district_code"]),
+        Constraints("silver_census", _DISTRICT_KEY, [*_DISTRICT_KEY, "total_population"]),
     ),
 }
 
-type BronzeAndSilver = Mapping[str, tuple[DataFrame, DataFrame]]
+# For each dataset, its bronze and its silver rows.
+BronzeAndSilver = Mapping[str, tuple[DataFrame, DataFrame]]
 
 
-def _key_violations(name: str, rows: DataFrame, key: Sequence[str], required: Sequence[str]) -> DataFrame:
+def _key_violations(rows: DataFrame, declared: Constraints) -> DataFrame:
     """Uniqueness and all not-null rules of a table from one grouping by its key."""
-    nulls = {f"null_{column}": f"count_if({column} IS NULL)" for column in required}
-    findings = [("unique", "natural_key", f"sum(if(held > 1 AND {none_null(key)}, held, 0))")]
-    findings += [("not_null", column, f"sum(null_{column})") for column in required]
-    listed = ", ".join(
-        f"struct('{rule}' AS rule, '{subject}' AS subject, nvl({count}, 0) AS violations)"
-        for rule, subject, count in findings
-    )
-    totals = summarize(summarize(rows, *key, held="count(*)", **nulls), findings=f"array({listed})")
-    return project(totals, f"'{name}' AS table_name", "inline(findings)")
+    nulls = {f"null_{column}": F.count_if(F.isnull(column)) for column in declared.required}
+    per_key = rows.groupBy(*declared.key).agg(F.count("*").alias("copies"), *named(nulls))
+    repeats = F.when((F.col("copies") > 1) & all_present(declared.key), F.col("copies"))
+    rules = [("unique", "natural_key", repeats), *(("not_null", name, f"null_{name}") for name in declared.required)]
+    findings = [
+        record(table_name=declared.table_name, rule=rule, subject=subject, violations=sum_or_zero(offenders))
+        for rule, subject, offenders in rules
+    ]
+    return aggregate_to_rows(per_key, findings)
+
+
+def _lineage_violations(bronze: DataFrame, silver: DataFrame, table_name: str) -> DataFrame:
+    """The silver rows whose id, their first column, isn't in bronze."""
+    orphans = silver.join(bronze, silver.columns[0], "left_anti")
+    finding = record(table_name=table_name, rule="lineage", subject="bronze_id", violations=F.count("*"))
+    return aggregate_to_rows(orphans, [finding])
 
 
 def constraint_violations(datasets: BronzeAndSilver) -> DataFrame:
     """One row per table, rule and subject with the number of offending rows."""
     parts = []
     for dataset, (bronze, silver) in datasets.items():
-        declared = CONSTRAINTS[dataset]
-        required = [*declared.silver_key, *declared.also_required]
-        orphans = silver.join(project(bronze, declared.id_column), declared.id_column, "left_anti")
-        lineage = {"table_name": f"'{declared.silver_name}'", "rule": "'lineage'", "subject": "'bronze_id'"}
-        parts += [
-            _key_violations(declared.bronze_name, bronze, declared.bronze_key, []),
-            _key_violations(declared.silver_name, silver, declared.silver_key, required),
-            summarize(orphans, **lineage, violations="count(*)"),
-        ]
-    return project(union_all(parts), "*", passed="violations = 0")
+        in_bronze, in_silver = CONSTRAINTS[dataset]
+        parts.append(_key_violations(bronze, in_bronze))
+        parts.append(_key_violations(silver, in_silver))
+        parts.append(_lineage_violations(bronze, silver, in_silver.table_name))
+    return union_all(parts).withColumn("passed", F.col("violations") == 0)
 
 
 def layer_counts(datasets: BronzeAndSilver) -> DataFrame:
     """Per dataset, its bronze and silver rows and how many were dropped on the way."""
+    measures = ("bronze_rows", "silver_rows")
     counts = union_all(
-        summarize(rows, dataset=f"'{dataset}'", **{measure: "count(*)"})
+        rows.agg(F.lit(dataset).alias("dataset"), F.count("*").alias(measure))
         for dataset, tables in datasets.items()
-        for measure, rows in zip(("bronze_rows", "silver_rows"), tables, strict=True)
-    )
-    return project(
-        summarize(counts, "dataset", bronze_rows="sum(bronze_rows)", silver_rows="sum(silver_rows)"),
-        "*",
-        dropped_rows="bronze_rows - silver_rows",
-        dropped_pct=percentage("bronze_rows - silver_rows", "bronze_rows"),
-        status="if(silver_rows > 0, 'OK', 'EMPTY')",
+        for measure, rows in zip(measures, tables, strict=True)
     )
+    bronze_rows, silver_rows = map(F.col, measures)
+    verdicts = {
+        "dropped_rows": bronze_rows - silver_rows,
+        "dropped_pct": percentage(bronze_rows - silver_rows, bronze_rows),
+        "status": F.when(silver_rows > 0, "OK").otherwise("EMPTY"),
+    }
+    return counts.groupBy("dataset").agg(*(F.sum(name).alias(name) for name in measures)).withColumns(verdicts)
 
 
 def coverage(name: str, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How an equi-join would match and multiply rows, from the counts per key and without running it."""
-    sides = union_all([project(left, *keys, is_left="true"), project(right, *keys, is_left="false")])
-    per_key = summarize(
-        sides, *keys, held="count_if(is_left)", partners=f"count_if(NOT is_left AND {none_null(keys)})"
-    )
-    totals = summarize(
-        per_key,
-        join_name=f"'{name}'",
-        left_rows="nvl(sum(held), 0)",
-        matched_rows="nvl(sum(if(partners > 0, held, 0)), 0)",
-        pairs="nvl(sum(held * partners), 0)",
-    )
-    return project(
-        totals, "*", match_pct=percentage("matched_rows", "left_rows"), fan_out="try_divide(pairs, matched_rows)"
+    is_left, held, partners = F.col("is_left"), F.col("held"), F.col("partners")
+    sides = [rows.select(*keys, F.lit(flag).alias("is_left")) for rows, flag in [(left, True), (right, False)]]
+    rates = {
+        "match_pct": percentage(F.col("matched_rows"), F.col("left_rows")),
+        "fan_out": F.try_divide("pairs", "matched_rows"),
+    }
+    return (
+        union_all(sides)
+        .groupBy(*keys)
+        .agg(F.count_if(is_left).alias("held"), F.count_if(~is_left & all_present(keys)).alias("partners"))
+        .agg(
+            F.lit(name).alias("join_name"),
+            sum_or_zero(held).alias("left_rows"),
+            sum_or_zero(F.when(partners > 0, held)).alias("matched_rows"),
+            sum_or_zero(held * partners).alias("pairs"),
+        )
+        .withColumns(rates)
     )
 
 
@@ -119,40 +120,35 @@ def feature_join_coverage(results: DataFrame, affidavits: DataFrame, census: Dat
         [
             coverage("affidavits_to_results", affidavits, results, FILING_KEY),
             coverage("results_to_affidavits", results, affidavits, CANDIDATE_KEY),
-            coverage("results_to_district", results, seats, ["state_name", "constituency_name"]),
-            coverage("results_to_state", results, project(census, "state_name").distinct(), ["state_name"]),
+            coverage("results_to_district", results, seats, SEAT_KEY),
+            coverage("results_to_state", results, census.select("state_name").distinct(), ["state_name"]),
         ]
     )
 
 
 def feature_summary(state_features: DataFrame) -> DataFrame:
     """One row on the state-level feature table: size, years, winners, census coverage, cases and wealth."""
-    return summarize(
-        state_features,
-        row_count="count(*)",
-        years="sort_array(collect_set(year))",
-        winners="count_if(won = 1)",
-        with_census="count(district_literacy_rate)",
-        criminal_pct=percentage("count_if(has_criminal_case)", "count(*)"),
-        crorepati_pct=percentage("count_if(is_crorepati)", "count(*)"),
+    return state_features.agg(
+        F.count("*").alias("row_count"),
+        F.sort_array(F.collect_set("year")).alias("years"),
+        F.count_if(F.col("won") == 1).alias("winners"),
+        F.count("district_literacy_rate").alias("with_census"),
+        percentage(F.count_if("has_criminal_case"), F.count("*")).alias("criminal_pct"),
+        percentage(F.count_if("is_crorepati"), F.count("*")).alias("crorepati_pct"),
     )
 
 
 def load_summary(results: DataFrame, since: int = FIRST_RECENT_YEAR) -> DataFrame:
     """The size of each election from ``since`` on, beside figures on the whole bronze table."""
-    per_pair = summarize(results, "year", "state_name", held="count(*)")
-    # Each pair counts once under its year and once under its state, so one grouping serves both.
-    sides = project(per_pair, "stack(2, year, NULL, held, NULL, state_name, 0L) AS (year, state_name, held)")
+    per_year_or_state = results.groupingSets([["year"], ["state_name"]], "year", "state_name").agg(
+        F.when(F.grouping("year") == 0, F.count("*")).alias("candidates")
+    )
+    recent = F.collect_list(F.when(F.col("year") >= since, F.struct("year", "candidates")))
     whole = {
-        "total_rows": "sum(candidates)",
-        "first_year": "min(year)",
-        "last_year": "max(year)",
-        "elections": "count(year)",
-        "states": "count(state_name)",
+        "total_rows": F.sum("candidates"),
+        "first_year": F.min("year"),
+        "last_year": F.max("year"),
+        "elections": F.count("year"),
+        "states": F.count("state_name"),
     }
-    totals = summarize(
-        summarize(sides, "year", "state_name", candidates="sum(held)"),
-        recent=f"collect_list(struct(year, candidates)) FILTER (WHERE year >= {int(since)})",
-        **whole,
-    )
-    return project(totals, "inline(sort_array(recent))", *whole)
+    return per_year_or_state.agg(F.sort_array(recent).alias("recent"), *named(whole)).select(F.inline("recent"), *whole)

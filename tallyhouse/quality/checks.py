@@ -1,14 +1,16 @@
 """The checks that bronze results must pass before they are promoted, and the rows that offend."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import without_nan
-from tallyhouse.functions.sqltext import names_that_hold, none_null
-from tallyhouse.operators.frames import cached, project, summarize, with_missing_as_null
+from tallyhouse.functions.columns import all_present, names_that_hold, record
+from tallyhouse.functions.numbers import sum_or_zero, without_nan
+from tallyhouse.operators.frames import aggregate_to_rows, conform, small_frame, union_all
 from tallyhouse.operators.groups import with_group_totals
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.schemas import BRONZE_RESULTS, CANDIDATE_KEY, CONTEST_KEY, RESULT_FIELDS, TableSpec, only
@@ -21,161 +23,152 @@ FIRST_YEAR, LAST_YEAR = 1950, 2030
 SHARE_SUM_TOLERANCE = 5
 TOLERATED_CONTESTS_PCT = 5
 
-_SHARE = without_nan("vote_share")
-NO_CONSTITUENCY = "constituency_name IS NULL"
-BAD_SHARE = f"{_SHARE} NOT BETWEEN 0 AND 100"
-BAD_POSITION = "position <= 0"
-BAD_YEAR = f"year NOT BETWEEN {FIRST_YEAR} AND {LAST_YEAR}"
-_ADDS_UP = f"share_sum BETWEEN {100 - SHARE_SUM_TOLERANCE} AND {100 + SHARE_SUM_TOLERANCE}"
-# Neighbours in load order share a lane, so ordinary groups stay together while huge ones are split.
-_LOAD_RUN = "result_id div 256"
+VALIDATION_REPORT = TableSpec(
+    "ops.validation_report", {"check_name": "string", "checked": "bigint", "failed": "bigint", "passed": "boolean"}
+)
+QUARANTINED_RESULTS = TableSpec("quarantine.election_results", {**BRONZE_RESULTS.columns, "reasons": "array<string>"})
+ACCEPTED_RESULTS = TableSpec("bronze.election_results_accepted", BRONZE_RESULTS.columns)
 
 
-class Check(NamedTuple):
-    """A check as aggregates over the per-contest tallies, and its verdict on ``checked`` and ``failed``."""
+@dataclass(frozen=True)
+class Check:
+    """The columns that a check needs, and when it passes.
 
-    needs: list[str]
-    checked: str
-    failed: str
-    passes: str = "failed = 0"
+    A row-level check has ``offends``, a condition on its one column that is null where it doesn't apply.
+    """
+
+    columns: list[str]
+    offends: Callable[[Column], Column] | None = None
+    tolerated_pct: int = 0
+    needs_data: bool = False
+
+    def offence(self) -> Column:
+        return self.offends(F.col(self.columns[0]))
+
+    def passes(self, checked: int, failed: int) -> bool:
+        return failed * 100 <= checked * self.tolerated_pct and (checked > 0 or not self.needs_data)
 
 
 CHECKS = {
-    "constituency_not_null": Check(["constituency_name"], "sum(held)", f"sum(if({NO_CONSTITUENCY}, held, 0))"),
-    "vote_share_range": Check(["vote_share"], "sum(shares)", "sum(bad_shares)"),
-    "unique_candidates": Check(CANDIDATE_KEY, "sum(held)", "sum(repeated)"),
-    "vote_share_sum": Check(
-        [*CONTEST_KEY, "vote_share"],
-        f"count_if({none_null(CONTEST_KEY)})",
-        f"count_if({none_null(CONTEST_KEY)} AND NOT {_ADDS_UP})",
-        f"checked > 0 AND failed * 100 <= checked * {TOLERATED_CONTESTS_PCT}",
-    ),
-    "position_positive": Check(["position"], "sum(positions)", "sum(bad_positions)"),
-    "year_range": Check(
-        ["year"], "sum(if(year IS NULL, 0, held))", f"sum(if({BAD_YEAR}, held, 0))", "checked > 0 AND failed = 0"
-    ),
+    "constituency_not_null": Check(["constituency_name"], F.isnull),
+    "vote_share_range": Check(["vote_share"], lambda share: ~without_nan(share).between(0, 100)),
+    "unique_candidates": Check(CANDIDATE_KEY),
+    "vote_share_sum": Check([*CONTEST_KEY, "vote_share"], tolerated_pct=TOLERATED_CONTESTS_PCT, needs_data=True),
+    "position_positive": Check(["position"], lambda position: position <= 0),
+    "year_range": Check(["year"], lambda year: ~year.between(FIRST_YEAR, LAST_YEAR), needs_data=True),
 }
-CHECKED_COLUMNS = sorted({column for check in CHECKS.values() for column in check.needs})
+CHECKED_COLUMNS = sorted({column for check in CHECKS.values() for column in check.columns})
 
-VALIDATION_REPORT = TableSpec(
-    "ops.validation_report",
-    {"check_name": "string", "checked": "bigint", "failed": "bigint", "passed": "boolean"},
-)
-QUARANTINED_RESULTS = TableSpec(
-    "quarantine.election_results", {**BRONZE_RESULTS.columns, "reasons": "array<string>"}
-)
-ACCEPTED_RESULTS = TableSpec("bronze.election_results_accepted", BRONZE_RESULTS.columns)
+
+class Outcome(NamedTuple):
+    """How many rows or contests a check examined, how many of them offend, and its verdict."""
+
+    check_name: str
+    checked: int
+    failed: int
+    passed: bool
 
 
 @dataclass(frozen=True)
 class Validation:
-    """The overall verdict on ``row_count`` rows, and the stored report with one row per check."""
+    """The outcomes of all checks on ``row_count`` rows."""
 
-    passed: bool
+    outcomes: list[Outcome]
     row_count: int
-    report: DataFrame
-
-
-def _share_sum(shares: str) -> str:
-    return f"round(coalesce(sum({shares}), 0), 6)"
-
-
-def _contest_tallies(results: DataFrame) -> DataFrame:
-    """Everything that the checks need from one scan, summed per candidate and then per contest."""
-    tallies = {
-        "held": "count(*)",
-        "shares": f"count({_SHARE})",
-        "bad_shares": f"count_if({BAD_SHARE})",
-        "positions": "count(position)",
-        "bad_positions": f"count_if({BAD_POSITION})",
-    }
-    return summarize(
-        summarize(results, *CANDIDATE_KEY, **tallies, share=f"sum({_SHARE})"),
-        *CONTEST_KEY,
-        **{name: f"sum({name})" for name in tallies},
-        repeated="sum(if(held > 1, held, 0))",
-        share_sum=_share_sum("share"),
-    )
 
+    @property
+    def passed(self) -> bool:
+        return all(outcome.passed for outcome in self.outcomes)
 
-def check_results(results: DataFrame) -> DataFrame:
-    """One row per check: how many rows or contests it examined, how many offend, and whether it passed.
+    def report(self, spark: SparkSession) -> DataFrame:
+        return small_frame(spark, self.outcomes, VALIDATION_REPORT.columns)
 
-    A check whose column is missing fails; the others still run.
-    """
-    present = set(results.columns)
-    complete = with_missing_as_null(results, only(RESULT_FIELDS, CHECKED_COLUMNS), "The results table")
-    counts = ", ".join(
-        f"struct('{name}' AS check_name, nvl({check.checked}, 0) AS checked, nvl({check.failed}, 0) AS failed)"
-        for name, check in CHECKS.items()
+    def store(self, warehouse: Warehouse) -> None:
+        warehouse.table(VALIDATION_REPORT).replace(self.report(warehouse.spark).coalesce(1))
+
+
+def contest_share_sums(results: DataFrame) -> DataFrame:
+    """The summed vote shares of every fully named contest, and whether they come close enough to 100."""
+    share = without_nan(F.col("vote_share"))
+    adds_up = F.col("share_sum").between(100 - SHARE_SUM_TOLERANCE, 100 + SHARE_SUM_TOLERANCE)
+    return (
+        results.where(all_present(CONTEST_KEY))
+        .groupBy(*CONTEST_KEY)
+        .agg(
+            F.count("*").alias("candidates"),
+            F.count_if(share.isNull()).alias("missing_shares"),
+            F.round(sum_or_zero(share), 6).alias("share_sum"),
+        )
+        .withColumn("within_tolerance", adds_up)
+    )
+
+
+def _tallies(results: DataFrame) -> DataFrame:
+    """One row (check_name, checked, failed) per check."""
+    offences = {name: check.offence() for name, check in CHECKS.items() if check.offends}
+    of_rows = [record(check_name=name, checked=F.count(bad), failed=F.count_if(bad)) for name, bad in offences.items()]
+    copies = F.col("count")
+    of_candidates = record(
+        check_name="unique_candidates", checked=sum_or_zero(copies), failed=sum_or_zero(F.when(copies > 1, copies))
+    )
+    of_contests = record(
+        check_name="vote_share_sum", checked=F.count("*"), failed=F.count_if(~F.col("within_tolerance"))
     )
-    verdicts = " ".join(
-        f"WHEN '{name}' THEN {check.passes if present.issuperset(check.needs) else 'false'}"
-        for name, check in CHECKS.items()
+    return union_all(
+        [
+            aggregate_to_rows(results, of_rows),
+            aggregate_to_rows(results.groupBy(*CANDIDATE_KEY).count(), [of_candidates]),
+            aggregate_to_rows(contest_share_sums(results), [of_contests]),
+        ]
     )
-    counted = project(summarize(_contest_tallies(complete), counts=f"array({counts})"), "inline(counts)")
-    return project(counted, "*", passed=f"CASE check_name {verdicts} END")
 
 
-def validate(warehouse: Warehouse, results: DataFrame) -> Validation:
-    """Run all checks, store their report and give the overall verdict."""
-    table = warehouse.table(VALIDATION_REPORT)
-    table.replace(check_results(results))
-    report = table.read()
-    outcomes = {row.check_name: row for row in report.take(len(CHECKS))}
-    failures = [row for row in outcomes.values() if not row.passed]
-    for row in failures:
-        log.warning("Check %s failed: %d of %d offend", row.check_name, row.failed, row.checked)
-    return Validation(not failures, outcomes["constituency_not_null"].checked, report)
+def validate(results: DataFrame) -> Validation:
+    """Run all checks. One whose column is missing fails, and the others still run."""
+    complete = conform(results, only(RESULT_FIELDS, CHECKED_COLUMNS), warn_as="The bronze results table")
+    tallies = {name: (checked, failed) for name, checked, failed in _tallies(complete).collect()}
+    outcomes = []
+    for name, check in CHECKS.items():
+        checked, failed = tallies[name]
+        passed = set(check.columns) <= set(results.columns) and check.passes(checked, failed)
+        if not passed:
+            log.warning("Check %s failed: %d of %d offend", name, failed, checked)
+        outcomes.append(Outcome(name, checked, failed, passed))
+    return Validation(outcomes, row_count=tallies["unique_candidates"][0])
 
 
-def contest_share_sums(results: DataFrame) -> DataFrame:
-    """The summed vote shares of every fully named contest, and whether they come close enough to 100."""
-    sums = summarize(
-        results.where(none_null(CONTEST_KEY)),
-        *CONTEST_KEY,
-        candidates="count(*)",
-        missing_shares=f"count(*) - count({_SHARE})",
-        share_sum=_share_sum(_SHARE),
-    )
-    return project(sums, "*", within_tolerance=_ADDS_UP)
+def _with_repeats(results: DataFrame, **totals: Column) -> DataFrame:
+    """Add ``group_size`` and the named aggregates to the rows that share their natural key; others get nulls."""
+    return with_group_totals(results, CANDIDATE_KEY, totals, spread_by=["result_id"], having=F.col("group_size") > 1)
 
 
 def duplicate_rows(results: DataFrame) -> DataFrame:
     """All rows that share their natural key, numbered in load order, and whether the copies disagree."""
     shown = ["result_id", *CANDIDATE_KEY, "party", "votes", "source_file"]
-    claim = "struct(party, votes, position)"
-    grouped = with_group_totals(
-        project(results, *shown, "position"),
-        CANDIDATE_KEY,
-        _LOAD_RUN,
-        copies=("sum", "1"),
-        lowest=("min", claim),
-        highest=("max", claim),
-    )
-    repeats = materialize(project(grouped.where("copies > 1"), *shown, "copies", conflicting="lowest <> highest"))
-    numbered = number_rows(repeats, ["result_id"], "copy_no", within=CANDIDATE_KEY)
-    return project(numbered, *shown, "copies", "copy_no", "conflicting")
+    repeats = materialize(_with_repeats(results).where("group_size > 1").select(*shown, "position"))
+    claim = F.struct("party", "votes", "position")
+    compared = _with_repeats(repeats, conflicting=F.min(claim) != F.max(claim))
+    numbered = number_rows(compared, ["result_id"], "copy_no", within=CANDIDATE_KEY)
+    return numbered.select(*shown, F.col("group_size").alias("copies"), "copy_no", "conflicting")
 
 
 def with_reasons(results: DataFrame) -> DataFrame:
     """Add ``reasons``: the row-level checks that a row fails. Of repeated rows, the first is no offender."""
-    grouped = with_group_totals(results, CANDIDATE_KEY, _LOAD_RUN, _first=("min", "result_id"))
-    offences = {
-        "constituency_not_null": NO_CONSTITUENCY,
-        "vote_share_range": BAD_SHARE,
-        "unique_candidates": "result_id > _first",
-        "position_positive": BAD_POSITION,
-        "year_range": BAD_YEAR,
-    }
-    return project(grouped, "*", reasons=names_that_hold(offences)).drop("_first")
+    offences = {}
+    for name, check in CHECKS.items():
+        if check.offends:
+            offences[name] = check.offence()
+        elif name == "unique_candidates":
+            offences[name] = F.col("result_id") > F.col("first_id")
+    marked = _with_repeats(results, first_id=F.min("result_id"))
+    return marked.withColumn("reasons", names_that_hold(offences)).drop("group_size", "first_id")
 
 
 def quarantine(warehouse: Warehouse, results: DataFrame) -> None:
     """Split the results into the quarantine table, with reasons, and the table of accepted rows."""
-    with cached(with_reasons(results)) as judged:
-        side_by_side(
-            warehouse.spark,
-            lambda: warehouse.table(QUARANTINED_RESULTS).replace(judged.where("size(reasons) > 0")),
-            lambda: warehouse.table(ACCEPTED_RESULTS).replace(judged.where("size(reasons) = 0")),
-        )
+    judged = with_reasons(results)
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.table(QUARANTINED_RESULTS).replace(judged.where("size(reasons) > 0")),
+        lambda: warehouse.table(ACCEPTED_RESULTS).replace(judged.where("size(reasons) = 0")),
+    )

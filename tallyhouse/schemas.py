@@ -3,9 +3,8 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from tallyhouse.functions.sqltext import quoted
-
-type Columns = dict[str, str]
+# Column names with their Spark SQL types, in order.
+Columns = dict[str, str]
 
 
 @dataclass(frozen=True)
@@ -23,7 +22,7 @@ class TableSpec:
 
 
 def ddl(columns: Columns) -> str:
-    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
 def only(columns: Columns, names: Iterable[str]) -> Columns:
@@ -34,7 +33,8 @@ def without(columns: Columns, *names: str) -> Columns:
     return {name: kind for name, kind in columns.items() if name not in names}
 
 
-CONTEST_KEY = ["year", "state_name", "constituency_name"]
+SEAT_KEY = ["state_name", "constituency_name"]
+CONTEST_KEY = ["year", *SEAT_KEY]
 CANDIDATE_KEY = [*CONTEST_KEY, "candidate_name"]
 # Crawled affidavits name no state, so they meet their results without one.
 FILING_KEY = ["year", "constituency_name", "candidate_name"]
@@ -174,7 +174,6 @@ SILVER_RESULTS = TableSpec(
         "deposit_lost": "boolean",
     },
     partition_by="year",
-    sort_by=("state_name",),
 )
 SILVER_AFFIDAVITS = TableSpec(
     "silver.candidate_affidavits",
@@ -234,3 +233,4 @@ GOLD_STATES = TableSpec(
     partition_by="year",
     sort_by=("state_name",),
 )
+GOLD = (GOLD_CANDIDATES, GOLD_STATES)

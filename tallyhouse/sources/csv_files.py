@@ -2,80 +2,106 @@
 
 Spark's CSV reader takes one encoding and one header layout per scan and doesn't number records, while
 deliveries differ in both and are identified by record number. So the bytes are decoded and split with
-built-in functions, all files in one scan.
+built-in functions, all files in one scan, and nothing is inferred: each load declares its columns.
+
+A file is first cut into blocks of records. Shuffling these lets a very large file occupy many tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.sqltext import literal
-from tallyhouse.operators.frames import derive, project
-from tallyhouse.sources.headers import trimmed_headers
-from tallyhouse.sources.landing import IS_UTF8
+from tallyhouse.functions.text import replaced, trimmed
+from tallyhouse.sources.headers import Layout
 
 RECORDS_PER_BLOCK = 256
+# Data cells that stand for a missing value.
+NULL_CELLS = ("", "NA")
 
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?=\r?\n|\z)'
+_RECORD = rf"{_LINE_WITHOUT_QUOTES}|(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
 
 
-def _fields(record: str) -> str:
+def is_utf8(content: Column) -> Column:
+    return F.is_valid_utf8(content.cast("string"))
+
+
+def _text() -> Column:
+    """The file's ``content`` as UTF-8 if it is valid as such and else as Latin-1, without a byte order mark."""
+    content = F.col("content")
+    body = F.when(F.substring(content, 1, 3) == F.lit(_BYTE_ORDER_MARK), F.substr(content, F.lit(4))).otherwise(content)
+    return F.when(is_utf8(content), body.cast("string")).otherwise(F.decode(body, "ISO-8859-1"))
+
+
+def _fields(record: Column) -> Column:
     """The fields of a record, with their quoting undone."""
-    found = f"regexp_extract_all({record} || ',', {literal(_FIELD_AND_COMMA)}, 1)"
-    inner = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
-    unquoted = f"""transform({found}, field -> if(field LIKE '"%"', {inner}, field))"""
-    return f"""if(contains({record}, '"'), {unquoted}, split({record}, ',', -1))"""
 
+    def unquoted(field: Column) -> Column:
+        inner = replaced(F.substring(field, 2, F.length(field) - 2), '""', '"')
+        return F.when(field.like('"%"'), inner).otherwise(field)
 
-def _split_files(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``records``: its lines as text, but for empty ones and breaks within quotes."""
-    body = "if(substr(content, 1, 3) = X'EFBBBF', substr(content, 4), content)"
-    text = f"if({IS_UTF8}, string({body}), decode({body}, 'ISO-8859-1'))"
-    return derive(files, records=f"regexp_extract_all({text}, {literal(_RECORD)}, 0)").drop("content")
+    quoted = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1), unquoted)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
-def _with_headers(split_files: DataFrame) -> DataFrame:
-    return derive(split_files, headers=f"coalesce({trimmed_headers(_fields('get(records, 0)'))}, array())")
+def _headers(first_record: Column) -> Column:
+    return F.coalesce(F.transform(_fields(first_record), trimmed), F.array())
 
 
-def file_headers(files: DataFrame) -> DataFrame:
+def with_headers(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by its trimmed ``headers``; an empty file has none."""
-    return _with_headers(_split_files(files)).drop("records")
+    first = files.withColumn("headers", F.regexp_extract(_text(), _RECORD, 0)).drop("content")
+    return first.withColumn("headers", _headers(F.nullif("headers", F.lit(""))))
+
+
+def file_blocks(files: DataFrame) -> DataFrame:
+    """Rows (file_id, file_name, headers, block_no, block), a block being an array of uncut records."""
+    split = files.withColumn("records", F.regexp_extract_all(_text(), F.lit(_RECORD), 0))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), F.lit(RECORDS_PER_BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice("records", start, RECORDS_PER_BLOCK))
+    headed = split.withColumn("headers", _headers(F.get("records", 0)))
+    return headed.select("file_id", "file_name", "headers", F.posexplode(blocks).alias("block_no", "block"))
+
 
+def dealt_out(blocks: DataFrame) -> DataFrame:
+    """The blocks spread evenly over the tasks."""
+    return blocks.repartition("file_id", "block_no")
 
-def csv_records(files: DataFrame, **from_headers: str) -> DataFrame:
-    """Rows (file_id, file_name, row_no, cells, overlong) for all records; the header is row 0.
 
-    Empty and ``NA`` data cells are null. A record shorter than the header is padded; a longer one is
-    marked overlong. Records are dealt out in blocks before they are cut into cells, so that a very
-    large file occupies many tasks. ``from_headers`` adds columns computed from the array ``headers``,
-    once per block rather than once per record.
+def in_file_order(blocks: DataFrame) -> DataFrame:
+    """The blocks spread evenly and in order, so that their records need no sort of their own."""
+    return blocks.orderBy("file_id", "block_no")
+
+
+def block_records(blocks: DataFrame, layout: Layout | None = None) -> DataFrame:
+    """Rows (file_id, file_name, row_no, cells, overlong) and the layout's columns; the header is row 0.
+
+    A record shorter than the header is padded with nulls; a longer one is marked overlong.
     """
-    starts = f"sequence(1, greatest(size(records), 1), {RECORDS_PER_BLOCK})"
-    slices = f"transform({starts}, start -> slice(records, start, {RECORDS_PER_BLOCK}))"
-    blocks = project(
-        _with_headers(_split_files(files)),
-        "file_id",
-        "file_name",
-        "headers",
-        f"posexplode({slices}) AS (block_no, block)",
-    )
-    blocks = project(blocks.repartition("file_id", "block_no"), "*", width="size(headers)", **from_headers)
-    carried = ["file_id", "file_name", *from_headers]
-    records = project(blocks, *carried, "width", "block_no", "posexplode(block) AS (place, record)")
-    split = project(
-        records, *carried, "width", row_no=f"block_no * {RECORDS_PER_BLOCK} + place", fields=_fields("record")
-    )
-    values = "transform(fields, field -> if(field IN ('', 'NA'), NULL, field))"
-    padded = f"concat({values}, array_repeat(string(NULL), width - size(fields)))"
-    cells = f"if(row_no = 0, {trimmed_headers('fields')}, {padded})"
-    # As a generator's output, the cells aren't cut a second time for a filter on them.
-    return project(
-        split, *carried, "row_no", f"inline(array(struct({cells} AS cells, size(fields) > width AS overlong)))"
+    layout = layout or {}
+    text, fields, width = F.col("text"), F.col("fields"), F.col("width")
+    lines = blocks.withColumns({"width": F.size("headers"), **layout})
+    lines = lines.select("*", F.posexplode("block").alias("place", "text"))
+    row_no = F.col("block_no") * RECORDS_PER_BLOCK + F.col("place")
+    values = F.transform(fields, lambda field: F.when(~field.isin(*NULL_CELLS), field))
+    padded = F.concat(values, F.array_repeat(F.lit(None).cast("string"), width - F.size(fields)))
+    cells = F.when(row_no == 0, F.transform(fields, trimmed)).otherwise(padded)
+    # Counting commas rules out nearly every record before a filter on this flag has to cut it.
+    commas = F.octet_length(text) - F.octet_length(replaced(text, ",", ""))
+    overlong = (commas >= width) & (F.size(fields) > width)
+    return lines.withColumn("fields", _fields(text)).select(
+        "file_id", "file_name", row_no.alias("row_no"), cells.alias("cells"), overlong.alias("overlong"), *layout
     )
 
 
+def csv_records(files: DataFrame, layout: Layout | None = None) -> DataFrame:
+    """The records of the files, as ``block_records`` gives them, in no particular order."""
+    return block_records(dealt_out(file_blocks(files)), layout)
+
+
 def data_records(records: DataFrame) -> DataFrame:
     """The records that a load takes: neither the header nor overlong."""
     return records.where("row_no > 0 AND NOT overlong")

@@ -1,25 +1,29 @@
 """From the headers of a delivery to the columns of a bronze table.
 
 Every delivery may spell and order its headers in its own way, so the mapping is data too: each header
-row gives an array of ``positions``, and the rows below it pick their cells by that array.
+row gives a *layout*, such as an array of ``positions``, by which the rows below it pick their cells.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.sqltext import text_array, text_map
-from tallyhouse.functions.text import trimmed
+from tallyhouse.functions.columns import evaluated_once, text_array, text_map
+from tallyhouse.functions.text import replaced
 from tallyhouse.operators.frames import collect_at_most
 
 MAX_HEADER_ALIASES = 20_000
 
-# What an unlisted ``header`` turns into, for each source.
-UNLISTED_HEADERS = {
-    "results": "replace(lower(header), ' ', '_')",
-    "affidavits": "header",
-    "census": "string(NULL)",
+# Named expressions over the array ``headers``; readers compute them per header row rather than per record.
+Layout = Mapping[str, Column]
+
+# What an unlisted header turns into, for each source.
+_UNLISTED = {
+    "results": lambda header: replaced(F.lower(header), " ", "_"),
+    "affidavits": lambda header: header,
+    "census": lambda header: F.lit(None),
 }
 
 
@@ -30,13 +34,22 @@ class HeaderRules:
     source: str
     aliases: dict[str, str]
 
-    def columns(self, headers: str) -> str:
-        """For an array of headers, the array of their column names; null for a dropped header."""
-        named = f"coalesce(try_element_at({text_map(self.aliases)}, header), {UNLISTED_HEADERS[self.source]})"
-        return f"transform({headers}, header -> {named})"
+    def columns(self) -> Column:
+        """The column name for each of the ``headers``; null for a header that is dropped."""
+        aliases, unlisted = text_map(self.aliases), _UNLISTED[self.source]
+        return F.transform("headers", lambda header: F.coalesce(F.try_element_at(aliases, header), unlisted(header)))
+
+    def layout(self, wanted: Iterable[str]) -> Layout:
+        """``positions``: the leftmost place, from 1, of each wanted column, or 0 if no header gives it."""
+
+        def places_among(columns: Column) -> Column:
+            return F.transform(text_array(wanted), lambda name: _place(columns, name))
+
+        return {"positions": evaluated_once(self.columns(), places_among)}
 
-    def known(self) -> str:
-        return text_array(self.aliases)
+
+def _place(names: Column, name: Column) -> Column:
+    return F.array_position(names, name).cast("int")
 
 
 def header_rules(header_aliases: DataFrame) -> dict[str, HeaderRules]:
@@ -44,31 +57,26 @@ def header_rules(header_aliases: DataFrame) -> dict[str, HeaderRules]:
     listed = collect_at_most(header_aliases, MAX_HEADER_ALIASES, "header aliases")
     return {
         source: HeaderRules(source, {row.header: row.column_name for row in listed if row.source == source})
-        for source in UNLISTED_HEADERS
+        for source in _UNLISTED
     }
 
 
-def trimmed_headers(cells: str) -> str:
-    return f"transform({cells}, cell -> {trimmed('cell')})"
-
-
-def positions(columns: str, wanted: Iterable[str]) -> str:
-    """For each wanted column, its leftmost place in the array ``columns``: from 1, or 0 if it is absent."""
-    places = f"transform({text_array(wanted)}, name -> int(array_position(given, name)))"
-    # The one-element array has ``columns`` evaluated once instead of once per wanted column.
-    return f"transform(array({columns}), given -> {places})[0]"
+def with_picked_cells(records: DataFrame, wanted: Iterable[str]) -> DataFrame:
+    """Add a text column for each wanted one, to records with ``cells`` and the ``positions`` of these."""
+    picks = [f"get(cells, positions[{index}] - 1) AS {name}" for index, name in enumerate(wanted)]
+    return records.selectExpr("*", *picks)
 
 
-def picked_cells(wanted: Iterable[str]) -> dict[str, str]:
-    """For rows with ``cells`` and the ``positions`` of these columns, the text of each column."""
-    return {name: f"get(cells, positions[{index}] - 1)" for index, name in enumerate(wanted)}
+def places_by_name(names: Column, leaving_out: Iterable[str] = ()) -> Column:
+    """A map from each distinct name in the array to its leftmost place, from 1."""
 
+    def places_among(given: Column) -> Column:
+        kept = F.array_except(F.array_compact(given), text_array(leaving_out))
+        return F.map_from_entries(F.transform(kept, lambda name: F.struct(name, _place(given, name))))
 
-def places_by_name(names: str, columns: str) -> str:
-    """A map from each of the distinct ``names`` to its leftmost place, from 1, in the array ``columns``."""
-    return f"map_from_entries(transform({names}, name -> struct(name, int(array_position({columns}, name)))))"
+    return evaluated_once(names, places_among)
 
 
-def cells_by_name(places: str) -> str:
-    """For rows with ``cells`` and a map from names to places, the map from these names to their texts."""
-    return f"transform_values({places}, (name, place) -> get(cells, place - 1))"
+def cells_by_name(places: str) -> Column:
+    """For records with ``cells`` and a map from names to places, the map from these names to their texts."""
+    return F.transform_values(places, lambda _, place: F.get("cells", place - 1))

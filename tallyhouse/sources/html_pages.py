@@ -7,54 +7,53 @@ in the resulting pieces, for which Spark has no function.
 import html
 import re
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sqltext import literal
-from tallyhouse.functions.text import WHITE_SPACE
-from tallyhouse.operators.frames import derive, project, summarize
-from tallyhouse.operators.groups import keep_first
-from tallyhouse.operators.joins import join_side
+from tallyhouse.functions.text import WHITE_SPACE, replaced
+from tallyhouse.operators.groups import keep_last
+from tallyhouse.operators.joins import join_skewed
+from tallyhouse.sources.headers import Layout
 
 # The part of an address that marks a constituency's list of candidates.
 CANDIDATE_LIST_ADDRESS = "index.php?action=show_candidates&constituency_id="
 # Words by which the first row of a candidate table is recognised.
 CANDIDATE_TABLE_WORDS = ("candidate", "party")
+ROWS_PER_BLOCK = 256
 
 _QUOTED_VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+')"""
 _TAG_END = rf"(?:[^>=]++|{_QUOTED_VALUE}|=)*+>"
 _ANY_TAG = rf"<[a-zA-Z/!?]{_TAG_END}"
 _HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)"
-_HREF = rf"""(?i)\A<a(?:{_QUOTED_VALUE}|[^>])*?(?<=[\s"'/])href\s*=\s*["']?+"""
-_HREF_VALUE = r"""((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
+_UP_TO_HREF = rf"""(?i)\A<a(?:{_QUOTED_VALUE}|[^>])*?(?<=[\s"'/])href\s*=\s*["']?+"""
+_HREF = _UP_TO_HREF + r"""((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
 
 
-def _elements(markup: str, tag: str) -> str:
+def _elements(markup: Column | str, tag: str) -> Column:
     """Each element with this tag, from its start tag up to its end tag or else the next such element."""
     name = rf"{tag}(?=[\s/>])"
-    pattern = rf"(?i)<{name}{_TAG_END}(?:[^<]++|<(?!/?{name}))*+"
-    return f"regexp_extract_all({markup}, {literal(pattern)}, 0)"
+    return F.regexp_extract_all(markup, F.lit(rf"(?i)<{name}{_TAG_END}(?:[^<]++|<(?!/?{name}))*+"), 0)
 
 
-def _visible(markup: str) -> str:
-    """The markup with an empty tag in place of each comment, script and style sheet."""
-    return f"regexp_replace({markup}, {literal(_HIDDEN)}, '<!>')"
+def _visible_html() -> Column:
+    """The page with an empty tag in place of each comment, script and style sheet."""
+    return F.regexp_replace("html", _HIDDEN, "<!>")
 
 
-def _texts(fragments: str) -> Column:
+def _texts(fragments: Column | str) -> Column:
     """The text of each fragment in an array: its runs between tags, decoded, trimmed and joined."""
-    tags, blanks = re.compile(_ANY_TAG), WHITE_SPACE
+    tags = re.compile(_ANY_TAG)
 
     def text_of(fragment: str) -> str:
-        return "".join(html.unescape(run).strip(blanks) for run in tags.split(fragment) if run)
+        return "".join(html.unescape(run).strip(WHITE_SPACE) for run in tags.split(fragment) if run)
 
-    @F.pandas_udf("array<string>")
-    def texts(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda row: [text_of(fragment) for fragment in row])
+    @F.arrow_udf("array<string>")
+    def texts(batch: pa.Array) -> pa.Array:
+        return pa.array([[text_of(fragment) for fragment in row] for row in batch.to_pylist()], batch.type)
 
     # The flag keeps the optimizer from copying the call into every filter on its result.
-    return texts.asNondeterministic()(F.expr(fragments))
+    return texts.asNondeterministic()(fragments)
 
 
 def _fetched(pages: DataFrame) -> DataFrame:
@@ -63,50 +62,56 @@ def _fetched(pages: DataFrame) -> DataFrame:
 
 def current_pages(pages: DataFrame, page_type: str) -> DataFrame:
     """The pages of one type that are the latest successful fetch of their address."""
-    return keep_first(_fetched(pages), ["url"], "page_id DESC").where(f"page_type = {literal(page_type)}")
+    # Pages of another type can supersede these, but their text needn't be shuffled for that.
+    wanted_html = F.when(F.col("page_type") == page_type, F.col("html")).alias("html")
+    fetches = _fetched(pages).select("url", "page_id", "year", wanted_html)
+    return keep_last(fetches, ["url"], ["page_id"]).where(F.isnotnull("html"))
 
 
 def constituency_links(pages: DataFrame, year: int | None = None) -> DataFrame:
     """The constituency links of the current index pages, each with the current page that it leads to."""
-    index = current_pages(pages, "index")
+    index = current_pages(pages, "index").withColumnRenamed("page_id", "index_page_id")
     if year is not None:
-        index = index.where(f"year = {int(year)}")
-    anchors = project(index, "year", "url", index_page_id="page_id", anchors=_elements(_visible("html"), "a"))
-    href = f"replace(regexp_extract(anchor, {literal(_HREF + _HREF_VALUE)}, 1), '<', '&lt;')"
-    decoded = anchors.withColumns(
-        {"href": _texts(f"transform(anchors, anchor -> {href})"), "name": _texts("anchors")}
+        index = index.where(F.col("year") == year)
+    hrefs = F.transform("anchors", lambda anchor: replaced(F.regexp_extract(anchor, _HREF, 1), "<", "&lt;"))
+    decoded = index.withColumn("anchors", _elements(_visible_html(), "a")).select(
+        "index_page_id", "year", "url", _texts(hrefs).alias("href"), _texts("anchors").alias("name")
     )
-    wanted = f"filter(arrays_zip(href, name), link -> contains(link.href, {literal(CANDIDATE_LIST_ADDRESS)}))"
-    links = project(
-        project(decoded, "index_page_id", "year", "url", f"posexplode({wanted}) AS (place, link)"),
+    wanted = F.filter(F.arrays_zip("href", "name"), lambda link: link["href"].contains(CANDIDATE_LIST_ADDRESS))
+    href = F.col("link.href")
+    below_index = F.concat(F.rtrim("url", F.lit("/")), F.lit("/"), href)
+    links = decoded.select("*", F.posexplode(wanted).alias("place", "link")).select(
         "index_page_id",
+        (F.col("place") + 1).alias("link_no"),
         "year",
-        link_no="place + 1",
-        constituency_name="link.name",
-        url="if(startswith(link.href, 'http'), link.href, trim(TRAILING '/' FROM url) || '/' || link.href)",
+        F.col("link.name").alias("constituency_name"),
+        F.when(href.startswith("http"), href).otherwise(below_index).alias("url"),
     )
-    targets = join_side(summarize(_fetched(pages), "url", page_id="max(page_id)"))
-    found = links.join(targets, "url", "left")
-    return project(found, "index_page_id", "link_no", "year", "constituency_name", "url", "page_id")
+    targets = _fetched(pages).groupBy("url").agg(F.max("page_id").alias("page_id"))
+    return join_skewed(links, targets, ["url"], spread_by=["index_page_id", "link_no"])
 
 
-def candidate_table_rows(pages: DataFrame, **from_headers: str) -> DataFrame:
+def candidate_table_rows(pages: DataFrame, layout: Layout | None = None) -> DataFrame:
     """Rows (page_id, table_no, row_no, headers, cells) of the candidate tables on current constituency pages.
 
-    Rows with fewer cells than headers are skipped. ``from_headers`` adds columns computed once per
-    table. Rows are dealt out before they are cut into cells, so that a huge table occupies many tasks.
+    Rows with fewer cells than headers are skipped. Rows are dealt out in blocks before they are cut into
+    cells, so that a huge table occupies many tasks.
     """
-    tables = project(
-        current_pages(pages, "constituency"),
-        "page_id",
-        f"posexplode({_elements(_visible('html'), 'table')}) AS (place, markup)",
+    layout = layout or {}
+    tables = (
+        current_pages(pages, "constituency")
+        .select("page_id", F.posexplode(_elements(_visible_html(), "table")).alias("place", "markup"))
+        .select("page_id", (F.col("place") + 1).alias("table_no"), _elements("markup", "tr").alias("lines"))
+        .withColumn("headers", _texts(_elements(F.coalesce(F.get("lines", 0), F.lit("")), "t[dh]")))
+        .where(F.lower(F.array_join("headers", "")).rlike("|".join(CANDIDATE_TABLE_WORDS)))
+        .withColumns(dict(layout))
+    )
+    return (
+        tables.select("page_id", "table_no", "headers", *layout, F.posexplode("lines").alias("row_no", "line"))
+        .where("row_no > 0")
+        .repartition("page_id", "table_no", F.floor(F.col("row_no") / ROWS_PER_BLOCK))
+        .withColumn("cells", _texts(_elements("line", "td")))
+        .where(F.size("cells") >= F.size("headers"))
+        .withColumn("cells", F.slice("cells", 1, F.size("headers")))
+        .select("page_id", "table_no", "row_no", "headers", "cells", *layout)
     )
-    tables = project(tables, "page_id", table_no="place + 1", lines=_elements("markup", "tr"))
-    headed = tables.withColumn("headers", _texts(_elements("coalesce(get(lines, 0), '')", "t[dh]")))
-    listing = headed.where(f"lower(array_join(headers, '')) RLIKE {literal('|'.join(CANDIDATE_TABLE_WORDS))}")
-    carried = ["page_id", "table_no", "headers", *from_headers]
-    lines = project(project(listing, "*", **from_headers), *carried, "posexplode(lines) AS (row_no, line)")
-    lines = lines.where("row_no > 0").repartition("page_id", "table_no", F.expr("row_no div 256"))
-    full = lines.withColumn("cells", _texts(_elements("line", "td"))).where("size(cells) >= size(headers)")
-    cut = derive(full, cells="slice(cells, 1, size(headers))")
-    return project(cut, "page_id", "table_no", "row_no", "headers", "cells", *from_headers)

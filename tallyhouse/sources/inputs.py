@@ -1,14 +1,18 @@
-"""The input folder: one Parquet file or folder ``<name>.parquet`` for each table in ``schemas.INPUTS``."""
+"""The data folder: one Parquet file or folder ``<name>.parquet`` for each table in ``schemas.INPUTS``."""
 
 import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.files import contents, find, glob_escaped
 from tallyhouse.operators.joins import Aliases
 from tallyhouse.schemas import INPUTS, ddl
 from tallyhouse.sources.headers import HeaderRules, header_rules
-from tallyhouse.warehouse import file_statuses, glob_escaped
+
+# Spark reads no less than this per task, which leaves cores idle on a small table with costly rows.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+WORTHWHILE_TASK_BYTES = 512 * 2**10
 
 
 class Inputs:
@@ -18,16 +22,21 @@ class Inputs:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
-    def _pattern(self, name: str) -> str:
-        return f"{glob_escaped(self.folder)}/{name}.parquet"
-
     def has(self, name: str) -> bool:
-        return bool(file_statuses(self.spark, self._pattern(name)))
+        return bool(find(self.spark, self.folder, f"{name}.parquet"))
 
     def read(self, name: str, as_stored: bool = False) -> DataFrame:
         """A table with its declared columns, or ``as_stored`` with just those that its files have."""
         reader = self.spark.read if as_stored else self.spark.read.schema(ddl(INPUTS[name]))
-        return reader.parquet(self._pattern(name))
+        return reader.parquet(f"{glob_escaped(self.folder)}/{name}.parquet")
+
+    def read_spread(self, name: str, as_stored: bool = False) -> DataFrame:
+        """Like ``read``, but a table with too few splits for most cores is dealt out by its id first."""
+        table = self.read(name, as_stored)
+        size = contents(self.spark, f"{self.folder}/{name}.parquet").size_bytes
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // WORTHWHILE_TASK_BYTES)
+        splits = size // SMALLEST_SPLIT_BYTES + 1
+        return table.repartition(tasks, next(iter(INPUTS[name]))) if tasks > 2 * splits else table
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it has and gains, with its declared columns."""
@@ -35,17 +44,12 @@ class Inputs:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Written as a pattern, the path may be a single file as well as a folder.
-        return reader.parquet(self._pattern("{" + name + "}"))
+        return reader.parquet(f"{glob_escaped(self.folder)}/{{{name}}}.parquet")
 
     def fingerprint(self, *names: str) -> str:
-        """A digest of the paths, sizes and change times of these tables' files."""
-        patterns = [self._pattern(name) + inside for name in names for inside in ("", "/*")]
-        stamps = sorted(
-            (status.getPath().toString(), status.getLen(), status.getModificationTime())
-            for pattern in patterns
-            for status in file_statuses(self.spark, pattern)
-        )
-        return hashlib.sha256(repr(stamps).encode()).hexdigest()[:24]
+        """A digest that changes when one of these tables does."""
+        stamps = [contents(self.spark, f"{self.folder}/{name}.parquet") for name in names]
+        return hashlib.sha256(repr((self.folder, stamps)).encode()).hexdigest()[:24]
 
     @cached_property
     def parties(self) -> Aliases:

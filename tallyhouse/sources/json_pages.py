@@ -1,84 +1,88 @@
 """Paged JSON responses of an open-data service: which pages of a pull count, and their records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.sqltext import literal
-from tallyhouse.operators.frames import derive, project, summarize
-from tallyhouse.operators.groups import keep_first
+from tallyhouse.functions.numbers import sum_or_zero
+from tallyhouse.operators.groups import keep_last
 from tallyhouse.operators.ranking import running_totals
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 # Everything up to the next number outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 
 
 def _page_sizes(responses: DataFrame) -> DataFrame:
-    """For the last response to each page: its records, 0 unless the page is good, and the total it names."""
+    """For the last response to each page: whether it is ``good``, the records it ``held``, and the
+    number ``announced`` for the whole pull, which only page 0 tells."""
     # The parser stops after the first value; the wrapping makes it notice anything that follows the body.
-    wrapped = """'{"page":' || body || ',"intact":true}'"""
+    wrapped = F.concat(F.lit('{"page":'), "body", F.lit(',"intact":true}'))
     shape = "page struct<total: variant, records: array<string>>, intact boolean, broken string"
-    ids = ["response_id", "pull_id", "page_no"]
-    parsed = project(responses, *ids, "status", f"inline(array(from_json({wrapped}, '{shape}', {_STRICT})))")
-    good = "status = 200 AND intact AND broken IS NULL AND page.records IS NOT NULL"
-    sizes = project(
-        parsed,
-        *ids,
-        held=f"bigint(if({good}, size(page.records), 0))",
-        announced="if(schema_of_variant(page.total) = 'BIGINT', try_cast(page.total AS bigint), NULL)",
+    # As a generator's output, the body isn't parsed again for each field that is used.
+    parsed = responses.select("*", F.inline(F.array(F.from_json(wrapped, shape, _STRICT))))
+    usable = F.expr("page_no >= 0 AND status = 200 AND intact AND broken IS NULL AND page.records IS NOT NULL")
+    held = F.when(usable, F.size("page.records")).otherwise(0).cast("bigint")
+    total = F.when(F.schema_of_variant("page.total") == "BIGINT", F.col("page.total").try_cast("bigint"))
+    sizes = parsed.select(
+        "pull_id",
+        "page_no",
+        "response_id",
+        (held > 0).cast("int").alias("good"),
+        held.alias("held"),
+        F.when(F.col("page_no") == 0, F.coalesce(total, held)).otherwise(0).alias("announced"),
     )
-    return keep_first(sizes, ["pull_id", "page_no"], "response_id DESC")
+    return keep_last(sizes, ["pull_id", "page_no"], ["response_id"])
 
 
-def page_progress(responses: DataFrame) -> DataFrame:
-    """For each page: whether it is ``accepted``, the records it ``held``, those ``before`` it and the ``total``.
+def _page_progress(responses: DataFrame) -> DataFrame:
+    """Add to each page's sizes whether it is ``accepted``, and the number of records ``before`` it.
 
-    Pages count in order from 0, until one is missing or bad or the total of page 0 is reached.
+    Pages count in order from 0, until one is missing or bad or the announced number is reached.
     """
-    running = running_totals(
-        _page_sizes(responses),
-        ["pull_id"],
-        ["page_no"],
-        good_pages="if(page_no >= 0 AND held > 0, 1, 0)",
-        received="if(page_no >= 0, held, 0)",
-        total="if(page_no = 0, coalesce(announced, held), 0)",
-    )
-    return derive(
-        running,
-        before="received - held",
-        accepted="""page_no >= 0 AND held > 0 AND good_pages - 1 = page_no
-            AND (page_no = 0 OR received - held < total)""",
-    )
+    pages = running_totals(_page_sizes(responses), "pull_id", "page_no", "good", "held", "announced")
+    page_no, before = F.col("page_no"), F.col("running_held") - F.col("held")
+    unbroken = (F.col("good") == 1) & (F.col("running_good") - 1 == page_no)
+    still_needed = (page_no == 0) | (before < F.col("total_announced"))
+    return pages.withColumns({"before": before, "accepted": unbroken & still_needed})
 
 
 def pull_completeness(responses: DataFrame) -> DataFrame:
     """For each pull, how far it got and whether it delivered the announced number of records."""
-    pulls = summarize(
-        page_progress(responses),
-        "pull_id",
-        total="max(total) FILTER (WHERE accepted)",
-        pages="count_if(accepted)",
-        records="sum(if(accepted, held, 0))",
+    accepted = F.col("accepted")
+    return (
+        _page_progress(responses)
+        .groupBy("pull_id")
+        .agg(
+            F.max(F.when(accepted, F.col("total_announced"))).alias("total"),
+            F.count_if(accepted).alias("pages"),
+            sum_or_zero(F.when(accepted, F.col("held"))).alias("records"),
+        )
+        .withColumn("complete", F.expr("coalesce(records >= total, false)"))
     )
-    return derive(pulls, complete="coalesce(records >= total, false)")
+
+
+def _last_of_each_key(entries: Column) -> Column:
+    """Map entries as a map; of a repeated key, the last entry counts."""
+    keys = entries["key"]
+
+    def is_last(entry: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, place + 2, F.size(entries)), entry["key"])
+
+    no_repeats = F.size(F.array_distinct(keys)) == F.size(entries)
+    return F.map_from_entries(F.when(no_repeats, entries).otherwise(F.filter(entries, is_last)))
 
 
 def accepted_records(responses: DataFrame) -> DataFrame:
     """The records of all accepted pages, numbered through each pull, as a map ``fields`` of their texts."""
-    accepted = project(page_progress(responses).where("accepted"), "response_id", "before")
+    accepted = _page_progress(responses).where("accepted").select("response_id", "before")
     # Numbers are put in quotes first, since parsing them would turn 1.50 into 1.5.
-    as_written = f"""regexp_replace(body, {literal(_NEXT_NUMBER)}, '$1"$2"')"""
-    listed = f"from_json({as_written}, 'records array<string>').records"
+    as_written = F.regexp_replace("body", _NEXT_NUMBER, '$1"$2"')
+    listed = F.from_json(as_written, "records array<string>")["records"]
     origin = ["pull_id", "page_no", "dataset", "resource_id"]
-    pages = responses.join(accepted, "response_id")
-    records = project(
-        project(pages, *origin, "before", f"posexplode({listed}) AS (place, record)"),
-        *origin,
-        record_no="int(before + place + 1)",
-        entries="map_entries(from_json(record, 'map<string, string>'))",
-    )
-    repeated_later = "array_contains(slice(entries.key, place + 2, size(entries)), entry.key)"
-    last_of_each_key = f"filter(entries, (entry, place) -> NOT {repeated_later})"
-    no_repeats = "size(array_distinct(entries.key)) = size(entries)"
-    return project(
-        records, *origin, "record_no", fields=f"map_from_entries(if({no_repeats}, entries, {last_of_each_key}))"
+    record_no = (F.col("before") + F.col("place") + 1).cast("int")
+    return (
+        responses.join(accepted, "response_id")
+        .select(*origin, "before", F.posexplode(listed).alias("place", "record"))
+        .withColumn("entries", F.map_entries(F.from_json("record", "map<string, string>")))
+        .select(*origin, record_no.alias("record_no"), _last_of_each_key(F.col("entries")).alias("fields"))
     )

@@ -1,16 +1,16 @@
 """The landing folder: taking delivered files in, and telling from a name which load a file belongs to."""
 
 import re
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.sqltext import literal, literal_list
-from tallyhouse.operators.frames import derive, project, summarize
+from tallyhouse.files import glob_escaped
 from tallyhouse.operators.merge import not_yet_in
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.schemas import LANDED_FILES
-from tallyhouse.warehouse import Warehouse, glob_escaped
+from tallyhouse.sources.csv_files import is_utf8
+from tallyhouse.warehouse import Warehouse
 
 # File name patterns of each kind of delivery; the first kind with a match wins.
 NAME_PATTERNS = {
@@ -20,71 +20,69 @@ NAME_PATTERNS = {
     "opendata": ("*datagov*", "*data_gov*", "*voter*turnout*"),
 }
 
-IS_CSV = "endswith(file_name, '.csv')"
-IS_UTF8 = "is_valid_utf8(string(content))"
 
+def _is_csv() -> Column:
+    return F.col("file_name").endswith(".csv")
 
-def _named_like(kind: str) -> str:
+
+def _named_like(kind: str) -> Column:
     choices = "|".join(".*".join(map(re.escape, pattern.split("*"))) for pattern in NAME_PATTERNS[kind])
-    return f"file_name RLIKE {literal(rf'(?s)\A(?:{choices})\z')}"
+    return F.col("file_name").rlike(rf"(?s)\A(?:{choices})\z")
 
 
-def kind_by_name(otherwise: str | None = None) -> str:
-    cases = " ".join(f"WHEN {_named_like(kind)} THEN '{kind}'" for kind in NAME_PATTERNS)
-    return f"CASE {cases} ELSE {literal(otherwise)} END"
+def kind_by_name() -> Column:
+    """The kind of delivery that ``file_name`` suggests, whatever its format; null if there is none."""
+    return F.coalesce(*(F.when(_named_like(kind), kind) for kind in NAME_PATTERNS))
 
 
 def named_as_results(files: DataFrame) -> DataFrame:
-    return files.where(f"{IS_CSV} AND {_named_like('results')}")
+    return files.where(_is_csv() & _named_like("results"))
 
 
 def with_kind(files: DataFrame) -> DataFrame:
     """Add the ``kind`` of each CSV file. Unrecognised ones count as results if no file is named as such."""
     fallback = "results" if named_as_results(files).isEmpty() else None
-    return derive(files, kind=f"CASE WHEN {IS_CSV} THEN {kind_by_name(fallback)} END")
+    return files.withColumn("kind", F.when(_is_csv(), F.coalesce(kind_by_name(), F.lit(fallback))))
 
 
-def of_kinds(files: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    return with_kind(files).where(f"kind IN ({literal_list(kinds)})")
+def files_named(files: DataFrame, file_name: str) -> DataFrame:
+    chosen = files.where(F.col("file_name") == file_name)
+    if chosen.isEmpty():
+        raise FileNotFoundError(f"No landed file is named {file_name!r}")
+    return chosen
 
 
 def choose_files(files: DataFrame, kind: str, file_name: str | None = None) -> DataFrame:
     """The deliveries with the given name, whatever it looks like, or else all CSV files of the kind."""
-    if file_name is None:
-        return of_kinds(files, [kind])
-    chosen = files.where(f"file_name = {literal(file_name)}")
-    if chosen.isEmpty():
-        raise FileNotFoundError(f"No landed file is named {file_name!r}")
-    return chosen
+    if file_name is not None:
+        return files_named(files, file_name)
+    if kind == "results":
+        return with_kind(files).where(F.col("kind") == kind)
+    return files.where(_is_csv() & (kind_by_name() == kind))
 
 
 def file_catalog(files: DataFrame) -> DataFrame:
     """The load, text encoding and size of every landed file."""
-    return project(
-        with_kind(files),
+    return with_kind(files).select(
         "file_id",
         "file_name",
         "kind",
-        encoding=f"if({IS_UTF8}, 'utf-8', 'latin-1')",
-        size_bytes="bigint(length(content))",
+        F.when(is_utf8(F.col("content")), "utf-8").otherwise("latin-1").alias("encoding"),
+        F.length("content").cast("bigint").alias("size_bytes"),
     )
 
 
-def land_folder(warehouse: Warehouse, folder: str) -> int:
-    """Add a folder's new and changed files to the landing table, numbered by arrival; returns how many."""
+def land_folder(warehouse: Warehouse, folder: str, highest_id: int) -> DataFrame:
+    """Add a folder's new and changed files to the landing table; returns their ids and paths.
+
+    They are numbered by arrival, after ``highest_id``.
+    """
     table = warehouse.table(LANDED_FILES)
     reader = warehouse.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    found = project(
-        reader.load(glob_escaped(folder)),
-        "path",
-        "content",
-        file_name="substring_index(path, '/', -1)",
-        landed_at="modificationTime",
-    )
+    found = reader.load(glob_escaped(folder)).withColumnRenamed("modificationTime", "landed_at")
     arrival = ["landed_at", "path"]
-    new = number_rows(not_yet_in(project(found, *arrival), table, arrival), arrival, "place")
-    count = new.count()
-    if count:
-        highest = summarize(table.read(), highest="coalesce(max(file_id), 0)").first().highest
-        table.append(derive(found.join(new, arrival), file_id=f"place + {highest}"))
-    return count
+    new = number_rows(not_yet_in(found.select(*arrival), table, arrival), arrival, "place")
+    new = new.select((F.col("place") + highest_id).alias("file_id"), *arrival)
+    if not new.isEmpty():
+        table.append(found.join(new, arrival).withColumn("file_name", F.substring_index("path", "/", -1)))
+    return new

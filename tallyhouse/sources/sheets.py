@@ -1,55 +1,66 @@
-"""Spreadsheet grids, given as rows (row_no, cells), whose header lies somewhere below title lines."""
+"""Spreadsheet grids, given as rows (row_no, cells), whose header may lie below title lines."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
 
-from tallyhouse.operators.frames import derive, project, summarize
-from tallyhouse.operators.groups import with_group_totals
-from tallyhouse.sources.headers import HeaderRules, trimmed_headers
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import named, text_array
+from tallyhouse.functions.text import trimmed
+from tallyhouse.operators.joins import join_skewed
+from tallyhouse.sources.headers import Layout
 
 LAST_HEADER_ROW = 7
 CONFIDENT_SCORE = 5
 
-_NEAR_TOP = f"row_no BETWEEN 0 AND {LAST_HEADER_ROW}"
+
+def _near_top() -> Column:
+    return F.col("row_no").between(0, LAST_HEADER_ROW)
 
 
-def _scored(sheets: DataFrame, known_headers: str) -> DataFrame:
+def _with_score(sheets: DataFrame, known_headers: Iterable[str]) -> DataFrame:
     """Score the rows near the top by their number of distinct known headers."""
-    return derive(sheets, score=f"CASE WHEN {_NEAR_TOP} THEN size(array_intersect(cells, {known_headers})) END")
+    score = F.size(F.array_intersect("cells", text_array(known_headers)))
+    return sheets.withColumn("score", F.when(_near_top(), score))
 
 
-def _bid(*details: str) -> str:
-    """A row's bid to be the header. The lowest wins: the first confident row, else the best, else row 0."""
-    fields = ", ".join([f"-least(score, {CONFIDENT_SCORE}) AS doubt", "row_no", *details])
-    return f"CASE WHEN score > 0 OR row_no = 0 THEN struct({fields}) END"
+def _header(detail: str) -> Column:
+    """An aggregate that picks the first confident row, else the best, else row 0, with one of its columns."""
+    score = F.col("score")
+    doubt = -F.least(score, F.lit(CONFIDENT_SCORE))
+    return F.min(F.when((score > 0) | (F.col("row_no") == 0), F.struct(doubt, "row_no", detail))).alias("header")
 
 
-def detect_headers(sheets: DataFrame, rules: HeaderRules) -> DataFrame:
+def detect_headers(sheets: DataFrame, known_headers: Iterable[str]) -> DataFrame:
     """For each sheet, its header row, how sure that choice is, and the number of rows below it."""
-    per_sheet = summarize(
-        _scored(sheets, rules.known()),
-        "sheet_id",
-        header=f"min({_bid('score')})",
-        top_rows=f"collect_set(row_no) FILTER (WHERE {_NEAR_TOP})",
-        lower_rows=f"count_if(row_no > {LAST_HEADER_ROW})",
+    row_no = F.col("row_no")
+    per_sheet = (
+        _with_score(sheets, known_headers)
+        .groupBy("sheet_id")
+        .agg(
+            _header("score"),
+            F.collect_set(F.when(_near_top(), row_no)).alias("top_rows"),
+            F.count_if(row_no > LAST_HEADER_ROW).alias("lower_rows"),
+        )
     )
-    chosen = derive(per_sheet, header_row="coalesce(header.row_no, 0)", score="coalesce(header.score, 0)")
-    return project(
-        chosen,
+    header_row, score = (F.coalesce(f"header.{field}", F.lit(0)) for field in ("row_no", "score"))
+    return per_sheet.select(
         "sheet_id",
-        "header_row",
-        "score",
-        confident=f"score >= {CONFIDENT_SCORE}",
-        data_rows="lower_rows + size(filter(top_rows, top -> top > header_row))",
+        header_row.alias("header_row"),
+        score.alias("score"),
+        (score >= CONFIDENT_SCORE).alias("confident"),
+        (F.col("lower_rows") + F.size(F.filter("top_rows", lambda top: top > header_row))).alias("data_rows"),
     )
 
 
-def sheet_records(sheets: DataFrame, sheet_key: str, known_headers: str, **from_headers: str) -> DataFrame:
-    """The rows below each sheet's header, with columns computed from its array of trimmed ``headers``.
-
-    ``known_headers`` is the array by which a header row is recognised; if it is empty, row 0 is taken.
-    """
-    scored = derive(_scored(sheets, known_headers), headers=f"if({_NEAR_TOP}, {trimmed_headers('cells')}, NULL)")
-    bid = _bid(*(f"{expression} AS {name}" for name, expression in from_headers.items()))
-    headed = with_group_totals(scored, [sheet_key], "row_no div 1024", header=("min", bid))
-    below = headed.where("row_no > header.row_no")
-    return project(below, *sheets.columns, *(f"header.{name}" for name in from_headers))
+def sheet_records(sheets: DataFrame, sheet_key: str, layout: Layout, known_headers: Iterable[str] = ()) -> DataFrame:
+    """The rows below each sheet's header, with the layout's columns. Without known headers it is row 0."""
+    headers = (
+        _with_score(sheets.where(_near_top()), known_headers)
+        .groupBy(sheet_key)
+        .agg(_header("cells"))
+        .withColumn("headers", F.transform("header.cells", trimmed))
+        .select(sheet_key, F.col("header.row_no").alias("header_row"), *named(layout))
+    )
+    headed = join_skewed(sheets, headers, [sheet_key], spread_by=["row_no"], how="inner")
+    return headed.where("row_no > header_row").drop("header_row")

@@ -1,187 +1,64 @@
-"""The streaming jobs.
+"""Entry points of the streams.
 
-Each keeps its progress in the warehouse, so starting it again resumes it. Spark hands a batch over a
-second time if it stopped in the middle of it; every handler here gives the same tables when that happens.
-Without ``every`` a job takes what has arrived and ends; with it, such as "1 minute", it keeps running.
+Each takes the files that have arrived in the data folder since it last ran, ends, and returns its table.
+With ``every``, such as "1 minute", it keeps running instead.
 """
 
-from collections.abc import Callable
-from functools import partial
-
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
-
-from tallyhouse.analytics.dashboard import win_rates
-from tallyhouse.curate.gold import candidate_features
-from tallyhouse.curate.silver import silver_affidavits, silver_results
-from tallyhouse.ingest.results import load_result_files
-from tallyhouse.model.requests import check_requests, predictions
-from tallyhouse.operators.frames import cached, project, summarize, union_all
-from tallyhouse.operators.joins import Aliases
-from tallyhouse.operators.merge import merge_keeping_lowest, not_yet_in, partitions_of, upsert
-from tallyhouse.quality.checks import BAD_POSITION, BAD_SHARE, BAD_YEAR, NO_CONSTITUENCY
-from tallyhouse.schemas import (
-    CANDIDATE_KEY,
-    FILING_KEY,
-    GOLD_CANDIDATES,
-    SILVER_AFFIDAVITS,
-    SILVER_RESULTS,
-    TableSpec,
-)
-from tallyhouse.session import side_by_side
-from tallyhouse.sources.headers import HeaderRules
-from tallyhouse.sources.landing import named_as_results
-from tallyhouse.warehouse import Warehouse
-
-OFFENCES = {
-    "null_constituencies": NO_CONSTITUENCY,
-    "bad_shares": BAD_SHARE,
-    "bad_positions": BAD_POSITION,
-    "bad_years": BAD_YEAR,
-}
-FILE_QUALITY = TableSpec(
-    "ops.quality_by_file",
-    {
-        "source_file": "string",
-        **dict.fromkeys(["row_count", *OFFENCES], "bigint"),
-        "passed": "boolean",
-        "last_loaded_at": "timestamp",
-    },
-)
-PARTY_STANDINGS = TableSpec(
-    "gold.party_standings",
-    {"year": "int", "party": "string", "candidates": "bigint", "wins": "bigint", "win_rate": "double"},
-    partition_by="year",
-)
-ANSWERS = TableSpec(
-    "serving.answers",
-    {
-        "profile_id": "bigint",
-        "submitted_at": "timestamp",
-        "status": "string",
-        "errors": "array<string>",
-        "prediction": "string",
-        "win_probability": "double",
-    },
-)
-
-
-def _start(
-    warehouse: Warehouse, name: str, stream: DataFrame, handle: Callable[[DataFrame], object], every: str | None
-) -> StreamingQuery:
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
-    writer = writer.option("checkpointLocation", warehouse.folder("streams", name))
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-
-
-def ingest_results(
-    warehouse: Warehouse, files: DataFrame, rules: HeaderRules, every: str | None = None
-) -> StreamingQuery:
-    """Load results exports into bronze as they land, each file id exactly once."""
-    load = partial(load_result_files, warehouse, rules=rules)
-    return _start(warehouse, "ingest_results", named_as_results(files), load, every)
-
-
-def merge_results(warehouse: Warehouse, parties: Aliases, bronze: DataFrame) -> None:
-    """Clean a batch of bronze results and merge it into silver, where the lowest id holds each key."""
-    with cached(silver_results(bronze, parties)) as cleaned:
-        merge_keeping_lowest(warehouse.table(SILVER_RESULTS), cleaned, CANDIDATE_KEY, "result_id")
-
-
-def maintain_silver_results(
-    warehouse: Warehouse, results: DataFrame, parties: Aliases, every: str | None = None
-) -> StreamingQuery:
-    """Keep the silver results equal to what a full rebuild from the rows so far would give."""
-    return _start(warehouse, "silver_results", results, partial(merge_results, warehouse, parties), every)
-
-
-def quality_by_file(results: DataFrame) -> DataFrame:
-    """The offenders against the row-level checks in each source file, for a table or a stream."""
-    counts = summarize(
-        results,
-        "source_file",
-        row_count="count(*)",
-        **{name: f"count_if({offence})" for name, offence in OFFENCES.items()},
-        last_loaded_at="max(loaded_at)",
-    )
-    return project(counts, "*", passed=f"{' + '.join(OFFENCES)} = 0")
-
-
-def track_quality(warehouse: Warehouse, results: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep a report per source file current. The counts live in Spark's state, one row per file."""
-
-    def store(changed: DataFrame) -> None:
-        with cached(changed):
-            # Every partition must be read for its state to be committed, also if the merge needs less.
-            changed.count()
-            upsert(warehouse.table(FILE_QUALITY), changed, ["source_file"])
-
-    return _start(warehouse, "quality_by_file", quality_by_file(results), store, every)
-
-
-def update_standings(
-    warehouse: Warehouse, results: DataFrame, affidavits: DataFrame, census: DataFrame
-) -> None:
-    """Merge cleaned results and affidavits into silver, and bring gold and the standings up to date.
-
-    Only the candidates that the batch names are joined again, and their new gold rows take the place of
-    the old ones, which withdraws what displaced rows contributed. The names come from the batch rather
-    than from what it changed, so a replay also completes a batch that stopped between two tables.
-    """
-    silver = warehouse.table(SILVER_RESULTS), warehouse.table(SILVER_AFFIDAVITS)
-    gold = warehouse.table(GOLD_CANDIDATES)
-    side_by_side(
-        warehouse.spark,
-        lambda: merge_keeping_lowest(silver[0], results, CANDIDATE_KEY, "result_id"),
-        lambda: merge_keeping_lowest(silver[1], affidavits, CANDIDATE_KEY, "affidavit_id"),
-    )
-    with cached(union_all(project(rows, *FILING_KEY) for rows in (results, affidavits)).distinct()) as named:
-        years = partitions_of(gold, named)
-        affected = [table.read().where(years).join(named, FILING_KEY, "left_semi") for table in silver]
-        with cached(candidate_features(*affected, census)) as rejoined:
-            upsert(gold, rejoined, FILING_KEY)
-    standings = win_rates(gold.read().where(years).where("party IS NOT NULL"), "year", "party")
-    warehouse.table(PARTY_STANDINGS).replace_partitions(standings)
-
-
-def maintain_party_standings(
-    warehouse: Warehouse,
-    results: DataFrame,
-    affidavits: DataFrame,
-    census: DataFrame,
-    parties: Aliases,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Keep the gold join and the win rates per year and party current from two bronze streams."""
-
-    def handle(batch: DataFrame) -> None:
-        new_results = silver_results(batch.where("result_id IS NOT NULL"), parties)
-        new_affidavits = silver_affidavits(batch.where("affidavit_id IS NOT NULL"), parties)
-        with cached(new_results), cached(new_affidavits):
-            update_standings(warehouse, new_results, new_affidavits, census)
-
-    return _start(warehouse, "party_standings", union_all([results, affidavits]), handle, every)
-
-
-def answer_batch(warehouse: Warehouse, model: PipelineModel, profiles: DataFrame) -> None:
-    """Append an answer for each request that has none yet: its score, or the reasons for rejecting it."""
-    table = warehouse.table(ANSWERS)
-    scored = predictions(model, not_yet_in(check_requests(profiles), table, ["profile_id"]))
-    answers = project(
-        scored,
-        "profile_id",
-        "submitted_at",
-        "errors",
-        status="if(valid, 'scored', 'rejected')",
-        prediction="if(valid, prediction, NULL)",
-        win_probability="if(valid, win_probability, NULL)",
-    )
-    table.append(answers)
-
-
-def answer_requests(
-    warehouse: Warehouse, profiles: DataFrame, model: PipelineModel, every: str | None = None
-) -> StreamingQuery:
-    """Answer each prediction request once, however late its repeat comes, with a model loaded beforehand."""
-    return _start(warehouse, "answers", profiles, partial(answer_batch, warehouse, model), every)
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.lakehouse import Lakehouse
+from tallyhouse.model.jobs import warehouse_with_model
+from tallyhouse.model.store import load_model
+from tallyhouse.schemas import BRONZE_RESULTS, CANDIDATE_KEY, FILE_PLACE, SILVER_RESULTS
+from tallyhouse.streaming import streams
+
+
+def stream_ingest_results(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, every: str | None = None
+) -> DataFrame:
+    """Stream the landed results exports into bronze; returns the main columns of that table."""
+    lake = Lakehouse(spark, data_dir, warehouse_dir)
+    files = lake.inputs.stream("landed_files")
+    streams.ingest_results(lake.warehouse, files, lake.inputs.headers["results"], every).awaitTermination()
+    shown = [*FILE_PLACE, *CANDIDATE_KEY, "party", "votes", "vote_share", "position", "source_file"]
+    return lake.warehouse.read(BRONZE_RESULTS).select(*shown)
+
+
+def stream_silver_results(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, every: str | None = None
+) -> DataFrame:
+    """Stream the loaded results into silver, late and repeated rows included."""
+    lake = Lakehouse(spark, data_dir, warehouse_dir)
+    results = lake.inputs.stream("election_results")
+    streams.maintain_silver_results(lake.warehouse, results, lake.inputs.parties, every).awaitTermination()
+    return lake.warehouse.read(SILVER_RESULTS)
+
+
+def stream_quality_by_file(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, every: str | None = None
+) -> DataFrame:
+    """Track the row-level checks per source file over the stream of results."""
+    lake = Lakehouse(spark, data_dir, warehouse_dir)
+    streams.track_quality(lake.warehouse, lake.inputs.stream("election_results"), every).awaitTermination()
+    return lake.warehouse.read(streams.FILE_QUALITY)
+
+
+def stream_party_standings(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, every: str | None = None
+) -> DataFrame:
+    """Stream results and affidavits through silver into gold; returns the win rates per year and party."""
+    lake = Lakehouse(spark, data_dir, warehouse_dir)
+    bronze = lake.inputs.stream("election_results"), lake.inputs.stream("candidate_affidavits")
+    query = streams.maintain_party_standings(lake.warehouse, *bronze, lake.census, lake.inputs.parties, every)
+    query.awaitTermination()
+    return lake.warehouse.read(streams.PARTY_STANDINGS)
+
+
+def stream_score_profiles(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, every: str | None = None
+) -> DataFrame:
+    """Answer the stream of prediction requests with the saved model, once per request."""
+    lake = Lakehouse(spark, data_dir, warehouse_dir)
+    model = load_model(warehouse_with_model(spark, data_dir, warehouse_dir))
+    streams.answer_requests(lake.warehouse, lake.inputs.stream("candidate_profiles"), model, every).awaitTermination()
+    return lake.warehouse.read(streams.ANSWERS)

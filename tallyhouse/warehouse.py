@@ -1,23 +1,24 @@
 """Stored tables: Parquet folders under ``<root>/<layer>/<table>``.
 
-Each write goes to a new numbered subfolder and counts once Spark has put its ``_SUCCESS`` marker
-there. A job that stops midway therefore leaves the table as it was, a job can read the table that it
-replaces, and nothing is ever deleted. One process writes to a table at a time.
+Spark's own overwrite deletes a table before it writes the new one, and its append can stop halfway. So
+each write goes to a new numbered subfolder, and counts once Spark has put its ``_SUCCESS`` marker there.
+A job that stops midway leaves the table as it was, a job can read the table that it replaces, and
+nothing is ever deleted. One process writes to a table at a time.
 """
 
 import re
 import uuid
-from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.sqltext import quoted
+from tallyhouse.files import find, glob_escaped
 from tallyhouse.operators.frames import conform, small_frame
 from tallyhouse.schemas import TableSpec, ddl
-from tallyhouse.session import scratch_folder, side_by_side
+from tallyhouse.session import side_by_side
 
-WHOLE, PARTITIONS, ADDED = "whole", "partitions", "added"
+# What a write holds: no rows yet, the whole table, some whole partitions, or further rows.
+CREATED, WHOLE, PARTITIONS, ADDED = "created", "whole", "partitions", "added"
 
 
 class Write(NamedTuple):
@@ -26,17 +27,6 @@ class Write(NamedTuple):
     folder: str
 
 
-def glob_escaped(path: str) -> str:
-    """The path as a Hadoop pattern that matches nothing else."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
-def file_statuses(spark: SparkSession, pattern: str) -> list:
-    """Hadoop file statuses of the paths that match a pattern, on whatever file system it names."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    return list(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or [])
-
-
 class Table:
     """One stored table of a warehouse."""
 
@@ -48,25 +38,27 @@ class Table:
     def exists(self) -> bool:
         return bool(self._writes())
 
+    def is_blank(self) -> bool:
+        """Whether the table is missing or merely created, which is known without reading it."""
+        return all(write.kind == CREATED for write in self._writes())
+
     def read(self) -> DataFrame:
-        """The current rows; a table that was never written is empty."""
-        folders = self._current_folders()
-        if not folders:
+        """The current rows; a missing table is empty."""
+        paths = [glob_escaped(f"{self.path}/{folder}") for folder in self._current_folders()]
+        if not paths:
             return small_frame(self.spark, [], self.spec.columns)
-        paths = [glob_escaped(f"{self.path}/{folder}") for folder in folders]
         reader = self.spark.read.option("basePath", self.path)
         if self.spec.open_ended:
             return reader.option("mergeSchema", "true").parquet(*paths).drop("_write")
-        rows = reader.schema(ddl(self.spec.columns)).parquet(*paths)
-        return rows.selectExpr(*map(quoted, self.spec.columns))
+        return reader.schema(ddl(self.spec.columns)).parquet(*paths).selectExpr(*self.spec.columns)
 
     def count(self) -> int:
-        return self.read().count()
+        return 0 if self.is_blank() else self.read().count()
 
     def create(self) -> None:
         """Store the table empty, with its declared columns, unless it exists."""
         if not self.exists():
-            self.replace(self.read())
+            self._save(self.read(), CREATED)
 
     def replace(self, rows: DataFrame) -> None:
         self._write(rows, WHOLE)
@@ -76,47 +68,52 @@ class Table:
         self._write(rows, PARTITIONS if self.spec.partition_by else WHOLE)
 
     def append(self, rows: DataFrame) -> None:
+        """Add the rows, all or none; a missing table is created by this."""
         self._write(rows, ADDED)
 
+    def compact(self) -> None:
+        """Rewrite the table in files of a good size, for example after a stream has appended many batches."""
+        partition = [self.spec.partition_by] if self.spec.partition_by else []
+        self.replace(self.read().hint("rebalance", *partition))
+
     def superseded(self) -> list[str]:
         """Folders that no new reader uses, for the site's retention policy to expire."""
         in_use = {folder.split("/")[0] for folder in self._current_folders()}
-        return [f"{self.path}/{write.folder}" for write in self._writes() if write.folder not in in_use]
+        return [f"{self.path}/{write.folder}" for write in self._writes()[:-1] if write.folder not in in_use]
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         spec = self.spec
         if not spec.open_ended:
             rows = conform(rows, spec.columns)
         if spec.partition_by:
-            # Rebalancing splits a dominant partition over many tasks and merges the small ones.
-            rows = rows.hint("rebalance", spec.partition_by)
             rows = rows.sortWithinPartitions(spec.partition_by, *spec.sort_by)
+        self._save(rows, kind, spec.partition_by)
+
+    def _save(self, rows: DataFrame, kind: str, partition_by: str | None = None) -> None:
         number = max((write.number for write in self._writes()), default=0) + 1
         folder = f"_write={number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{folder}", partitionBy=spec.partition_by)
-
-    def _find(self, pattern: str) -> list[PurePosixPath]:
-        found = file_statuses(self.spark, f"{glob_escaped(self.path)}/{pattern}")
-        return [PurePosixPath(status.getPath().toString()) for status in found]
+        writer.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
 
     def _writes(self) -> list[Write]:
         """The finished writes, oldest first."""
         writes = []
-        for marker in self._find("_write=*/_SUCCESS"):
+        for marker in find(self.spark, self.path, "_write=*/_SUCCESS"):
             number, kind, _ = marker.parent.name.removeprefix("_write=").split("-")
             writes.append(Write(int(number), kind, marker.parent.name))
         return sorted(writes)
 
     def _current_folders(self) -> list[str]:
+        """The folders since the last whole write, without the partitions that later writes replaced."""
         folders, replaced = [], set()
         for write in reversed(self._writes()):
             if replaced or write.kind == PARTITIONS:
-                partitions = {path.name for path in self._find(f"{write.folder}/{self.spec.partition_by}=*")}
+                found = find(self.spark, f"{self.path}/{write.folder}", f"{self.spec.partition_by}=*")
+                partitions = {path.name for path in found}
                 folders += [f"{write.folder}/{partition}" for partition in sorted(partitions - replaced)]
                 if write.kind == PARTITIONS:
                     replaced |= partitions
-            else:
+            elif write.kind != CREATED:
                 folders.append(write.folder)
             if write.kind == WHOLE:
                 break
@@ -130,11 +127,6 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared folder, for trial runs of a job."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
-
     def folder(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
