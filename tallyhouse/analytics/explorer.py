@@ -99,7 +99,7 @@ def export_pages(features: DataFrame, folder: str, per_page: int = USUAL_PER_PAG
         *GOLD_IDS,
         F.struct(*named(fields)).alias("record"),
     )
-    pages.write.json(folder)
+    pages.write.json(folder, ignoreNullFields=False)
     return pages.withColumn("record", F.to_json("record"))
 
 

@@ -4,6 +4,7 @@ Every silver row keeps the id of the bronze row it came from. A column that bron
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 
@@ -15,7 +16,7 @@ from tallyhouse.functions.names import with_clean_names, with_display_names, wit
 from tallyhouse.functions.numbers import CRORE, finite, rounded_ratio
 from tallyhouse.functions.text import trimmed
 from tallyhouse.operators.frames import conform
-from tallyhouse.operators.groups import keep_first
+from tallyhouse.operators.groups import keep_first, keep_first_by_column
 from tallyhouse.operators.joins import Aliases
 from tallyhouse.schemas import (
     AFFIDAVIT_FIELDS,
@@ -69,29 +70,28 @@ def _census_rules() -> dict[str, Column]:
     return {rate: rounded_ratio(F.col(part), F.col(whole), per) for rate, (part, whole, per) in RATES.items()}
 
 
-def keyed_results(bronze: DataFrame, parties: Aliases) -> DataFrame:
-    """``silver_results`` with name keys in place of the names."""
+def keyed_results(bronze: DataFrame, parties: Aliases, keep: Callable = keep_first_by_column) -> DataFrame:
+    """``silver_results`` with name keys in place of the names, for plans that use only some columns."""
     rows = conform(bronze, only(BRONZE_RESULTS.columns, SILVER_RESULTS.columns), warn_as="The bronze results table")
-    first = keep_first(with_name_keys(rows, "results"), CANDIDATE_KEY, "result_id")
+    first = keep(with_name_keys(rows, "results"), CANDIDATE_KEY, "result_id")
     return parties.standardize(first.withColumns(_result_rules()), "party")
 
 
 def silver_results(bronze: DataFrame, parties: Aliases) -> DataFrame:
     """Clean results with one row per candidate and contest: the one that was loaded first."""
-    return with_display_names(keyed_results(bronze, parties), "results")
+    return with_display_names(keyed_results(bronze, parties, keep_first), "results")
 
 
-def keyed_affidavits(bronze: DataFrame, parties: Aliases) -> DataFrame:
-    """``silver_affidavits`` with name keys in place of the names."""
+def keyed_affidavits(bronze: DataFrame, parties: Aliases, keep: Callable = keep_first_by_column) -> DataFrame:
+    """``silver_affidavits`` with name keys in place of the names, for plans that use only some columns."""
     rows = conform(bronze, {"affidavit_id": "bigint", **AFFIDAVIT_FIELDS}, warn_as="The bronze affidavit table")
-    first = keep_first(with_name_keys(rows, "affidavits"), CANDIDATE_KEY, "affidavit_id")
-    cleaned = parties.standardize(first.withColumns(_affidavit_rules()), "party")
-    return cleaned.selectExpr(*SILVER_AFFIDAVITS.columns)
+    first = keep(with_name_keys(rows, "affidavits"), CANDIDATE_KEY, "affidavit_id")
+    return parties.standardize(first.withColumns(_affidavit_rules()), "party").selectExpr(*SILVER_AFFIDAVITS.columns)
 
 
 def silver_affidavits(bronze: DataFrame, parties: Aliases) -> DataFrame:
     """Clean affidavits with an education level and case and wealth flags; the first filing counts."""
-    return with_display_names(keyed_affidavits(bronze, parties), "affidavits")
+    return with_display_names(keyed_affidavits(bronze, parties, keep_first), "affidavits")
 
 
 def silver_census(bronze: DataFrame, states: Aliases) -> DataFrame:

@@ -101,33 +101,36 @@ class Lakehouse:
         """Store those of these silver tables that aren't stored yet."""
         self.promote(*(spec for spec in specs if not self.is_stored(spec)))
 
-    def _silver(self, spec: TableSpec) -> DataFrame:
-        return self._stored_or(spec, lambda: silver.TRANSFORMS[spec.name](*self._bronze_to_clean(spec)))
+    @cached_property
+    def _keyed_results(self) -> DataFrame:
+        return silver.keyed_results(*self._bronze_to_clean(SILVER_RESULTS))
+
+    @cached_property
+    def _keyed_affidavits(self) -> DataFrame:
+        return silver.keyed_affidavits(*self._bronze_to_clean(SILVER_AFFIDAVITS))
 
     @cached_property
     def results(self) -> DataFrame:
-        return self._silver(SILVER_RESULTS)
+        return self._stored_or(SILVER_RESULTS, lambda: with_display_names(self._keyed_results, "results"))
 
     @cached_property
     def affidavits(self) -> DataFrame:
-        return self._silver(SILVER_AFFIDAVITS)
+        return self._stored_or(SILVER_AFFIDAVITS, lambda: with_display_names(self._keyed_affidavits, "affidavits"))
 
     @cached_property
     def census(self) -> DataFrame:
-        return self._silver(SILVER_CENSUS)
+        return self._stored_or(SILVER_CENSUS, lambda: silver.silver_census(*self._bronze_to_clean(SILVER_CENSUS)))
 
-    def joined(self, join: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    def _joined(self, join: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         """``join(results, affidavits)`` of the silver tables. Derived ones meet on their cheap name keys."""
         self._has_derived = True
         if self.is_stored(SILVER_RESULTS) or self.is_stored(SILVER_AFFIDAVITS):
             return join(self.results, self.affidavits)
-        results = silver.keyed_results(*self._bronze_to_clean(SILVER_RESULTS))
-        affidavits = silver.keyed_affidavits(*self._bronze_to_clean(SILVER_AFFIDAVITS))
-        return with_display_names(join(results, affidavits), "results")
+        return with_display_names(join(self._keyed_results, self._keyed_affidavits), "results")
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        return gold.affidavit_outcomes(self.joined(gold.filings))
+        return gold.affidavit_outcomes(self._joined(gold.filings))
 
     @cached_property
     def features(self) -> DataFrame:
@@ -138,7 +141,7 @@ class Lakehouse:
         return self._stored_or(GOLD_STATES, self.derive_state_features)
 
     def derive_features(self) -> DataFrame:
-        return gold.candidate_features(self.joined(gold.filings), self.census)
+        return gold.candidate_features(self._joined(gold.filings), self.census)
 
     def derive_state_features(self, year: int | None = None) -> DataFrame:
-        return gold.state_features(self.joined(partial(gold.candidacies, year=year)), self.census)
+        return gold.state_features(self._joined(partial(gold.candidacies, year=year)), self.census)

@@ -2,31 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.lakehouse import LOADED_INPUTS, Lakehouse
+from tallyhouse.lakehouse import Lakehouse
 from tallyhouse.model import features, forest, requests, split, store, training
 from tallyhouse.model.features import NUMERIC_INPUTS
-from tallyhouse.schemas import CONTEST_KEY, GOLD_CANDIDATES, GOLD_IDS, PROFILE_FIELDS
-from tallyhouse.session import shared_folder
-from tallyhouse.sources.inputs import Inputs
-from tallyhouse.warehouse import Warehouse
-
-
-def _trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """Where this application's trial runs keep the model of these inputs; changed inputs get another place."""
-    inputs = Inputs(spark, data_dir).fingerprint(*LOADED_INPUTS.values(), "party_aliases", "state_aliases")
-    return Warehouse(spark, f"{shared_folder(spark)}/model-{spark.sparkContext.applicationId}-{inputs}")
-
-
-def warehouse_with_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
-    """The given warehouse, which must have a saved model. A trial run trains one unless an earlier one has."""
-    if warehouse_dir:
-        warehouse = Warehouse(spark, warehouse_dir)
-        store.require_model(warehouse)
-        return warehouse
-    warehouse = _trial_warehouse(spark, data_dir)
-    if not store.has_model(warehouse):
-        train_win_model(spark, data_dir, warehouse.root)
-    return warehouse
+from tallyhouse.model.trials import model_lakehouse, train_on_gold, warehouse_with_model
+from tallyhouse.schemas import CONTEST_KEY, GOLD_IDS, PROFILE_FIELDS
 
 
 def _gold_columns(lake: Lakehouse, *columns: str) -> DataFrame:
@@ -36,10 +16,7 @@ def _gold_columns(lake: Lakehouse, *columns: str) -> DataFrame:
 
 def train_win_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Train and save the random forest, storing gold first if need be; returns its scores on the holdout."""
-    lake = Lakehouse(spark, data_dir, warehouse_dir or _trial_warehouse(spark, data_dir).root)
-    if not lake.is_stored(GOLD_CANDIDATES):
-        lake.warehouse.table(GOLD_CANDIDATES).replace(lake.derive_features())
-    return training.train_and_save(lake.warehouse)
+    return train_on_gold(model_lakehouse(spark, data_dir, warehouse_dir))
 
 
 def model_evaluation_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ WITH filled AS (
         coalesce(COLUMNS('criminal_cases$'), 0),
         nullif(COLUMNS('^total_(assets|liabilities)$'), 'NaN'::DOUBLE), total_population,
         nullif(COLUMNS('^(literacy_rate|sex_ratio|s._percentage|worker_.*|electors)$'), 'NaN'::DOUBLE),
-        coalesce(nullif(turnout_percentage, 'NaN'::DOUBLE), 65) AS turnout_percentage,
+        coalesce(if(isnan(turnout_percentage), NULL, turnout_percentage), 65) AS turnout_percentage,
         coalesce(total_candidates, 10) AS total_candidates
     FROM candidate_profiles
 )

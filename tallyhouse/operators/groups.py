@@ -4,7 +4,7 @@ They are aggregations, which Spark applies on both sides of the shuffle: an inpu
 key, however many copies the key has. Nulls in a key are equal.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -14,27 +14,36 @@ from tallyhouse.functions.columns import named
 from tallyhouse.operators.joins import join_skewed
 
 
+def _keep_one(rows: DataFrame, keys: Sequence[str], pick: Callable[[Column, str], Column], id_column: str) -> DataFrame:
+    others = F.struct(*(column for column in rows.columns if column not in keys))
+    kept = rows.groupBy(*keys).agg(pick(others, id_column).alias("_kept"))
+    return kept.selectExpr(*(column if column in keys else f"_kept.{column}" for column in rows.columns))
+
+
+def keep_first(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """The row with the lowest id of each key; the ids must be distinct and never null."""
+    return _keep_one(rows, keys, F.min_by, id_column)
+
+
+def keep_last(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """The row with the highest id of each key."""
+    return _keep_one(rows, keys, F.max_by, id_column)
+
+
 @cache
 def _first_value(column: str, id_column: str) -> Column:
     return (F.min(column) if column == id_column else F.min_by(column, id_column)).alias(column)
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
-    """The row with the lowest id of each key; the ids must be distinct and never null.
+def keep_first_by_column(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """The rows of ``keep_first``, with an aggregate for each column.
 
-    Each column has an aggregate of its own, so that the unused ones are neither read nor shuffled.
+    That is slower for whole rows, but much faster for a report, whose unused columns aren't even read.
     """
     picks = [_first_value(column, id_column) for column in rows.columns if column not in keys]
     return rows.groupBy(*keys).agg(*picks).selectExpr(*rows.columns)
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each key in the order of the given columns."""
-    others = [column for column in rows.columns if column not in keys]
-    last = F.max_by(F.struct(*others), F.struct(*order))
-    return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
-
-
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

@@ -21,6 +21,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs share most of their generated code, which is worth keeping compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _folder_lock = threading.Lock()

@@ -65,7 +65,7 @@ def current_pages(pages: DataFrame, page_type: str) -> DataFrame:
     # Pages of another type can supersede these, but their text needn't be shuffled for that.
     wanted_html = F.when(F.col("page_type") == page_type, F.col("html")).alias("html")
     fetches = _fetched(pages).select("url", "page_id", "year", wanted_html)
-    return keep_last(fetches, ["url"], ["page_id"]).where(F.isnotnull("html"))
+    return keep_last(fetches, ["url"], "page_id").where(F.isnotnull("html"))
 
 
 def constituency_links(pages: DataFrame, year: int | None = None) -> DataFrame:

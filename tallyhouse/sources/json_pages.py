@@ -31,7 +31,7 @@ def _page_sizes(responses: DataFrame) -> DataFrame:
         held.alias("held"),
         F.when(F.col("page_no") == 0, F.coalesce(total, held)).otherwise(0).alias("announced"),
     )
-    return keep_last(sizes, ["pull_id", "page_no"], ["response_id"])
+    return keep_last(sizes, ["pull_id", "page_no"], "response_id")
 
 
 def _page_progress(responses: DataFrame) -> DataFrame:

@@ -46,7 +46,9 @@ def _first_sheet(book: ZipFile) -> str:
 
 
 def _rich_text(holder: ElementTree.Element) -> str:
-    return "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in holder.iterfind(path))
+    """The joined runs of a text; characters that XML forbids are stored like ``_x000D_``."""
+    text = "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in holder.iterfind(path))
+    return re.sub(r"_x(00[0-9A-Fa-f]{2})_", lambda code: chr(int(code[1], 16)), text)
 
 
 def _cell_text(cell: ElementTree.Element, shared_texts: list[str]) -> str | None:

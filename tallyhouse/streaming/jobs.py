@@ -7,8 +7,8 @@ With ``every``, such as "1 minute", it keeps running instead.
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.lakehouse import Lakehouse
-from tallyhouse.model.jobs import warehouse_with_model
 from tallyhouse.model.store import load_model
+from tallyhouse.model.trials import warehouse_with_model
 from tallyhouse.schemas import BRONZE_RESULTS, CANDIDATE_KEY, FILE_PLACE, SILVER_RESULTS
 from tallyhouse.streaming import streams
 

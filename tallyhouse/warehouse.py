@@ -52,6 +52,17 @@ class Table:
             return reader.option("mergeSchema", "true").parquet(*paths).drop("_write")
         return reader.schema(ddl(self.spec.columns)).parquet(*paths).selectExpr(*self.spec.columns)
 
+    def as_sql(self) -> str:
+        """A statement that selects the rows which are current now."""
+        rows = self.read()
+        names = {f"`{name.replace('`', '``')}`": kind for name, kind in rows.dtypes}
+        if rows.isEmpty():
+            return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in names.items())} WHERE false"
+        columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in names.items())
+        pattern = f"{glob_escaped(self.path)}/{{{','.join(self._current_folders())}}}".replace("`", "``")
+        base_path = self.path.replace("\\", "\\\\").replace("'", "\\'")
+        return f"SELECT {columns} FROM parquet.`{pattern}` WITH ('basePath' = '{base_path}', 'mergeSchema' = 'true')"
+
     def count(self) -> int:
         return 0 if self.is_blank() else self.read().count()
 

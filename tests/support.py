@@ -9,8 +9,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.frames import small_frame
 from tallyhouse.schemas import INPUTS
 
 MOMENT = datetime(2024, 7, 1, tzinfo=UTC)
@@ -39,6 +40,20 @@ def input_table(name: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(full, pa.schema({name: ARROW_TYPES[kind] for name, kind in columns.items()}))
 
 
+def input_frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
+    return spark.createDataFrame(input_table(name, rows))
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], **columns: str) -> DataFrame:
+    """Rows with the given column types, in several partitions."""
+    return small_frame(spark, rows, columns).repartition(3)
+
+
+def candidate(name: str | None, seat: str = "Seat", state: str | None = "Alpha", year: int = 2019, **others) -> dict:
+    """A row for the results or the affidavits."""
+    return {"year": year, "state_name": state, "constituency_name": seat, "candidate_name": name, **others}
+
+
 def add_input(folder: Path, name: str, rows: Iterable[dict]) -> None:
     """Add a file with these rows to an input table of a data folder."""
     table_folder = Path(folder) / f"{name}.parquet"
