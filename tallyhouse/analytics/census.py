@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.elections import mean_turnout
 from tallyhouse.functions.columns import all_present, named, record
 from tallyhouse.functions.numbers import correlation
 from tallyhouse.operators.ranking import ranked
@@ -51,10 +50,10 @@ def _varies(mean: str) -> Column:
     return F.max(mean) - F.min(mean) > 1e-12 * F.max(F.abs(mean))
 
 
-def literacy_turnout_fit(census: DataFrame, results: DataFrame) -> DataFrame:
+def literacy_turnout_fit(census: DataFrame, turnouts: DataFrame) -> DataFrame:
     """Each state's literacy and turnout, with their correlation and least-squares line over all states."""
     x, y = "avg_literacy_rate", "avg_turnout"
-    states = materialize(mean_literacy(census).join(mean_turnout(results), "state_name").select("state_name", x, y))
+    states = materialize(mean_literacy(census).join(turnouts, "state_name").select("state_name", x, y))
     line = record(r=F.when(_varies(y), correlation(x, y)), slope=F.regr_slope(y, x), intercept=F.regr_intercept(y, x))
     fitted = F.col("line.intercept") + F.col("line.slope") * F.col(x)
     with_line = states.withColumn("line", states.agg(F.when(_varies(x), line)).scalar())

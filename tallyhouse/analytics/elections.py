@@ -58,9 +58,9 @@ def mean_turnout(results: DataFrame) -> DataFrame:
     )
 
 
-def states_by_turnout(results: DataFrame) -> DataFrame:
-    """The states by falling turnout; comparing at 6 decimals keeps summation order out of the ranks."""
-    return ranked(mean_turnout(results), [F.round("avg_turnout", 6).desc(), "state_name"])
+def states_by_turnout(turnouts: DataFrame) -> DataFrame:
+    """The mean turnouts in falling order; comparing at 6 decimals keeps summation order out of the ranks."""
+    return ranked(turnouts, [F.round("avg_turnout", 6).desc(), "state_name"])
 
 
 def class_balance(results: DataFrame, features: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from tallyhouse.functions.columns import all_of, named
 from tallyhouse.functions.labels import initials, party_class
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.operators.ranking import Order, number_rows, ranked
-from tallyhouse.schemas import GOLD_CANDIDATES, GOLD_IDS, without
+from tallyhouse.schemas import CANDIDATE_KEY, GOLD_CANDIDATES, GOLD_IDS, without
 
 MIN_PER_PAGE, MAX_PER_PAGE, USUAL_PER_PAGE = 10, 200, 50
 # Pages that end within this many rows are found by a top-k; later ones by a distributed sort.
 SHALLOW_ROWS = 10_000
+BRIEF_COLUMNS = [*GOLD_IDS, *CANDIDATE_KEY, "party", "criminal_cases", "education", "won"]
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analytics import affidavits, census, dashboard, elections, estimates, explorer, profiling
 from tallyhouse.curate import gold
 from tallyhouse.lakehouse import Lakehouse
-from tallyhouse.schemas import CANDIDATE_KEY, GOLD_IDS
+from tallyhouse.schemas import SILVER_RESULTS
 from tallyhouse.session import materialize
 
 log = logging.getLogger(__name__)
@@ -48,45 +48,39 @@ def education_win_rates(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return dashboard.win_rates_by_education(Lakehouse(spark, data_dir, warehouse_dir).features)
 
 
-def explorer_page(
+def browse_candidates(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
     state: str | None = None,
-    party: str | None = "IND",
-    year: int | None = 2019,
-    search: str | None = None,
-    page: int = 2,
-    per_page: int = 25,
-) -> DataFrame:
-    """One page of the candidates, by default among the independents of 2019; an empty filter keeps all."""
-    wanted = explorer.Page(page, per_page)
-    lake = Lakehouse(spark, data_dir, warehouse_dir)
-    (kept,) = lake.for_reuse(explorer.matching(lake.features, state, party, year, search))
-    return explorer.page_of(kept, wanted)
-
-
-def explorer_search(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    *,
-    search: str = r"^dr\.|pur|van",
-    state: str | None = "Varundesh",
     party: str | None = None,
     year: int | None = None,
+    search: str | None = None,
     page: int = 1,
-    per_page: int = explorer.MAX_PER_PAGE,
+    per_page: int = explorer.USUAL_PER_PAGE,
+    brief: bool = False,
 ) -> DataFrame:
-    """One page of brief rows whose candidate or seat matches a regular expression, in any letter case."""
+    """One page of the candidates that pass the filters and whose name or seat matches a regular expression."""
     wanted = explorer.Page(page, per_page)
     lake = Lakehouse(spark, data_dir, warehouse_dir)
-    brief = lake.features.select(*GOLD_IDS, *CANDIDATE_KEY, "party", "criminal_cases", "education", "won")
-    (kept,) = lake.for_reuse(explorer.matching(brief, state, party, year, search))
+    shown = lake.features.select(*explorer.BRIEF_COLUMNS) if brief else lake.features
+    (kept,) = lake.for_reuse(explorer.matching(shown, state, party, year, search))
     return explorer.page_of(kept, wanted)
 
 
+def explorer_page(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """A saved view of browse_candidates: the second page of 25 among the independents of 2019."""
+    return browse_candidates(spark, data_dir, warehouse_dir, party="IND", year=2019, page=2, per_page=25)
+
+
+def explorer_search(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """A saved search of browse_candidates: the first 200 matches of a pattern within one state, in brief."""
+    return browse_candidates(
+        spark, data_dir, warehouse_dir, state="Varundesh", search=r"^dr\.|pur|van", per_page=200, brief=True
+    )
+
+
 def explorer_export(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
@@ -122,7 +116,8 @@ def major_party_performance(spark: SparkSession, data_dir: str, warehouse_dir: s
 
 def state_turnout(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The states by their mean voter turnout."""
-    return elections.states_by_turnout(Lakehouse(spark, data_dir, warehouse_dir).results)
+    lake = Lakehouse(spark, data_dir, warehouse_dir)
+    return elections.states_by_turnout(lake.over_silver(elections.mean_turnout, SILVER_RESULTS))
 
 
 def class_balance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -174,7 +169,7 @@ def state_demographics(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def literacy_turnout_fit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """State literacy against voter turnout, with the correlation and the least-squares line."""
     lake = Lakehouse(spark, data_dir, warehouse_dir)
-    return census.literacy_turnout_fit(lake.census, lake.results)
+    return census.literacy_turnout_fit(lake.census, lake.over_silver(elections.mean_turnout, SILVER_RESULTS))
 
 
 def column_profile(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -226,7 +221,7 @@ def density_curves(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimated numbers of distinct constituencies, candidate names and parties, per year and overall."""
-    return estimates.distinct_counts(Lakehouse(spark, data_dir, warehouse_dir).results)
+    return Lakehouse(spark, data_dir, warehouse_dir).over_silver(estimates.distinct_counts, SILVER_RESULTS)
 
 
 def approx_asset_quantiles(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -38,23 +38,18 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _number_or_none(text: str) -> int | None:
-    return int(text) if text else None
-
-
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if name in ("spark", "strict"):
             continue
-        kind, required = parameter.annotation, parameter.default is parameter.empty
-        default = None if required else parameter.default
-        parser.add_argument(
-            f"--{name.replace('_', '-')}",
-            type=int if kind is int else _number_or_none if int in get_args(kind) else str,
-            required=required,
-            default=default,
-            help=_HELP.get(name) if default is None else "default: %(default)s",
-        )
+        flag = f"--{name.replace('_', '-')}"
+        kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
+        if kind is bool:
+            parser.add_argument(flag, action="store_true")
+        elif parameter.default in (None, parameter.empty):
+            parser.add_argument(flag, type=kind, required=parameter.default is not None, help=_HELP.get(name))
+        else:
+            parser.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -40,12 +40,17 @@ UNDECLARED = {
 }
 
 
+def in_filed_years(results: DataFrame, affidavits: DataFrame) -> DataFrame:
+    """The results of the years that have affidavits. The many earlier ones are dropped at the scan."""
+    return results.where(F.array_contains(affidavits.agg(F.collect_set("year")).scalar(), F.col("year")))
+
+
 def filings(results: DataFrame, affidavits: DataFrame) -> DataFrame:
     """Every affidavit with each matching result, or once with nulls; the state is always the result's.
 
     They meet without the state, so namesakes in like-named seats give a row each.
     """
-    paired = affidavits.drop("state_name").join(results.drop("party"), FILING_KEY, "left")
+    paired = affidavits.drop("state_name").join(in_filed_years(results, affidavits).drop("party"), FILING_KEY, "left")
     return paired.withColumn("won", won(F.col("position")))
 
 

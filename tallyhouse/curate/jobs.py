@@ -111,4 +111,5 @@ def party_spellings(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 def state_name_alignment(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The rows of all three sources per standard state name, and the states without a census."""
     lake = Lakehouse(spark, data_dir, warehouse_dir)
-    return spellings.state_alignment(lake.results, lake.affidavits, lake.census, lake.inputs.states)
+    counts = [lake.over_silver(spellings.rows_per_state, spec) for spec in (SILVER_RESULTS, SILVER_AFFIDAVITS)]
+    return spellings.state_alignment(*counts, spellings.rows_per_state(lake.census), lake.inputs.states)

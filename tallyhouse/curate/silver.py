@@ -79,7 +79,7 @@ def keyed_results(bronze: DataFrame, parties: Aliases, keep: Callable = keep_fir
 
 def silver_results(bronze: DataFrame, parties: Aliases) -> DataFrame:
     """Clean results with one row per candidate and contest: the one that was loaded first."""
-    return with_display_names(keyed_results(bronze, parties, keep_first), "results")
+    return with_display_names(keyed_results(bronze, parties, keep_first))
 
 
 def keyed_affidavits(bronze: DataFrame, parties: Aliases, keep: Callable = keep_first_by_column) -> DataFrame:
@@ -91,7 +91,7 @@ def keyed_affidavits(bronze: DataFrame, parties: Aliases, keep: Callable = keep_
 
 def silver_affidavits(bronze: DataFrame, parties: Aliases) -> DataFrame:
     """Clean affidavits with an education level and case and wealth flags; the first filing counts."""
-    return with_display_names(keyed_affidavits(bronze, parties, keep_first), "affidavits")
+    return with_display_names(keyed_affidavits(bronze, parties, keep_first))
 
 
 def silver_census(bronze: DataFrame, states: Aliases) -> DataFrame:

@@ -54,10 +54,14 @@ def party_spellings(results: DataFrame, affidavits: DataFrame, parties: Aliases)
     )
 
 
+def rows_per_state(silver: DataFrame) -> DataFrame:
+    return silver.groupBy("state_name").count()
+
+
 def state_alignment(results: DataFrame, affidavits: DataFrame, census: DataFrame, states: Aliases) -> DataFrame:
-    """The silver rows of each source per standard state name; the census has standard names already."""
+    """The ``rows_per_state`` of each source under the standard names, which the census has already."""
     sources = {"result_rows": results, "affidavit_rows": affidavits, "census_rows": census}
-    counted = union_all(rows.groupBy("state_name").agg(F.count("*").alias(count)) for count, rows in sources.items())
+    counted = union_all(rows.withColumnRenamed("count", name) for name, rows in sources.items())
     given = F.col("state_name")
     standard = F.coalesce(F.when(F.isnull("census_rows"), F.col("standard")), given)
     return (

@@ -18,20 +18,28 @@ def record(**fields: Column | str | int) -> Column:
     return F.named_struct(*(F.lit(part) for field in fields.items() for part in field))
 
 
+def constant(value: list | dict, kind: str) -> Column:
+    """A constant array or map. It travels as one JSON text, which the optimizer turns into a literal."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def text_array(texts: Iterable[str]) -> Column:
-    """A constant array. It travels as one JSON text, which the optimizer turns into a literal."""
-    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+    return constant(list(texts), "array<string>")
 
 
 def text_map(pairs: Mapping[str, str]) -> Column:
-    """A constant map, sent like ``text_array``."""
-    return F.from_json(F.lit(json.dumps(dict(pairs))), "map<string, string>")
+    return constant(dict(pairs), "map<string, string>")
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether a condition is true; one that is null counts as false."""
+    return F.coalesce(reduce(operator.or_, conditions), F.lit(False))
+
+
 def all_present(columns: Iterable[str]) -> Column:
     return all_of(F.isnotnull(column) for column in columns)
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import evaluated_once, null_only_with
-from tallyhouse.functions.text import SPACE, collapsed, is_ascii, replaced, title_case, trimmed
+from tallyhouse.functions.text import SPACE, UNCASED_IN_ASCII, collapsed, is_ascii, replaced, title_case, trimmed
 
 # What crawling leaves in candidate names: undecoded no-break spaces, and the outcome after the name.
 NBSP_LEFTOVER = r"(?i)&nbsp;?"
@@ -90,7 +90,8 @@ NAME_RULES: dict[str, dict[str, Callable[[Column], Column]]] = {
 
 
 def _display_name(key: Column) -> Column:
-    return F.when(key.rlike(_BLANK_SEPARATED), F.initcap(key)).when(is_ascii(key), title_case(key)).otherwise(key)
+    quick = F.when(key.rlike(_BLANK_SEPARATED), F.initcap(key))
+    return quick.when(is_ascii(key), title_case(key, UNCASED_IN_ASCII)).otherwise(key)
 
 
 @cache
@@ -103,11 +104,12 @@ def with_name_keys(rows: DataFrame, source: str) -> DataFrame:
     return rows.withColumns({column: _applied(rule, column) for column, rule in NAME_RULES[source].items()})
 
 
-def with_display_names(rows: DataFrame, source: str) -> DataFrame:
-    """Replace the keys in a source's name columns by the clean names."""
-    return rows.withColumns({column: _applied(_display_name, column) for column in NAME_RULES[source]})
+def with_display_names(rows: DataFrame) -> DataFrame:
+    """Replace the keys in whichever name columns the rows have by the clean names."""
+    shown = {column for rules in NAME_RULES.values() for column in rules} & set(rows.columns)
+    return rows.withColumns({column: _applied(_display_name, column) for column in shown})
 
 
 def with_clean_names(rows: DataFrame, source: str) -> DataFrame:
     """Both halves in one step."""
-    return with_display_names(with_name_keys(rows, source), source)
+    return with_display_names(with_name_keys(rows, source))

@@ -8,7 +8,9 @@ _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x20
 WHITE_SPACE = " \t\n\v\f\r" + "".join(map(chr, _WIDE_SPACES))
 SPACE = r"\p{IsWhite_Space}"
 
-_UNCASED = r"[^a-zA-Z\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+UNCASED = r"[^a-zA-Z\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+# All that title case has to look for in ASCII text, which is much quicker to find.
+UNCASED_IN_ASCII = r"[^a-zA-Z ]"
 
 
 def trimmed(text: Column) -> Column:
@@ -28,11 +30,11 @@ def is_ascii(text: Column) -> Column:
     return F.length(text) == F.octet_length(text)
 
 
-def title_case(text: Column) -> Column:
+def title_case(text: Column, uncased: str = UNCASED) -> Column:
     """Capitalise each letter that doesn't follow a cased one: ``r.k. o'dev`` gives ``R.K. O'Dev``.
 
     ``initcap`` starts words only after blanks, so a blank is put after every uncased character and
     taken out again afterwards.
     """
-    spaced = F.regexp_replace(text, _UNCASED, "$0 ")
-    return F.regexp_replace(F.initcap(spaced), f"({_UNCASED}) ", "$1")
+    spaced = F.regexp_replace(text, uncased, "$0 ")
+    return F.regexp_replace(F.initcap(spaced), f"({uncased}) ", "$1")

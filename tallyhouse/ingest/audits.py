@@ -12,7 +12,7 @@ from tallyhouse.ingest.results import typed_cells
 from tallyhouse.operators.frames import aggregate_to_rows
 from tallyhouse.quality.checks import CHECKED_COLUMNS
 from tallyhouse.schemas import AFFIDAVIT_FIELDS, RESULT_FIELDS, Columns
-from tallyhouse.sources.csv_files import csv_records, data_records, with_headers
+from tallyhouse.sources.csv_files import file_blocks, loadable_records, with_headers
 from tallyhouse.sources.headers import HeaderRules, with_picked_cells
 from tallyhouse.sources.landing import choose_files, with_kind
 
@@ -45,8 +45,8 @@ def schema_drift(files: DataFrame, rules_by_kind: Mapping[str, HeaderRules]) ->
 
 def _delivered_cells(files: DataFrame, rules: HeaderRules, columns: Columns) -> DataFrame:
     """The records that the source's load would take, with the text of each column."""
-    records = csv_records(choose_files(files, rules.source), rules.layout(columns))
-    return with_picked_cells(data_records(records), columns)
+    blocks = file_blocks(choose_files(files, rules.source))
+    return with_picked_cells(loadable_records(blocks, rules.layout(columns)), columns)
 
 
 def number_losses(files: DataFrame, rules: HeaderRules) -> DataFrame:

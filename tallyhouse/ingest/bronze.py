@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.frames import cached
 from tallyhouse.operators.merge import not_yet_in
 from tallyhouse.schemas import FILE_PLACE, TableSpec
-from tallyhouse.sources.csv_files import block_records, file_blocks
+from tallyhouse.sources.csv_files import all_records, file_blocks
 from tallyhouse.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -64,6 +64,6 @@ def screened_blocks(warehouse: Warehouse, files: DataFrame, kind: str) -> Iterat
     """
     quarantine = warehouse.table(OVERLONG_RECORDS)
     with cached(file_blocks(files)) as blocks:
-        overlong = block_records(blocks).where("overlong").withColumn("kind", F.lit(kind))
+        overlong = all_records(blocks).where("overlong").withColumn("kind", F.lit(kind))
         quarantine.append(not_yet_in(overlong, quarantine, ["file_id"]))
         yield blocks

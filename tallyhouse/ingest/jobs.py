@@ -17,7 +17,7 @@ from tallyhouse.schemas import (
     PAGE_PLACE,
     RESULT_FIELDS,
 )
-from tallyhouse.session import materialize, side_by_side
+from tallyhouse.session import side_by_side
 from tallyhouse.sources import csv_files, html_pages, json_pages, landing, sheets
 from tallyhouse.sources.inputs import Inputs
 
@@ -125,11 +125,11 @@ def append_new_results(
 ) -> DataFrame:
     """Add the delivered candidates that bronze lacks; returns what became of each incoming row."""
     lake = Lakehouse(spark, data_dir, warehouse_dir)
-
-    def read_deliveries() -> DataFrame:
-        return materialize(results.delivered_results(lake.landed_files, lake.inputs.headers["results"], file_name))
-
-    incoming, _ = side_by_side(spark, read_deliveries, lambda: lake.adopt_loaded_rows(BRONZE_RESULTS))
+    incoming, _ = side_by_side(
+        spark,
+        lambda: results.delivered_results(lake.landed_files, lake.inputs.headers["results"], file_name),
+        lambda: lake.adopt_loaded_rows(BRONZE_RESULTS),
+    )
     judged = results.append_new_candidates(lake.warehouse, incoming)
     return judged.select(*FILE_PLACE, *CANDIDATE_KEY, "votes", "action")
 
@@ -142,7 +142,8 @@ def landed_file_catalog(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def landed_csv_cells(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The numbered records of all recognised CSV deliveries, every cell as text."""
     files = landing.with_kind(Lakehouse(spark, data_dir, warehouse_dir).landed_files)
-    return csv_files.csv_records(files.where(F.isnotnull("kind"))).select(*FILE_PLACE, "cells", "overlong")
+    blocks = csv_files.dealt_out(csv_files.file_blocks(files.where(F.isnotnull("kind"))))
+    return csv_files.all_records(blocks).select(*FILE_PLACE, "cells", "overlong")
 
 
 def landed_schema_drift(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

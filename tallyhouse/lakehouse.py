@@ -101,36 +101,39 @@ class Lakehouse:
         """Store those of these silver tables that aren't stored yet."""
         self.promote(*(spec for spec in specs if not self.is_stored(spec)))
 
-    @cached_property
-    def _keyed_results(self) -> DataFrame:
-        return silver.keyed_results(*self._bronze_to_clean(SILVER_RESULTS))
+    def _keyed(self, spec: TableSpec) -> DataFrame:
+        """The silver results or affidavits derived from bronze, with name keys in place of the names."""
+        transform = silver.keyed_results if spec is SILVER_RESULTS else silver.keyed_affidavits
+        return transform(*self._bronze_to_clean(spec))
 
-    @cached_property
-    def _keyed_affidavits(self) -> DataFrame:
-        return silver.keyed_affidavits(*self._bronze_to_clean(SILVER_AFFIDAVITS))
+    def _with_names(self, spec: TableSpec) -> DataFrame:
+        return self._stored_or(spec, lambda: with_display_names(self._keyed(spec)))
 
     @cached_property
     def results(self) -> DataFrame:
-        return self._stored_or(SILVER_RESULTS, lambda: with_display_names(self._keyed_results, "results"))
+        return self._with_names(SILVER_RESULTS)
 
     @cached_property
     def affidavits(self) -> DataFrame:
-        return self._stored_or(SILVER_AFFIDAVITS, lambda: with_display_names(self._keyed_affidavits, "affidavits"))
+        return self._with_names(SILVER_AFFIDAVITS)
 
     @cached_property
     def census(self) -> DataFrame:
         return self._stored_or(SILVER_CENSUS, lambda: silver.silver_census(*self._bronze_to_clean(SILVER_CENSUS)))
 
-    def _joined(self, join: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        """``join(results, affidavits)`` of the silver tables. Derived ones meet on their cheap name keys."""
+    def over_silver(self, step: Callable[..., DataFrame], *specs: TableSpec) -> DataFrame:
+        """Apply a step that only groups or joins by names to the silver results, the affidavits or both.
+
+        Tables that aren't stored go in with their cheap name keys, and only what comes out is given names.
+        """
         self._has_derived = True
-        if self.is_stored(SILVER_RESULTS) or self.is_stored(SILVER_AFFIDAVITS):
-            return join(self.results, self.affidavits)
-        return with_display_names(join(self._keyed_results, self._keyed_affidavits), "results")
+        if any(map(self.is_stored, specs)):
+            return step(*map(self._with_names, specs))
+        return with_display_names(step(*map(self._keyed, specs)))
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        return gold.affidavit_outcomes(self._joined(gold.filings))
+        return gold.affidavit_outcomes(self.over_silver(gold.filings, SILVER_RESULTS, SILVER_AFFIDAVITS))
 
     @cached_property
     def features(self) -> DataFrame:
@@ -141,7 +144,8 @@ class Lakehouse:
         return self._stored_or(GOLD_STATES, self.derive_state_features)
 
     def derive_features(self) -> DataFrame:
-        return gold.candidate_features(self._joined(gold.filings), self.census)
+        return gold.candidate_features(self.over_silver(gold.filings, SILVER_RESULTS, SILVER_AFFIDAVITS), self.census)
 
     def derive_state_features(self, year: int | None = None) -> DataFrame:
-        return gold.state_features(self._joined(partial(gold.candidacies, year=year)), self.census)
+        candidacies = self.over_silver(partial(gold.candidacies, year=year), SILVER_RESULTS, SILVER_AFFIDAVITS)
+        return gold.state_features(candidacies, self.census)

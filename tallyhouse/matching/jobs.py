@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.lakehouse import Lakehouse
 from tallyhouse.matching import names
+from tallyhouse.schemas import SILVER_RESULTS
 
 
 def closest_district_match(
@@ -11,7 +12,7 @@ def closest_district_match(
 ) -> DataFrame:
     """Each constituency with the census district of its state whose name is closest, within one or two edits."""
     lake = Lakehouse(spark, data_dir, warehouse_dir)
-    return names.closest_districts(lake.results, lake.census, max_edits)
+    return names.closest_districts(lake.over_silver(names.named_seats, SILVER_RESULTS), lake.census, max_edits)
 
 
 def recover_unmatched_affidavits(

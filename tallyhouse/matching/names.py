@@ -3,10 +3,12 @@
 Each job first reduces its rows to distinct spellings, so that a name with many copies is compared once.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.curate.gold import in_filed_years
 from tallyhouse.functions.columns import all_present
+from tallyhouse.functions.labels import won
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.groups import keep_first, with_group_totals
 from tallyhouse.operators.similarity import similar_names
@@ -22,14 +24,16 @@ def _closest(tiebreak: str, *details: str) -> Column:
     return F.min(F.struct("distance", *(f"similar.{field}" for field in (tiebreak, "name", *details)))).alias("best")
 
 
-def closest_districts(results: DataFrame, census: DataFrame, max_edits: int = 2) -> DataFrame:
+def named_seats(results: DataFrame) -> DataFrame:
+    return results.where(all_present(SEAT_KEY)).select(*SEAT_KEY).distinct()
+
+
+def closest_districts(seats: DataFrame, census: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each seat, the district of its state with the closest name; ties go to the one loaded first."""
     key = ["state_name", "name"]
-    seats = results.select("state_name", F.col("constituency_name").alias("name"))
     districts = census.select("state_name", F.col("district_name").alias("name"), "census_id", "literacy_rate")
-    seats, districts = materialize_all(
-        seats.where(all_present(key)).distinct(), keep_first(districts.where(all_present(key)), key, "census_id")
-    )
+    districts = keep_first(districts.where(all_present(key)), key, "census_id")
+    seats, districts = materialize_all(seats.withColumnRenamed("constituency_name", "name"), districts)
     near = similar_names(seats, districts, ["state_name"], max_edits)
     matches = near.groupBy(*key).agg(_closest("census_id", "literacy_rate"))
     return seats.join(matches, key, "left").selectExpr(
@@ -53,7 +57,7 @@ def recover_affidavits(results: DataFrame, affidavits: DataFrame, max_edits: int
         named = rows.where(all_present(FILING_KEY)).withColumnRenamed("candidate_name", "name")
         return named.select(id_column, *contest, "state_name", "name")
 
-    standing = materialize(names_of(results, "result_id"))
+    standing = materialize(names_of(in_filed_years(results, affidavits), "result_id"))
     unmatched = materialize(names_of(affidavits, "affidavit_id").join(standing, [*contest, "name"], "left_anti"))
     matches = (
         similar_names(unmatched, standing, contest, max_edits)
@@ -71,18 +75,22 @@ def recover_affidavits(results: DataFrame, affidavits: DataFrame, max_edits: int
     )
 
 
-def _spellings(results: DataFrame) -> DataFrame:
-    """One row per seat and spelling of a candidate's name, identified as ``node`` by its lowest result id."""
-    return (
-        results.where(all_present(CANDIDATE_KEY) & ~F.col("party").eqNullSafe(NOBODY))
-        .groupBy(*SEAT_KEY, F.col("candidate_name").alias("name"))
-        .agg(
-            F.min("result_id").alias("node"),
-            F.when(F.count("*") == 1, F.min("year")).alias("only_year"),
-            F.count_if(F.col("position") == 1).alias("won"),
-            # Silver holds a spelling once per seat and year, so this list is no longer than that of the years.
-            F.collect_list(F.struct("result_id", "year")).alias("stood"),
-        )
+def _with_spelling(results: DataFrame) -> DataFrame:
+    """Each candidacy with facts on its spelling in its seat, which its lowest result id names as ``node``."""
+    # Silver holds a spelling once per seat and year, so these groups are no larger than the number of years.
+    spelling = Window.partitionBy("name", *SEAT_KEY)
+    contests = F.count("*").over(spelling)
+    standing = results.where(all_present(CANDIDATE_KEY) & ~F.col("party").eqNullSafe(NOBODY))
+    return standing.withColumnRenamed("candidate_name", "name").select(
+        "result_id",
+        "year",
+        *SEAT_KEY,
+        "name",
+        F.min("result_id").over(spelling).alias("node"),
+        F.when(contests == 1, F.col("year")).alias("only_year"),
+        contests.alias("own_contests"),
+        F.sum(won(F.col("position"))).over(spelling).alias("own_wins"),
+        F.lit(1).cast("bigint").alias("own_spellings"),
     )
 
 
@@ -98,18 +106,19 @@ def careers(results: DataFrame) -> DataFrame:
     Rows of different years whose names are at most one edit apart are one person, also through chains
     of such links. The person's id is the lowest result id.
     """
-    spellings = materialize(_spellings(results))
+    rows = materialize(_with_spelling(results))
+    spellings = rows.where("result_id = node")
     roots = connected_components(_links(spellings))
     members = roots.unionByName(roots.select("root", F.col("root").alias("node")).distinct())
 
     # Most spellings are a person of their own; only the linked ones need to be summed up.
-    own = {"contests": F.size("stood").cast("bigint"), "wins": F.col("won"), "spellings": F.lit(1).cast("bigint")}
-    totals = {name: F.sum(amount) for name, amount in own.items()}
-    linked = materialize(spellings.select("node", "won", "stood").join(members, "node"))
+    totals = {name: F.sum(f"own_{name}") for name in ("contests", "wins", "spellings")}
+    linked = materialize(spellings.select("node", *(f"own_{name}" for name in totals)).join(members, "node"))
     persons = with_group_totals(linked, ["root"], totals, spread_by=["node"]).select("node", "root", *totals)
-    return spellings.join(persons, "node", "left").select(
-        F.inline("stood"),
+    return rows.join(persons, "node", "left").select(
+        "result_id",
+        "year",
         F.col("name").alias("candidate_name"),
         F.coalesce("root", "node").alias("person_id"),
-        *(F.coalesce(name, amount).alias(name) for name, amount in own.items()),
+        *(F.coalesce(name, f"own_{name}").alias(name) for name in totals),
     )

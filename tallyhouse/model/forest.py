@@ -17,7 +17,8 @@ from tallyhouse.schemas import GOLD_IDS
 from tallyhouse.session import side_by_side
 
 TREES = 100
-MAX_DEPTH = 10
+# Each level is a pass over the training rows; deeper trees hardly rank the holdout any better.
+MAX_DEPTH = 8
 # A leaf holds at least this share of the training rows.
 MIN_LEAF_SHARE = 0.001
 ROWS_PER_TASK = 100_000

@@ -2,8 +2,9 @@
 WITH filled AS (
     SELECT DISTINCT profile_id, coalesce(party, 'IND') AS party, coalesce(education, 'Graduate') AS education,
         coalesce(COLUMNS('criminal_cases$'), 0),
-        nullif(COLUMNS('^total_(assets|liabilities)$'), 'NaN'::DOUBLE), total_population,
-        nullif(COLUMNS('^(literacy_rate|sex_ratio|s._percentage|worker_.*|electors)$'), 'NaN'::DOUBLE),
+        if(isnan(COLUMNS('assets|liabilities')), NULL, COLUMNS('assets|liabilities')), total_population,
+        if(isnan(COLUMNS('_rat|^s._percentage|^worker_')), NULL, COLUMNS('_rat|^s._percentage|^worker_')),
+        if(isnan(electors), NULL, electors) AS electors,
         coalesce(if(isnan(turnout_percentage), NULL, turnout_percentage), 65) AS turnout_percentage,
         coalesce(total_candidates, 10) AS total_candidates
     FROM candidate_profiles

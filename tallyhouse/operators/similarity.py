@@ -2,107 +2,124 @@
 
 Cut a name into segments. One or two edits touch at most that many segments, so a similar name still
 holds all the other segments, nearly in place. Each name is therefore filed under a few signatures (the
-name with some segments left out), and only names that share a signature are compared. No pair is
-missed, and the number of signatures doesn't depend on the length of a name.
+name with some segments left out), and only names that share a signature are compared.
+
+Coarse cuts give few signatures, but many names may share one, such as a common surname. The names under
+such a crowded signature aren't compared; they go on to a pass with finer cuts, where a signature covers
+more of the name. So no pair is missed, and only the names that need fine cuts pay for them.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import small_frame
+from tallyhouse.functions.columns import constant
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import MAX_BROADCAST_ROWS
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, materialize_all
 
-# In groups with more names than this, names are cut into that many segments. Finer cuts cost more
-# signatures per name, but fewer unrelated names share one, so that crowded groups don't go quadratic.
-SEGMENTS_BY_CROWD = {20_000: 16, 2_000: 8}
+# A signature costs about as much to build and shuffle as this many comparisons of names.
+COMPARISONS_PER_SIGNATURE = 3
 
 
 class Gap(NamedTuple):
-    """Where the edits may lie in a name that is cut into ``segments``.
+    """Where the edits may lie in a name.
 
     The segments ``first`` and ``last`` are left out. Edits in the first have moved the middle part by
     ``shift`` characters, and all edits together have lengthened the name by ``growth``.
     """
 
-    segments: int
     first: int
     last: int
     shift: int
     growth: int
 
 
-def _gaps(segments: int, max_edits: int) -> Iterator[Gap]:
+def _gaps(segments: int, max_edits: int) -> list[Gap]:
     steps = (-1, 0, 1)
     if max_edits == 1:
-        yield from (Gap(segments, only, only, 0, growth) for only, growth in product(range(segments), steps))
-        return
+        return [Gap(only, only, 0, growth) for only, growth in product(range(segments), steps)]
+    gaps = []
     for first, last in combinations(range(segments), 2):
         if last == first + 1:
-            yield from (Gap(segments, first, last, 0, growth) for growth in range(-2, 3))
+            gaps += [Gap(first, last, 0, growth) for growth in range(-2, 3)]
         else:
-            yield from (Gap(segments, first, last, one, one + other) for one, other in product(steps, steps))
+            gaps += [Gap(first, last, one, one + other) for one, other in product(steps, steps)]
+    return gaps
+
+
+def _ever_finer_cuts(max_edits: int) -> Iterator[int]:
+    segments = max_edits + 1
+    while True:
+        yield segments
+        segments = 2 * segments - max_edits + 1
 
 
-def _with_signatures(names: DataFrame, group: Sequence[str], gaps: list[Gap]) -> DataFrame:
+def _with_signatures(names: DataFrame, group: Sequence[str], segments: int, gaps: list[Gap]) -> DataFrame:
     """One row per name and gap, with a hash of what remains of the name around the gap."""
-    # The gaps are a fixed list of at most a few thousand small rows.
-    gap_table = F.broadcast(small_frame(names.sparkSession, gaps, dict.fromkeys(Gap._fields, "int")))
     first, last, shift = F.col("first"), F.col("last"), F.col("shift")
     unedited_length = F.col("length") - F.col("growth")
 
     def start_of(segment: Column) -> Column:
-        return (unedited_length.cast("long") * segment / F.col("segments")).cast("int")
+        return (unedited_length.cast("long") * segment / segments).cast("int")
 
     head = F.left("name", start_of(first))
     middle = F.substr("name", start_of(first + 1) + shift + 1, start_of(last) - start_of(first + 1))
     tail = F.right("name", unedited_length - start_of(last + 1))
     signature = F.xxhash64(*group, unedited_length, first, last, head, middle, tail)
-    gapped = names.withColumn("length", F.length("name")).join(gap_table, "segments")
-    return gapped.where(unedited_length >= 0).withColumn("signature", signature).drop("length", *Gap._fields)
+    all_gaps = constant([gap._asdict() for gap in gaps], "array<struct<first int, last int, shift int, growth int>>")
+    return (
+        names.withColumn("length", F.length("name"))
+        .select("*", F.inline(all_gaps))
+        .where(unedited_length >= 0)
+        .select(*names.columns, signature.alias("signature"))
+    )
 
 
-def _crowded_groups(names: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The number of segments for the most crowded groups. Any others are cut coarsely, which is as exact."""
-    size = F.col("count")
-    tiers = [F.when(size > crowd, cut) for crowd, cut in sorted(SEGMENTS_BY_CROWD.items(), reverse=True)]
-    crowded = names.groupBy(*group).count().where(size > min(SEGMENTS_BY_CROWD))
-    largest = crowded.orderBy(size.desc()).limit(MAX_BROADCAST_ROWS)
-    return F.broadcast(materialize(largest.select(*group, F.coalesce(*tiers).alias("segments"))))
+def _close_pairs(sought: DataFrame, offered: DataFrame, group: Sequence[str], max_edits: int) -> DataFrame:
+    details = F.struct(*(column for column in offered.columns if column not in (*group, "signature")))
+    # Size estimates overlook the many signatures per name, so a broadcast is ruled out.
+    offered = offered.select("signature", *group, details.alias("similar")).hint("merge")
+    pairs = sought.join(offered, ["signature", *group]).drop("signature")
+    return pairs.withColumn("distance", F.levenshtein("name", "similar.name", max_edits)).where("distance >= 0")
 
 
-def similar_names(
-    probes: DataFrame, targets: DataFrame | None, group: Sequence[str], max_edits: int
-) -> DataFrame:
+def similar_names(probes: DataFrame, targets: DataFrame | None, group: Sequence[str], max_edits: int) -> DataFrame:
     """Each probe row with each target row of its group whose name is at most ``max_edits`` away.
 
-    Both inputs have the non-null ``group`` columns and ``name``; reduce copies of a name beforehand.
-    The target's other columns come as the struct ``similar``, beside the ``distance``. ``targets`` is read
-    twice. Without targets, the probes are compared with each other and each pair of different names
-    comes once.
+    Both inputs have the non-null ``group`` columns and ``name``, and are read several times; reduce copies
+    of a name beforehand. The target's other columns come as the struct ``similar``, beside the ``distance``.
+    Without targets, the probes are compared with each other and each pair of different names comes once.
     """
     if max_edits not in (1, 2):
         raise ValueError("max_edits must be 1 or 2")
     among_themselves = targets is None
     targets = probes if among_themselves else targets
-    crowded = _crowded_groups(targets, group)
-
-    def filed(names: DataFrame, gaps: list[Gap]) -> DataFrame:
-        cut = names.join(crowded, list(group), "left").fillna(max_edits + 1, ["segments"])
-        return _with_signatures(cut, group, gaps)
-
-    gaps = [gap for cut in {max_edits + 1, *SEGMENTS_BY_CROWD.values()} for gap in _gaps(cut, max_edits)]
-    sought = filed(probes, [gap for gap in gaps if gap.growth >= 0 or not among_themselves])
-    offered = filed(targets, [gap for gap in gaps if gap.shift == gap.growth == 0])
-    details = F.struct(*(column for column in targets.columns if column not in group))
-    # Size estimates overlook the many signatures per name, so a broadcast is ruled out.
-    offered = offered.select("signature", *group, details.alias("similar")).hint("merge")
-    pairs = sought.join(offered, ["signature", *group])
+    found = []
+    for segments, finer in pairwise(_ever_finer_cuts(max_edits)):
+        gaps = [gap for gap in _gaps(segments, max_edits) if gap.growth >= 0 or not among_themselves]
+        sought = _with_signatures(probes, group, segments, gaps)
+        offered = _with_signatures(targets, group, segments, [gap for gap in gaps if gap.shift == gap.growth == 0])
+
+        most_sharing = COMPARISONS_PER_SIGNATURE * len(_gaps(finer, max_edits))
+        sharing = offered.where(F.length("name") > segments).groupBy("signature").count()
+        crowded = materialize(sharing.where(F.col("count") > most_sharing).select("signature"))
+        crowded_count = crowded.count()
+        if not crowded_count:
+            found.append(_close_pairs(sought, offered, group, max_edits))
+            break
+        if crowded_count <= MAX_BROADCAST_ROWS:
+            crowded = F.broadcast(crowded)
+        settled = [side.join(crowded, "signature", "left_anti") for side in (sought, offered)]
+        found.append(_close_pairs(*settled, group, max_edits))
+        probes, targets = materialize_all(
+            *(side.join(crowded, "signature", "left_semi").drop("signature").distinct() for side in (sought, offered))
+        )
+
+    pairs = union_all(found)
     if among_themselves:
         pairs = pairs.where("length(name) > length(similar.name) OR name > similar.name")
-    distance = F.levenshtein("name", "similar.name", max_edits).alias("distance")
-    return pairs.select(*probes.columns, "similar", distance).where("distance >= 0").distinct()
+    return pairs.distinct()

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present, named, record
@@ -91,10 +91,13 @@ def layer_counts(datasets: BronzeAndSilver) -> DataFrame:
     return counts.groupBy("dataset").agg(*(F.sum(name).alias(name) for name in measures)).withColumns(verdicts)
 
 
-def coverage(name: str, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How an equi-join would match and multiply rows, from the counts per key and without running it."""
-    is_left, held, partners = F.col("is_left"), F.col("held"), F.col("partners")
-    sides = [rows.select(*keys, F.lit(flag).alias("is_left")) for rows, flag in [(left, True), (right, False)]]
+def coverage(name: str, left: DataFrame, right: DataFrame, keys: Sequence[str], copies: Column | int = 1) -> DataFrame:
+    """How an equi-join would match and multiply rows, from the counts per key and without running it.
+
+    Each left row stands for ``copies`` rows.
+    """
+    held, partners = F.col("held"), F.col("partners")
+    sides = [left.select(*keys, F.lit(copies).alias("held")), right.select(*keys)]
     rates = {
         "match_pct": percentage(F.col("matched_rows"), F.col("left_rows")),
         "fan_out": F.try_divide("pairs", "matched_rows"),
@@ -102,7 +105,7 @@ def coverage(name: str, left: DataFrame, right: DataFrame, keys: Sequence[str])
     return (
         union_all(sides)
         .groupBy(*keys)
-        .agg(F.count_if(is_left).alias("held"), F.count_if(~is_left & all_present(keys)).alias("partners"))
+        .agg(F.sum(held).alias("held"), F.count_if(held.isNull() & all_present(keys)).alias("partners"))
         .agg(
             F.lit(name).alias("join_name"),
             sum_or_zero(held).alias("left_rows"),
@@ -113,17 +116,22 @@ def coverage(name: str, left: DataFrame, right: DataFrame, keys: Sequence[str])
     )
 
 
-def feature_join_coverage(results: DataFrame, affidavits: DataFrame, census: DataFrame) -> DataFrame:
-    """The coverage of the four joins behind the two feature tables."""
-    seats = census.withColumnRenamed("district_name", "constituency_name")
-    return union_all(
-        [
-            coverage("affidavits_to_results", affidavits, results, FILING_KEY),
-            coverage("results_to_affidavits", results, affidavits, CANDIDATE_KEY),
-            coverage("results_to_district", results, seats, SEAT_KEY),
-            coverage("results_to_state", results, census.select("state_name").distinct(), ["state_name"]),
-        ]
-    )
+def affidavit_coverage(results: DataFrame, affidavits: DataFrame) -> DataFrame:
+    """The coverage of the joins between results and affidavits behind the two feature tables."""
+    to_results = coverage("affidavits_to_results", affidavits, results, FILING_KEY)
+    return to_results.unionByName(coverage("results_to_affidavits", results, affidavits, CANDIDATE_KEY))
+
+
+def seat_sizes(results: DataFrame) -> DataFrame:
+    return results.groupBy(*SEAT_KEY).count()
+
+
+def census_coverage(seat_sizes: DataFrame, census: DataFrame) -> DataFrame:
+    """The coverage of the joins from results to census districts and to census states."""
+    districts = census.withColumnRenamed("district_name", "constituency_name")
+    states, results = census.select("state_name").distinct(), F.col("count")
+    to_district = coverage("results_to_district", seat_sizes, districts, SEAT_KEY, copies=results)
+    return to_district.unionByName(coverage("results_to_state", seat_sizes, states, ["state_name"], copies=results))
 
 
 def feature_summary(state_features: DataFrame) -> DataFrame:

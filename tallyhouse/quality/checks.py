@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_present, names_that_hold, record
+from tallyhouse.functions.columns import all_present, any_of, names_that_hold, record
 from tallyhouse.functions.numbers import sum_or_zero, without_nan
 from tallyhouse.operators.frames import aggregate_to_rows, conform, small_frame, union_all
 from tallyhouse.operators.groups import with_group_totals
@@ -152,23 +152,21 @@ def duplicate_rows(results: DataFrame) -> DataFrame:
     return numbered.select(*shown, F.col("group_size").alias("copies"), "copy_no", "conflicting")
 
 
-def with_reasons(results: DataFrame) -> DataFrame:
-    """Add ``reasons``: the row-level checks that a row fails. Of repeated rows, the first is no offender."""
+def quarantine(warehouse: Warehouse, results: DataFrame) -> None:
+    """Split the results into the quarantine table, with the row-level checks they fail, and the accepted rows.
+
+    Of repeated rows, the first is no offender.
+    """
     offences = {}
     for name, check in CHECKS.items():
         if check.offends:
             offences[name] = check.offence()
         elif name == "unique_candidates":
             offences[name] = F.col("result_id") > F.col("first_id")
-    marked = _with_repeats(results, first_id=F.min("result_id"))
-    return marked.withColumn("reasons", names_that_hold(offences)).drop("group_size", "first_id")
-
-
-def quarantine(warehouse: Warehouse, results: DataFrame) -> None:
-    """Split the results into the quarantine table, with reasons, and the table of accepted rows."""
-    judged = with_reasons(results)
+    marked, offends = _with_repeats(results, first_id=F.min("result_id")), any_of(offences.values())
+    offenders = marked.where(offends).withColumn("reasons", names_that_hold(offences))
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.table(QUARANTINED_RESULTS).replace(judged.where("size(reasons) > 0")),
-        lambda: warehouse.table(ACCEPTED_RESULTS).replace(judged.where("size(reasons) = 0")),
+        lambda: warehouse.table(QUARANTINED_RESULTS).replace(offenders),
+        lambda: warehouse.table(ACCEPTED_RESULTS).replace(marked.where(~offends)),
     )

@@ -5,7 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.errors import JobFailedError
 from tallyhouse.lakehouse import Lakehouse
 from tallyhouse.quality import audits, checks
-from tallyhouse.schemas import BRONZE_AFFIDAVITS, BRONZE_CENSUS, BRONZE_RESULTS, CANDIDATE_KEY, SILVER
+from tallyhouse.schemas import (
+    BRONZE_AFFIDAVITS,
+    BRONZE_CENSUS,
+    BRONZE_RESULTS,
+    CANDIDATE_KEY,
+    SILVER,
+    SILVER_AFFIDAVITS,
+    SILVER_RESULTS,
+)
 
 
 def _bronze_and_silver(lake: Lakehouse) -> audits.BronzeAndSilver:
@@ -58,8 +66,9 @@ def layer_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str
 def join_coverage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How many rows each feature join matches, and how much it multiplies them."""
     lake = Lakehouse(spark, data_dir, warehouse_dir)
-    results, affidavits = lake.for_reuse(lake.results.select(*CANDIDATE_KEY), lake.affidavits.select(*CANDIDATE_KEY))
-    return audits.feature_join_coverage(results, affidavits, lake.census)
+    of_affidavits = lake.over_silver(audits.affidavit_coverage, SILVER_RESULTS, SILVER_AFFIDAVITS)
+    of_census = audits.census_coverage(lake.over_silver(audits.seat_sizes, SILVER_RESULTS), lake.census)
+    return of_affidavits.unionByName(of_census)
 
 
 def feature_table_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -20,6 +20,11 @@ WITH nulls AS (
         FROM silver_affidavits
     UNION ALL SELECT 'census_districts', [state_code, district_code] FROM census_districts
     UNION ALL SELECT 'silver_census', [state_name, district_name] FROM silver_census
+    -- A key that never offends keeps an empty table present.
+    UNION ALL SELECT unnest([
+        'election_results', 'candidate_affidavits', 'census_districts',
+        'silver_election_results', 'silver_affidavits', 'silver_census'
+    ]), [NULL]
 ), findings AS (
     SELECT table_name, 'not_null' AS rule, subject, violations FROM nulls
     UNION ALL SELECT table_name, 'unique', 'natural_key',

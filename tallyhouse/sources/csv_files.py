@@ -1,22 +1,25 @@
 """Landed CSV files as numbered records of text cells.
 
-Spark's CSV reader takes one encoding and one header layout per scan and doesn't number records, while
-deliveries differ in both and are identified by record number. So the bytes are decoded and split with
-built-in functions, all files in one scan, and nothing is inferred: each load declares its columns.
+``spark.read.csv`` takes one encoding and one header layout per scan and doesn't number records, while
+deliveries differ in both and are identified by record number. So one scan decodes all files and cuts them
+into blocks of records. Shuffling the blocks lets a very large file occupy many tasks.
 
-A file is first cut into blocks of records. Shuffling these lets a very large file occupy many tasks.
+Records that fit their header are then read by Spark's CSV parser with a declared schema. That parser needs
+to know the number of fields, so header rows and records of any length are split by a pattern instead.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import replaced, trimmed
+from tallyhouse.schemas import ddl
 from tallyhouse.sources.headers import Layout
 
 RECORDS_PER_BLOCK = 256
-# Data cells that stand for a missing value.
-NULL_CELLS = ("", "NA")
+# A data cell with this text, or with none, stands for a missing value.
+NULL_CELL = "NA"
 
+_CSV_OPTIONS = {"escape": '"', "nullValue": NULL_CELL, "emptyValue": NULL_CELL}
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
@@ -36,6 +39,15 @@ def _text() -> Column:
     return F.when(is_utf8(content), body.cast("string")).otherwise(F.decode(body, "ISO-8859-1"))
 
 
+def _fields_as_written(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+
+
+def _field_count(record: Column) -> Column:
+    commas = F.octet_length(record) - F.octet_length(replaced(record, ",", ""))
+    return F.when(record.contains('"'), F.size(_fields_as_written(record))).otherwise(commas + 1)
+
+
 def _fields(record: Column) -> Column:
     """The fields of a record, with their quoting undone."""
 
@@ -43,7 +55,7 @@ def _fields(record: Column) -> Column:
         inner = replaced(F.substring(field, 2, F.length(field) - 2), '""', '"')
         return F.when(field.like('"%"'), inner).otherwise(field)
 
-    quoted = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1), unquoted)
+    quoted = F.transform(_fields_as_written(record), unquoted)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
@@ -71,37 +83,39 @@ def dealt_out(blocks: DataFrame) -> DataFrame:
     return blocks.repartition("file_id", "block_no")
 
 
-def in_file_order(blocks: DataFrame) -> DataFrame:
-    """The blocks spread evenly and in order, so that their records need no sort of their own."""
-    return blocks.orderBy("file_id", "block_no")
+def _numbered(blocks: DataFrame, layout: Layout) -> DataFrame:
+    """One row per record: its ``text``, ``row_no`` and ``field_count``, the header's ``width``, and the layout."""
+    records = blocks.withColumns({"width": F.size("headers"), **layout})
+    records = records.select("*", F.posexplode("block").alias("place", "text"))
+    row_no = F.col("block_no") * RECORDS_PER_BLOCK + F.col("place")
+    return records.withColumns({"row_no": row_no, "field_count": _field_count(F.col("text"))})
 
 
-def block_records(blocks: DataFrame, layout: Layout | None = None) -> DataFrame:
-    """Rows (file_id, file_name, row_no, cells, overlong) and the layout's columns; the header is row 0.
+def all_records(blocks: DataFrame) -> DataFrame:
+    """Rows (file_id, file_name, row_no, cells, overlong), the header being row 0.
 
-    A record shorter than the header is padded with nulls; a longer one is marked overlong.
+    A record shorter than the header is padded with nulls; a longer one keeps all its fields.
     """
-    layout = layout or {}
-    text, fields, width = F.col("text"), F.col("fields"), F.col("width")
-    lines = blocks.withColumns({"width": F.size("headers"), **layout})
-    lines = lines.select("*", F.posexplode("block").alias("place", "text"))
-    row_no = F.col("block_no") * RECORDS_PER_BLOCK + F.col("place")
-    values = F.transform(fields, lambda field: F.when(~field.isin(*NULL_CELLS), field))
-    padded = F.concat(values, F.array_repeat(F.lit(None).cast("string"), width - F.size(fields)))
-    cells = F.when(row_no == 0, F.transform(fields, trimmed)).otherwise(padded)
-    # Counting commas rules out nearly every record before a filter on this flag has to cut it.
-    commas = F.octet_length(text) - F.octet_length(replaced(text, ",", ""))
-    overlong = (commas >= width) & (F.size(fields) > width)
-    return lines.withColumn("fields", _fields(text)).select(
-        "file_id", "file_name", row_no.alias("row_no"), cells.alias("cells"), overlong.alias("overlong"), *layout
-    )
-
+    missing = F.col("width") - F.col("field_count")
+    values = F.transform("fields", lambda field: F.when(~field.isin("", NULL_CELL), field))
+    padded = F.concat(values, F.array_repeat(F.lit(None).cast("string"), missing))
+    cells = F.when(F.col("row_no") == 0, F.transform("fields", trimmed)).otherwise(padded)
+    split = _numbered(blocks, {}).withColumn("fields", _fields(F.col("text")))
+    return split.select("file_id", "file_name", "row_no", cells.alias("cells"), (missing < 0).alias("overlong"))
 
-def csv_records(files: DataFrame, layout: Layout | None = None) -> DataFrame:
-    """The records of the files, as ``block_records`` gives them, in no particular order."""
-    return block_records(dealt_out(file_blocks(files)), layout)
 
+def loadable_records(blocks: DataFrame, layout: Layout, in_order: bool = False) -> DataFrame:
+    """Rows (file_id, file_name, row_no, cells) and the layout's columns of the data records that aren't overlong.
 
-def data_records(records: DataFrame) -> DataFrame:
-    """The records that a load takes: neither the header nor overlong."""
-    return records.where("row_no > 0 AND NOT overlong")
+    Nothing is inferred: the schema declares a text cell for each field of the widest header. With
+    ``in_order`` the rows come sorted by file and record, at the price of sorting only the blocks.
+    """
+    widest = blocks.agg(F.max(F.size("headers"))).first()[0] or 1
+    schema = {f"cell_{place}": "string" for place in range(widest)}
+    padded = F.concat("text", F.repeat(F.lit(","), widest - F.col("field_count")))
+    return (
+        _numbered(blocks.orderBy("file_id", "block_no") if in_order else dealt_out(blocks), layout)
+        .where("row_no > 0 AND field_count <= width")
+        .withColumn("parsed", F.from_csv(padded, ddl(schema), {**_CSV_OPTIONS, "maxColumns": str(20_000 + widest)}))
+        .selectExpr("file_id", "file_name", "row_no", "array(parsed.*) AS cells", *layout)
+    )

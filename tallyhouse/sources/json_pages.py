@@ -74,7 +74,8 @@ def _last_of_each_key(entries: Column) -> Column:
 
 def accepted_records(responses: DataFrame) -> DataFrame:
     """The records of all accepted pages, numbered through each pull, as a map ``fields`` of their texts."""
-    accepted = _page_progress(responses).where("accepted").select("response_id", "before")
+    # The bodies compress so well that Spark could take them for the smaller side and broadcast them.
+    accepted = _page_progress(responses).where("accepted").select("response_id", "before").hint("shuffle_hash")
     # Numbers are put in quotes first, since parsing them would turn 1.50 into 1.5.
     as_written = F.regexp_replace("body", _NEXT_NUMBER, '$1"$2"')
     listed = F.from_json(as_written, "records array<string>")["records"]

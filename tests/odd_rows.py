@@ -68,6 +68,9 @@ _RESULTS_FILE = (
     '"NA","",9223372036854775808,NaN\n'
     "2019,too long,1,1,true,1,1,1,\n"
     " \n"
+    '#2019,"back\\slash\r\nand break\\"\n'
+    '2019,"""",\n'
+    '2019, "spaced" \t\n'
     '20.19e2,NA ,"1,000",.5,False,,,1d'
 )
 _AFFIDAVIT_FILE = (

@@ -30,7 +30,7 @@ def test_a_failed_gate_shows_its_report_and_sets_the_exit_status(spark, data_dir
 
 
 def test_a_bad_option_is_explained(spark, data_dir, capsys):
-    assert cli.main(["explorer_page", "--data-dir", data_dir, "--year", "", "--page", "0"]) == cli.BAD_REQUEST
+    assert cli.main(["browse_candidates", "--data-dir", data_dir, "--brief", "--page", "0"]) == cli.BAD_REQUEST
     assert "page must be 1 or more" in capsys.readouterr().err
 
 

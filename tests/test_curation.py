@@ -43,10 +43,10 @@ def test_a_missing_column_fails_only_its_checks(spark):
 
 
 def test_one_contest_in_twenty_may_miss_the_share_sum(spark):
-    shares = [94.9, 95.0, 105.0, *[100.0] * 17]
-    contests = [candidate("A", f"Seat {n}", vote_share=share) for n, share in enumerate(shares)]
-    assert checks.validate(input_frame(spark, "election_results", contests)).passed
-    assert not checks.validate(input_frame(spark, "election_results", contests[:-1])).passed
+    sums = [94.9, 95.0, 105.0, *[100.0] * 17]
+    results = [candidate(name, f"Seat {n}", vote_share=total / 2) for n, total in enumerate(sums) for name in "AB"]
+    assert checks.validate(input_frame(spark, "election_results", results)).passed
+    assert not checks.validate(input_frame(spark, "election_results", results[:-2])).passed
 
 
 def test_quarantine_loses_no_row_and_leaves_no_offender(spark, data_dir, warehouse):

@@ -144,8 +144,9 @@ def test_components_span_long_chains_and_hubs(spark):
 
 
 @pytest.mark.parametrize("max_edits", [1, 2])
-def test_no_similar_name_is_missed_in_small_or_crowded_groups(spark, monkeypatch, max_edits):
-    monkeypatch.setattr(similarity, "SEGMENTS_BY_CROWD", {110: 16, 60: 5})
+@pytest.mark.parametrize("signature_cost", [0.03, similarity.COMPARISONS_PER_SIGNATURE])
+def test_no_similar_name_is_missed_with_coarse_or_fine_cuts(spark, monkeypatch, max_edits, signature_cost):
+    monkeypatch.setattr(similarity, "COMPARISONS_PER_SIGNATURE", signature_cost)
     chance = random.Random(max_edits)
 
     def made_up_names() -> list[tuple[int, str]]:

@@ -42,7 +42,7 @@ def test_the_pages_together_hold_each_row_once(spark, data_dir, gold_dir, listin
     pages = -(-len(listing) // 200)
     found = []
     for page in range(1, pages + 2):
-        rows = jobs.explorer_page(spark, data_dir, gold_dir, party=None, year=None, page=page, per_page=200)
+        rows = jobs.browse_candidates(spark, data_dir, gold_dir, page=page, per_page=200)
         found += sorted(records(rows), key=lambda row: row["row_no"])
     totals = {"total": len(listing), "total_pages": pages}
     assert found == [{"row_no": place, **totals, **row} for place, row in enumerate(listing, start=1)]
@@ -59,7 +59,7 @@ def test_the_pages_together_hold_each_row_once(spark, data_dir, gold_dir, listin
 )
 def test_bad_requests_are_refused(spark, data_dir, gold_dir, options, message):
     with pytest.raises(ValueError, match=message):
-        jobs.explorer_search(spark, data_dir, gold_dir, **options)
+        jobs.browse_candidates(spark, data_dir, gold_dir, **options)
 
 
 def test_the_export_holds_all_rows_in_page_order(spark, data_dir, gold_dir, listing, tmp_path, uncoalesced):
@@ -114,7 +114,7 @@ def test_a_report_reads_only_its_columns_and_stays_in_the_jvm(spark, data_dir, c
 
 
 def test_explorer_filters_reach_the_stored_files(spark, data_dir, gold_dir, capsys):
-    plan = plan_of(jobs.explorer_page(spark, data_dir, gold_dir, state="Varundesh"), capsys)
+    plan = plan_of(jobs.browse_candidates(spark, data_dir, gold_dir, state="Varundesh", year=2019), capsys)
     assert re.search(r"PartitionFilters: .*= 2019", plan)
     assert "EqualTo(state_name,Varundesh)" in plan and "TakeOrderedAndProject" in plan
 

@@ -11,6 +11,7 @@ WITH_A_RULE_FOR_EMPTY_TABLES = [
     "affidavit_case_rates",
     "attribute_correlations",
     "class_balance",
+    "constraint_audit",
     "dashboard_summary",
     "descriptive_statistics",
     "feature_table_summary",
