@@ -1,6 +1,7 @@
 """Entry points of the reports. They read stored silver and gold tables, or else derive them from bronze."""
 
 import logging
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analytics import affidavits, census, dashboard, elections, estimates, explorer, profiling
 from tallyhouse.curate import gold
 from tallyhouse.lakehouse import Lakehouse
-from tallyhouse.schemas import SILVER_RESULTS
+from tallyhouse.schemas import GOLD_CANDIDATES, SILVER_RESULTS
 from tallyhouse.session import materialize
 
 log = logging.getLogger(__name__)
@@ -57,16 +58,17 @@ def browse_candidates(
     party: str | None = None,
     year: int | None = None,
     search: str | None = None,
+    literal: bool = False,
     page: int = 1,
     per_page: int = explorer.USUAL_PER_PAGE,
     brief: bool = False,
 ) -> DataFrame:
-    """One page of the candidates that pass the filters and whose name or seat matches a regular expression."""
+    """One page of the candidates that pass the filters and whose name or seat holds a pattern or literal text."""
     wanted = explorer.Page(page, per_page)
     lake = Lakehouse(spark, data_dir, warehouse_dir)
     shown = lake.features.select(*explorer.BRIEF_COLUMNS) if brief else lake.features
-    (kept,) = lake.for_reuse(explorer.matching(shown, state, party, year, search))
-    return explorer.page_of(kept, wanted)
+    kept = explorer.matching(shown, state, party, year, re.escape(search) if search and literal else search)
+    return explorer.page_of(lake.for_reuse(GOLD_CANDIDATES, kept), wanted)
 
 
 def explorer_page(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -175,10 +177,10 @@ def literacy_turnout_fit(spark: SparkSession, data_dir: str, warehouse_dir: str
 def column_profile(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The type and missing values of every column in the three analysis tables; logs a preview of each."""
     lake = Lakehouse(spark, data_dir, warehouse_dir)
-    results, districts = lake.for_reuse(lake.results, lake.census)
+    results = lake.for_reuse(SILVER_RESULTS, lake.results)
     tables = {
         "silver_election_results": results,
-        "silver_census": districts,
+        "silver_census": lake.census,
         "affidavit_outcomes": materialize(gold.affidavit_outcomes(gold.filings(results, lake.affidavits))),
     }
     for name, table in tables.items():

@@ -33,7 +33,7 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> DataFrame
     """
     table = warehouse.table(SILVER_RESULTS)
     differs = ~all_of(F.equal_null(column, f"stored.{column}") for column in DATA_COLUMNS)
-    actions = upsert(table, corrections, CANDIDATE_KEY, replaces=differs).select(*CANDIDATE_KEY, "action")
+    actions = upsert(table, corrections, CANDIDATE_KEY, replaces=differs)
     merged = join_null_safe(table.read(), actions, CANDIDATE_KEY, "left")
     return merged.select(*DATA_COLUMNS, "action").fillna({"action": "unchanged"})
 

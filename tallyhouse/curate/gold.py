@@ -45,13 +45,19 @@ def in_filed_years(results: DataFrame, affidavits: DataFrame) -> DataFrame:
     return results.where(F.array_contains(affidavits.agg(F.collect_set("year")).scalar(), F.col("year")))
 
 
-def filings(results: DataFrame, affidavits: DataFrame) -> DataFrame:
+def filings(results: DataFrame, affidavits: DataFrame, same_state: bool = False) -> DataFrame:
     """Every affidavit with each matching result, or once with nulls; the state is always the result's.
 
-    They meet without the state, so namesakes in like-named seats give a row each.
+    They meet without the state, so namesakes in like-named seats give a row each. With ``same_state``, an
+    affidavit that names a state meets only results of that state.
     """
-    paired = affidavits.drop("state_name").join(in_filed_years(results, affidavits).drop("party"), FILING_KEY, "left")
-    return paired.withColumn("won", won(F.col("position")))
+    results = in_filed_years(results, affidavits).drop("party")
+    results = results.withColumnsRenamed({key: f"result_{key}" for key in FILING_KEY})
+    conditions = [F.col(key) == F.col(f"result_{key}") for key in FILING_KEY]
+    if same_state:
+        conditions.append(F.isnull("filed_state") | (F.col("filed_state") == F.col("state_name")))
+    filed = affidavits.withColumnRenamed("state_name", "filed_state")
+    return filed.join(results, conditions, "left").withColumn("won", won(F.col("position")))
 
 
 def affidavit_outcomes(filings: DataFrame) -> DataFrame:

@@ -50,14 +50,16 @@ def upsert_result_corrections(
         delivered = delivered_results(lake.landed_files, lake.inputs.headers["results"], file_name)
         return materialize(corrections.latest_corrections(delivered, lake.inputs.parties))
 
-    incoming, _ = side_by_side(spark, read_corrections, lambda: lake.promote_missing(SILVER_RESULTS))
+    incoming, _ = side_by_side(spark, read_corrections, lambda: lake.require(SILVER_RESULTS))
     return corrections.merge_corrections(lake.warehouse, incoming)
 
 
-def gold_candidate_features(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def gold_candidate_features(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, same_state: bool = False
+) -> DataFrame:
     """Rebuild the feature table for training and dashboards, in folders by year and sorted by state."""
     lake = Lakehouse(spark, data_dir, warehouse_dir)
-    lake.warehouse.table(GOLD_CANDIDATES).replace(lake.derive_features())
+    lake.warehouse.table(GOLD_CANDIDATES).replace(lake.derive_features(same_state))
     return lake.features
 
 
@@ -74,9 +76,9 @@ def gold_state_features(
 def gold_state_features_one_year(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, year: int = 2019
 ) -> DataFrame:
-    """Rebuild the state-level features from one year's partitions of silver, storing silver if need be."""
+    """Rebuild the state-level features from just one year's partitions of the stored silver tables."""
     lake = Lakehouse(spark, data_dir, warehouse_dir)
-    lake.promote_missing(*SILVER)
+    lake.require(*SILVER)
     return gold_state_features(spark, data_dir, lake.warehouse.root, year=year)
 
 

@@ -6,6 +6,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.curate import gold, silver
+from tallyhouse.errors import JobFailedError
 from tallyhouse.functions.names import with_display_names
 from tallyhouse.operators.joins import Aliases
 from tallyhouse.schemas import (
@@ -15,12 +16,13 @@ from tallyhouse.schemas import (
     GOLD_CANDIDATES,
     GOLD_STATES,
     LANDED_FILES,
+    SILVER,
     SILVER_AFFIDAVITS,
     SILVER_CENSUS,
     SILVER_RESULTS,
     TableSpec,
 )
-from tallyhouse.session import materialize_all, scratch_folder, side_by_side
+from tallyhouse.session import materialize, scratch_folder, side_by_side
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.warehouse import Warehouse
 
@@ -44,24 +46,36 @@ class Lakehouse:
     Without ``warehouse_dir`` the job is a trial run: it gets a new, empty warehouse in the shared folder.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, is_trial: bool = False):
         self.spark = spark
         self.inputs = Inputs(spark, data_dir)
         self.warehouse = Warehouse(spark, warehouse_dir or scratch_folder(spark, "warehouse"))
-        self._has_derived = False
+        self.is_trial = is_trial or not warehouse_dir
 
     def is_stored(self, spec: TableSpec) -> bool:
         return self.warehouse.table(spec).exists()
 
-    def _stored_or(self, spec: TableSpec, derive: Callable[[], DataFrame]) -> DataFrame:
-        if self.is_stored(spec):
-            return self.warehouse.read(spec)
-        self._has_derived = True
-        return derive()
+    def _stored_or(self, spec: TableSpec, otherwise: Callable[[], DataFrame]) -> DataFrame:
+        return self.warehouse.read(spec) if self.is_stored(spec) else otherwise()
 
-    def for_reuse(self, *selections: DataFrame) -> list[DataFrame]:
-        """Make selections from these tables cheap to read again: what isn't stored is computed once."""
-        return materialize_all(*selections) if self._has_derived else list(selections)
+    def require(self, *specs: TableSpec) -> None:
+        """Make sure that these silver or candidate feature tables are stored.
+
+        A trial run builds the missing ones. In a real warehouse that would bypass the validation gate.
+        """
+        missing = [spec for spec in specs if not self.is_stored(spec)]
+        if missing and not self.is_trial:
+            names = ", ".join(spec.name for spec in missing)
+            raise JobFailedError(f"{self.warehouse.root} lacks {names}; build these tables first")
+        self.promote(*(spec for spec in missing if spec in SILVER))
+        if GOLD_CANDIDATES in missing:
+            self.warehouse.table(GOLD_CANDIDATES).replace(self.derive_features())
+
+    def for_reuse(self, spec: TableSpec, selection: DataFrame) -> DataFrame:
+        """Make a selection from a table cheap to read again: unless the table is stored, it is computed once."""
+        return selection if self.is_stored(spec) else materialize(selection)
+
+    # Deliveries and bronze
 
     @property
     def landed_files(self) -> DataFrame:
@@ -72,23 +86,21 @@ class Lakehouse:
 
     def bronze(self, spec: TableSpec, as_stored: bool = False) -> DataFrame:
         """A bronze table; ``as_stored`` leaves out the declared columns that the input files don't have."""
-        if self.is_stored(spec):
-            return self.warehouse.read(spec)
-        return self.inputs.read(LOADED_INPUTS[spec.name], as_stored)
-
-    def _bronze_to_clean(self, spec: TableSpec, as_stored: bool = False) -> tuple[DataFrame, Aliases]:
-        """The bronze rows and the aliases that a silver table is made from."""
-        source = BRONZE_OF[spec.name]
-        aliases = self.inputs.states if spec is SILVER_CENSUS else self.inputs.parties
-        if self.is_stored(source):
-            return self.warehouse.read(source), aliases
-        return self.inputs.read_spread(LOADED_INPUTS[source.name], as_stored), aliases
+        return self._stored_or(spec, lambda: self.inputs.read(LOADED_INPUTS[spec.name], as_stored))
 
     def adopt_loaded_rows(self, spec: TableSpec) -> None:
         """Start a bronze table that isn't stored yet as a copy of the rows that were loaded earlier."""
         if not self.is_stored(spec) and self.inputs.has(LOADED_INPUTS[spec.name]):
             self.warehouse.table(spec).replace(self.bronze(spec))
 
+    # Silver
+
+    def _bronze_to_clean(self, spec: TableSpec, as_stored: bool = False) -> tuple[DataFrame, Aliases]:
+        """The bronze rows and the aliases that a silver table is made from."""
+        source = BRONZE_OF[spec.name]
+        rows = self._stored_or(source, lambda: self.inputs.read_spread(LOADED_INPUTS[source.name], as_stored))
+        return rows, self.inputs.states if spec is SILVER_CENSUS else self.inputs.parties
+
     def promote(self, *specs: TableSpec) -> list[silver.Promotion]:
         """Rebuild these silver tables from bronze, side by side and without the validation gate."""
 
@@ -97,17 +109,12 @@ class Lakehouse:
 
         return side_by_side(self.spark, *(partial(promote_one, spec) for spec in specs))
 
-    def promote_missing(self, *specs: TableSpec) -> None:
-        """Store those of these silver tables that aren't stored yet."""
-        self.promote(*(spec for spec in specs if not self.is_stored(spec)))
-
-    def _keyed(self, spec: TableSpec) -> DataFrame:
-        """The silver results or affidavits derived from bronze, with name keys in place of the names."""
+    def _with_keys(self, spec: TableSpec) -> DataFrame:
         transform = silver.keyed_results if spec is SILVER_RESULTS else silver.keyed_affidavits
         return transform(*self._bronze_to_clean(spec))
 
     def _with_names(self, spec: TableSpec) -> DataFrame:
-        return self._stored_or(spec, lambda: with_display_names(self._keyed(spec)))
+        return self._stored_or(spec, lambda: with_display_names(self._with_keys(spec)))
 
     @cached_property
     def results(self) -> DataFrame:
@@ -126,14 +133,21 @@ class Lakehouse:
 
         Tables that aren't stored go in with their cheap name keys, and only what comes out is given names.
         """
-        self._has_derived = True
         if any(map(self.is_stored, specs)):
             return step(*map(self._with_names, specs))
-        return with_display_names(step(*map(self._keyed, specs)))
+        return with_display_names(step(*map(self._with_keys, specs)))
 
-    @cached_property
-    def outcomes(self) -> DataFrame:
-        return gold.affidavit_outcomes(self.over_silver(gold.filings, SILVER_RESULTS, SILVER_AFFIDAVITS))
+    # Gold
+
+    def _joined_and_census(self, join: Callable[[DataFrame, DataFrame], DataFrame]) -> list[DataFrame]:
+        joined = partial(self.over_silver, join, SILVER_RESULTS, SILVER_AFFIDAVITS)
+        return side_by_side(self.spark, joined, lambda: self.census)
+
+    def derive_features(self, same_state: bool = False) -> DataFrame:
+        return gold.candidate_features(*self._joined_and_census(partial(gold.filings, same_state=same_state)))
+
+    def derive_state_features(self, year: int | None = None) -> DataFrame:
+        return gold.state_features(*self._joined_and_census(partial(gold.candidacies, year=year)))
 
     @cached_property
     def features(self) -> DataFrame:
@@ -143,9 +157,6 @@ class Lakehouse:
     def state_features(self) -> DataFrame:
         return self._stored_or(GOLD_STATES, self.derive_state_features)
 
-    def derive_features(self) -> DataFrame:
-        return gold.candidate_features(self.over_silver(gold.filings, SILVER_RESULTS, SILVER_AFFIDAVITS), self.census)
-
-    def derive_state_features(self, year: int | None = None) -> DataFrame:
-        candidacies = self.over_silver(partial(gold.candidacies, year=year), SILVER_RESULTS, SILVER_AFFIDAVITS)
-        return gold.state_features(candidacies, self.census)
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        return gold.affidavit_outcomes(self.over_silver(gold.filings, SILVER_RESULTS, SILVER_AFFIDAVITS))

@@ -6,16 +6,15 @@ from tallyhouse.lakehouse import Lakehouse
 from tallyhouse.model import features, forest, requests, split, store, training
 from tallyhouse.model.features import NUMERIC_INPUTS
 from tallyhouse.model.trials import model_lakehouse, train_on_gold, warehouse_with_model
-from tallyhouse.schemas import CONTEST_KEY, GOLD_IDS, PROFILE_FIELDS
+from tallyhouse.schemas import CONTEST_KEY, GOLD_CANDIDATES, GOLD_IDS, PROFILE_FIELDS
 
 
 def _gold_columns(lake: Lakehouse, *columns: str) -> DataFrame:
-    (selection,) = lake.for_reuse(lake.features.select(*columns))
-    return selection
+    return lake.for_reuse(GOLD_CANDIDATES, lake.features.select(*columns))
 
 
 def train_win_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Train and save the random forest, storing gold first if need be; returns its scores on the holdout."""
+    """Train the random forest on the stored gold table and save it; returns its scores on the holdout."""
     return train_on_gold(model_lakehouse(spark, data_dir, warehouse_dir))
 
 
@@ -25,6 +24,14 @@ def model_evaluation_report(spark: SparkSession, data_dir: str, warehouse_dir: s
     return training.evaluation_report(warehouse.read(training.HOLDOUT_SCORES))
 
 
+def model_calibration(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, bands: int = 10
+) -> DataFrame:
+    """How often the holdout's candidates really won, per band of the saved model's win probability."""
+    warehouse = warehouse_with_model(spark, data_dir, warehouse_dir)
+    return training.calibration(warehouse.read(training.HOLDOUT_SCORES), bands)
+
+
 def model_feature_importance(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, top: int = 10
 ) -> DataFrame:

@@ -118,6 +118,19 @@ def evaluation_report(scores: DataFrame) -> DataFrame:
     return small_frame(scores.sparkSession, lines, REPORT_COLUMNS)
 
 
+def calibration(scores: DataFrame, bands: int) -> DataFrame:
+    """The mean score beside the true share of winners, in equal bands of the score that hold any rows.
+
+    The forest is trained as if winners were as common as losers, so its scores overstate real chances.
+    """
+    band = F.least(F.floor(F.col("win_probability") * bands), F.lit(bands - 1)).cast("int")
+    return scores.groupBy(band.alias("band")).agg(
+        F.count("*").alias("candidates"),
+        F.avg("win_probability").alias("mean_probability"),
+        F.avg("won").alias("share_that_won"),
+    )
+
+
 def backtest(features: DataFrame) -> DataFrame:
     """Train on the earlier elections, score the latest one, and pick the likeliest winner of each contest."""
     latest = features.agg(F.max("year")).first()[0]

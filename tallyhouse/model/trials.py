@@ -13,23 +13,22 @@ from tallyhouse.warehouse import Warehouse
 
 def model_lakehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Lakehouse:
     """The trial runs of one application share a warehouse, for as long as their inputs stay the same."""
-    if not warehouse_dir:
-        inputs = Inputs(spark, data_dir).fingerprint(*LOADED_INPUTS.values(), "party_aliases", "state_aliases")
-        warehouse_dir = f"{shared_folder(spark)}/model-{spark.sparkContext.applicationId}-{inputs}"
-    return Lakehouse(spark, data_dir, warehouse_dir)
+    if warehouse_dir:
+        return Lakehouse(spark, data_dir, warehouse_dir)
+    inputs = Inputs(spark, data_dir).fingerprint(*LOADED_INPUTS.values(), "party_aliases", "state_aliases")
+    folder = f"{shared_folder(spark)}/model-{spark.sparkContext.applicationId}-{inputs}"
+    return Lakehouse(spark, data_dir, folder, is_trial=True)
 
 
 def train_on_gold(lake: Lakehouse) -> DataFrame:
-    """Store the gold table unless it is stored, then train and save the model; returns the holdout's scores."""
-    if not lake.is_stored(GOLD_CANDIDATES):
-        lake.warehouse.table(GOLD_CANDIDATES).replace(lake.derive_features())
+    lake.require(GOLD_CANDIDATES)
     return train_and_save(lake.warehouse)
 
 
 def warehouse_with_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
     """The given warehouse, which must have a saved model. A trial run trains one unless an earlier one has."""
     lake = model_lakehouse(spark, data_dir, warehouse_dir)
-    if warehouse_dir:
+    if not lake.is_trial:
         require_model(lake.warehouse)
     elif not has_model(lake.warehouse):
         train_on_gold(lake)

@@ -22,6 +22,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def broadcast_if_few(narrow_rows: DataFrame, count: int) -> DataFrame:
+    """Mark a join side with this many rows for broadcast if it is small enough; else the join may shuffle."""
+    return F.broadcast(narrow_rows) if count <= MAX_BROADCAST_ROWS else narrow_rows
+
+
 def join_skewed(
     rows: DataFrame,
     details: DataFrame,

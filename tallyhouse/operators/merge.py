@@ -5,12 +5,13 @@ that only the partitions which the incoming rows fall into are read or rewritten
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import collect_at_most
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import broadcast_if_few, join_null_safe
 from tallyhouse.session import materialize
 from tallyhouse.warehouse import Table
 
@@ -24,45 +25,63 @@ def not_yet_in(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
     """
     if table.is_blank():
         return rows
-    return rows.join(table.read().select(*keys).distinct(), list(keys), "left_anti")
+    # New deliveries mostly have the highest ids, so this bound lets the scan skip nearly all stored rows.
+    recent = table.read().select(*keys).where(F.col(keys[0]) >= rows.agg(F.min(keys[0])).scalar())
+    return rows.join(recent.distinct(), list(keys), "left_anti")
 
 
-def partitions_of(table: Table, rows: DataFrame) -> Column:
-    """A condition that selects the table's partitions that ``rows`` fall into."""
-    name = table.spec.partition_by
-    if not name:
-        return F.lit(True)
-    values = [value for (value,) in collect_at_most(rows.select(name).distinct(), MAX_PARTITIONS, "partitions")]
-    listed = F.col(name).isin([value for value in values if value is not None])
-    return listed | F.isnull(name) if None in values else listed
+@dataclass(frozen=True)
+class Footprint:
+    """Where some incoming rows fall in a table: a condition for their partitions, and their keys.
+
+    Few keys are broadcast, so that a small batch never makes a large table shuffle.
+    """
+
+    partitions: Column
+    keys: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], partition_by: str | None) -> "Footprint":
+        if not partition_by:
+            return cls(F.lit(True), broadcast_if_few(rows.select(*keys), rows.count()))
+        sizes = dict(collect_at_most(rows.groupBy(partition_by).count(), MAX_PARTITIONS, "partitions"))
+        listed = F.col(partition_by).isin([value for value in sizes if value is not None])
+        partitions = listed | F.isnull(partition_by) if None in sizes else listed
+        return cls(partitions, broadcast_if_few(rows.select(*keys), sum(sizes.values())))
+
+    def matches(self, stored: DataFrame) -> DataFrame:
+        """The stored rows with one of the keys."""
+        return join_null_safe(stored.where(self.partitions), self.keys, self.keys.columns, "left_semi")
+
+    def neighbours(self, stored: DataFrame) -> DataFrame:
+        """The other stored rows of the partitions."""
+        return join_null_safe(stored.where(self.partitions), self.keys, self.keys.columns, "left_anti")
 
 
-def _rewrite(table: Table, stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> None:
-    kept = join_null_safe(stored, rows.select(*keys), keys, "left_anti")
-    table.replace_partitions(kept.unionByName(rows.select(*stored.columns)))
+def _rewrite(table: Table, footprint: Footprint, rows: DataFrame) -> None:
+    table.replace_partitions(footprint.neighbours(table.read()).unionByName(rows.select(*table.spec.columns)))
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], replaces: Column) -> DataFrame:
-    """Merge rows with distinct keys into a table in one write; returns those that were written.
+    """Merge rows with distinct keys into a table in one write; returns the written keys with their ``action``.
 
-    A row with a new key gets the ``action`` inserted. Another takes the place of the stored row, as
-    updated, if the condition ``replaces`` holds, which sees that row as the struct ``stored``. As long
-    as nothing is updated, the rows are simply appended. ``rows`` is read twice.
+    A row with a new key is inserted. Another takes the place of the stored row, as updated, if the
+    condition ``replaces`` holds, which sees that row as the struct ``stored``. As long as nothing is
+    updated, the rows are simply appended. ``rows`` is read several times.
     """
     if table.is_blank():
         table.replace(rows)
-        return rows.withColumn("action", F.lit("inserted"))
-    stored = table.read()
-    holders = stored.where(partitions_of(table, rows)).select(*keys, F.struct("*").alias("stored"))
+        return rows.select(*keys, F.lit("inserted").alias("action"))
+    holders = Footprint.of(rows, keys, table.spec.partition_by).matches(table.read())
+    paired = join_null_safe(rows, holders.select(*keys, F.struct("*").alias("stored")), keys, "left")
     action = F.when(F.isnull("stored"), "inserted").when(replaces, "updated")
-    judged = join_null_safe(rows, holders, keys, "left").select(*rows.columns, action.alias("action"))
-    changes = materialize(judged.where(F.isnotnull("action")))
+    changes = materialize(paired.withColumn("action", action).where(F.isnotnull("action")).drop("stored"))
     changed, updated = changes.agg(F.count("*"), F.count_if(F.col("action") == "updated")).first()
     if updated:
-        _rewrite(table, stored.where(partitions_of(table, changes)), changes, keys)
+        _rewrite(table, Footprint.of(changes, keys, table.spec.partition_by), changes)
     elif changed:
         table.append(changes)
-    return changes
+    return broadcast_if_few(changes.select(*keys, "action"), changed)
 
 
 def replace_groups(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -71,8 +90,8 @@ def replace_groups(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         table.replace(rows)
         return
     rows = materialize(rows)
-    stored = table.read().where(partitions_of(table, rows))
-    if join_null_safe(stored.select(*keys), rows.select(*keys), keys, "left_semi").isEmpty():
+    footprint = Footprint.of(rows, keys, table.spec.partition_by)
+    if footprint.matches(table.read()).isEmpty():
         table.append(rows)
     else:
-        _rewrite(table, stored, rows, keys)
+        _rewrite(table, footprint, rows)

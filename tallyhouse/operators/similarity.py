@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import constant
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import MAX_BROADCAST_ROWS
+from tallyhouse.operators.joins import broadcast_if_few
 from tallyhouse.session import materialize, materialize_all
 
 # A signature costs about as much to build and shuffle as this many comparisons of names.
@@ -111,8 +111,7 @@ def similar_names(probes: DataFrame, targets: DataFrame | None, group: Sequence[
         if not crowded_count:
             found.append(_close_pairs(sought, offered, group, max_edits))
             break
-        if crowded_count <= MAX_BROADCAST_ROWS:
-            crowded = F.broadcast(crowded)
+        crowded = broadcast_if_few(crowded, crowded_count)
         settled = [side.join(crowded, "signature", "left_anti") for side in (sought, offered)]
         found.append(_close_pairs(*settled, group, max_edits))
         probes, targets = materialize_all(

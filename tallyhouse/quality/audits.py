@@ -6,10 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_present, named, record
+from tallyhouse.curate.gold import filings
+from tallyhouse.functions.columns import all_present, any_of, named, names_that_hold, record
 from tallyhouse.functions.numbers import percentage, sum_or_zero
 from tallyhouse.operators.frames import aggregate_to_rows, union_all
-from tallyhouse.schemas import CANDIDATE_KEY, FILING_KEY, SEAT_KEY
+from tallyhouse.operators.joins import Aliases
+from tallyhouse.schemas import CANDIDATE_KEY, CONTEST_KEY, FILING_KEY, SEAT_KEY
 
 FIRST_RECENT_YEAR = 2009
 
@@ -134,6 +136,39 @@ def census_coverage(seat_sizes: DataFrame, census: DataFrame) -> DataFrame:
     return to_district.unionByName(coverage("results_to_state", seat_sizes, states, ["state_name"], copies=results))
 
 
+def cross_state_matches(results: DataFrame, affidavits: DataFrame, states: Aliases) -> DataFrame:
+    """The pairs of the gold join whose affidavit names another state than the result, former names aside.
+
+    They are namesakes in like-named seats, and give one person's declaration the outcome of another.
+    """
+    pairs = filings(results, affidavits).withColumnRenamed("state_name", "result_state")
+    differ = F.col("filed_state") != F.col("result_state")
+    standard = states.standardize(states.standardize(pairs.where(differ), "filed_state"), "result_state")
+    return standard.where(differ).select("affidavit_id", "result_id", *FILING_KEY, "filed_state", "result_state", "won")
+
+
+def incomplete_contests(results: DataFrame) -> DataFrame:
+    """The fully named contests that don't have their declared number of candidates, or exactly one winner."""
+    held, declared, winners = F.col("candidates"), F.col("declared_candidates"), F.col("winners")
+    problems = {
+        "missing_candidates": held < declared,
+        "surplus_candidates": held > declared,
+        "no_winner": winners == 0,
+        "several_winners": winners > 1,
+    }
+    return (
+        results.where(all_present(CONTEST_KEY))
+        .groupBy(*CONTEST_KEY)
+        .agg(
+            F.count("*").alias("candidates"),
+            F.max("n_cand").alias("declared_candidates"),
+            F.count_if(F.col("position") == 1).alias("winners"),
+        )
+        .where(any_of(problems.values()))
+        .withColumn("problems", names_that_hold(problems))
+    )
+
+
 def feature_summary(state_features: DataFrame) -> DataFrame:
     """One row on the state-level feature table: size, years, winners, census coverage, cases and wealth."""
     return state_features.agg(

@@ -54,7 +54,7 @@ def contest_share_sums(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def constraint_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Violations of the not-null, unique and lineage rules in bronze and in silver as stored."""
     lake = Lakehouse(spark, data_dir, warehouse_dir)
-    lake.promote_missing(*SILVER)
+    lake.require(*SILVER)
     return audits.constraint_violations(_bronze_and_silver(lake))
 
 
@@ -71,6 +71,17 @@ def join_coverage(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return of_affidavits.unionByName(of_census)
 
 
+def cross_state_matches(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The gold matches that pair an affidavit with a namesake's result in another state."""
+    lake = Lakehouse(spark, data_dir, warehouse_dir)
+    return audits.cross_state_matches(lake.results, lake.affidavits, lake.inputs.states)
+
+
+def incomplete_contests(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The silver contests with missing or surplus candidates, or without exactly one winner."""
+    return Lakehouse(spark, data_dir, warehouse_dir).over_silver(audits.incomplete_contests, SILVER_RESULTS)
+
+
 def feature_table_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One row that sums up the state-level feature table."""
     return audits.feature_summary(Lakehouse(spark, data_dir, warehouse_dir).state_features)

@@ -21,7 +21,7 @@ from tallyhouse.ingest.results import load_result_files
 from tallyhouse.model.requests import check_requests, predictions
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import Aliases
-from tallyhouse.operators.merge import not_yet_in, partitions_of, replace_groups, upsert
+from tallyhouse.operators.merge import Footprint, not_yet_in, replace_groups, upsert
 from tallyhouse.quality.checks import CHECKS
 from tallyhouse.schemas import CANDIDATE_KEY, FILING_KEY, GOLD_CANDIDATES, SILVER_AFFIDAVITS, SILVER_RESULTS, TableSpec
 from tallyhouse.session import materialize, side_by_side
@@ -133,9 +133,8 @@ def update_standings(warehouse: Warehouse, census: DataFrame, parties: Aliases,
     affected = [warehouse.read(SILVER_RESULTS), warehouse.read(SILVER_AFFIDAVITS)]
     in_touched_year = F.lit(True)
     if standings.exists():
-        names = union_all(rows.select(*FILING_KEY) for rows in cleaned)
-        in_touched_year = partitions_of(gold, names)
-        affected = [rows.where(in_touched_year).join(names, FILING_KEY, "left_semi") for rows in affected]
+        footprint = Footprint.of(union_all(cleaned), FILING_KEY, partition_by="year")
+        affected, in_touched_year = map(footprint.matches, affected), footprint.partitions
     replace_groups(gold, candidate_features(filings(*affected), census), FILING_KEY)
     recounted = win_rates(gold.read().where(in_touched_year & F.isnotnull("party")), "year", "party")
     standings.replace(standings.read().where(~in_touched_year).unionByName(recounted))

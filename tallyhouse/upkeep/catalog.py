@@ -1,6 +1,8 @@
 """The tables that a warehouse holds, and their names in Spark's catalog."""
 
-from tallyhouse.files import find
+import re
+
+from tallyhouse.files import find, glob_escaped
 from tallyhouse.ingest.bronze import OVERLONG_RECORDS
 from tallyhouse.ingest.opendata import opendata_table
 from tallyhouse.model.requests import PROFILE_SCORES, REJECTED_REQUESTS, VALID_REQUESTS
@@ -40,6 +42,22 @@ def stored_tables(warehouse: Warehouse) -> dict[str, Table]:
     return {name: table for name, table in sorted(tables.items()) if table.exists()}
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _current_rows_sql(table: Table) -> str:
+    """A statement that selects the table's rows from the folders that are current now."""
+    rows = table.read()
+    columns = {_quoted(name): kind for name, kind in rows.dtypes}
+    if rows.isEmpty():
+        return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in columns.items())} WHERE false"
+    typed = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items())
+    folders = _quoted(glob_escaped(table.path) + "/{" + ",".join(table.current_folders()) + "}")
+    base_path = re.sub(r"[\\']", r"\\\g<0>", table.path)
+    return f"SELECT {typed} FROM parquet.{folders} WITH ('basePath' = '{base_path}', 'mergeSchema' = 'true')"
+
+
 def publish_views(warehouse: Warehouse) -> None:
     """Make each table, as it is now, a view such as ``gold.candidate_features`` in the session's catalog.
 
@@ -47,4 +65,4 @@ def publish_views(warehouse: Warehouse) -> None:
     """
     for name, table in stored_tables(warehouse).items():
         warehouse.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.partition('.')[0]}")
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {table.as_sql()}")
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_current_rows_sql(table)}")

@@ -44,7 +44,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows; a missing table is empty."""
-        paths = [glob_escaped(f"{self.path}/{folder}") for folder in self._current_folders()]
+        paths = [glob_escaped(f"{self.path}/{folder}") for folder in self.current_folders()]
         if not paths:
             return small_frame(self.spark, [], self.spec.columns)
         reader = self.spark.read.option("basePath", self.path)
@@ -52,17 +52,6 @@ class Table:
             return reader.option("mergeSchema", "true").parquet(*paths).drop("_write")
         return reader.schema(ddl(self.spec.columns)).parquet(*paths).selectExpr(*self.spec.columns)
 
-    def as_sql(self) -> str:
-        """A statement that selects the rows which are current now."""
-        rows = self.read()
-        names = {f"`{name.replace('`', '``')}`": kind for name, kind in rows.dtypes}
-        if rows.isEmpty():
-            return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in names.items())} WHERE false"
-        columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in names.items())
-        pattern = f"{glob_escaped(self.path)}/{{{','.join(self._current_folders())}}}".replace("`", "``")
-        base_path = self.path.replace("\\", "\\\\").replace("'", "\\'")
-        return f"SELECT {columns} FROM parquet.`{pattern}` WITH ('basePath' = '{base_path}', 'mergeSchema' = 'true')"
-
     def count(self) -> int:
         return 0 if self.is_blank() else self.read().count()
 
@@ -89,7 +78,7 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Folders that no new reader uses, for the site's retention policy to expire."""
-        in_use = {folder.split("/")[0] for folder in self._current_folders()}
+        in_use = {folder.split("/")[0] for folder in self.current_folders()}
         return [f"{self.path}/{write.folder}" for write in self._writes()[:-1] if write.folder not in in_use]
 
     def _write(self, rows: DataFrame, kind: str) -> None:
@@ -114,7 +103,7 @@ class Table:
             writes.append(Write(int(number), kind, marker.parent.name))
         return sorted(writes)
 
-    def _current_folders(self) -> list[str]:
+    def current_folders(self) -> list[str]:
         """The folders since the last whole write, without the partitions that later writes replaced."""
         folders, replaced = [], set()
         for write in reversed(self._writes()):

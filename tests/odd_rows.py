@@ -48,6 +48,7 @@ AFFIDAVITS = [
     _candidate("X", total_assets=4 * 10**15, total_liabilities=1),
     _candidate("रम Lall", party="IND"),
     _candidate("Élodie D Arc"),
+    _candidate("Ba", "Hill & Dale", "Elsewhere"),
 ]
 DISTRICTS = [
     {},

@@ -2,12 +2,15 @@
 
 import logging
 
+import pytest
+
 from tallyhouse.crosscheck import duckdb_sql
 from tallyhouse.curate import jobs, silver
 from tallyhouse.curate.corrections import DATA_COLUMNS
+from tallyhouse.errors import JobFailedError
 from tallyhouse.quality import checks
-from tallyhouse.quality.jobs import constraint_audit, quarantine_bad_results
-from tallyhouse.schemas import CANDIDATE_KEY, SILVER_AFFIDAVITS, SILVER_RESULTS
+from tallyhouse.quality.jobs import constraint_audit, cross_state_matches, quarantine_bad_results
+from tallyhouse.schemas import CANDIDATE_KEY, SILVER, SILVER_AFFIDAVITS, SILVER_RESULTS
 from tallyhouse.sources.inputs import Inputs
 from tests.plain_loads import PlainLoads
 from tests.support import (
@@ -38,8 +41,8 @@ def test_a_column_missing_from_bronze_is_null_with_a_warning(spark, empty_data_d
 def test_a_missing_column_fails_only_its_checks(spark):
     results = input_frame(spark, "election_results", [candidate("A", vote_share=100.0, position=1)])
     assert checks.validate(results).passed
-    failed = [outcome.check_name for outcome in checks.validate(results.drop("position")).outcomes if not outcome.passed]
-    assert failed == ["position_positive"]
+    outcomes = checks.validate(results.drop("position")).outcomes
+    assert [outcome.check_name for outcome in outcomes if not outcome.passed] == ["position_positive"]
 
 
 def test_one_contest_in_twenty_may_miss_the_share_sum(spark):
@@ -59,6 +62,9 @@ def test_quarantine_loses_no_row_and_leaves_no_offender(spark, data_dir, warehou
 
 def test_the_audit_sees_what_is_stored(spark, tmp_path, warehouse):
     data = write_inputs(tmp_path, election_results=[candidate("A")])
+    with pytest.raises(JobFailedError, match="lacks silver.election_results"):
+        constraint_audit(spark, data, warehouse.root)
+    warehouse.create(*SILVER)
     warehouse.table(SILVER_RESULTS).replace(input_frame(spark, "election_results", [candidate("A")] * 2))
     found = constraint_audit(spark, data, warehouse.root).where("NOT passed AND rule <> 'not_null'")
     assert tuples(found, "rule", "violations") == [("lineage", 1), ("unique", 2)]
@@ -72,11 +78,23 @@ def test_corrections_replace_or_add_rows_and_a_second_merge_changes_nothing(spar
         for key, row in (stored | incoming).items()
     ]
     assert len({row["action"] for row in expected}) == 3
+    jobs.silver_election_results(spark, data_dir, warehouse.root)
     assert_same_rows(jobs.upsert_result_corrections(spark, data_dir, warehouse.root), expected)
     again = jobs.upsert_result_corrections(spark, data_dir, warehouse.root)
     assert_same_rows(again, [{**row, "action": "unchanged"} for row in expected])
 
 
+def test_the_gold_join_can_respect_the_state_where_one_is_filed(spark, tmp_path):
+    data = write_inputs(
+        tmp_path,
+        election_results=[candidate("A", state="Alpha"), candidate("A", state="Beta")],
+        candidate_affidavits=[candidate("A", state="ALPHA"), candidate("A", state=None)],
+    )
+    gold = jobs.gold_candidate_features(spark, data, same_state=True)
+    assert tuples(gold, "affidavit_id", "result_id") == [(1, 1), (2, 1), (2, 2)]
+    assert tuples(cross_state_matches(spark, data), "affidavit_id", "result_id") == [(1, 2)]
+
+
 def test_a_year_without_results_empties_the_state_features(spark, tmp_path, warehouse, caplog):
     data = write_inputs(
         tmp_path, election_results=[candidate("A"), candidate("B")], candidate_affidavits=[candidate("A")]

@@ -42,7 +42,7 @@ def test_names_are_cleaned_as_in_python_and_share_a_key_exactly_when_equal(spark
     raw = [*random_texts(NAME_PIECES, 4000, 6), "r.k. o'dev", "ßa", "SSA", "x. " * 20_000]
     rows = frame(spark, [(name,) for name in raw], raw="string").withColumns(dict.fromkeys(fields, F.col("raw")))
     keyed = names.with_name_keys(rows, source).withColumns({f"{field}_key": F.col(field) for field in fields})
-    cleaned = records(names.with_display_names(keyed, source))
+    cleaned = records(names.with_display_names(keyed))
     for field in fields:
         assert [row[field] for row in cleaned] == [clean_name(source, field, row["raw"]) for row in cleaned]
         assert len({row[f"{field}_key"] for row in cleaned}) == len({row[field] for row in cleaned})

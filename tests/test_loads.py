@@ -52,7 +52,8 @@ def test_a_named_file_is_loaded_whatever_it_is_called(spark, tmp_path):
 
 def test_unrecognised_csv_files_are_results_only_while_none_is_named_so(spark, tmp_path):
     data = write_inputs(tmp_path, landed_files=[csv_file("export.csv"), csv_file("notes.txt"), csv_file("pca.csv")])
-    assert tuples(jobs.landed_file_catalog(spark, data), "file_id", "kind") == [(1, "results"), (2, None), (3, "census")]
+    kinds = tuples(jobs.landed_file_catalog(spark, data), "file_id", "kind")
+    assert kinds == [(1, "results"), (2, None), (3, "census")]
     add_input(tmp_path, "landed_files", [csv_file("lok_sabha.csv", file_id=4)])
     assert tuples(jobs.landed_file_catalog(spark, data).where("kind = 'results'"), "file_id") == [(4,)]
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.crosscheck import duckdb_sql
+from tallyhouse.curate.jobs import gold_candidate_features
 from tallyhouse.errors import ModelMissingError
-from tallyhouse.model import forest, jobs, split, store, training
+from tallyhouse.model import forest, jobs, split, store, training, trials
 from tallyhouse.model.features import NUMERIC_INPUTS
 from tallyhouse.model.requests import REJECTED_REQUESTS
 from tallyhouse.operators.frames import conform
@@ -43,7 +44,8 @@ def made_up_gold(spark, size: int, **columns):
 @pytest.fixture(scope="module")
 def trained(spark, tmp_path_factory) -> Warehouse:
     warehouse = Warehouse(spark, tmp_path_factory.mktemp("model"))
-    jobs.train_win_model(spark, sample_folder("sf0.01"), warehouse.root)
+    for job in (gold_candidate_features, jobs.train_win_model):
+        job(spark, sample_folder("sf0.01"), warehouse.root)
     return warehouse
 
 
@@ -84,6 +86,24 @@ def test_the_report_follows_from_the_confusion_counts(spark):
     assert ("won", 0, 0, 0, 0, 0, 0, 1) in tuples(training.evaluation_report(scores.where("won + prediction = 0")))
 
 
+def test_calibration_puts_each_score_into_one_band(spark):
+    scores = frame(spark, [(0.0, 0), (0.2, 1), (0.75, 0), (1.0, 1), (0.95, 1)], win_probability="double", won="int")
+    bands = tuples(training.calibration(scores, bands=4))
+    assert bands == [pytest.approx((0, 2, 0.1, 0.5)), pytest.approx((3, 3, 0.9, 2 / 3))]
+
+
+def test_trial_runs_train_once_and_again_when_the_inputs_change(spark, tmp_path, monkeypatch):
+    trainings = []
+    monkeypatch.setattr(trials, "train_on_gold", lambda lake: trainings.append(store.publish_model(lake.warehouse, "")))
+    data = write_inputs(tmp_path)
+    for _ in range(2):
+        trials.warehouse_with_model(spark, data, None)
+    assert len(trainings) == 1
+    add_input(tmp_path, "election_results", [{}])
+    trials.warehouse_with_model(spark, data, None)
+    assert len(trainings) == 2
+
+
 def test_importances_name_the_encoded_inputs(spark, data_dir, trained):
     shares = forest.importances(store.load_model(trained))
     assert sum(shares.values()) == pytest.approx(1) and {*NUMERIC_INPUTS, "party_IND"} < shares.keys()

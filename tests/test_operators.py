@@ -150,8 +150,8 @@ def test_no_similar_name_is_missed_with_coarse_or_fine_cuts(spark, monkeypatch,
     chance = random.Random(max_edits)
 
     def made_up_names() -> list[tuple[int, str]]:
-        draws = ((size, chance.choices("aaabर", k=chance.randint(0, 9))) for size in (60, 130, 260) for _ in range(size))
-        return sorted({(group, "".join(letters)) for group, letters in draws})
+        members = [1] * 60 + [2] * 130 + [3] * 260
+        return sorted({(group, "".join(chance.choices("aaabर", k=chance.randint(0, 9)))) for group in members})
 
     def close(pairs) -> list[tuple]:
         distances = ((g, a, b, edits(a, b)) for (g, a), (h, b) in pairs if g == h)

@@ -28,7 +28,8 @@ def small_inputs(folder, results: list[dict]) -> str:
 
 
 def outcomes(tasks, attempt: int = 1) -> dict[str, tuple]:
-    return {row["task"]: (row["status"], row["row_count"]) for row in records(tasks) if row.get("attempt", 1) == attempt}
+    rows = [row for row in records(tasks) if row.get("attempt", 1) == attempt]
+    return {row["task"]: (row["status"], row["row_count"]) for row in rows}
 
 
 def break_down(*_):

@@ -62,6 +62,11 @@ def test_bad_requests_are_refused(spark, data_dir, gold_dir, options, message):
         jobs.browse_candidates(spark, data_dir, gold_dir, **options)
 
 
+def test_a_literal_search_takes_pattern_characters_as_text(spark, data_dir, gold_dir):
+    found = jobs.browse_candidates(spark, data_dir, gold_dir, search=".k. o'", literal=True)
+    assert set(tuples(found, "candidate_name")) == {("R.K. O'Dev",)}
+
+
 def test_the_export_holds_all_rows_in_page_order(spark, data_dir, gold_dir, listing, tmp_path, uncoalesced):
     folder = tmp_path / "export"
     returned = records(jobs.explorer_export(spark, data_dir, gold_dir, folder=str(folder)).orderBy("row_no"))
