@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import names_that_hold
 from tallyhouse.functions.numbers import without_nan
 from tallyhouse.model.forest import with_win_probability
-from tallyhouse.operators.frames import cached
 from tallyhouse.schemas import INPUTS, PROFILE_FIELDS, TableSpec, only
-from tallyhouse.session import side_by_side
+from tallyhouse.session import materialize, side_by_side
 from tallyhouse.warehouse import Warehouse
 
 # What a field is taken to be when a request leaves it out.
@@ -47,16 +46,19 @@ def check_requests(profiles: DataFrame) -> DataFrame:
     return filled.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
 
 
+def _sort_into(warehouse: Warehouse, checked: DataFrame, spec: TableSpec, accepted: DataFrame) -> None:
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.table(spec).replace(accepted),
+        lambda: warehouse.table(REJECTED_REQUESTS).replace(checked.where("NOT valid")),
+    )
+
+
 def sort_requests(warehouse: Warehouse, profiles: DataFrame) -> DataFrame:
     """Store the valid and the rejected requests in separate tables; returns both as stored."""
-    valid, rejected = warehouse.table(VALID_REQUESTS), warehouse.table(REJECTED_REQUESTS)
-    with cached(check_requests(profiles)) as checked:
-        side_by_side(
-            warehouse.spark,
-            lambda: valid.replace(checked.where("valid")),
-            lambda: rejected.replace(checked.where("NOT valid")),
-        )
-    return valid.read().unionByName(rejected.read())
+    checked = materialize(check_requests(profiles))
+    _sort_into(warehouse, checked, VALID_REQUESTS, checked.where("valid"))
+    return warehouse.read(VALID_REQUESTS).unionByName(warehouse.read(REJECTED_REQUESTS))
 
 
 def predictions(model: PipelineModel, requests: DataFrame) -> DataFrame:
@@ -73,11 +75,6 @@ def predictions(model: PipelineModel, requests: DataFrame) -> DataFrame:
 
 def score_requests(warehouse: Warehouse, profiles: DataFrame, model: PipelineModel) -> DataFrame:
     """Score the valid requests and set the others aside; returns the stored scores."""
-    scores = warehouse.table(PROFILE_SCORES)
-    with cached(check_requests(profiles)) as checked:
-        side_by_side(
-            warehouse.spark,
-            lambda: scores.replace(predictions(model, checked.where("valid"))),
-            lambda: warehouse.table(REJECTED_REQUESTS).replace(checked.where("NOT valid")),
-        )
-    return scores.read()
+    checked = materialize(check_requests(profiles))
+    _sort_into(warehouse, checked, PROFILE_SCORES, predictions(model, checked.where("valid")))
+    return warehouse.read(PROFILE_SCORES)

@@ -1,30 +1,50 @@
-"""Joins on keys that may be null or hot. Nothing is broadcast before its rows have been counted."""
+"""Joins on keys that may be null or hot. Nothing is broadcast before its size has been measured."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_of, null_only_with, text_map
+from tallyhouse.functions.columns import null_only_with, text_map
+from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.session import materialize
 
 MAX_INLINED_ALIASES = 256
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 # A key with more rows than this is salted over several lanes of about this size.
 ROWS_PER_LANE = 100_000
 MAX_LANES = 20_000
+# Any further keys each hold less than one part in this many of the rows, and are joined in a single lane.
+MAX_SALTED_KEYS = 10_000
+
+_FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "double", "timestamp")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null equals null; the result has the left side's key columns."""
     renamed = {key: f"_other_{key}" for key in keys}
-    equal = all_of(F.equal_null(key, other) for key, other in renamed.items())
+    equal = [F.equal_null(key, other) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def broadcast_if_few(narrow_rows: DataFrame, count: int) -> DataFrame:
-    """Mark a join side with this many rows for broadcast if it is small enough; else the join may shuffle."""
-    return F.broadcast(narrow_rows) if count <= MAX_BROADCAST_ROWS else narrow_rows
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate for the size of these columns in memory: a word each, and the length of what is longer."""
+    lengths = [
+        F.zeroifnull(F.octet_length(F.col(name).cast("string")))
+        for name, kind in rows.dtypes
+        if kind not in _FIXED_WIDTH_TYPES
+    ]
+    return sum_or_zero(sum(lengths, F.lit(8 * (len(rows.columns) + 1))))
+
+
+def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
+    """Mark a join side of this measured size for broadcast if it is small enough; else the join may shuffle."""
+    return F.broadcast(rows) if size_bytes <= MAX_BROADCAST_BYTES else rows
+
+
+def _lanes_of_hot_keys(sizes: DataFrame, keys: Sequence[str], size: Column) -> DataFrame:
+    hottest = sizes.where(size > ROWS_PER_LANE).orderBy(size.desc()).limit(MAX_SALTED_KEYS)
+    return materialize(hottest.select(*keys, F.least(F.ceil(size / ROWS_PER_LANE), F.lit(MAX_LANES)).alias("_lanes")))
 
 
 def join_skewed(
@@ -35,23 +55,20 @@ def join_skewed(
     how: str = "left",
     size_column: str | None = None,
 ) -> DataFrame:
-    """An inner or left join of ``rows``, where a key may be hot, to narrow ``details``, where none is.
+    """An inner or left join of ``rows``, where a key may be hot, to ``details``, where none is.
 
-    The details are computed once and counted. Few are broadcast. Otherwise the join shuffles, and the
-    rows of each hot key are salted by the columns ``spread_by``. Finding those keys takes another pass
+    The details are computed once and measured. Small ones are broadcast. Otherwise the join shuffles, and
+    the rows of each hot key are salted by the columns ``spread_by``. Finding those keys takes another pass
     over ``rows``, unless the details tell each key's rows in ``size_column``. Null keys are equal.
     """
     details = materialize(details)
-    if details.count() <= MAX_BROADCAST_ROWS:
+    if details.agg(total_bytes(details)).first()[0] <= MAX_BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(details), keys, how)
 
-    sizes, size = (details, F.col(size_column)) if size_column else (rows.groupBy(*keys).count(), F.col("count"))
-    # Keys beyond the hottest ones are still joined, each in a single lane.
-    hottest = sizes.where(size > ROWS_PER_LANE).orderBy(size.desc()).limit(MAX_BROADCAST_ROWS)
-    hot = materialize(hottest.select(*keys, F.least(F.ceil(size / ROWS_PER_LANE), F.lit(MAX_LANES)).alias("_lanes")))
+    sizes = details if size_column else rows.groupBy(*keys).count()
+    hot = _lanes_of_hot_keys(sizes, keys, F.col(size_column or "count"))
     if hot.isEmpty():
         return join_null_safe(rows, details.hint("merge"), keys, how)
-
     rows, details = (join_null_safe(side, F.broadcast(hot), keys, "left") for side in (rows, details))
     lanes = F.coalesce("_lanes", F.lit(1))
     salted = rows.withColumn("_lane", F.pmod(F.xxhash64(*spread_by), lanes)).drop("_lanes")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import collect_at_most
-from tallyhouse.operators.joins import broadcast_if_few, join_null_safe
+from tallyhouse.operators.joins import broadcast_if_small, join_null_safe, total_bytes
 from tallyhouse.session import materialize
 from tallyhouse.warehouse import Table
 
@@ -42,12 +42,14 @@ class Footprint:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], partition_by: str | None) -> "Footprint":
+        incoming = rows.select(*keys)
+        size = total_bytes(incoming)
         if not partition_by:
-            return cls(F.lit(True), broadcast_if_few(rows.select(*keys), rows.count()))
-        sizes = dict(collect_at_most(rows.groupBy(partition_by).count(), MAX_PARTITIONS, "partitions"))
+            return cls(F.lit(True), broadcast_if_small(incoming, incoming.agg(size).first()[0]))
+        sizes = dict(collect_at_most(incoming.groupBy(partition_by).agg(size), MAX_PARTITIONS, "partitions"))
         listed = F.col(partition_by).isin([value for value in sizes if value is not None])
         partitions = listed | F.isnull(partition_by) if None in sizes else listed
-        return cls(partitions, broadcast_if_few(rows.select(*keys), sum(sizes.values())))
+        return cls(partitions, broadcast_if_small(incoming, sum(sizes.values())))
 
     def matches(self, stored: DataFrame) -> DataFrame:
         """The stored rows with one of the keys."""
@@ -76,12 +78,13 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], replaces: Column)
     paired = join_null_safe(rows, holders.select(*keys, F.struct("*").alias("stored")), keys, "left")
     action = F.when(F.isnull("stored"), "inserted").when(replaces, "updated")
     changes = materialize(paired.withColumn("action", action).where(F.isnotnull("action")).drop("stored"))
-    changed, updated = changes.agg(F.count("*"), F.count_if(F.col("action") == "updated")).first()
+    actions = changes.select(*keys, "action")
+    size, updated = actions.agg(total_bytes(actions), F.count_if(F.col("action") == "updated")).first()
     if updated:
         _rewrite(table, Footprint.of(changes, keys, table.spec.partition_by), changes)
-    elif changed:
+    elif size:
         table.append(changes)
-    return broadcast_if_few(changes.select(*keys, "action"), changed)
+    return broadcast_if_small(actions, size)
 
 
 def replace_groups(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:

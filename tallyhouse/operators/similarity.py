@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import constant
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import broadcast_if_few
+from tallyhouse.operators.joins import broadcast_if_small, total_bytes
 from tallyhouse.session import materialize, materialize_all
 
 # A signature costs about as much to build and shuffle as this many comparisons of names.
@@ -107,11 +107,11 @@ def similar_names(probes: DataFrame, targets: DataFrame | None, group: Sequence[
         most_sharing = COMPARISONS_PER_SIGNATURE * len(_gaps(finer, max_edits))
         sharing = offered.where(F.length("name") > segments).groupBy("signature").count()
         crowded = materialize(sharing.where(F.col("count") > most_sharing).select("signature"))
-        crowded_count = crowded.count()
-        if not crowded_count:
+        crowded_bytes = crowded.agg(total_bytes(crowded)).first()[0]
+        if not crowded_bytes:
             found.append(_close_pairs(sought, offered, group, max_edits))
             break
-        crowded = broadcast_if_few(crowded, crowded_count)
+        crowded = broadcast_if_small(crowded, crowded_bytes)
         settled = [side.join(crowded, "signature", "left_anti") for side in (sought, offered)]
         found.append(_close_pairs(*settled, group, max_edits))
         probes, targets = materialize_all(

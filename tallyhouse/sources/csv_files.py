@@ -71,9 +71,15 @@ def with_headers(files: DataFrame) -> DataFrame:
 
 def file_blocks(files: DataFrame) -> DataFrame:
     """Rows (file_id, file_name, headers, block_no, block), a block being an array of uncut records."""
+    last = F.size("records") - 1
+
+    def block_from(start: Column) -> Column:
+        # Within ``transform``, ``slice`` would copy all records of the file for each block.
+        places = F.sequence(start, F.least(start + RECORDS_PER_BLOCK - 1, last))
+        return F.transform(places, lambda place: F.get("records", place))
+
+    blocks = F.when(last >= 0, F.transform(F.sequence(F.lit(0), last, F.lit(RECORDS_PER_BLOCK)), block_from))
     split = files.withColumn("records", F.regexp_extract_all(_text(), F.lit(_RECORD), 0))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), F.lit(RECORDS_PER_BLOCK))
-    blocks = F.transform(starts, lambda start: F.slice("records", start, RECORDS_PER_BLOCK))
     headed = split.withColumn("headers", _headers(F.get("records", 0)))
     return headed.select("file_id", "file_name", "headers", F.posexplode(blocks).alias("block_no", "block"))
 

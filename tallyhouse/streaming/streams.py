@@ -111,8 +111,10 @@ def track_quality(warehouse: Warehouse, results: DataFrame, every: str | None =
     """Keep a report per source file current. The counts live in Spark's state, one row per file."""
 
     def store(changed: DataFrame) -> None:
+        # The state has a fixed number of partitions, each of which would otherwise become a file.
+        changed = materialize(changed.coalesce(warehouse.spark.sparkContext.defaultParallelism))
         grew = F.col("row_count") > F.col("stored.row_count")
-        upsert(warehouse.table(FILE_QUALITY), materialize(changed), ["source_file"], replaces=grew)
+        upsert(warehouse.table(FILE_QUALITY), changed, ["source_file"], replaces=grew)
 
     return _start(warehouse, "quality_by_file", quality_by_file(results), store, every)
 

@@ -26,9 +26,10 @@ def skewed(spark):
 @pytest.fixture(params=["broadcast", "shuffled", "salted"])
 def join_path(request, monkeypatch):
     if request.param != "broadcast":
-        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     if request.param == "salted":
-        monkeypatch.setattr(joins, "ROWS_PER_LANE", 20)
+        monkeypatch.setattr(joins, "ROWS_PER_LANE", 5)
+        monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 3)
 
 
 def edits(one: str, other: str) -> int:
@@ -61,6 +62,15 @@ def test_skewed_join_gives_each_pair_once(spark, skewed, join_path):
     assert tuples(joined, "id", "detail") == [(n, d) for key, n, _ in SKEWED for other, d in details if key == other]
 
 
+def test_a_hot_key_is_spread_when_the_details_are_too_long_to_broadcast(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 5)
+    details = frame(spark, [("hot", "x" * 1000)], key="string", detail="string")
+    joined = joins.join_skewed(skewed, details, ["key"], ["id"], "inner")
+    rows_per_task = Counter(tuples(joined.select(F.spark_partition_id())))
+    assert len(rows_per_task) == 8 and max(rows_per_task.values()) < 200 / 3
+
+
 @pytest.mark.parametrize("most_inlined", [0, 10])
 def test_aliases_are_applied_once(spark, monkeypatch, most_inlined):
     monkeypatch.setattr(joins, "MAX_INLINED_ALIASES", most_inlined)

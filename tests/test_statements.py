@@ -15,6 +15,7 @@ WITH_A_RULE_FOR_EMPTY_TABLES = [
     "dashboard_summary",
     "descriptive_statistics",
     "feature_table_summary",
+    "join_coverage",
     "latest_affidavit_snapshot",
     "layer_reconciliation",
     "log_asset_histogram",
