@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tallyhouse.analytics import jobs as analytics
@@ -59,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         _add_job_options(command, job)
         command.add_argument("--master", help="the Spark master, unless spark-submit chooses it")
+        command.add_argument("--spark-log-level", default="ERROR", help="default: %(default)s")
         command.add_argument("--show", type=int, default=50, help="the number of rows to print (default: %(default)s)")
         command.add_argument("--output", help="a new folder to write all rows to, instead of printing some")
         command.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet", help="of --output")
@@ -78,7 +80,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     job = all_jobs()[arguments.job]
-    given = {**vars(arguments), "spark": build_session(arguments.master), "strict": True}
+    spark = build_session(arguments.master)
+    spark.sparkContext.setLogLevel(arguments.spark_log_level)
+    given = {**vars(arguments), "spark": spark, "strict": True}
     try:
         _deliver(job(**{name: given[name] for name in inspect.signature(job).parameters}), arguments)
     except JobFailedError as failure:
@@ -86,7 +90,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             _deliver(failure.report, arguments)
         print(f"{arguments.job}: {failure}", file=sys.stderr)
         return JOB_FAILED
-    except (ValueError, FileNotFoundError) as mistake:
+    except (ValueError, FileNotFoundError, AnalysisException) as mistake:
         print(f"{arguments.job}: {mistake}", file=sys.stderr)
         return BAD_REQUEST
     return 0

@@ -1 +1 @@
-"""Column expressions made of built-in functions only, so they run in the JVM, in batches and streams."""
+"""Column expressions. All but the decoding of HTML text are built-in functions, and so run in the JVM."""

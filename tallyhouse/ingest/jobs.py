@@ -33,14 +33,14 @@ def ingest_election_files(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, file_name: str | None = None
 ) -> DataFrame:
     """Load the named results export, or all landed ones; returns the bronze table."""
-    lake = Lakehouse(spark, data_dir, warehouse_dir)
+    lake = Lakehouse(spark, data_dir, warehouse_dir).ready_to_load(BRONZE_RESULTS)
     results.load_results(lake.warehouse, lake.landed_files, lake.inputs.headers["results"], file_name)
     return lake.bronze(BRONZE_RESULTS).select(*FILE_PLACE, *RESULT_FIELDS, "source_file")
 
 
 def ingest_census_sheets(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the district lines of the decoded census spreadsheets; returns the bronze table."""
-    lake = Lakehouse(spark, data_dir, warehouse_dir)
+    lake = Lakehouse(spark, data_dir, warehouse_dir).ready_to_load(BRONZE_CENSUS)
     census.load_census_sheets(lake.warehouse, lake.inputs.read("census_sheets"), lake.inputs.headers["census"])
     return lake.bronze(BRONZE_CENSUS).select("sheet_id", "row_no", *CENSUS_FIELDS, "source_file")
 
@@ -49,7 +49,7 @@ def ingest_census_files(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, file_name: str | None = None
 ) -> DataFrame:
     """Load the district lines of the named census CSV file, or of all; returns the bronze table."""
-    lake = Lakehouse(spark, data_dir, warehouse_dir)
+    lake = Lakehouse(spark, data_dir, warehouse_dir).ready_to_load(BRONZE_CENSUS)
     census.load_census_files(lake.warehouse, lake.landed_files, lake.inputs.headers["census"], file_name)
     return lake.bronze(BRONZE_CENSUS).select(*FILE_PLACE, *CENSUS_FIELDS, "source_file")
 
@@ -58,7 +58,7 @@ def ingest_affidavit_files(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, file_name: str | None = None
 ) -> DataFrame:
     """Load the named affidavit export, or all, with amounts in rupees; returns the bronze table."""
-    lake = Lakehouse(spark, data_dir, warehouse_dir)
+    lake = Lakehouse(spark, data_dir, warehouse_dir).ready_to_load(BRONZE_AFFIDAVITS)
     affidavits.load_affidavit_files(lake.warehouse, lake.landed_files, lake.inputs.headers["affidavits"], file_name)
     return lake.bronze(BRONZE_AFFIDAVITS).select(*FILE_PLACE, *AFFIDAVIT_FIELDS, "source_file")
 
@@ -72,7 +72,7 @@ def ingest_affidavit_pages(
     strict: bool = False,
 ) -> DataFrame:
     """Load the candidates on the crawled pages of one election year, or of all; returns the bronze table."""
-    lake = Lakehouse(spark, data_dir, warehouse_dir)
+    lake = Lakehouse(spark, data_dir, warehouse_dir).ready_to_load(BRONZE_AFFIDAVITS)
     pages, rules = lake.inputs.read("affidavit_pages"), lake.inputs.headers["affidavits"]
     if affidavits.load_affidavit_pages(lake.warehouse, pages, rules, year).failed and strict:
         raise JobFailedError("No candidate was found on any linked page")
@@ -88,7 +88,7 @@ def ingest_workbooks(
     kind: str | None = None,
 ) -> DataFrame:
     """Load the named .xlsx workbook, or all landed ones; returns what became of each."""
-    lake = Lakehouse(spark, data_dir, warehouse_dir)
+    lake = Lakehouse(spark, data_dir, warehouse_dir).ready_to_load(BRONZE_CENSUS, BRONZE_AFFIDAVITS)
     return workbooks.load_workbooks(lake.warehouse, lake.landed_files, lake.inputs.headers, file_name, kind)
 
 

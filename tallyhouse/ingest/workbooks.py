@@ -21,8 +21,10 @@ from tallyhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The older .xls format can't be read, but is taken up so that it is reported rather than overlooked.
-WORKBOOK_NAME = r"\.xlsx?\z"
+
+def workbooks_among(files: DataFrame) -> DataFrame:
+    """The older .xls format can't be read, but is taken up so that it is reported rather than overlooked."""
+    return files.where(F.col("file_name").rlike(r"\.xlsx?\z"))
 
 
 def _load_census(warehouse: Warehouse, grids: DataFrame, rules: Mapping[str, HeaderRules]) -> None:
@@ -58,7 +60,7 @@ def load_workbooks(
     if kind is not None and kind not in LOADS:
         raise ValueError(f"Unknown kind of workbook {kind!r}; the known ones are {', '.join(LOADS)}")
     kind_of_file = F.lit(kind) if kind else kind_by_name()
-    books = files_named(files, file_name) if file_name else files.where(F.col("file_name").rlike(WORKBOOK_NAME))
+    books = files_named(files, file_name) if file_name else workbooks_among(files)
     unpacked = workbook_grids(books.where(kind_of_file.isin(*LOADS)))
     grids = materialize(unpacked.where(F.isnotnull("error") | F.exists("cells", F.isnotnull)))
     outcomes = materialize(

@@ -88,10 +88,16 @@ class Lakehouse:
         """A bronze table; ``as_stored`` leaves out the declared columns that the input files don't have."""
         return self._stored_or(spec, lambda: self.inputs.read(LOADED_INPUTS[spec.name], as_stored))
 
-    def adopt_loaded_rows(self, spec: TableSpec) -> None:
-        """Start a bronze table that isn't stored yet as a copy of the rows that were loaded earlier."""
-        if not self.is_stored(spec) and self.inputs.has(LOADED_INPUTS[spec.name]):
-            self.warehouse.table(spec).replace(self.bronze(spec))
+    def adopt_loaded_rows(self, *specs: TableSpec) -> None:
+        """Start those of these bronze tables that aren't stored yet as copies of the rows loaded earlier."""
+        missing = [spec for spec in specs if not self.is_stored(spec) and self.inputs.has(LOADED_INPUTS[spec.name])]
+        side_by_side(self.spark, *(partial(self.warehouse.table(spec).replace, self.bronze(spec)) for spec in missing))
+
+    def ready_to_load(self, *specs: TableSpec) -> "Lakehouse":
+        """Keep a first load into these bronze tables from hiding the earlier rows; a trial run starts empty."""
+        if not self.is_trial:
+            self.adopt_loaded_rows(*specs)
+        return self
 
     # Silver
 

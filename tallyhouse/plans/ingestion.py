@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tallyhouse.ingest.affidavits import load_affidavit_files, load_affidavit_pa
 from tallyhouse.ingest.bronze import LoadReport
 from tallyhouse.ingest.census import load_census_files, load_census_sheets
 from tallyhouse.ingest.results import load_results
+from tallyhouse.ingest.workbooks import load_workbooks, workbooks_among
 from tallyhouse.lakehouse import Lakehouse
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.plans.retries import with_retry
@@ -52,6 +54,13 @@ def _load_source(lake: Lakehouse, source: str) -> list[str]:
     return broken
 
 
+def _load_workbooks(lake: Lakehouse) -> list[str]:
+    """Workbooks feed several tables, so they are loaded after the other deliveries."""
+    name, books = "The load of workbooks", workbooks_among(lake.landed_files)
+    load = partial(load_workbooks, lake.warehouse, books, lake.inputs.headers)
+    return [name] if not books.isEmpty() and with_retry(name, load) is None else []
+
+
 def _verify(table: Table) -> tuple[str, int, int, str]:
     rows, source_files = table.read().agg(F.count("*"), F.count_distinct("source_file")).first()
     if not rows:
@@ -64,7 +73,8 @@ def run_ingestion(lake: Lakehouse) -> Ingestion:
 
     A failing load is tried once more and doesn't hold up the others. An empty table is only a warning.
     """
-    lake.warehouse.create(*BRONZE)
+    lake.ready_to_load(*BRONZE).warehouse.create(*BRONZE)
     failures = side_by_side(lake.spark, *(partial(_load_source, lake, source) for source in LOADS))
+    broken = [*chain.from_iterable(failures), *_load_workbooks(lake)]
     counts = side_by_side(lake.spark, *(partial(_verify, lake.warehouse.table(spec)) for spec in BRONZE))
-    return Ingestion([name for broken in failures for name in broken], small_frame(lake.spark, counts, COUNT_COLUMNS))
+    return Ingestion(broken, small_frame(lake.spark, counts, COUNT_COLUMNS))

@@ -1,7 +1,5 @@
 """The whole way from new deliveries to a rebuilt gold table."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +28,7 @@ def refresh(lake: Lakehouse) -> DataFrame:
     Failed validation is stored and logged but doesn't block. A broken load or an empty silver table stops
     the refresh before gold, which stays as it was. Running it again appends nothing twice.
     """
-    side_by_side(lake.spark, *(partial(lake.adopt_loaded_rows, spec) for spec in BRONZE))
+    lake.adopt_loaded_rows(*BRONZE)
     ingestion = run_ingestion(lake)
     if ingestion.broken_loads:
         raise JobFailedError(f"These loads failed twice: {'; '.join(ingestion.broken_loads)}", ingestion.tables)

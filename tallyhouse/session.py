@@ -47,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
         if not folder:
             if not context.master.startswith("local"):
-                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+                raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
             folder = _temporary_folder()
         if not in_use:
             context.setCheckpointDir(folder)

@@ -1,17 +1,9 @@
-"""Crawled pages of an affidavit site: links on index pages and tables on constituency pages.
+"""Crawled pages of an affidavit site: links on index pages and tables on constituency pages."""
 
-Pages are cut into links, tables, rows and cells in the JVM. Python only decodes the character entities
-in the resulting pieces, for which Spark has no function.
-"""
-
-import html
-import re
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import WHITE_SPACE, replaced
+from tallyhouse.functions.markup import attribute, elements, texts, visible
 from tallyhouse.operators.groups import keep_last
 from tallyhouse.operators.joins import join_skewed
 from tallyhouse.sources.headers import Layout
@@ -22,39 +14,6 @@ CANDIDATE_LIST_ADDRESS = "index.php?action=show_candidates&constituency_id="
 CANDIDATE_TABLE_WORDS = ("candidate", "party")
 ROWS_PER_BLOCK = 256
 
-_QUOTED_VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+')"""
-_TAG_END = rf"(?:[^>=]++|{_QUOTED_VALUE}|=)*+>"
-_ANY_TAG = rf"<[a-zA-Z/!?]{_TAG_END}"
-_HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)"
-_UP_TO_HREF = rf"""(?i)\A<a(?:{_QUOTED_VALUE}|[^>])*?(?<=[\s"'/])href\s*=\s*["']?+"""
-_HREF = _UP_TO_HREF + r"""((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-
-
-def _elements(markup: Column | str, tag: str) -> Column:
-    """Each element with this tag, from its start tag up to its end tag or else the next such element."""
-    name = rf"{tag}(?=[\s/>])"
-    return F.regexp_extract_all(markup, F.lit(rf"(?i)<{name}{_TAG_END}(?:[^<]++|<(?!/?{name}))*+"), 0)
-
-
-def _visible_html() -> Column:
-    """The page with an empty tag in place of each comment, script and style sheet."""
-    return F.regexp_replace("html", _HIDDEN, "<!>")
-
-
-def _texts(fragments: Column | str) -> Column:
-    """The text of each fragment in an array: its runs between tags, decoded, trimmed and joined."""
-    tags = re.compile(_ANY_TAG)
-
-    def text_of(fragment: str) -> str:
-        return "".join(html.unescape(run).strip(WHITE_SPACE) for run in tags.split(fragment) if run)
-
-    @F.arrow_udf("array<string>")
-    def texts(batch: pa.Array) -> pa.Array:
-        return pa.array([[text_of(fragment) for fragment in row] for row in batch.to_pylist()], batch.type)
-
-    # The flag keeps the optimizer from copying the call into every filter on its result.
-    return texts.asNondeterministic()(fragments)
-
 
 def _fetched(pages: DataFrame) -> DataFrame:
     return pages.where("status = 200 AND html IS NOT NULL")
@@ -73,9 +32,9 @@ def constituency_links(pages: DataFrame, year: int | None = None) -> DataFrame:
     index = current_pages(pages, "index").withColumnRenamed("page_id", "index_page_id")
     if year is not None:
         index = index.where(F.col("year") == year)
-    hrefs = F.transform("anchors", lambda anchor: replaced(F.regexp_extract(anchor, _HREF, 1), "<", "&lt;"))
-    decoded = index.withColumn("anchors", _elements(_visible_html(), "a")).select(
-        "index_page_id", "year", "url", _texts(hrefs).alias("href"), _texts("anchors").alias("name")
+    hrefs = F.transform("anchors", lambda anchor: attribute(anchor, "href"))
+    decoded = index.withColumn("anchors", elements(visible("html"), "a")).select(
+        "index_page_id", "year", "url", texts(hrefs).alias("href"), texts("anchors").alias("name")
     )
     wanted = F.filter(F.arrays_zip("href", "name"), lambda link: link["href"].contains(CANDIDATE_LIST_ADDRESS))
     href = F.col("link.href")
@@ -100,9 +59,9 @@ def candidate_table_rows(pages: DataFrame, layout: Layout | None = None) -> Data
     layout = layout or {}
     tables = (
         current_pages(pages, "constituency")
-        .select("page_id", F.posexplode(_elements(_visible_html(), "table")).alias("place", "markup"))
-        .select("page_id", (F.col("place") + 1).alias("table_no"), _elements("markup", "tr").alias("lines"))
-        .withColumn("headers", _texts(_elements(F.coalesce(F.get("lines", 0), F.lit("")), "t[dh]")))
+        .select("page_id", F.posexplode(elements(visible("html"), "table")).alias("place", "markup"))
+        .select("page_id", (F.col("place") + 1).alias("table_no"), elements("markup", "tr").alias("lines"))
+        .withColumn("headers", texts(elements(F.coalesce(F.get("lines", 0), F.lit("")), "t[dh]")))
         .where(F.lower(F.array_join("headers", "")).rlike("|".join(CANDIDATE_TABLE_WORDS)))
         .withColumns(dict(layout))
     )
@@ -110,7 +69,7 @@ def candidate_table_rows(pages: DataFrame, layout: Layout | None = None) -> Data
         tables.select("page_id", "table_no", "headers", *layout, F.posexplode("lines").alias("row_no", "line"))
         .where("row_no > 0")
         .repartition("page_id", "table_no", F.floor(F.col("row_no") / ROWS_PER_BLOCK))
-        .withColumn("cells", _texts(_elements("line", "td")))
+        .withColumn("cells", texts(elements("line", "td")))
         .where(F.size("cells") >= F.size("headers"))
         .withColumn("cells", F.slice("cells", 1, F.size("headers")))
         .select("page_id", "table_no", "row_no", "headers", "cells", *layout)

@@ -17,7 +17,7 @@ def stream_ingest_results(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Stream the landed results exports into bronze; returns the main columns of that table."""
-    lake = Lakehouse(spark, data_dir, warehouse_dir)
+    lake = Lakehouse(spark, data_dir, warehouse_dir).ready_to_load(BRONZE_RESULTS)
     files = lake.inputs.stream("landed_files")
     streams.ingest_results(lake.warehouse, files, lake.inputs.headers["results"], every).awaitTermination()
     shown = [*FILE_PLACE, *CANDIDATE_KEY, "party", "votes", "vote_share", "position", "source_file"]

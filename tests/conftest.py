@@ -1,11 +1,14 @@
 """The Spark session and the data folders that the tests share."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from tallyhouse.cli import all_jobs
 from tallyhouse.session import SHARED_FOLDER_SETTING, build_session
 from tallyhouse.warehouse import Warehouse
 from tests.odd_rows import ODD_ROWS
-from tests.support import read_input, sample_folder, write_inputs
+from tests.support import read_input, records, sample_folder, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +42,34 @@ def empty_data_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def started_jobs():
+    with ThreadPoolExecutor(4) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def job_rows(request, spark, started_jobs):
+    """For a test with a job's ``name`` as parameter: a function from a data folder to that job's rows.
+
+    On so few rows a job keeps about one core busy, so the first case starts the jobs of all selected cases.
+    """
+    pool, started = started_jobs
+    names = [case.callspec.params["name"] for case in request.session.items if case.function is request.function]
+
+    def run(name: str, folder: str) -> list[dict]:
+        return records(all_jobs()[name](spark, folder))
+
+    def rows_on(folder: str) -> list[dict]:
+        for name in names:
+            if (name, folder) not in started:
+                started[name, folder] = pool.submit(run, name, folder)
+        return started[request.node.callspec.params["name"], folder].result()
+
+    return rows_on
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")

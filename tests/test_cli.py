@@ -34,6 +34,11 @@ def test_a_bad_option_is_explained(spark, data_dir, capsys):
     assert "page must be 1 or more" in capsys.readouterr().err
 
 
+def test_a_missing_folder_is_explained(spark, tmp_path, capsys):
+    assert cli.main(["state_turnout", "--data-dir", str(tmp_path / "absent")]) == cli.BAD_REQUEST
+    assert "Path does not exist" in capsys.readouterr().err
+
+
 def test_stored_tables_can_be_listed_queried_and_compacted(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "team's [warehouse]")
     gold = warehouse.table(GOLD_CANDIDATES)

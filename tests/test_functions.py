@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal, localcontext
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import labels, names, numbers
+from tallyhouse.functions import labels, markup, names, numbers
 from tests import plain_loads
 from tests.support import frame, records, tuples
 
@@ -86,6 +86,20 @@ def test_ratios_are_rounded_exactly_with_halves_away_from_zero(spark):
     assert {(part, whole): rate for part, whole, rate in found} == exact | {(1, 0): None, (None, 1): None}
 
 
+def test_attributes_and_text_are_read_from_awkward_markup(spark):
+    def text_of(fragment):
+        return markup.texts(F.array(fragment))[0]
+
+    hrefs = {
+        "<A title='href=no >' data-href=no HREF = a&amp;b>": "a&b",
+        '<a class="' + "x " * 50_000 + '" ' + "flag " * 50_000 + 'href="it\'s">': "it's",
+        "<a name=top>href=no": "",
+    }
+    assert evaluated(spark, lambda anchor: text_of(markup.attribute(anchor, "href")), hrefs) == list(hrefs.values())
+    texts = {"<td>&nbsp;A <b>1 < 2</b> &lt;i&gt;": "A1 < 2<i>", "<td>&am<b>p;": "&amp;", "<td> ": ""}
+    assert evaluated(spark, text_of, texts) == list(texts.values())
+
+
 @pytest.mark.parametrize(
     ("rule", "known"),
     [

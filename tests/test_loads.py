@@ -19,10 +19,10 @@ def csv_file(name: str, *lines: str, **others) -> dict:
 
 
 @pytest.mark.parametrize("name", [name for name in vars(PlainLoads) if not name.startswith("_")])
-def test_rows_equal_plain_python(spark, data_dir, name):
+def test_rows_equal_plain_python(job_rows, data_dir, name):
     expected = list(getattr(PlainLoads(data_dir), name)())
     assert expected
-    assert_same_rows(getattr(jobs, name)(spark, data_dir), expected)
+    assert_same_rows(job_rows(data_dir), expected)
 
 
 def test_results_are_appended_once_in_order_with_their_lineage(spark, tmp_path, warehouse, caplog, uncoalesced):

@@ -23,21 +23,18 @@ WITH_A_RULE_FOR_EMPTY_TABLES = [
 ]
 
 
-def assert_job_equals_statement(spark, name: str, *folders: str) -> None:
-    assert_same_rows(all_jobs()[name](spark, *folders), run_duckdb(folders[0], duckdb_sql(name)))
-
-
 @pytest.mark.parametrize("name", statement_names())
-def test_on_sample_and_odd_rows(spark, data_dir, name):
-    assert_job_equals_statement(spark, name, data_dir)
+def test_on_sample_and_odd_rows(job_rows, data_dir, name):
+    assert_same_rows(job_rows(data_dir), run_duckdb(data_dir, duckdb_sql(name)))
 
 
 @pytest.mark.parametrize("name", WITH_A_RULE_FOR_EMPTY_TABLES)
-def test_on_empty_tables(spark, empty_data_dir, name):
-    assert_job_equals_statement(spark, name, empty_data_dir)
+def test_on_empty_tables(job_rows, empty_data_dir, name):
+    assert_same_rows(job_rows(empty_data_dir), run_duckdb(empty_data_dir, duckdb_sql(name)))
 
 
 def test_on_stored_tables(spark, data_dir, warehouse):
     builds = ["silver_election_results", "silver_affidavits", "silver_census", "gold_candidate_features"]
-    for name in [*builds, "gold_state_features", "gold_state_features_one_year", "party_win_rates", "explorer_page"]:
-        assert_job_equals_statement(spark, name, data_dir, warehouse.root)
+    builds += ["gold_state_features", "gold_state_features_one_year"]
+    for name in [*builds, "party_win_rates", "explorer_page", "state_turnout", "affidavit_outcomes"]:
+        assert_same_rows(all_jobs()[name](spark, data_dir, warehouse.root), run_duckdb(data_dir, duckdb_sql(name)))

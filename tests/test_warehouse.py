@@ -1,6 +1,7 @@
 """Stored tables: whole or no writes, merges, upkeep, and where intermediate results go."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +91,13 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(spark, table):
     assert [Path(folder).is_dir() for folder in table.superseded()] == [True, True]
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
+        scratch_folder(cluster, "trial")
+
+
 def test_trial_runs_and_checkpoints_use_the_sessions_shared_folder(spark):
     shared = spark.conf.get(SHARED_FOLDER_SETTING)
     assert scratch_folder(spark, "trial").startswith(shared)

@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.ingest import jobs
 from tallyhouse.ingest.opendata import IMPORT_TABLE, opendata_table
+from tallyhouse.plans.jobs import ingestion_run
 from tallyhouse.schemas import BRONZE_AFFIDAVITS, BRONZE_CENSUS
 from tallyhouse.sources.workbooks import workbook_grids
 from tests.support import input_frame, records, tuples, write_inputs
@@ -57,7 +58,7 @@ def test_each_kind_reaches_its_table_once_and_damaged_files_are_left_out(spark,
         "holiday.xlsx": workbook(text_rows("unrelated")),
     }
     data = write_inputs(tmp_path, landed_files=[{"file_name": n, "content": c} for n, c in contents.items()])
-    jobs.ingest_workbooks(spark, data, warehouse.root)
+    assert tuples(ingestion_run(spark, data, warehouse.root), "row_count") == [(0,), (1,), (2,)]
     outcomes = records(jobs.ingest_workbooks(spark, data, warehouse.root))
 
     assert {row["file_name"] for row in outcomes if row["error"]} == {"cut_off_census.xlsx", "old_census.xls"}
