@@ -6,11 +6,11 @@ Every silver row keeps the id of the bronze row it came from. A column that bron
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import built_once
 from tallyhouse.functions.labels import education_level, yes_or_no
 from tallyhouse.functions.names import with_clean_names, with_display_names, with_name_keys
 from tallyhouse.functions.numbers import CRORE, finite, rounded_ratio
@@ -44,13 +44,13 @@ RATES = {
 }
 
 
-@cache
+@built_once
 def _result_rules() -> dict[str, Column]:
     measures = {name: finite(F.col(name)) for name, kind in SILVER_RESULTS.columns.items() if kind == "double"}
     return {"party": trimmed(F.col("party")), "deposit_lost": yes_or_no(F.col("deposit_lost")), **measures}
 
 
-@cache
+@built_once
 def _affidavit_rules() -> dict[str, Column]:
     """Undeclared case counts are taken as 0, while undeclared amounts stay null."""
     cases, serious_cases = F.zeroifnull("criminal_cases"), F.zeroifnull("serious_criminal_cases")
@@ -65,7 +65,7 @@ def _affidavit_rules() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _census_rules() -> dict[str, Column]:
     return {rate: rounded_ratio(F.col(part), F.col(whole), per) for rate, (part, whole, per) in RATES.items()}
 

@@ -3,12 +3,19 @@
 import json
 import operator
 from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
+from functools import cache, reduce, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def built_once(build: Callable) -> Callable:
+    """Keep the expressions that a function builds for the Spark context, since each step is a call to the JVM."""
+    kept = cache(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: kept(SparkContext.getOrCreate(), *arguments))
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 

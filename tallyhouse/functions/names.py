@@ -10,12 +10,11 @@ and most jobs only compare names without ever showing them. So cleaning has two
 """
 
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import evaluated_once, null_only_with
+from tallyhouse.functions.columns import built_once, evaluated_once, null_only_with
 from tallyhouse.functions.text import SPACE, UNCASED_IN_ASCII, collapsed, is_ascii, replaced, title_case, trimmed
 
 # What crawling leaves in candidate names: undecoded no-break spaces, and the outcome after the name.
@@ -94,7 +93,7 @@ def _display_name(key: Column) -> Column:
     return quick.when(is_ascii(key), title_case(key, UNCASED_IN_ASCII)).otherwise(key)
 
 
-@cache
+@built_once
 def _applied(rule: Callable[[Column], Column], column: str) -> Column:
     return null_only_with(column, rule(F.col(column)))
 

@@ -34,8 +34,11 @@ def closest_districts(seats: DataFrame, census: DataFrame, max_edits: int = 2) -
     districts = census.select("state_name", F.col("district_name").alias("name"), "census_id", "literacy_rate")
     districts = keep_first(districts.where(all_present(key)), key, "census_id")
     seats, districts = materialize_all(seats.withColumnRenamed("constituency_name", "name"), districts)
-    near = similar_names(seats, districts, ["state_name"], max_edits)
-    matches = near.groupBy(*key).agg(_closest("census_id", "literacy_rate"))
+    # A district of the very same name can't be beaten, so only the other seats are searched for.
+    same = districts.select(*key, F.struct("name", "census_id", "literacy_rate").alias("similar"))
+    near = similar_names(materialize(seats.join(districts, key, "left_anti")), districts, ["state_name"], max_edits)
+    candidates = near.unionByName(same.withColumn("distance", F.lit(0)))
+    matches = candidates.groupBy(*key).agg(_closest("census_id", "literacy_rate"))
     return seats.join(matches, key, "left").selectExpr(
         "state_name",
         "name AS constituency_name",

@@ -5,12 +5,11 @@ key, however many copies the key has. Nulls in a key are equal.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
+from tallyhouse.functions.columns import built_once, named
 from tallyhouse.operators.joins import join_skewed
 
 
@@ -30,7 +29,7 @@ def keep_last(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame
     return _keep_one(rows, keys, F.max_by, id_column)
 
 
-@cache
+@built_once
 def _first_value(column: str, id_column: str) -> Column:
     return (F.min(column) if column == id_column else F.min_by(column, id_column)).alias(column)
 

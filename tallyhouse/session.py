@@ -23,7 +23,7 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs share most of their generated code, which is worth keeping compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python line of every column expression triples the time it takes to build a plan.
+    # Recording the Python line of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -19,7 +19,8 @@ RECORDS_PER_BLOCK = 256
 # A data cell with this text, or with none, stands for a missing value.
 NULL_CELL = "NA"
 
-_CSV_OPTIONS = {"escape": '"', "nullValue": NULL_CELL, "emptyValue": NULL_CELL}
+# Only a doubled quote is an escape; by default the parser would also swallow backslashes and NUL characters.
+_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "nullValue": NULL_CELL, "emptyValue": NULL_CELL}
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"

@@ -61,6 +61,7 @@ class Table:
             self._save(self.read(), CREATED)
 
     def replace(self, rows: DataFrame) -> None:
+        """Replace the table as a whole; a missing table and its layer's namespace are created by this."""
         self._write(rows, WHOLE)
 
     def replace_partitions(self, rows: DataFrame) -> None:

@@ -1,6 +1,9 @@
 """The loads into bronze: their rows against plain Python, and what they store, skip and report."""
 
+import csv
+import io
 import logging
+import random
 
 import pytest
 
@@ -9,9 +12,10 @@ from tallyhouse.ingest import jobs
 from tallyhouse.ingest.bronze import OVERLONG_RECORDS
 from tallyhouse.ingest.opendata import opendata_table
 from tallyhouse.schemas import BRONZE_RESULTS
+from tallyhouse.sources import csv_files
 from tests.odd_rows import PAGES
 from tests.plain_loads import PlainLoads
-from tests.support import add_input, assert_same_rows, records, tuples, write_inputs
+from tests.support import add_input, assert_same_rows, input_frame, records, tuples, write_inputs
 
 
 def csv_file(name: str, *lines: str, **others) -> dict:
@@ -25,6 +29,32 @@ def test_rows_equal_plain_python(job_rows, data_dir, name):
     assert_same_rows(job_rows(data_dir), expected)
 
 
+def test_any_cell_survives_the_round_trip_through_a_csv_file(spark):
+    chance = random.Random(1)
+    pieces = [*'ab  ,,""\n\r\t\\#;\'\x00\x1a\x85\u2028\ufeffé😀', "NA", "\r\n"]
+    files, expected = [], []
+    for file_id in range(1, 61):
+        width, text = chance.randint(1, 5), io.StringIO()
+        rows = [["".join(chance.choices(pieces, k=chance.randint(0, 4))) for _ in range(width)] for _ in range(50)]
+        quoting, line_end = chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), chance.choice(["\n", "\r\n"])
+        csv.writer(text, quoting=quoting, lineterminator=line_end).writerows([["header"] * width, *rows])
+        files.append({"content": text.getvalue().encode()})
+        for row_no, row in enumerate(rows, start=1):
+            expected.append((file_id, row_no, [None if cell in ("", "NA") else cell for cell in row]))
+
+    blocks, shown = csv_files.file_blocks(input_frame(spark, "landed_files", files)), ("file_id", "row_no", "cells")
+    assert tuples(csv_files.all_records(blocks).where("row_no > 0"), *shown) == expected
+    padded = [(file_id, row_no, cells + [None] * (5 - len(cells))) for file_id, row_no, cells in expected]
+    assert tuples(csv_files.loadable_records(blocks, {}), *shown) == padded
+
+
+def test_unbalanced_quotes_do_not_stop_the_load(spark, tmp_path):
+    # Made up and damaged on purpose.
+    damaged = csv_file("lok_sabha_1.csv", "Candidate,Votes", '"A"B"",C,1', '"Open,2', "Next,3", '"')
+    data = write_inputs(tmp_path, landed_files=[damaged, csv_file("lok_sabha_2.csv", "Votes", "4")])
+    assert tuples(jobs.ingest_election_files(spark, data).where("file_id = 2"), "votes") == [(4,)]
+
+
 def test_results_are_appended_once_in_order_with_their_lineage(spark, tmp_path, warehouse, caplog, uncoalesced):
     long_file = csv_file("lok_sabha_1.csv", "Votes,Party Type", *(f"{n},x" for n in range(900)), "too,many,fields")
     data = write_inputs(tmp_path, landed_files=[long_file])
@@ -97,6 +127,8 @@ def test_open_data_tables_gain_a_column_for_each_new_field(spark, tmp_path, ware
     data = write_inputs(tmp_path, landed_files=files)
     jobs.ingest_opendata_files(spark, data, warehouse.root, file_name="datagov_1.csv", table="mine")
     jobs.ingest_opendata_files(spark, data, warehouse.root, table="mine")
+    with pytest.raises(ValueError, match="has declared columns"):
+        jobs.ingest_opendata_files(spark, data, warehouse.root, table="election_results")
     stored = warehouse.read(opendata_table("mine"))
     (other_year,) = (column for column in stored.columns if column.startswith("Year_"))
     assert tuples(stored, "source_resource_id", "year", "`a.b`", other_year, "seats") == [
