@@ -89,17 +89,18 @@ def histogram(counts: DataFrame, bins: int) -> DataFrame:
     The highest value belongs to the last bin, and a range of one value is widened by 0.5 on both sides.
     Densities are scaled so that each series integrates to 1. ``counts`` is read twice.
     """
-    lo, hi, number = F.col("lo"), F.col("hi"), F.col("bin")
+    lo, hi = F.col("lo"), F.col("hi")
     margin = F.when(lo == hi, 0.5).otherwise(0.0)
     facts = materialize(_extents(counts, axis=F.lit("joint")).withColumns({"lo": lo - margin, "hi": hi + margin}))
     place = F.least(F.floor((F.col("value") - lo) / (hi - lo) * bins), F.lit(bins - 1))
     binned = _with_series(counts, facts).withColumns({"bin": place.cast("int"), "amount": F.col("copies")})
     width = (hi - lo) / bins
+    start = lo + F.col("bin") * width
     return _on_full_grid(facts, binned, "bin", bins).select(
         "series",
         "bin",
-        (lo + number * width).alias("bin_start"),
-        (lo + (number + 1) * width).alias("bin_end"),
+        start.alias("bin_start"),
+        (start + width).alias("bin_end"),
         F.col("amount").alias("row_count"),
         (F.col("amount") / (width * F.col("n"))).alias("density"),
     )
