@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.groups import with_group_totals
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, written
+
+LINKS_PER_TASK = 250_000
 
 
 def _with_lowest_neighbour(links: DataFrame) -> DataFrame:
@@ -47,7 +49,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.toDF("one", "other").where("one <> other")
     # Between the steps, every link leads from a node to a lower neighbour.
     downward = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS neighbour")
-    links = materialize(downward.distinct())
-    while not _all_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+    links = written(downward.distinct(), "links")
+    # Links are often far fewer than the rows that the session's partitions were chosen for.
+    tasks = links.count() // LINKS_PER_TASK + 1
+    while not _all_stars(links := links.coalesce(tasks)):
+        halfway = materialize(_large_star(links)).coalesce(tasks)
+        # Checkpoints alone would hand on size estimates that every join squares.
+        links = written(_small_star(halfway), "links")
     return links.toDF("node", "root")

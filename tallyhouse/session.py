@@ -12,6 +12,8 @@ from functools import partial
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.files import glob_escaped
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SETTINGS = {
@@ -71,6 +73,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, purpose: str = "rows") -> DataFrame:
+    """Like ``materialize``, but as Parquet: smaller, and the optimizer knows its true size instead of an estimate."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(glob_escaped(folder))
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return side_by_side(tables[0].sparkSession, *(partial(materialize, table) for table in tables))
 
