@@ -1,0 +1,38 @@
+"""Pairing each document with the one of the next lower id, in one shuffle and without a global window."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+RANGES_PER_PARTITION = 16
+MAX_RANGES = 500_000
+
+
+def _count_below(borders: Column, size: int, value: Column) -> Column:
+    """Binary search: how many of ``size`` ascending borders lie below the value."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(borders, count + step - 1) < value, count + step).otherwise(count)
+
+    return F.aggregate(F.lit([2**power for power in reversed(range(size.bit_length()))]), F.lit(0), advance)
+
+
+def with_next_text(documents: DataFrame) -> DataFrame:
+    """Rows of doc_id, text and ``next_text`` by descending id; after the last document comes the first.
+
+    Null texts are empty, null ids come last, and rows with equal ids follow each other by descending text.
+    Randomly drawn ids cut the rest into ranges, and the top document of each range also visits the one above.
+    """
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    ids = texts.select("doc_id").dropna()
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = ids.orderBy(F.xxhash64("doc_id")).limit(min(partitions * RANGES_PER_PARTITION, MAX_RANGES))
+    tops = sorted({top for (top,) in drawn.union(ids.agg(F.zeroifnull(F.max("doc_id")))).collect()})
+    borders = F.split(F.lit(",".join(map(str, tops))), ",").cast("array<bigint>")
+
+    placed = texts.withColumn("home", _count_below(borders, len(tops), F.col("doc_id")))
+    is_top = F.get(borders, F.col("home")).eqNullSafe(F.col("doc_id"))
+    copies = placed.withColumn("visiting", F.explode(F.sequence(F.lit(0), is_top.cast("int"))))
+    in_range = Window.partitionBy((F.col("home") + F.col("visiting")) % len(tops))
+    upwards = in_range.orderBy(F.desc("visiting"), "doc_id", "text")
+    paired = copies.withColumn("next_text", F.lag("text", 1, "").over(upwards))
+    return paired.where("visiting = 0").select("doc_id", "text", "next_text")
