@@ -21,6 +21,7 @@ from tallyhouse.llm.samples import SampleBound, labelled_examples
 _PUNCTUATION_TO_BLANKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # The common punctuation beyond ASCII, and the no-break space.
 _TYPOGRAPHIC_MARKS = "‘’“”„«»–—…¡¿\xa0"
+_RUN_LENGTH, _RUN_STARTS = 8, np.arange(-4, 4) * 2**61
 
 
 @dataclass(frozen=True)
@@ -28,17 +29,19 @@ class FactorSettings:
     """The model keeps at most ``telling_terms`` + ``common_terms`` terms, each with a vector of ``rank`` numbers.
 
     Telling terms go with one label more than chance explains, by a G-test. Common ones are there because a term may
-    matter only in company; their penalty grows with the noise in their gradient, so that most of them end at zero.
+    matter only in company. For their weights and for all vectors, the penalty is ``noise_penalty`` times the root of
+    the term's count. It grows like the noise in their gradient, so that most of them end at zero.
     """
 
     rank: int = 4
-    min_g_statistic: float = 10.8
+    min_g_statistic: float = 15.1
     telling_terms: int = 20_000
     common_terms: int = 50
     telling_penalty: float = 0.2
-    common_penalty: float = 0.5
-    rate: float = 2.0
-    factor_rate: float = 0.2
+    noise_penalty: float = 0.5
+    rate: float = 0.5
+    factor_rate: float = 0.1
+    momentum: float = 0.9
     steps: int = 100
     seed: int = 42
 
@@ -90,14 +93,29 @@ class FactorizationMachine:
         return self.forward(_Occurrences([term_hashes(text) for text in texts], self.terms))[0]
 
 
+def _without_near_copies(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Leave out each example that shares its label and a run of hashes with an earlier one.
+
+    The many copies of one toxic text would make all its harmless words look telling.
+    """
+    seen, kept = set(), []
+    for number, (hashes, label) in enumerate(zip(texts, labels, strict=True)):
+        runs = (hashes[start : start + _RUN_LENGTH] for start in np.searchsorted(hashes, _RUN_STARTS))
+        marks = {(label, run.tobytes()) for run in runs if len(run) == _RUN_LENGTH}
+        if seen.isdisjoint(marks):
+            kept.append(number)
+        seen |= marks
+    return [texts[number] for number in kept], labels[kept]
+
+
 def _log_likelihood(toxic: np.ndarray, total: np.ndarray) -> np.ndarray:
     return sum(part * np.log(np.maximum(part, 1) / np.maximum(total, 1)) for part in (toxic, total - toxic))
 
 
 def _choose_terms(
     texts: Sequence[np.ndarray], labels: np.ndarray, settings: FactorSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that get parameters and the penalty of each."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms that get parameters, the texts that hold each, and whether each is telling."""
     terms, places, counts = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
     toxic = np.bincount(places, np.repeat(labels, [len(text) for text in texts]), len(terms))
     apart = _log_likelihood(toxic, counts) + _log_likelihood(labels.sum() - toxic, len(labels) - counts)
@@ -105,8 +123,7 @@ def _choose_terms(
     telling = 2 * gain > settings.min_g_statistic
     telling[np.argsort(-gain, kind="stable")[settings.telling_terms :]] = False
     chosen = np.union1d(np.flatnonzero(telling), np.argsort(-counts, kind="stable")[: settings.common_terms])
-    penalties = np.where(telling, settings.telling_penalty, settings.common_penalty * np.sqrt(counts))
-    return terms[chosen], penalties[chosen]
+    return terms[chosen], counts[chosen], telling[chosen]
 
 
 def _shrunk(values: np.ndarray, sizes: np.ndarray, by: np.ndarray) -> np.ndarray:
@@ -116,17 +133,24 @@ def _shrunk(values: np.ndarray, sizes: np.ndarray, by: np.ndarray) -> np.ndarray
 def fit_factorization_machine(
     texts: Sequence[np.ndarray], labels: np.ndarray, settings: FactorSettings
 ) -> FactorizationMachine:
-    """Minimise the log loss by proximal AdaGrad steps, with a lasso penalty on each weight and each vector."""
+    """Minimise the log loss by proximal AdaGrad with momentum, with a lasso penalty on each weight and vector."""
     if not texts:
         return FactorizationMachine(np.empty(0, np.int64), 0.0, np.empty(0), np.empty((settings.rank, 0)))
-    terms, penalties = _choose_terms(texts, labels, settings)
+    texts, labels = _without_near_copies(texts, labels)
+    terms, counts, telling = _choose_terms(texts, labels, settings)
+    noise = settings.noise_penalty * np.sqrt(counts)
+    penalties = np.where(telling, settings.telling_penalty, noise)
     found = _Occurrences(texts, terms)
     prior = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
     start = np.random.default_rng(settings.seed).normal(0, 0.05, (settings.rank, len(terms)))
     model = FactorizationMachine(terms, prior, np.zeros(len(terms)), start)
     bias_steps, weight_steps = AdaGrad((), settings.rate), AdaGrad(terms.shape, settings.rate)
     factor_steps = AdaGrad(terms.shape, settings.factor_rate)
+    before = model.bias, model.weights, model.factors
     for step in range(settings.steps):
+        reached = model.bias, model.weights, model.factors
+        ahead = [now + settings.momentum * (now - earlier) for now, earlier in zip(reached, before)]
+        (model.bias, model.weights, model.factors), before = ahead, reached
         predicted, sums = model.forward(found)
         errors = predicted - labels
         slope = found.sum_by_term(errors)
@@ -138,7 +162,7 @@ def fit_factorization_machine(
         sizes = factor_steps.step_sizes((factor_slope**2).sum(axis=0))
         factors = model.factors - sizes * factor_slope
         # Vectors at zero have no gradient, so their penalty sets in gradually.
-        model.factors = _shrunk(factors, np.linalg.norm(factors, axis=0), sizes * penalties * step / settings.steps)
+        model.factors = _shrunk(factors, np.linalg.norm(factors, axis=0), sizes * noise * step / settings.steps)
     used = (model.weights != 0) | model.factors.any(axis=0)
     return FactorizationMachine(terms[used], float(model.bias), model.weights[used], model.factors[:, used])
 
