@@ -5,7 +5,6 @@ from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +17,9 @@ from tallyhouse.session import side_by_side
 
 TREES = 100
 # Each level is a pass over the training rows; deeper trees hardly rank the holdout any better.
-MAX_DEPTH = 8
-# A leaf holds at least this share of the training rows.
-MIN_LEAF_SHARE = 0.001
-ROWS_PER_TASK = 100_000
+MAX_DEPTH = 10
+# Spark's trees hold a four-byte bin for every slot of every row, however sparse the rows are.
+SLOTS_PER_TASK = 20_000_000
 FEWEST_TASKS = 8
 
 
@@ -41,26 +39,14 @@ def fit_forest(train: DataFrame) -> PipelineModel | None:
     )
     if not classes.has_both:
         return None
-    min_leaf_rows = math.ceil(classes.total * MIN_LEAF_SHARE)
-    # No tree can split on a category with fewer rows than a leaf. Spark would still hold each such slot
-    # in memory for every row, and most parties are that small, so they are kept from the forest.
-    slot_rows = [classes.total] * len(scales) + list(categories.values())
-    usable = [slot for slot, rows in enumerate(slot_rows) if rows >= min_leaf_rows]
     stages = encoding_stages([_without_noise(scale) for scale in scales], list(categories))
-    stages.append(VectorSlicer(inputCol="encoded", outputCol="features", indices=usable))
-
-    tasks = max(FEWEST_TASKS, math.ceil(classes.total / ROWS_PER_TASK))
+    tasks = max(FEWEST_TASKS, math.ceil(classes.total * (len(scales) + len(categories)) / SLOTS_PER_TASK))
     laid_out = train.repartition(tasks, *GOLD_IDS).sortWithinPartitions(*GOLD_IDS)
     weight = (F.rint(classes.weight() * 4096) / 4096).alias("weight")
     classifier = RandomForestClassifier(
-        labelCol="won",
-        weightCol="weight",
-        numTrees=TREES,
-        maxDepth=MAX_DEPTH,
-        minInstancesPerNode=min_leaf_rows,
-        seed=SEED,
+        featuresCol="encoded", labelCol="won", weightCol="weight", numTrees=TREES, maxDepth=MAX_DEPTH, seed=SEED
     )
-    with cached(PipelineModel(stages).transform(laid_out).select("features", "won", weight)) as rows:
+    with cached(PipelineModel(stages).transform(laid_out).select("encoded", "won", weight)) as rows:
         return PipelineModel([*stages, classifier.fit(rows)])
 
 
@@ -71,9 +57,8 @@ def with_win_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def importances(model: PipelineModel) -> dict[str, float]:
     """Each encoded input's share of the forest's decrease in Gini impurity."""
-    *encoding, slicer, forest = model.stages
-    shares = dict(zip(slicer.getIndices(), forest.featureImportances.toArray().tolist(), strict=True))
-    return {name: shares.get(slot, 0.0) for slot, name in enumerate(slot_names(encoding))}
+    *encoding, forest = model.stages
+    return dict(zip(slot_names(encoding), forest.featureImportances.toArray().tolist(), strict=True))
 
 
 def top_importances(spark: SparkSession, model: PipelineModel | None, top: int) -> DataFrame:

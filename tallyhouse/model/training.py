@@ -17,7 +17,7 @@ from tallyhouse.model.split import with_split
 from tallyhouse.model.store import load_model, publish_model, save_model
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.operators.groups import with_group_totals
-from tallyhouse.schemas import GOLD_CANDIDATES, GOLD_IDS, SEAT_KEY, TableSpec, only
+from tallyhouse.schemas import GOLD_CANDIDATES, GOLD_IDS, PROFILE_FIELDS, SEAT_KEY, TableSpec, only
 from tallyhouse.session import materialize, side_by_side
 from tallyhouse.warehouse import Warehouse
 
@@ -64,12 +64,12 @@ def _log_training(features: DataFrame, scores: DataFrame) -> None:
 
 
 def train_and_save(warehouse: Warehouse) -> DataFrame:
-    """Train on the stored gold table, store the holdout's scores and return them.
+    """Train on the stored gold table, which is read once, store the holdout's scores and return them.
 
     The model replaces the older one only after its saved copy has reproduced those scores. If the
     training rows lack a class, nothing is saved and there are no scores.
     """
-    split = with_split(warehouse.read(GOLD_CANDIDATES))
+    split = with_split(materialize(warehouse.read(GOLD_CANDIDATES).select(*GOLD_IDS, "won", *PROFILE_FIELDS)))
     model = fit_forest(split.where("split = 'train'"))
     if model is None:
         log.warning("No model was trained: the training rows need both winners and losers")

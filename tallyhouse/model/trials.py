@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.lakehouse import LOADED_INPUTS, Lakehouse
-from tallyhouse.model.store import has_model, require_model
+from tallyhouse.model.store import has_model
 from tallyhouse.model.training import train_and_save
 from tallyhouse.schemas import GOLD_CANDIDATES
 from tallyhouse.session import shared_folder
@@ -26,10 +26,8 @@ def train_on_gold(lake: Lakehouse) -> DataFrame:
 
 
 def warehouse_with_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
-    """The given warehouse, which must have a saved model. A trial run trains one unless an earlier one has."""
+    """The given warehouse, with or without a saved model. A trial run trains one unless an earlier one has."""
     lake = model_lakehouse(spark, data_dir, warehouse_dir)
-    if not lake.is_trial:
-        require_model(lake.warehouse)
-    elif not has_model(lake.warehouse):
+    if lake.is_trial and not has_model(lake.warehouse):
         train_on_gold(lake)
     return lake.warehouse

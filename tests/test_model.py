@@ -122,12 +122,22 @@ def test_the_same_rows_give_the_same_model_which_ignores_empty_columns(spark):
     assert max(shares, key=shares.get) == "total_assets" and shares["electors"] == 0
 
 
+def test_the_forest_gets_every_category_however_rare(spark):
+    rare = F.col("id") < 4
+    gold = made_up_gold(spark, 6000, party=F.when(rare, "Rare").otherwise("X"), won=rare.cast("int"))
+    model = forest.fit_forest(gold)
+    assert model.stages[-1].numFeatures == len(forest.importances(model)) == 5
+    assert forest.importances(model)["party_Rare"] > 0
+
+
 def test_without_both_classes_there_is_no_model(spark, data_dir, warehouse):
     losers = made_up_gold(spark, 50, won=F.lit(0))
     warehouse.table(GOLD_CANDIDATES).replace(losers)
     holdout = training.train_and_save(warehouse)
     for rows in (holdout, training.evaluation_report(holdout), training.backtest(losers), training.odds_ratios(losers)):
         assert rows.isEmpty()
+    for report in (jobs.model_feature_importance, jobs.model_evaluation_report, jobs.model_calibration):
+        assert report(spark, data_dir, warehouse.root).isEmpty()
     with pytest.raises(ModelMissingError, match="run train_win_model first"):
         jobs.score_candidate_profiles(spark, data_dir, warehouse.root)
 
