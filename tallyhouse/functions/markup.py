@@ -1,21 +1,20 @@
 """Elements, attributes and text of HTML, for flat lists and tables. Tag case and attribute quoting don't matter.
 
-Pages are cut up in the JVM. Python only decodes the character entities in the resulting pieces, for which
-Spark has no function.
+Pages are cut up and their texts trimmed in the JVM. Spark has no function for character entities, so the runs
+of text that hold an ampersand, and only those, go to Python.
 """
 
 import html
-import re
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import WHITE_SPACE, replaced
+from tallyhouse.functions.text import replaced, trimmed
 
 _QUOTED_VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+')"""
 _TAG_END = rf"(?:[^>=]++|{_QUOTED_VALUE}|=)*+>"
-_ANY_TAG = re.compile(rf"<[a-zA-Z/!?]{_TAG_END}")
+_ANY_TAG = rf"<[a-zA-Z/!?]{_TAG_END}"
 _HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)"
 _ATTRIBUTE_VALUE = r"""\s*=\s*["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
 
@@ -37,16 +36,29 @@ def attribute(element: Column, name: str) -> Column:
     return replaced(F.regexp_extract(element, up_to_name + _ATTRIBUTE_VALUE, 1), "<", "&lt;")
 
 
+def _unescaped(runs: Column) -> Column:
+    """Arrays of arrays of texts, with their entities decoded."""
+
+    # The function is local so that it travels by value, and executors needn't have the package installed.
+    @F.arrow_udf("array<array<string>>")
+    def unescape(batch: pa.Array) -> pa.Array:
+        distinct = batch.values.values.dictionary_encode()
+        decoded = pa.array(map(html.unescape, distinct.dictionary.to_pylist()), pa.string()).take(distinct.indices)
+        return pa.ListArray.from_arrays(batch.offsets, pa.ListArray.from_arrays(batch.values.offsets, decoded))
+
+    # The flag keeps the optimizer from copying the call into every filter on its result.
+    return unescape.asNondeterministic()(runs)
+
+
 def texts(fragments: Column | str) -> Column:
     """The text of each fragment in an array: its runs between tags, decoded, trimmed and joined."""
 
-    # Both functions are local so that they travel by value, and executors needn't have the package installed.
-    def text_of(fragment: str) -> str:
-        return "".join(html.unescape(run).strip(WHITE_SPACE) for run in _ANY_TAG.split(fragment) if run)
+    def runs_with_entities(fragment: Column) -> Column:
+        runs = F.transform(F.split(fragment, _ANY_TAG), lambda run: F.when(run.contains("&"), run))
+        return F.when(fragment.contains("&"), runs).otherwise(F.array())
 
-    @F.arrow_udf("array<string>")
-    def fragment_texts(batch: pa.Array) -> pa.Array:
-        return pa.array([[text_of(fragment) for fragment in row] for row in batch.to_pylist()], batch.type)
+    def text_of(fragment: Column, decoded: Column) -> Column:
+        runs = F.zip_with(decoded, F.split(fragment, _ANY_TAG), lambda new, old: trimmed(F.coalesce(new, old)))
+        return F.array_join(runs, "")
 
-    # The flag keeps the optimizer from copying the call into every filter on its result.
-    return fragment_texts.asNondeterministic()(fragments)
+    return F.zip_with(fragments, _unescaped(F.transform(fragments, runs_with_entities)), text_of)

@@ -69,8 +69,9 @@ def candidate_table_rows(pages: DataFrame, layout: Layout | None = None) -> Data
         tables.select("page_id", "table_no", "headers", *layout, F.posexplode("lines").alias("row_no", "line"))
         .where("row_no > 0")
         .repartition("page_id", "table_no", F.floor(F.col("row_no") / ROWS_PER_BLOCK))
-        .withColumn("cells", texts(elements("line", "td")))
+        # As a generator's output, the line isn't cut up again for each use of its cells.
+        .withColumn("cells", F.explode(F.array(elements("line", "td"))))
         .where(F.size("cells") >= F.size("headers"))
-        .withColumn("cells", F.slice("cells", 1, F.size("headers")))
+        .withColumn("cells", texts(F.slice("cells", 1, F.size("headers"))))
         .select("page_id", "table_no", "row_no", "headers", "cells", *layout)
     )

@@ -16,11 +16,14 @@ def _page_sizes(responses: DataFrame) -> DataFrame:
     """For the last response to each page: whether it is ``good``, the records it ``held``, and the
     number ``announced`` for the whole pull, which only page 0 tells."""
     # The parser stops after the first value; the wrapping makes it notice anything that follows the body.
-    wrapped = F.concat(F.lit('{"page":'), "body", F.lit(',"intact":true}'))
-    shape = "page struct<total: variant, records: array<string>>, intact boolean, broken string"
+    # The seal depends on the body, so that the body can't close the wrapper itself.
+    seal = F.xxhash64("body")
+    wrapped = F.concat(F.lit('{"page":'), "body", F.lit(',"seal":'), seal, F.lit("}"))
+    shape = "page struct<total: variant, records: array<string>>, seal bigint, broken string"
     # As a generator's output, the body isn't parsed again for each field that is used.
     parsed = responses.select("*", F.inline(F.array(F.from_json(wrapped, shape, _STRICT))))
-    usable = F.expr("page_no >= 0 AND status = 200 AND intact AND broken IS NULL AND page.records IS NOT NULL")
+    intact = (F.col("seal") == seal) & (F.size(F.json_object_keys(wrapped)) == 2)
+    usable = F.expr("page_no >= 0 AND status = 200 AND broken IS NULL AND page.records IS NOT NULL") & intact
     held = F.when(usable, F.size("page.records")).otherwise(0).cast("bigint")
     total = F.when(F.schema_of_variant("page.total") == "BIGINT", F.col("page.total").try_cast("bigint"))
     sizes = parsed.select(

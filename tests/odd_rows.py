@@ -140,6 +140,9 @@ _PULLS = [
     {0: "[" + _body(1) + "]"},
     {0: "{'records': [{}]}"},
     {0: None},
+    {0: _body(1, total=1) + ',"x":1'},
+    {0: _body(1, total=1) + ',"page":' + _body(1, total=1)},
+    {0: _body(1, total=1) + ',"seal":1}'},
 ]
 RESPONSES = [
     {"pull_id": FIRST_ID + pull, "dataset": "voter_turnout", "resource_id": "r", "page_no": n, "status": 200, "body": b}
