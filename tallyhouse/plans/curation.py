@@ -6,6 +6,7 @@ Every task's outcome is stored when it ends, so that another process can take up
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +23,20 @@ from tallyhouse.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 TASK_LOG = TableSpec(
-    "ops.curation_tasks", {"run": "int", "attempt": "int", "task": "string", "status": "string", "row_count": "bigint"}
+    "ops.curation_tasks",
+    {
+        "run": "int",
+        "attempt": "int",
+        "task": "string",
+        "status": "string",
+        "row_count": "bigint",
+        "ended_at": "timestamp",
+    },
 )
 VALIDATE = "validate_election_results"
 VERIFY = "verify_silver_counts"
+LAST_ATTEMPT = 2
+DONE = ("success", "kept")
 
 # A task tells whether it succeeded, and the number of rows that it checked or wrote.
 Task = Callable[[], tuple[bool, int]]
@@ -40,23 +51,29 @@ class Curation:
 
 
 def _tasks_of(warehouse: Warehouse, run: int) -> DataFrame:
-    return warehouse.read(TASK_LOG).where(F.col("run") == run).drop("run")
+    return warehouse.read(TASK_LOG).where(F.col("run") == run).drop("run", "ended_at")
 
 
 @dataclass
 class _Attempt:
-    """One pass over the tasks. Those ``finished`` in an earlier attempt, with their counts, are kept."""
+    """One pass over the tasks. Those ``finished`` in an earlier attempt, with their counts, are kept.
+
+    If the attempt itself was interrupted, the tasks that had ``ended`` in it stand with their status.
+    """
 
     lake: Lakehouse
     run: int
     number: int
     finished: dict[str, int] = field(default_factory=dict)
+    ended: dict[str, str] = field(default_factory=dict)
 
     def _step(self, name: str, task: Task, allowed: bool = True) -> bool:
         """Run a task unless it is kept or blocked, store its outcome, and tell whether it is done.
 
         A task that ends in an error twice has failed without a row count.
         """
+        if name in self.ended:
+            return self.ended[name] in DONE
         if name in self.finished:
             status, row_count = "kept", self.finished[name]
         elif not allowed:
@@ -65,9 +82,9 @@ class _Attempt:
             succeeded, row_count = with_retry(name, task) or (False, None)
             status = "success" if succeeded else "failed"
         log.info("Curation run %d, attempt %d: %s %s", self.run, self.number, name, status)
-        entry = [(self.run, self.number, name, status, row_count)]
+        entry = [(self.run, self.number, name, status, row_count, datetime.now(UTC))]
         self.lake.warehouse.table(TASK_LOG).append(small_frame(self.lake.spark, entry, TASK_LOG.columns))
-        return status in ("success", "kept")
+        return status in DONE
 
     def _transform(self, name: str, spec: TableSpec) -> bool:
         return self._step(name, lambda: (True, self.lake.promote(spec)[0].silver_rows))
@@ -116,7 +133,7 @@ def resume_curation(lake: Lakehouse) -> Curation:
     """Take up the last run without redoing its finished tasks; if there is none, one is started first.
 
     If it stopped at the gate, the offending rows are quarantined and the rest is validated again.
-    A run whose tables were all written is left as it is.
+    A run whose tables were all written, or whose second attempt has ended, is left as it is.
     """
     warehouse = lake.warehouse
     if not lake.is_stored(TASK_LOG):
@@ -126,7 +143,8 @@ def resume_curation(lake: Lakehouse) -> Curation:
     history = _tasks_of(warehouse, run).collect()
     finished = {row.task: row.row_count for row in history if row.status == "success"}
     refused = {row.task for row in history if row.status == "failed" and row.row_count is not None}
-    if VERIFY in finished or VERIFY in refused:
+    ended = {row.task: row.status for row in history if row.attempt == LAST_ATTEMPT}
+    if VERIFY in {*finished, *refused, *ended}:
         return Curation(VERIFY in finished, _tasks_of(warehouse, run))
 
     results = lake.bronze(BRONZE_RESULTS, as_stored=True)
@@ -135,4 +153,4 @@ def resume_curation(lake: Lakehouse) -> Curation:
             quarantine(warehouse, lake.bronze(BRONZE_RESULTS))
         never_delivered = set(BRONZE_RESULTS.columns) - set(results.columns)
         results = warehouse.read(ACCEPTED_RESULTS).drop(*never_delivered)
-    return _Attempt(lake, run, max(row.attempt for row in history) + 1, finished).curate(results)
+    return _Attempt(lake, run, LAST_ATTEMPT, finished, ended).curate(results)

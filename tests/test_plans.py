@@ -7,7 +7,7 @@ import pytest
 from tallyhouse.crosscheck import duckdb_sql
 from tallyhouse.curate import silver
 from tallyhouse.errors import JobFailedError
-from tallyhouse.plans import ingestion, jobs
+from tallyhouse.plans import curation, ingestion, jobs
 from tallyhouse.schemas import BRONZE, FILE_PLACE, GOLD_CANDIDATES, PAGE_PLACE, SILVER_CENSUS, SILVER_RESULTS
 from tests.plain_loads import PlainLoads
 from tests.support import assert_same_rows, candidate, read_input, records, run_duckdb, tuples, write_inputs
@@ -69,6 +69,21 @@ def test_a_restart_can_fail_validation_again(spark, tmp_path):
     assert tasks["transform_election_results"] == tasks["verify_silver_counts"] == ("skipped", None)
 
 
+def test_an_interrupted_restart_goes_on_and_there_is_no_third_attempt(spark, tmp_path, warehouse, monkeypatch):
+    data, step = small_inputs(tmp_path, GOOD_RESULTS[:1]), curation._Attempt._step
+
+    def stop_before_the_end(attempt, name, *arguments, **options):
+        if (attempt.number, name) == (2, curation.VERIFY):
+            break_down()
+        return step(attempt, name, *arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(curation._Attempt, "_step", stop_before_the_end)
+        jobs.curation_restart(spark, data, warehouse.root)
+    for _ in range(2):
+        assert tuples(jobs.curation_restart(spark, data, warehouse.root), "attempt") == [(1,)] * 5 + [(2,)] * 5
+
+
 def test_a_restart_repeats_a_task_that_broke_down(spark, tmp_path, warehouse, monkeypatch):
     data = small_inputs(tmp_path, GOOD_RESULTS)
     with monkeypatch.context() as patch:
