@@ -1,16 +1,33 @@
-"""Repairs: corrected results merged into silver, and census codes that were filed as names."""
+"""Repairs: corrected results carried through the layers, and census codes that were filed as names."""
 
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.curate.silver import silver_results
+from tallyhouse.curate import gold
+from tallyhouse.curate.silver import one_delivery_each, silver_results
 from tallyhouse.functions.columns import all_of, named
-from tallyhouse.operators.joins import Aliases, join_null_safe, join_skewed
-from tallyhouse.operators.merge import upsert
-from tallyhouse.schemas import CANDIDATE_KEY, SILVER_RESULTS, without
-from tallyhouse.session import materialize
+from tallyhouse.ingest.results import load_result_files
+from tallyhouse.lakehouse import Lakehouse
+from tallyhouse.operators.groups import keep_last
+from tallyhouse.operators.joins import join_null_safe, join_skewed
+from tallyhouse.operators.merge import Footprint, replace_groups, upsert
+from tallyhouse.schemas import (
+    BRONZE_RESULTS,
+    CANDIDATE_KEY,
+    FILING_KEY,
+    GOLD,
+    GOLD_CANDIDATES,
+    GOLD_STATES,
+    SILVER,
+    SILVER_AFFIDAVITS,
+    SILVER_RESULTS,
+    TableSpec,
+    without,
+)
+from tallyhouse.session import materialize, side_by_side
+from tallyhouse.sources.landing import choose_files
 from tallyhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,24 +37,66 @@ _CODE = r"\A[0-9]+(\.0)?\z"
 _PLACES = ("state", "district")
 
 
-def latest_corrections(delivered: DataFrame, parties: Aliases) -> DataFrame:
-    """The last delivered row of each candidate, cleaned. Having bypassed bronze, they have no ``result_id``."""
-    latest_first = delivered.withColumn("result_id", -F.col("arrival"))
-    return silver_results(latest_first, parties).withColumn("result_id", F.lit(None).cast("bigint"))
+def take_in_corrections(lake: Lakehouse, file_name: str | None, *needed: TableSpec) -> DataFrame:
+    """Append the delivered results to bronze, once, and return each candidate's last row, cleaned, with its id there.
+
+    The silver tables that are ``needed`` must be stored beforehand, so that they don't hold the deliveries yet.
+    """
+    lake.require(*needed)
+    lake.adopt_loaded_rows(BRONZE_RESULTS)
+    files = choose_files(lake.landed_files, "results", file_name)
+    load_result_files(lake.warehouse, files, lake.inputs.headers["results"])
+    delivered = join_skewed(lake.bronze(BRONZE_RESULTS), files.select("file_id"), ["file_id"], ["row_no"], "inner")
+    return materialize(silver_results(one_delivery_each(delivered, "results", keep_last), lake.inputs.parties))
 
 
 def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
-    """Let each correction replace its candidate's silver row, or add it; years without changes stay put.
+    """Let each correction replace its candidate's silver row, which keeps its ``result_id``, or add it.
 
     Returns the table as stored afterwards, each row with its action: inserted, updated or unchanged.
     """
     table = warehouse.table(SILVER_RESULTS)
     differs = ~all_of(F.equal_null(column, f"stored.{column}") for column in DATA_COLUMNS)
-    actions = upsert(table, corrections, CANDIDATE_KEY, replaces=differs)
+    actions = upsert(table, corrections, CANDIDATE_KEY, replaces=differs, keeping=["result_id"])
     merged = join_null_safe(table.read(), actions, CANDIDATE_KEY, "left")
     return merged.select(*DATA_COLUMNS, "action").fillna({"action": "unchanged"})
 
 
+def _update_gold(lake: Lakehouse, corrections: DataFrame) -> None:
+    """Join the named candidates again. Unchanged ones are among them, so a rerun completes a run that stopped."""
+    named_in = Footprint.of(corrections, FILING_KEY, partition_by="year").matches
+    results, affidavits = (named_in(lake.warehouse.read(spec)) for spec in (SILVER_RESULTS, SILVER_AFFIDAVITS))
+
+    def update_candidates() -> None:
+        matches = gold.filings(results, affidavits, how="inner")
+        rows = gold.candidate_features(matches, gold.seat_districts(lake.census))
+        replace_groups(lake.warehouse.table(GOLD_CANDIDATES), rows, FILING_KEY)
+
+    def update_states() -> None:
+        rows = gold.state_features(gold.candidacies(results, affidavits), lake.census)
+        replace_groups(lake.warehouse.table(GOLD_STATES), rows, CANDIDATE_KEY)
+
+    side_by_side(lake.spark, update_candidates, update_states)
+
+
+def propagate_corrections(lake: Lakehouse, file_name: str | None = None) -> DataFrame:
+    """Carry the delivered results through bronze and silver into both gold tables.
+
+    Returns the candidate features as stored afterwards, each with its ``change``: inserted, updated or unchanged.
+    """
+    corrections = take_in_corrections(lake, file_name, *SILVER)
+    lake.rebuild_gold(*(spec for spec in GOLD if not lake.is_stored(spec)))
+    identity = ["affidavit_id", "state_name", "census_id"]
+    # No write removes a file, so this still reads the earlier rows afterwards.
+    before = lake.warehouse.read(GOLD_CANDIDATES).select(*identity, F.struct("*").alias("before"))
+    merge_corrections(lake.warehouse, corrections)
+    _update_gold(lake, corrections)
+    same = all_of(F.equal_null(column, f"before.{column}") for column in GOLD_CANDIDATES.columns)
+    change = F.when(F.isnull("before"), "inserted").when(same, "unchanged").otherwise("updated")
+    compared = join_null_safe(lake.warehouse.read(GOLD_CANDIDATES), before, identity, "left")
+    return compared.select(*GOLD_CANDIDATES.columns, change.alias("change"))
+
+
 def repair_census_codes(census: DataFrame) -> DataFrame:
     """Move numeric codes out of the name columns, in files where all names are codes and no code is given."""
     verdicts, repairs = {}, {}

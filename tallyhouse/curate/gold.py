@@ -1,8 +1,8 @@
 """The gold layer: two feature tables, and the affidavits with their election outcomes.
 
 Silver holds each candidate once, so results and affidavits meet on keys that are never hot. The census
-grows with the results, so no join forces a broadcast of it: Spark decides from the actual size, and
-splits the partitions of a hot seat when it shuffles.
+grows with the results, so it is broadcast only while its measured size is small; beyond that, the rows of
+a hot seat or state are salted.
 """
 
 import logging
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.labels import won
 from tallyhouse.functions.numbers import percentage
-from tallyhouse.operators.frames import conform
-from tallyhouse.operators.joins import join_skewed
+from tallyhouse.operators.frames import collect_at_most, conform
+from tallyhouse.operators.joins import Measured, join_skewed, measured
 from tallyhouse.schemas import (
     CANDIDATE_KEY,
     CENSUS_RATES,
@@ -30,6 +30,8 @@ from tallyhouse.schemas import (
 
 log = logging.getLogger(__name__)
 
+MAX_YEARS = 100_000
+
 # What a candidate without an affidavit is taken to have declared.
 UNDECLARED = {
     "criminal_cases": 0,
@@ -42,11 +44,12 @@ UNDECLARED = {
 
 def in_filed_years(results: DataFrame, affidavits: DataFrame) -> DataFrame:
     """The results of the years that have affidavits. The many earlier ones are dropped at the scan."""
-    return results.where(F.array_contains(affidavits.agg(F.collect_set("year")).scalar(), F.col("year")))
+    years = collect_at_most(affidavits.select("year").distinct(), MAX_YEARS, "election years")
+    return results.where(F.col("year").isin(sorted(year for (year,) in years if year is not None)))
 
 
-def filings(results: DataFrame, affidavits: DataFrame, same_state: bool = False) -> DataFrame:
-    """Every affidavit with each matching result, or once with nulls; the state is always the result's.
+def filings(results: DataFrame, affidavits: DataFrame, same_state: bool = False, how: str = "left") -> DataFrame:
+    """Every affidavit with each matching result, or in a left join once with nulls; the state is the result's.
 
     They meet without the state, so namesakes in like-named seats give a row each. With ``same_state``, an
     affidavit that names a state meets only results of that state.
@@ -57,7 +60,7 @@ def filings(results: DataFrame, affidavits: DataFrame, same_state: bool = False)
     if same_state:
         conditions.append(F.isnull("filed_state") | (F.col("filed_state") == F.col("state_name")))
     filed = affidavits.withColumnRenamed("state_name", "filed_state")
-    return filed.join(results, conditions, "left").withColumn("won", won(F.col("position")))
+    return filed.join(results, conditions, how).withColumn("won", won(F.col("position")))
 
 
 def affidavit_outcomes(filings: DataFrame) -> DataFrame:
@@ -66,11 +69,16 @@ def affidavit_outcomes(filings: DataFrame) -> DataFrame:
     return filings.selectExpr("affidavit_id", "result_id", *declared, "position", "votes", "vote_share", "won")
 
 
-def candidate_features(filings: DataFrame, census: DataFrame) -> DataFrame:
-    """One row per affidavit, matching result and census district named like the seat, if there is one."""
-    matched = filings.where(F.isnotnull("result_id")).withColumnRenamed("n_cand", "total_candidates")
-    districts = census.withColumnRenamed("district_name", "constituency_name")
-    return matched.join(districts, SEAT_KEY, "left").selectExpr(*GOLD_CANDIDATES.columns)
+def seat_districts(census: DataFrame) -> Measured:
+    """The census districts under the key of the seats that are named like them."""
+    districts = census.withColumnRenamed("district_name", "constituency_name").dropna(subset=SEAT_KEY)
+    return measured(districts.select(*(name for name in districts.columns if name in GOLD_CANDIDATES.columns)))
+
+
+def candidate_features(matches: DataFrame, districts: Measured) -> DataFrame:
+    """One row per row of the inner ``filings`` and census district named like its seat, if there is one."""
+    placed = join_skewed(matches, districts, SEAT_KEY, spread_by=["affidavit_id", "result_id"])
+    return placed.withColumnRenamed("n_cand", "total_candidates").selectExpr(*GOLD_CANDIDATES.columns)
 
 
 def candidacies(results: DataFrame, affidavits: DataFrame, year: int | None = None) -> DataFrame:

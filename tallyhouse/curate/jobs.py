@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.curate import corrections, gold, spellings
-from tallyhouse.ingest.results import delivered_results
+from tallyhouse.curate import corrections, gold, lineage, spellings
 from tallyhouse.lakehouse import Lakehouse
 from tallyhouse.schemas import (
     BRONZE_AFFIDAVITS,
@@ -16,7 +15,6 @@ from tallyhouse.schemas import (
     SILVER_CENSUS,
     SILVER_RESULTS,
 )
-from tallyhouse.session import materialize, side_by_side
 
 
 def silver_election_results(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -43,15 +41,22 @@ def silver_affidavits(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 def upsert_result_corrections(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, file_name: str | None = None
 ) -> DataFrame:
-    """Merge the delivered results into the silver table; returns the table with each row's action."""
+    """Merge the delivered results, by way of bronze, into the silver table; returns it with each row's action."""
     lake = Lakehouse(spark, data_dir, warehouse_dir)
+    incoming = corrections.take_in_corrections(lake, file_name, SILVER_RESULTS)
+    return corrections.merge_corrections(lake.warehouse, incoming)
 
-    def read_corrections() -> DataFrame:
-        delivered = delivered_results(lake.landed_files, lake.inputs.headers["results"], file_name)
-        return materialize(corrections.latest_corrections(delivered, lake.inputs.parties))
 
-    incoming, _ = side_by_side(spark, read_corrections, lambda: lake.require(SILVER_RESULTS))
-    return corrections.merge_corrections(lake.warehouse, incoming)
+def propagate_result_corrections(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, file_name: str | None = None
+) -> DataFrame:
+    """Carry the delivered results through bronze and silver into gold; returns gold with each row's change."""
+    return corrections.propagate_corrections(Lakehouse(spark, data_dir, warehouse_dir), file_name)
+
+
+def promotion_lineage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Promote all three datasets and log the time; returns the silver row or the reason for each bronze row."""
+    return lineage.promote_with_lineage(Lakehouse(spark, data_dir, warehouse_dir)).drop("promoted_at")
 
 
 def gold_candidate_features(

@@ -23,6 +23,7 @@ from tallyhouse.schemas import (
     BRONZE_RESULTS,
     CANDIDATE_KEY,
     CENSUS_FIELDS,
+    FILE_PLACE,
     SILVER_AFFIDAVITS,
     SILVER_CENSUS,
     SILVER_RESULTS,
@@ -101,6 +102,12 @@ def silver_census(bronze: DataFrame, states: Aliases) -> DataFrame:
     return states.standardize(named.withColumns(_census_rules()), "state_name").selectExpr(*SILVER_CENSUS.columns)
 
 
+def one_delivery_each(bronze: DataFrame, source: str, keep: Callable) -> DataFrame:
+    """Of delivered bronze rows, each candidate's first or last by file and record, whatever their load order."""
+    placed = bronze.select(*CANDIDATE_KEY, F.struct(*FILE_PLACE).alias("place"), F.struct("*").alias("raw"))
+    return keep(with_name_keys(placed, source), CANDIDATE_KEY, "place").select("raw.*")
+
+
 TRANSFORMS = {
     SILVER_RESULTS.name: silver_results,
     SILVER_AFFIDAVITS.name: silver_affidavits,

@@ -1,6 +1,8 @@
 """Looking at paths on whatever file system the session can reach."""
 
 import re
+from collections.abc import Iterator
+from contextlib import closing
 from pathlib import PurePosixPath
 from typing import NamedTuple
 
@@ -23,6 +25,44 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[PurePosixPath]:
     return [PurePosixPath(status.getPath().toString()) for status in file_system.globStatus(path) or []]
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _on_file_system(spark, location)
+    return file_system.exists(path)
+
+
+def walk(spark: SparkSession, location: str) -> Iterator[tuple[str, int]]:
+    """The path and the millisecond of the last change of a file, or of each file below a folder.
+
+    Like Spark's readers, this passes over what is hidden by a name that starts with a dot or an underscore.
+    """
+    file_system, path = _on_file_system(spark, location)
+    if not file_system.exists(path):
+        raise FileNotFoundError(f"There is no file or folder {location}")
+    folders = [path]
+    while folders:
+        for status in file_system.listStatus(folders.pop()):
+            found = status.getPath()
+            if re.match(r"\.|_[^=]*$", found.getName()):
+                continue
+            if status.isDirectory():
+                folders.append(found)
+            else:
+                yield found.toString(), status.getModificationTime()
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Put a short text in a new file."""
+    file_system, path = _on_file_system(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    file_system, path = _on_file_system(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 class Contents(NamedTuple):
     changed_at: int
     files: int

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.frames import cached
 from tallyhouse.operators.merge import not_yet_in
 from tallyhouse.schemas import FILE_PLACE, TableSpec
-from tallyhouse.sources.csv_files import all_records, file_blocks
+from tallyhouse.sources.csv_files import all_records
 from tallyhouse.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -57,13 +57,13 @@ def append_arrivals(table: Table, rows: DataFrame) -> LoadReport:
 
 
 @contextmanager
-def screened_blocks(warehouse: Warehouse, files: DataFrame, kind: str) -> Iterator[DataFrame]:
+def screened(warehouse: Warehouse, blocks: DataFrame, kind: str) -> Iterator[DataFrame]:
     """The blocks of some CSV files, once their records with more fields than headers are in quarantine.
 
     Those are stored first, because a file whose rows have been appended is never looked at again.
     """
     quarantine = warehouse.table(OVERLONG_RECORDS)
-    with cached(file_blocks(files)) as blocks:
+    with cached(blocks):
         overlong = all_records(blocks).where("overlong").withColumn("kind", F.lit(kind))
         quarantine.append(not_yet_in(overlong, quarantine, ["file_id"]))
         yield blocks

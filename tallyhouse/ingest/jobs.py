@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import JobFailedError
-from tallyhouse.ingest import affidavits, audits, census, opendata, results, workbooks
+from tallyhouse.ingest import affidavits, audits, census, folders, opendata, results, workbooks
 from tallyhouse.lakehouse import Lakehouse
 from tallyhouse.schemas import (
     AFFIDAVIT_FIELDS,
@@ -25,8 +25,12 @@ from tallyhouse.sources.inputs import Inputs
 def land_files(spark: SparkSession, data_dir: str, warehouse_dir: str, *, folder: str) -> DataFrame:
     """Take a folder's new and changed files into the warehouse, where the loads then find them."""
     lake = Lakehouse(spark, data_dir, warehouse_dir)
-    (highest_id,) = lake.landed_files.agg(F.max("file_id")).first()
-    return landing.land_folder(lake.warehouse, folder, highest_id or 0)
+    return landing.land_folder(lake.warehouse, folder, lake.highest_file_id())
+
+
+def ingest_path(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, path: str) -> DataFrame:
+    """Load CSV deliveries of any size straight from a file or folder; returns an account of every file."""
+    return folders.load_path(Lakehouse(spark, data_dir, warehouse_dir), path)
 
 
 def ingest_election_files(
@@ -92,6 +96,18 @@ def ingest_workbooks(
     return workbooks.load_workbooks(lake.warehouse, lake.landed_files, lake.inputs.headers, file_name, kind)
 
 
+def ingest_excel_workbooks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the table of delivered workbooks, each by the kind that its name tells; returns an account of every file."""
+    lake = Lakehouse(spark, data_dir, warehouse_dir).ready_to_load(BRONZE_CENSUS, BRONZE_AFFIDAVITS)
+    delivered = lake.inputs.read("landed_workbooks")
+    # They are numbered apart from the other landed files, so bronze knows them by the complement of their id.
+    other_id = {"file_id": F.bitwise_not("file_id")}
+    outcomes = workbooks.load_workbooks(lake.warehouse, delivered.withColumns(other_id), lake.inputs.headers)
+    loaded = outcomes.join(folders.loaded_per_file(lake.warehouse), "file_id", "left").withColumns(other_id)
+    listed = delivered.select("file_id", "file_name").join(loaded.drop("file_name"), "file_id", "left")
+    return listed.fillna(0, ["sheet_rows", "loaded_rows"])
+
+
 def ingest_opendata_pages(
     spark: SparkSession,
     data_dir: str,
@@ -142,7 +158,7 @@ def landed_file_catalog(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def landed_csv_cells(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The numbered records of all recognised CSV deliveries, every cell as text."""
     files = landing.with_kind(Lakehouse(spark, data_dir, warehouse_dir).landed_files)
-    blocks = csv_files.dealt_out(csv_files.file_blocks(files.where(F.isnotnull("kind"))))
+    blocks = csv_files.file_blocks(files.where(F.isnotnull("kind")))
     return csv_files.all_records(blocks).select(*FILE_PLACE, "cells", "overlong")
 
 

@@ -4,10 +4,12 @@ from collections.abc import Callable
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.curate import gold, silver
 from tallyhouse.errors import JobFailedError
 from tallyhouse.functions.names import with_display_names
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import Aliases
 from tallyhouse.schemas import (
     BRONZE_AFFIDAVITS,
@@ -69,7 +71,7 @@ class Lakehouse:
             raise JobFailedError(f"{self.warehouse.root} lacks {names}; build these tables first")
         self.promote(*(spec for spec in missing if spec in SILVER))
         if GOLD_CANDIDATES in missing:
-            self.warehouse.table(GOLD_CANDIDATES).replace(self.derive_features())
+            self.rebuild_gold(GOLD_CANDIDATES)
 
     def for_reuse(self, spec: TableSpec, selection: DataFrame) -> DataFrame:
         """Make a selection from a table cheap to read again: unless the table is stored, it is computed once."""
@@ -77,12 +79,28 @@ class Lakehouse:
 
     # Deliveries and bronze
 
-    @property
+    @cached_property
     def landed_files(self) -> DataFrame:
-        """The warehouse's own landing table, or that of the data folder as long as it has none."""
-        if self.is_stored(LANDED_FILES) or not self.inputs.has("landed_files"):
-            return self.warehouse.read(LANDED_FILES)
-        return self.inputs.read("landed_files")
+        """The deliveries in the data folder together with those that the warehouse has taken in itself."""
+        if self.inputs.has("landed_files") and not self.is_stored(LANDED_FILES):
+            return self.inputs.read("landed_files")
+        listed = self.warehouse.read(LANDED_FILES).drop("path")
+        own = listed.where("content IS NOT NULL")
+        if not self.inputs.has("landed_files"):
+            return own
+        given = self.inputs.read("landed_files")
+        if clash := given.select("file_id").join(listed, "file_id", "left_semi").first():
+            raise JobFailedError(f"The data folder and the warehouse both have a landed file {clash.file_id}")
+        return given.unionByName(own)
+
+    def highest_file_id(self) -> int:
+        given = [self.inputs.read(name) for name in ("landed_files", "landed_workbooks") if self.inputs.has(name)]
+        return union_all([*given, self.warehouse.read(LANDED_FILES)]).agg(F.max("file_id")).first()[0] or 0
+
+    def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
+        """The landed files or a bronze table as a stream of what the data folder has and the warehouse appends."""
+        given = self.inputs.stream(LOADED_INPUTS.get(spec.name, "landed_files"), files_per_batch)
+        return given.unionByName(self.warehouse.table(spec).stream(files_per_batch).select(*given.columns))
 
     def bronze(self, spec: TableSpec, as_stored: bool = False) -> DataFrame:
         """A bronze table; ``as_stored`` leaves out the declared columns that the input files don't have."""
@@ -103,8 +121,7 @@ class Lakehouse:
 
     def _bronze_to_clean(self, spec: TableSpec, as_stored: bool = False) -> tuple[DataFrame, Aliases]:
         """The bronze rows and the aliases that a silver table is made from."""
-        source = BRONZE_OF[spec.name]
-        rows = self._stored_or(source, lambda: self.inputs.read_spread(LOADED_INPUTS[source.name], as_stored))
+        rows = self.bronze(BRONZE_OF[spec.name], as_stored)
         return rows, self.inputs.states if spec is SILVER_CENSUS else self.inputs.parties
 
     def promote(self, *specs: TableSpec) -> list[silver.Promotion]:
@@ -145,15 +162,23 @@ class Lakehouse:
 
     # Gold
 
-    def _joined_and_census(self, join: Callable[[DataFrame, DataFrame], DataFrame]) -> list[DataFrame]:
-        joined = partial(self.over_silver, join, SILVER_RESULTS, SILVER_AFFIDAVITS)
-        return side_by_side(self.spark, joined, lambda: self.census)
+    def _joined(self, join: Callable[..., DataFrame], **options) -> Callable[[], DataFrame]:
+        return partial(self.over_silver, partial(join, **options), SILVER_RESULTS, SILVER_AFFIDAVITS)
 
     def derive_features(self, same_state: bool = False) -> DataFrame:
-        return gold.candidate_features(*self._joined_and_census(partial(gold.filings, same_state=same_state)))
+        matches = self._joined(gold.filings, same_state=same_state, how="inner")
+        return gold.candidate_features(*side_by_side(self.spark, matches, lambda: gold.seat_districts(self.census)))
 
     def derive_state_features(self, year: int | None = None) -> DataFrame:
-        return gold.state_features(*self._joined_and_census(partial(gold.candidacies, year=year)))
+        candidacies = self._joined(gold.candidacies, year=year)
+        return gold.state_features(*side_by_side(self.spark, candidacies, lambda: self.census))
+
+    def rebuild_gold(self, *specs: TableSpec) -> None:
+        def rebuild(spec: TableSpec) -> None:
+            rows = self.derive_features() if spec is GOLD_CANDIDATES else self.derive_state_features()
+            self.warehouse.table(spec).replace(rows)
+
+        side_by_side(self.spark, *(partial(rebuild, spec) for spec in specs))
 
     @cached_property
     def features(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Joins on keys that may be null or hot. Nothing is broadcast before its size has been measured."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,18 @@ def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
     return F.broadcast(rows) if size_bytes <= MAX_BROADCAST_BYTES else rows
 
 
+class Measured(NamedTuple):
+    """Rows that have been computed once, and their size in memory."""
+
+    rows: DataFrame
+    size_bytes: int
+
+
+def measured(rows: DataFrame) -> Measured:
+    kept = materialize(rows)
+    return Measured(kept, kept.agg(total_bytes(kept)).first()[0])
+
+
 def _lanes_of_hot_keys(sizes: DataFrame, keys: Sequence[str], size: Column) -> DataFrame:
     hottest = sizes.where(size > ROWS_PER_LANE).orderBy(size.desc()).limit(MAX_SALTED_KEYS)
     return materialize(hottest.select(*keys, F.least(F.ceil(size / ROWS_PER_LANE), F.lit(MAX_LANES)).alias("_lanes")))
@@ -49,7 +62,7 @@ def _lanes_of_hot_keys(sizes: DataFrame, keys: Sequence[str], size: Column) -> D
 
 def join_skewed(
     rows: DataFrame,
-    details: DataFrame,
+    details: DataFrame | Measured,
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
@@ -61,8 +74,8 @@ def join_skewed(
     the rows of each hot key are salted by the columns ``spread_by``. Finding those keys takes another pass
     over ``rows``, unless the details tell each key's rows in ``size_column``. Null keys are equal.
     """
-    details = materialize(details)
-    if details.agg(total_bytes(details)).first()[0] <= MAX_BROADCAST_BYTES:
+    details, size_bytes = details if isinstance(details, Measured) else measured(details)
+    if size_bytes <= MAX_BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(details), keys, how)
 
     sizes = details if size_column else rows.groupBy(*keys).count()

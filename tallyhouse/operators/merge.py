@@ -1,7 +1,8 @@
 """Changes to stored tables that can safely be made again after a stop.
 
 Keys are compared with nulls being equal. In a partitioned table they include the partition column, so
-that only the partitions which the incoming rows fall into are read or rewritten.
+that only the partitions which the incoming rows fall into are searched. Only the files that hold a changed key
+are rewritten.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.frames import collect_at_most
 from tallyhouse.operators.joins import broadcast_if_small, join_null_safe, total_bytes
 from tallyhouse.session import materialize
-from tallyhouse.warehouse import Table
+from tallyhouse.warehouse import FILE, Table
 
 MAX_PARTITIONS = 100_000
 
@@ -55,46 +56,60 @@ class Footprint:
         """The stored rows with one of the keys."""
         return join_null_safe(stored.where(self.partitions), self.keys, self.keys.columns, "left_semi")
 
-    def neighbours(self, stored: DataFrame) -> DataFrame:
-        """The other stored rows of the partitions."""
-        return join_null_safe(stored.where(self.partitions), self.keys, self.keys.columns, "left_anti")
 
+def _with_files(table: Table) -> DataFrame:
+    return table.read_paths(table.current_paths())
 
-def _rewrite(table: Table, footprint: Footprint, rows: DataFrame) -> None:
-    table.replace_partitions(footprint.neighbours(table.read()).unionByName(rows.select(*table.spec.columns)))
+
+def _rewrite(table: Table, rows: DataFrame, keys: DataFrame, holders: DataFrame) -> None:
+    """Store ``rows`` in place of the stored rows with these ``keys``, which lie in the files that ``holders`` name."""
+    files = [file for (file,) in holders.select(FILE).dropna().distinct().collect()]
+    if not files:
+        table.append(rows)
+        return
+    neighbours = join_null_safe(table.read_paths(files).drop(FILE), keys, keys.columns, "left_anti")
+    table.replace_files(files, neighbours.unionByName(rows.select(*table.spec.columns)))
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str], replaces: Column) -> DataFrame:
+def upsert(
+    table: Table, rows: DataFrame, keys: Sequence[str], replaces: Column, keeping: Sequence[str] = ()
+) -> DataFrame:
     """Merge rows with distinct keys into a table in one write; returns the written keys with their ``action``.
 
     A row with a new key is inserted. Another takes the place of the stored row, as updated, if the
-    condition ``replaces`` holds, which sees that row as the struct ``stored``. As long as nothing is
-    updated, the rows are simply appended. ``rows`` is read several times.
+    condition ``replaces`` holds, which sees that row as the struct ``stored``; the columns ``keeping`` stay
+    as stored. As long as nothing is updated, the rows are simply appended. ``rows`` is read several times.
     """
     if table.is_blank():
         table.replace(rows)
         return rows.select(*keys, F.lit("inserted").alias("action"))
-    holders = Footprint.of(rows, keys, table.spec.partition_by).matches(table.read())
-    paired = join_null_safe(rows, holders.select(*keys, F.struct("*").alias("stored")), keys, "left")
+    holders = Footprint.of(rows, keys, table.spec.partition_by).matches(_with_files(table))
+    paired = join_null_safe(rows, holders.select(*keys, FILE, F.struct("*").alias("stored")), keys, "left")
     action = F.when(F.isnull("stored"), "inserted").when(replaces, "updated")
-    changes = materialize(paired.withColumn("action", action).where(F.isnotnull("action")).drop("stored"))
+    kept = {column: F.coalesce(f"stored.{column}", column) for column in keeping}
+    changes = materialize(paired.withColumns({"action": action, **kept}).where(F.isnotnull("action")).drop("stored"))
     actions = changes.select(*keys, "action")
-    size, updated = actions.agg(total_bytes(actions), F.count_if(F.col("action") == "updated")).first()
-    if updated:
-        _rewrite(table, Footprint.of(changes, keys, table.spec.partition_by), changes)
-    elif size:
-        table.append(changes)
+    (size,) = actions.agg(total_bytes(actions)).first()
+    if size:
+        _rewrite(table, changes, broadcast_if_small(changes.select(*keys), size), changes)
     return broadcast_if_small(actions, size)
 
 
 def replace_groups(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Let ``rows``, of which a key may have several, take the place of all stored rows with their keys."""
+    """Let ``rows``, of which a key may have several, take the place of all stored rows with their keys.
+
+    A group that is stored just as it comes in is left alone.
+    """
     if table.is_blank():
         table.replace(rows)
         return
-    rows = materialize(rows)
-    footprint = Footprint.of(rows, keys, table.spec.partition_by)
-    if footprint.matches(table.read()).isEmpty():
-        table.append(rows)
-    else:
-        _rewrite(table, footprint, rows)
+    rows = materialize(rows.select(*table.spec.columns))
+    stored = materialize(Footprint.of(rows, keys, table.spec.partition_by).matches(_with_files(table)))
+    both = rows.withColumn("_sign", F.lit(1)).unionByName(stored.drop(FILE).withColumn("_sign", F.lit(-1)))
+    unmatched = both.groupBy(*rows.columns).agg(F.sum("_sign").alias("_surplus")).where("_surplus <> 0")
+    changed = materialize(unmatched.select(*keys).distinct())
+    (size,) = changed.agg(total_bytes(changed)).first()
+    if size:
+        changed = broadcast_if_small(changed, size)
+        new, old = (join_null_safe(side, changed, keys, "left_semi") for side in (rows, stored))
+        _rewrite(table, new, changed, old)

@@ -110,6 +110,7 @@ PROFILE_FIELDS = {
 LOAD_STAMP = {"source_file": "string", "loaded_at": "timestamp"}
 FILE_PLACE = {"file_id": "bigint", "row_no": "int"}
 PAGE_PLACE = {"index_page_id": "bigint", "link_no": "int", "table_no": "int", "row_no": "int"}
+DELIVERED_FILE = {"file_id": "bigint", "file_name": "string", "content": "binary", "landed_at": "timestamp"}
 
 INPUTS: dict[str, Columns] = {
     "election_results": {"result_id": "bigint", **RESULT_FIELDS, **LOAD_STAMP},
@@ -120,12 +121,8 @@ INPUTS: dict[str, Columns] = {
         **LOAD_STAMP,
     },
     "census_districts": {"census_id": "bigint", **CENSUS_FIELDS, **LOAD_STAMP},
-    "landed_files": {
-        "file_id": "bigint",
-        "file_name": "string",
-        "content": "binary",
-        "landed_at": "timestamp",
-    },
+    "landed_files": DELIVERED_FILE,
+    "landed_workbooks": DELIVERED_FILE,
     "census_sheets": {"sheet_id": "bigint", "file_name": "string", "row_no": "int", "cells": "array<string>"},
     "affidavit_pages": {
         "page_id": "bigint",
@@ -152,7 +149,8 @@ INPUTS: dict[str, Columns] = {
     "header_aliases": {"source": "string", "header": "string", "column_name": "string"},
 }
 
-LANDED_FILES = TableSpec("landing.files", {**INPUTS["landed_files"], "path": "string"})
+# A file that was loaded straight from its path is listed without content.
+LANDED_FILES = TableSpec("landing.files", {**DELIVERED_FILE, "path": "string"})
 
 BRONZE_RESULTS = TableSpec(
     "bronze.election_results",

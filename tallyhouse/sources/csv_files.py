@@ -5,9 +5,11 @@ deliveries differ in both and are identified by record number. So one scan decod
 into blocks of records. Shuffling the blocks lets a very large file occupy many tasks.
 
 Records that fit their header are then read by Spark's CSV parser with a declared schema. That parser needs
-to know the number of fields, so header rows and records of any length are split by a pattern instead.
+to know the number of fields, so header rows, overlong records and very wide files are split by a pattern instead.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from tallyhouse.sources.headers import Layout
 RECORDS_PER_BLOCK = 256
 # A data cell with this text, or with none, stands for a missing value.
 NULL_CELL = "NA"
+# A file is read with the first of these numbers of declared cells that its header fits.
+DECLARED_WIDTHS = (16, 32, 64)
 
 # Only a doubled quote is an escape; by default the parser would also swallow backslashes and NUL characters.
 _CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "nullValue": NULL_CELL, "emptyValue": NULL_CELL}
@@ -33,6 +37,16 @@ def is_utf8(content: Column) -> Column:
     return F.is_valid_utf8(content.cast("string"))
 
 
+def ends_within_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open."""
+    return line.contains('"') & line.rlike(rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z')
+
+
+def records_in(text: Column) -> Column:
+    """The uncut records of a text, without its empty lines."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
 def _text() -> Column:
     """The file's ``content`` as UTF-8 if it is valid as such and else as Latin-1, without a byte order mark."""
     content = F.col("content")
@@ -60,18 +74,18 @@ def _fields(record: Column) -> Column:
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
-def _headers(first_record: Column) -> Column:
+def headers_in(first_record: Column) -> Column:
     return F.coalesce(F.transform(_fields(first_record), trimmed), F.array())
 
 
 def with_headers(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by its trimmed ``headers``; an empty file has none."""
     first = files.withColumn("headers", F.regexp_extract(_text(), _RECORD, 0)).drop("content")
-    return first.withColumn("headers", _headers(F.nullif("headers", F.lit(""))))
+    return first.withColumn("headers", headers_in(F.nullif("headers", F.lit(""))))
 
 
 def file_blocks(files: DataFrame) -> DataFrame:
-    """Rows (file_id, file_name, headers, block_no, block), a block being an array of uncut records."""
+    """Rows (file_id, file_name, headers, block_no, block) of uncut records, spread evenly over the tasks."""
     last = F.size("records") - 1
 
     def block_from(start: Column) -> Column:
@@ -80,14 +94,10 @@ def file_blocks(files: DataFrame) -> DataFrame:
         return F.transform(places, lambda place: F.get("records", place))
 
     blocks = F.when(last >= 0, F.transform(F.sequence(F.lit(0), last, F.lit(RECORDS_PER_BLOCK)), block_from))
-    split = files.withColumn("records", F.regexp_extract_all(_text(), F.lit(_RECORD), 0))
-    headed = split.withColumn("headers", _headers(F.get("records", 0)))
-    return headed.select("file_id", "file_name", "headers", F.posexplode(blocks).alias("block_no", "block"))
-
-
-def dealt_out(blocks: DataFrame) -> DataFrame:
-    """The blocks spread evenly over the tasks."""
-    return blocks.repartition("file_id", "block_no")
+    split = files.withColumn("records", records_in(_text()))
+    headed = split.withColumn("headers", headers_in(F.get("records", 0)))
+    cut = headed.select("file_id", "file_name", "headers", F.posexplode(blocks).alias("block_no", "block"))
+    return cut.repartition("file_id", "block_no")
 
 
 def _numbered(blocks: DataFrame, layout: Layout) -> DataFrame:
@@ -98,14 +108,17 @@ def _numbered(blocks: DataFrame, layout: Layout) -> DataFrame:
     return records.withColumns({"row_no": row_no, "field_count": _field_count(F.col("text"))})
 
 
+def _values(fields: Column | str) -> Column:
+    return F.transform(fields, lambda field: F.when(~field.isin("", NULL_CELL), field))
+
+
 def all_records(blocks: DataFrame) -> DataFrame:
     """Rows (file_id, file_name, row_no, cells, overlong), the header being row 0.
 
     A record shorter than the header is padded with nulls; a longer one keeps all its fields.
     """
     missing = F.col("width") - F.col("field_count")
-    values = F.transform("fields", lambda field: F.when(~field.isin("", NULL_CELL), field))
-    padded = F.concat(values, F.array_repeat(F.lit(None).cast("string"), missing))
+    padded = F.concat(_values("fields"), F.array_repeat(F.lit(None).cast("string"), missing))
     cells = F.when(F.col("row_no") == 0, F.transform("fields", trimmed)).otherwise(padded)
     split = _numbered(blocks, {}).withColumn("fields", _fields(F.col("text")))
     return split.select("file_id", "file_name", "row_no", cells.alias("cells"), (missing < 0).alias("overlong"))
@@ -114,15 +127,20 @@ def all_records(blocks: DataFrame) -> DataFrame:
 def loadable_records(blocks: DataFrame, layout: Layout, in_order: bool = False) -> DataFrame:
     """Rows (file_id, file_name, row_no, cells) and the layout's columns of the data records that aren't overlong.
 
-    Nothing is inferred: the schema declares a text cell for each field of the widest header. With
+    A record has a cell for each header of its own file, and costs the same whatever other files there are. With
     ``in_order`` the rows come sorted by file and record, at the price of sorting only the blocks.
     """
-    widest = blocks.agg(F.max(F.size("headers"))).first()[0] or 1
-    schema = {f"cell_{place}": "string" for place in range(widest)}
-    padded = F.concat("text", F.repeat(F.lit(","), widest - F.col("field_count")))
+    width, parsed, choices = F.col("width"), {}, []
+    for narrower, declared in pairwise([0, *DECLARED_WIDTHS]):
+        schema = ddl({f"cell_{place}": "string" for place in range(declared)})
+        padded = F.concat("text", F.repeat(F.lit(","), declared - F.col("field_count")))
+        name, fits = f"parsed_{declared}", width.between(narrower + 1, declared)
+        parsed[name] = F.when(fits, F.from_csv(padded, schema, _CSV_OPTIONS))
+        choices.append(F.when(fits, F.expr(f"slice(array({name}.*), 1, width)")))
+    cells = F.coalesce(*choices, _values(_fields(F.col("text"))))
     return (
-        _numbered(blocks.orderBy("file_id", "block_no") if in_order else dealt_out(blocks), layout)
+        _numbered(blocks.orderBy("file_id", "block_no") if in_order else blocks, layout)
         .where("row_no > 0 AND field_count <= width")
-        .withColumn("parsed", F.from_csv(padded, ddl(schema), {**_CSV_OPTIONS, "maxColumns": str(20_000 + widest)}))
-        .selectExpr("file_id", "file_name", "row_no", "array(parsed.*) AS cells", *layout)
+        .withColumns(parsed)
+        .select("file_id", "file_name", "row_no", cells.alias("cells"), *layout)
     )

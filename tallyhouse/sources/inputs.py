@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.files import contents, find, glob_escaped
 from tallyhouse.operators.joins import Aliases
-from tallyhouse.schemas import INPUTS, ddl
+from tallyhouse.schemas import INPUTS, Columns, ddl
 from tallyhouse.sources.headers import HeaderRules, header_rules
 
-# Spark reads no less than this per task, which leaves cores idle on a small table with costly rows.
-SMALLEST_SPLIT_BYTES = 4 * 2**20
-WORTHWHILE_TASK_BYTES = 512 * 2**10
+
+def stream_of_files(spark: SparkSession, pattern: str, columns: Columns, files_per_batch: int | None) -> DataFrame:
+    """The rows of the Parquet files that are or will be at the paths of a Hadoop pattern."""
+    reader = spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", "true")
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(pattern)
 
 
 class Inputs:
@@ -30,21 +32,11 @@ class Inputs:
         reader = self.spark.read if as_stored else self.spark.read.schema(ddl(INPUTS[name]))
         return reader.parquet(f"{glob_escaped(self.folder)}/{name}.parquet")
 
-    def read_spread(self, name: str, as_stored: bool = False) -> DataFrame:
-        """Like ``read``, but a table with too few splits for most cores is dealt out by its id first."""
-        table = self.read(name, as_stored)
-        size = contents(self.spark, f"{self.folder}/{name}.parquet").size_bytes
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // WORTHWHILE_TASK_BYTES)
-        splits = size // SMALLEST_SPLIT_BYTES + 1
-        return table.repartition(tasks, next(iter(INPUTS[name]))) if tasks > 2 * splits else table
-
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it has and gains, with its declared columns."""
-        reader = self.spark.readStream.schema(ddl(INPUTS[name]))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # Written as a pattern, the path may be a single file as well as a folder.
-        return reader.parquet(f"{glob_escaped(self.folder)}/{{{name}}}.parquet")
+        # Written as a pattern, the path may be a single file or a folder, and needn't exist yet.
+        pattern = f"{glob_escaped(self.folder)}/{{{name}}}.parquet"
+        return stream_of_files(self.spark, pattern, INPUTS[name], files_per_batch)
 
     def fingerprint(self, *names: str) -> str:
         """A digest that changes when one of these tables does."""

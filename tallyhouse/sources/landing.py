@@ -5,12 +5,13 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.files import glob_escaped
+from tallyhouse.files import glob_escaped, walk
+from tallyhouse.operators.frames import small_frame
 from tallyhouse.operators.merge import not_yet_in
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.schemas import LANDED_FILES
 from tallyhouse.sources.csv_files import is_utf8
-from tallyhouse.warehouse import Warehouse
+from tallyhouse.warehouse import Table, Warehouse
 
 # File name patterns of each kind of delivery; the first kind with a match wins.
 NAME_PATTERNS = {
@@ -20,6 +21,8 @@ NAME_PATTERNS = {
     "opendata": ("*datagov*", "*data_gov*", "*voter*turnout*"),
 }
 
+_ARRIVAL = ["landed_at", "path"]
+
 
 def _is_csv() -> Column:
     return F.col("file_name").endswith(".csv")
@@ -61,28 +64,48 @@ def choose_files(files: DataFrame, kind: str, file_name: str | None = None) -> D
     return files.where(_is_csv() & (kind_by_name() == kind))
 
 
+def encoding_name(valid_as_utf8: Column) -> Column:
+    return F.when(~valid_as_utf8, "latin-1").otherwise("utf-8")
+
+
 def file_catalog(files: DataFrame) -> DataFrame:
     """The load, text encoding and size of every landed file."""
     return with_kind(files).select(
         "file_id",
         "file_name",
         "kind",
-        F.when(is_utf8(F.col("content")), "utf-8").otherwise("latin-1").alias("encoding"),
+        encoding_name(is_utf8(F.col("content"))).alias("encoding"),
         F.length("content").cast("bigint").alias("size_bytes"),
     )
 
 
-def land_folder(warehouse: Warehouse, folder: str, highest_id: int) -> DataFrame:
-    """Add a folder's new and changed files to the landing table; returns their ids and paths.
+def _numbered_arrivals(table: Table, found: DataFrame, highest_id: int) -> DataFrame:
+    """The new and changed ones among the files, numbered by arrival after ``highest_id``."""
+    new = number_rows(not_yet_in(found.select(*_ARRIVAL), table, _ARRIVAL), _ARRIVAL, "place")
+    file_name = F.substring_index("path", "/", -1).alias("file_name")
+    return new.select((F.col("place") + highest_id).alias("file_id"), file_name, *_ARRIVAL)
 
-    They are numbered by arrival, after ``highest_id``.
-    """
+
+def land_folder(warehouse: Warehouse, folder: str, highest_id: int) -> DataFrame:
+    """Copy a folder's new and changed files into the landing table; returns their ids and paths."""
     table = warehouse.table(LANDED_FILES)
     reader = warehouse.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     found = reader.load(glob_escaped(folder)).withColumnRenamed("modificationTime", "landed_at")
-    arrival = ["landed_at", "path"]
-    new = number_rows(not_yet_in(found.select(*arrival), table, arrival), arrival, "place")
-    new = new.select((F.col("place") + highest_id).alias("file_id"), *arrival)
+    new = _numbered_arrivals(table, found, highest_id)
     if not new.isEmpty():
-        table.append(found.join(new, arrival).withColumn("file_name", F.substring_index("path", "/", -1)))
+        table.append(found.join(new, _ARRIVAL))
     return new
+
+
+def register_path(warehouse: Warehouse, path: str, highest_id: int) -> DataFrame:
+    """Rows (file_id, file_name, path) for a file or all files below a folder, without copying them.
+
+    A file that has been seen before, unchanged, keeps its id, by which the loads know that they have it.
+    """
+    table = warehouse.table(LANDED_FILES)
+    listed = small_frame(warehouse.spark, walk(warehouse.spark, path), {"path": "string", "landed_at": "bigint"})
+    found = listed.withColumn("landed_at", F.timestamp_millis("landed_at"))
+    new = _numbered_arrivals(table, found, highest_id)
+    if not new.isEmpty():
+        table.append(new)
+    return table.read().join(found, _ARRIVAL, "left_semi").select("file_id", "file_name", "path")

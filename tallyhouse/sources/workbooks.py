@@ -4,6 +4,7 @@ import re
 import sys
 import zlib
 from collections.abc import Iterable, Iterator
+from decimal import Decimal
 from io import BytesIO
 from itertools import islice
 from xml.etree import ElementTree
@@ -59,6 +60,9 @@ def _cell_text(cell: ElementTree.Element, shared_texts: list[str]) -> str | None
         return None
     if kind == "s":
         return shared_texts[int(value)] or None
+    if kind in (None, "n") and re.search(r"[eE]|\..{9}", value):
+        # Binary noise and exponents are stored, while a spreadsheet shows 15 plain digits.
+        return format(Decimal(f"{float(value):.15g}"), "f")
     return str(value == "1") if kind == "b" else value
 
 
@@ -99,9 +103,10 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def workbook_grids(workbooks: DataFrame) -> DataFrame:
     """Rows (file_id, file_name, row_no, cells, error) of each workbook's first sheet, from row 0.
 
-    Cells are text as stored, and empty ones are null. A file that can't be read to its end gives a row
+    Cells are text, and empty ones are null. A file that can't be read to its end gives a row
     with an ``error`` and no cells, possibly after some good rows.
     """
     # This way the executors needn't have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return workbooks.select("file_id", "file_name", "content").mapInArrow(_unpack, from_arrow_schema(_GRID))
+    dealt_out = workbooks.select("file_id", "file_name", "content").repartition("file_id")
+    return dealt_out.mapInArrow(_unpack, from_arrow_schema(_GRID))

@@ -1,7 +1,8 @@
 """Entry points of the streams.
 
-Each takes the files that have arrived in the data folder since it last ran, ends, and returns its table.
-With ``every``, such as "1 minute", it keeps running instead.
+Each takes what has arrived in the data folder or been appended in the warehouse since it last ran, ends, and
+returns its table; so one stream feeds the next. With ``every``, such as "1 minute", it keeps running instead.
+Progress is committed after each batch, which holds up to ``files_per_batch`` Parquet files of each source.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,56 +10,105 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.lakehouse import Lakehouse
 from tallyhouse.model.store import load_model
 from tallyhouse.model.trials import warehouse_with_model
-from tallyhouse.schemas import BRONZE_RESULTS, CANDIDATE_KEY, FILE_PLACE, SILVER_RESULTS
+from tallyhouse.schemas import (
+    BRONZE_AFFIDAVITS,
+    BRONZE_RESULTS,
+    CANDIDATE_KEY,
+    FILE_PLACE,
+    LANDED_FILES,
+    SILVER_RESULTS,
+)
 from tallyhouse.streaming import streams
 
+FILES_PER_BATCH = 1_000
+
 
 def stream_ingest_results(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream the landed results exports into bronze; returns the main columns of that table."""
     lake = Lakehouse(spark, data_dir, warehouse_dir).ready_to_load(BRONZE_RESULTS)
-    files = lake.inputs.stream("landed_files")
+    files = lake.stream(LANDED_FILES, files_per_batch)
     streams.ingest_results(lake.warehouse, files, lake.inputs.headers["results"], every).awaitTermination()
     shown = [*FILE_PLACE, *CANDIDATE_KEY, "party", "votes", "vote_share", "position", "source_file"]
     return lake.warehouse.read(BRONZE_RESULTS).select(*shown)
 
 
 def stream_silver_results(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream the loaded results into silver, late and repeated rows included."""
     lake = Lakehouse(spark, data_dir, warehouse_dir)
-    results = lake.inputs.stream("election_results")
+    results = lake.stream(BRONZE_RESULTS, files_per_batch)
     streams.maintain_silver_results(lake.warehouse, results, lake.inputs.parties, every).awaitTermination()
     return lake.warehouse.read(SILVER_RESULTS)
 
 
 def stream_quality_by_file(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Track the row-level checks per source file over the stream of results."""
     lake = Lakehouse(spark, data_dir, warehouse_dir)
-    streams.track_quality(lake.warehouse, lake.inputs.stream("election_results"), every).awaitTermination()
+    streams.track_quality(lake.warehouse, lake.stream(BRONZE_RESULTS, files_per_batch), every).awaitTermination()
     return lake.warehouse.read(streams.FILE_QUALITY)
 
 
 def stream_party_standings(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream results and affidavits through silver into gold; returns the win rates per year and party."""
     lake = Lakehouse(spark, data_dir, warehouse_dir)
-    bronze = lake.inputs.stream("election_results"), lake.inputs.stream("candidate_affidavits")
+    bronze = lake.stream(BRONZE_RESULTS, files_per_batch), lake.stream(BRONZE_AFFIDAVITS, files_per_batch)
     query = streams.maintain_party_standings(lake.warehouse, *bronze, lake.census, lake.inputs.parties, every)
     query.awaitTermination()
     return lake.warehouse.read(streams.PARTY_STANDINGS)
 
 
+def stream_deliveries_to_gold(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Stream landed results and affidavits through bronze, silver and gold; returns the standings."""
+    lake = Lakehouse(spark, data_dir, warehouse_dir)
+    streams.carry_deliveries_to_gold(lake, lake.stream(LANDED_FILES, files_per_batch), every).awaitTermination()
+    return lake.warehouse.read(streams.PARTY_STANDINGS)
+
+
 def stream_score_profiles(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Answer the stream of prediction requests with the saved model, once per request."""
     lake = Lakehouse(spark, data_dir, warehouse_dir)
     model = load_model(warehouse_with_model(spark, data_dir, warehouse_dir))
-    streams.answer_requests(lake.warehouse, lake.inputs.stream("candidate_profiles"), model, every).awaitTermination()
+    profiles = lake.inputs.stream("candidate_profiles", files_per_batch)
+    streams.answer_requests(lake.warehouse, profiles, model, every).awaitTermination()
     return lake.warehouse.read(streams.ANSWERS)

@@ -14,20 +14,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.analytics.dashboard import win_rates
-from tallyhouse.curate.gold import candidate_features, filings
-from tallyhouse.curate.silver import TRANSFORMS
+from tallyhouse.curate.gold import candidate_features, filings, seat_districts
+from tallyhouse.curate.silver import TRANSFORMS, one_delivery_each
 from tallyhouse.functions.columns import all_of, named
+from tallyhouse.functions.numbers import rounded_ratio
+from tallyhouse.ingest.affidavits import load_affidavit_files
 from tallyhouse.ingest.results import load_result_files
+from tallyhouse.lakehouse import BRONZE_OF, Lakehouse
 from tallyhouse.model.requests import check_requests, predictions
-from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import Aliases
+from tallyhouse.operators.frames import small_frame, union_all
+from tallyhouse.operators.groups import keep_first
+from tallyhouse.operators.joins import Aliases, Measured, join_null_safe, join_skewed
 from tallyhouse.operators.merge import Footprint, not_yet_in, replace_groups, upsert
 from tallyhouse.quality.checks import CHECKS
-from tallyhouse.schemas import CANDIDATE_KEY, FILING_KEY, GOLD_CANDIDATES, SILVER_AFFIDAVITS, SILVER_RESULTS, TableSpec
+from tallyhouse.schemas import (
+    BRONZE_AFFIDAVITS,
+    BRONZE_RESULTS,
+    CANDIDATE_KEY,
+    FILE_PLACE,
+    FILING_KEY,
+    GOLD_CANDIDATES,
+    SILVER_AFFIDAVITS,
+    SILVER_RESULTS,
+    TableSpec,
+    without,
+)
 from tallyhouse.session import materialize, side_by_side
 from tallyhouse.sources.headers import HeaderRules
-from tallyhouse.sources.landing import named_as_results
-from tallyhouse.warehouse import Warehouse
+from tallyhouse.sources.landing import choose_files, named_as_results
+from tallyhouse.warehouse import FILE, Warehouse
 
 # The columns of the report per file, and the row-level checks whose offenders they count.
 OFFENDERS = {
@@ -49,6 +64,9 @@ PARTY_STANDINGS = TableSpec(
     "gold.party_standings",
     {"year": "int", "party": "string", "candidates": "bigint", "wins": "bigint", "win_rate": "double"},
 )
+FILE_TALLIES = TableSpec(
+    "ops.standings_by_file", {"gold_file": "string", **without(PARTY_STANDINGS.columns, "win_rate")}
+)
 ANSWERS = TableSpec(
     "serving.answers",
     {
@@ -119,27 +137,41 @@ def track_quality(warehouse: Warehouse, results: DataFrame, every: str | None =
     return _start(warehouse, "quality_by_file", quality_by_file(results), store, every)
 
 
-def update_standings(warehouse: Warehouse, census: DataFrame, parties: Aliases, batch: DataFrame) -> None:
-    """Merge a batch of bronze results and affidavits into silver, and bring gold and the standings up to date.
+def recount_standings(warehouse: Warehouse) -> None:
+    """Bring the standings in line with gold. Counts are kept per gold file, so only new files are read."""
+    gold, tallies = warehouse.table(GOLD_CANDIDATES), warehouse.table(FILE_TALLIES)
+    current, counted = gold.files(), {file for (file,) in tallies.read().select("gold_file").distinct().collect()}
+    gone = small_frame(warehouse.spark, zip(counted - current), {"gold_file": "string"})
+    new = win_rates(gold.read_paths(current - counted), FILE, "year", "party").withColumnRenamed(FILE, "gold_file")
+    tallies.replace(tallies.read().join(gone, "gold_file", "left_anti").unionByName(new.drop("win_rate")))
+    totals = {name: F.sum(name) for name in ("candidates", "wins")}
+    standings = tallies.read().where(F.isnotnull("party")).groupBy("year", "party").agg(*named(totals))
+    win_rate = rounded_ratio(F.col("wins"), F.col("candidates"))
+    warehouse.table(PARTY_STANDINGS).replace(standings.withColumn("win_rate", win_rate))
+
 
-    Only the candidates that the batch names are joined again, and their new gold rows take the place of
-    the old ones, which withdraws what displaced rows contributed. The names come from the batch rather
-    than from what it changed, so a replay also completes a batch that stopped between two tables.
+def update_gold(warehouse: Warehouse, districts: Measured, candidates: DataFrame | None = None) -> None:
+    """Bring gold and the standings up to date with silver: for these candidates, or for all if there are no standings.
+
+    The candidates' new gold rows take the place of the old ones, which withdraws what displaced rows contributed.
+    Callers name a whole batch rather than what it changed, so a replay completes one that stopped between two tables.
     """
+    affected = [warehouse.read(SILVER_RESULTS), warehouse.read(SILVER_AFFIDAVITS)]
+    if warehouse.table(PARTY_STANDINGS).exists():
+        affected = map(Footprint.of(candidates, FILING_KEY, partition_by="year").matches, affected)
+    rows = candidate_features(filings(*affected, how="inner"), districts)
+    replace_groups(warehouse.table(GOLD_CANDIDATES), rows, FILING_KEY)
+    recount_standings(warehouse)
+
+
+def update_standings(warehouse: Warehouse, districts: Measured, parties: Aliases, batch: DataFrame) -> None:
+    """Merge a batch of bronze results and affidavits into silver, and bring gold and the standings up to date."""
     cleaned = side_by_side(
         warehouse.spark,
         lambda: merge_into_silver(warehouse, SILVER_RESULTS, parties, batch.where("result_id IS NOT NULL")),
         lambda: merge_into_silver(warehouse, SILVER_AFFIDAVITS, parties, batch.where("affidavit_id IS NOT NULL")),
     )
-    gold, standings = warehouse.table(GOLD_CANDIDATES), warehouse.table(PARTY_STANDINGS)
-    affected = [warehouse.read(SILVER_RESULTS), warehouse.read(SILVER_AFFIDAVITS)]
-    in_touched_year = F.lit(True)
-    if standings.exists():
-        footprint = Footprint.of(union_all(cleaned), FILING_KEY, partition_by="year")
-        affected, in_touched_year = map(footprint.matches, affected), footprint.partitions
-    replace_groups(gold, candidate_features(filings(*affected), census), FILING_KEY)
-    recounted = win_rates(gold.read().where(in_touched_year & F.isnotnull("party")), "year", "party")
-    standings.replace(standings.read().where(~in_touched_year).unionByName(recounted))
+    update_gold(warehouse, districts, union_all(cleaned))
 
 
 def maintain_party_standings(
@@ -151,10 +183,58 @@ def maintain_party_standings(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the gold join and the win rates per year and party current from two bronze streams."""
-    update = partial(update_standings, warehouse, census, parties)
+    update = partial(update_standings, warehouse, seat_districts(census), parties)
     return _start(warehouse, "party_standings", union_all([results, affidavits]), update, every)
 
 
+def merge_deliveries(lake: Lakehouse, source: str, spec: TableSpec, file_ids: DataFrame) -> DataFrame:
+    """Merge the stored bronze rows of some files into silver; returns them cleaned.
+
+    Rows that came in no file rank first, then the others by file and record. Ids follow the order of loading instead,
+    so the holders from later files are looked up in bronze; while files come in order, the scan skips all the rest.
+    """
+    table, row_id = lake.warehouse.table(spec), next(iter(spec.columns))
+    (lowest,) = file_ids.agg(F.min("file_id")).first()
+    recent = lake.warehouse.read(BRONZE_OF[spec.name]).where(F.col("file_id") >= F.lit(lowest))
+    firsts = one_delivery_each(join_skewed(recent, file_ids, ["file_id"], ["row_no"], "inner"), source, keep_first)
+    places = recent.select(row_id, F.struct(*FILE_PLACE).alias("place"))
+    cleaned = materialize(TRANSFORMS[spec.name](firsts, lake.inputs.parties).join(places, row_id))
+    holders = Footprint.of(cleaned, CANDIDATE_KEY, spec.partition_by).matches(table.read()).join(places, row_id)
+    holders = holders.select(*CANDIDATE_KEY, F.col("place").alias("holder_place"))
+    rivals = join_null_safe(cleaned, holders, CANDIDATE_KEY, "left")
+    upsert(table, rivals, CANDIDATE_KEY, replaces=F.col("place") < F.col("holder_place"))
+    return cleaned.drop("place")
+
+
+def carry_batch_to_gold(lake: Lakehouse, districts: Measured, files: DataFrame) -> None:
+    """Load a batch of files into bronze, and let each further layer take in what the one before it stored."""
+    files = materialize(files)
+
+    def take_in(source: str, spec: TableSpec, load: Callable, chosen: DataFrame) -> DataFrame:
+        load(lake.warehouse, chosen, lake.inputs.headers[source])
+        return merge_deliveries(lake, source, spec, chosen.select("file_id"))
+
+    cleaned = side_by_side(
+        lake.spark,
+        partial(take_in, "results", SILVER_RESULTS, load_result_files, named_as_results(files)),
+        partial(take_in, "affidavits", SILVER_AFFIDAVITS, load_affidavit_files, choose_files(files, "affidavits")),
+    )
+    update_gold(lake.warehouse, districts, union_all(cleaned))
+
+
+def carry_deliveries_to_gold(lake: Lakehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep bronze, silver, gold and the standings current as files land, without the validation gate.
+
+    The layers that aren't stored yet are first built from the rows loaded earlier.
+    """
+    lake.adopt_loaded_rows(BRONZE_RESULTS, BRONZE_AFFIDAVITS)
+    lake.promote(*(spec for spec in (SILVER_RESULTS, SILVER_AFFIDAVITS) if lake.warehouse.table(spec).is_blank()))
+    districts = seat_districts(lake.census)
+    if not lake.is_stored(PARTY_STANDINGS):
+        update_gold(lake.warehouse, districts)
+    return _start(lake.warehouse, "deliveries_to_gold", files, partial(carry_batch_to_gold, lake, districts), every)
+
+
 def answer_batch(warehouse: Warehouse, model: PipelineModel, profiles: DataFrame) -> None:
     """Append an answer for each request that has none yet: its score, or the reasons for rejecting it."""
     table, valid = warehouse.table(ANSWERS), F.col("valid")

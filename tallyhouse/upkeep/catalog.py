@@ -1,17 +1,28 @@
 """The tables that a warehouse holds, and their names in Spark's catalog."""
 
-import re
+from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.curate.lineage import BRONZE_FATES, PROMOTIONS
 from tallyhouse.files import find, glob_escaped
+from tallyhouse.functions.columns import record
+from tallyhouse.ingest.affidavits import DEAD_LINKS
 from tallyhouse.ingest.bronze import OVERLONG_RECORDS
 from tallyhouse.ingest.opendata import opendata_table
+from tallyhouse.ingest.results import UNLISTED_COLUMNS
+from tallyhouse.lakehouse import LOADED_INPUTS, Lakehouse
 from tallyhouse.model.requests import PROFILE_SCORES, REJECTED_REQUESTS, VALID_REQUESTS
 from tallyhouse.model.store import CURRENT_MODEL
 from tallyhouse.model.training import HOLDOUT_SCORES
+from tallyhouse.naming import free_name, sql_text
+from tallyhouse.operators.frames import aggregate_to_rows, union_all
 from tallyhouse.plans.curation import TASK_LOG
 from tallyhouse.quality.checks import ACCEPTED_RESULTS, QUARANTINED_RESULTS, VALIDATION_REPORT
-from tallyhouse.schemas import BRONZE, GOLD, LANDED_FILES, SILVER
-from tallyhouse.streaming.streams import ANSWERS, FILE_QUALITY, PARTY_STANDINGS
+from tallyhouse.schemas import BRONZE, GOLD, INPUTS, LANDED_FILES, SILVER, TableSpec
+from tallyhouse.session import side_by_side
+from tallyhouse.streaming.streams import ANSWERS, FILE_QUALITY, FILE_TALLIES, PARTY_STANDINGS
 from tallyhouse.warehouse import Table, Warehouse
 
 DECLARED_TABLES = (
@@ -30,6 +41,11 @@ DECLARED_TABLES = (
     ANSWERS,
     VALIDATION_REPORT,
     FILE_QUALITY,
+    FILE_TALLIES,
+    UNLISTED_COLUMNS,
+    DEAD_LINKS,
+    PROMOTIONS,
+    BRONZE_FATES,
     TASK_LOG,
     CURRENT_MODEL,
 )
@@ -53,16 +69,42 @@ def _current_rows_sql(table: Table) -> str:
     if rows.isEmpty():
         return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in columns.items())} WHERE false"
     typed = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items())
-    folders = _quoted(glob_escaped(table.path) + "/{" + ",".join(table.current_folders()) + "}")
-    base_path = re.sub(r"[\\']", r"\\\g<0>", table.path)
-    return f"SELECT {typed} FROM parquet.{folders} WITH ('basePath' = '{base_path}', 'mergeSchema' = 'true')"
+    folders = _quoted(glob_escaped(table.path) + "/{" + ",".join(table.current_paths()) + "}")
+    return f"SELECT {typed} FROM parquet.{folders} WITH ('basePath' = {sql_text(table.path)}, 'mergeSchema' = 'true')"
 
 
 def publish_views(warehouse: Warehouse) -> None:
     """Make each table, as it is now, a view such as ``gold.candidate_features`` in the session's catalog.
 
-    Each layer is a namespace there, which is created if it is missing.
+    Each layer is a namespace there, which is created if it is missing. A published table needs no view.
     """
     for name, table in stored_tables(warehouse).items():
-        warehouse.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.partition('.')[0]}")
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_current_rows_sql(table)}")
+        if table.is_published():
+            table.publish()
+        else:
+            free_name(warehouse.spark, name)
+            warehouse.spark.sql(f"CREATE VIEW {name} AS {_current_rows_sql(table)}")
+
+
+def _figures_by_name(spark: SparkSession, spec: TableSpec) -> DataFrame:
+    rows = spark.table(spec.name)
+    listed = INPUTS[LOADED_INPUTS[spec.name]] if spec in BRONZE else spec.columns
+    figures = [
+        record(table_name=spec.name, column_name=name, data_type=kind, row_count=F.count("*"), filled=F.count(name))
+        for name, kind in rows.dtypes
+        if name in listed
+    ]
+    return aggregate_to_rows(rows, figures)
+
+
+def publish_layers(lake: Lakehouse) -> DataFrame:
+    """Publish the bronze, silver and gold tables, building those that aren't stored yet without the validation gate.
+
+    Returns each data column's type, rows and non-null values as plain SQL finds them under the table's name.
+    """
+    lake.adopt_loaded_rows(*BRONZE)
+    lake.promote(*(spec for spec in SILVER if not lake.is_stored(spec)))
+    lake.rebuild_gold(*(spec for spec in GOLD if not lake.is_stored(spec)))
+    specs = [*BRONZE, *SILVER, *GOLD]
+    side_by_side(lake.spark, *(lake.warehouse.table(spec).publish for spec in specs))
+    return union_all(map(partial(_figures_by_name, lake.spark), specs))

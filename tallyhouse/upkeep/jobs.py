@@ -1,10 +1,11 @@
-"""Entry points that work on a warehouse alone."""
+"""Entry points that look after a warehouse and open it to SQL."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.lakehouse import Lakehouse
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.session import side_by_side
-from tallyhouse.upkeep.catalog import publish_views, stored_tables
+from tallyhouse.upkeep.catalog import publish_layers, publish_views, stored_tables
 from tallyhouse.warehouse import Table, Warehouse
 
 _OVERVIEW_COLUMNS = {"table_name": "string", "row_count": "bigint", "superseded_folders": "array<string>"}
@@ -30,6 +31,11 @@ def compact_table(spark: SparkSession, warehouse_dir: str, *, table: str) -> Dat
     return _overview(spark, [tables[table]])
 
 
+def publish_warehouse_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Give the three layers' tables names in the catalog that stay current; returns what each name holds."""
+    return publish_layers(Lakehouse(spark, data_dir, warehouse_dir))
+
+
 def run_sql(spark: SparkSession, warehouse_dir: str, *, query: str) -> DataFrame:
     """Answer a Spark SQL query over the stored tables, named like silver.election_results."""
     publish_views(Warehouse(spark, warehouse_dir))

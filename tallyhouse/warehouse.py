@@ -8,17 +8,22 @@ nothing is ever deleted. One process writes to a table at a time.
 
 import re
 import uuid
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.files import find, glob_escaped
+from tallyhouse.files import exists, find, glob_escaped, read_note, write_note
+from tallyhouse.naming import give_name, named_folder
 from tallyhouse.operators.frames import conform, small_frame
 from tallyhouse.schemas import TableSpec, ddl
 from tallyhouse.session import side_by_side
+from tallyhouse.sources.inputs import stream_of_files
 
-# What a write holds: no rows yet, the whole table, some whole partitions, or further rows.
-CREATED, WHOLE, PARTITIONS, ADDED = "created", "whole", "partitions", "added"
+# What a write holds: no rows yet, the whole table, the rows that take the place of some files, or further rows.
+CREATED, WHOLE, PATCH, ADDED = "created", "whole", "patch", "added"
+# The column that names a row's file, from the table's folder on.
+FILE = "stored_in"
 
 
 class Write(NamedTuple):
@@ -36,7 +41,7 @@ class Table:
         self.path = path
 
     def exists(self) -> bool:
-        return bool(self._writes())
+        return any(self._writes())
 
     def is_blank(self) -> bool:
         """Whether the table is missing or merely created, which is known without reading it."""
@@ -44,13 +49,26 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows; a missing table is empty."""
-        paths = [glob_escaped(f"{self.path}/{folder}") for folder in self.current_folders()]
+        return self.read_paths(self.current_paths()).drop(FILE)
+
+    def read_paths(self, paths: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders or files, with the column ``FILE``."""
         if not paths:
-            return small_frame(self.spark, [], self.spec.columns)
-        reader = self.spark.read.option("basePath", self.path)
-        if self.spec.open_ended:
-            return reader.option("mergeSchema", "true").parquet(*paths).drop("_write")
-        return reader.schema(ddl(self.spec.columns)).parquet(*paths).selectExpr(*self.spec.columns)
+            return small_frame(self.spark, [], {**self.spec.columns, FILE: "string"})
+        reader, is_open = self.spark.read.option("basePath", self.path), self.spec.open_ended
+        reader = reader.option("mergeSchema", "true") if is_open else reader.schema(ddl(self.spec.columns))
+        rows = reader.parquet(*(glob_escaped(f"{self.path}/{path}") for path in paths))
+        file = f"'_write=' || substring_index(_metadata.file_path, '/_write=', -1) AS {FILE}"
+        return rows.selectExpr("*", file).drop("_write") if is_open else rows.selectExpr(*self.spec.columns, file)
+
+    def files(self) -> set[str]:
+        """The files of the current rows, named as in the column ``FILE``."""
+        return {"_write=" + file.rpartition("/_write=")[2] for file in self.read().inputFiles()}
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The rows that have been and will be appended."""
+        appended = f"{glob_escaped(self.path)}/_write=*-{ADDED}-*"
+        return stream_of_files(self.spark, appended, self.spec.columns, files_per_batch)
 
     def count(self) -> int:
         return 0 if self.is_blank() else self.read().count()
@@ -64,9 +82,9 @@ class Table:
         """Replace the table as a whole; a missing table and its layer's namespace are created by this."""
         self._write(rows, WHOLE)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which ``rows`` has something, and keep the others."""
-        self._write(rows, PARTITIONS if self.spec.partition_by else WHOLE)
+    def replace_files(self, files: Collection[str], rows: DataFrame) -> None:
+        """Let these rows take the place of all rows in some files, and keep the other files."""
+        self._write(rows, PATCH, files)
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows, all or none; a missing table is created by this."""
@@ -79,46 +97,78 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Folders that no new reader uses, for the site's retention policy to expire."""
-        in_use = {folder.split("/")[0] for folder in self.current_folders()}
-        return [f"{self.path}/{write.folder}" for write in self._writes()[:-1] if write.folder not in in_use]
-
-    def _write(self, rows: DataFrame, kind: str) -> None:
+        in_use = {write.folder for write in self._current_writes()}
+        return sorted(f"{self.path}/{write.folder}" for write in self._writes() if write.folder not in in_use)
+
+    def publish(self) -> None:
+        """Give the table its name in the session's catalog, and keep that current after every write from now on."""
+        self.create()
+        if not self.is_published():
+            write_note(self.spark, f"{self.path}/_published", "")
+        self._update_name()
+
+    def is_published(self) -> bool:
+        return exists(self.spark, f"{self.path}/_published")
+
+    def _update_name(self) -> None:
+        """Point the name at a folder with exactly the current rows: the last write's if that is whole, else a copy.
+
+        A copy that lacks only the last append is added to.
+        """
+        last, *earlier = self._current_writes()
+        folder, version = named_folder(self.spark, self.spec.name)
+        if last.kind == WHOLE:
+            folder = f"{self.path}/{last.folder}"
+        elif last.kind == ADDED and earlier and earlier[0].kind != WHOLE and earlier[0].folder == version:
+            self.read_paths([last.folder]).drop(FILE).write.parquet(folder, "append", self.spec.partition_by)
+        elif version != last.folder:
+            folder = f"{self.path}/copy-{uuid.uuid4().hex[:12]}"
+            self.read().write.parquet(folder, partitionBy=self.spec.partition_by)
+        give_name(self.spark, self.spec, self.read().schema, folder, last.folder)
+
+    def _write(self, rows: DataFrame, kind: str, retired: Collection[str] = ()) -> None:
         spec = self.spec
         if not spec.open_ended:
             rows = conform(rows, spec.columns)
         if spec.partition_by:
             rows = rows.sortWithinPartitions(spec.partition_by, *spec.sort_by)
-        self._save(rows, kind, spec.partition_by)
+        self._save(rows, kind, spec.partition_by, retired)
+        if self.is_published():
+            self._update_name()
 
-    def _save(self, rows: DataFrame, kind: str, partition_by: str | None = None) -> None:
-        number = max((write.number for write in self._writes()), default=0) + 1
+    def _save(self, rows: DataFrame, kind: str, partition_by: str | None = None, retired: Collection[str] = ()) -> None:
+        number = next((write.number for write in self._writes()), 0) + 1
         folder = f"_write={number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        if kind == PATCH:
+            write_note(self.spark, f"{self.path}/_retired/{folder}", "\n".join(retired))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
 
-    def _writes(self) -> list[Write]:
-        """The finished writes, oldest first."""
-        writes = []
-        for marker in find(self.spark, self.path, "_write=*/_SUCCESS"):
-            number, kind, _ = marker.parent.name.removeprefix("_write=").split("-")
-            writes.append(Write(int(number), kind, marker.parent.name))
-        return sorted(writes)
-
-    def current_folders(self) -> list[str]:
-        """The folders since the last whole write, without the partitions that later writes replaced."""
-        folders, replaced = [], set()
-        for write in reversed(self._writes()):
-            if replaced or write.kind == PARTITIONS:
-                found = find(self.spark, f"{self.path}/{write.folder}", f"{self.spec.partition_by}=*")
-                partitions = {path.name for path in found}
-                folders += [f"{write.folder}/{partition}" for partition in sorted(partitions - replaced)]
-                if write.kind == PARTITIONS:
-                    replaced |= partitions
-            elif write.kind != CREATED:
-                folders.append(write.folder)
+    def _writes(self) -> Iterator[Write]:
+        """The finished writes, newest first. Only those that the caller asks for are looked into."""
+        for folder in sorted((path.name for path in find(self.spark, self.path, "_write=*")), reverse=True):
+            if exists(self.spark, f"{self.path}/{folder}/_SUCCESS"):
+                number, kind, _ = folder.removeprefix("_write=").split("-")
+                yield Write(int(number), kind, folder)
+
+    def _current_writes(self) -> Iterator[Write]:
+        for write in self._writes():
+            yield write
             if write.kind == WHOLE:
-                break
-        return folders
+                return
+
+    def current_paths(self) -> list[str]:
+        """The folders since the last whole write; for one that has lost files to a patch, its other files."""
+        paths, retired = [], set()
+        for write in self._current_writes():
+            if any(file.startswith(write.folder) for file in retired):
+                found = find(self.spark, self.path, f"{write.folder}/{'*/' if self.spec.partition_by else ''}part-*")
+                paths += sorted({write.folder + str(file).rpartition(write.folder)[2] for file in found} - retired)
+            elif write.kind != CREATED:
+                paths.append(write.folder)
+            if write.kind == PATCH:
+                retired.update(read_note(self.spark, f"{self.path}/_retired/{write.folder}").splitlines())
+        return paths
 
 
 class Warehouse:

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallyhouse.cli import all_jobs
+from tallyhouse.operators import joins
 from tallyhouse.session import SHARED_FOLDER_SETTING, build_session
 from tallyhouse.warehouse import Warehouse
 from tests.odd_rows import ODD_ROWS
@@ -75,6 +76,13 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")
 
 
+@pytest.fixture
+def salted(monkeypatch):
+    """Makes the joins treat every table as too large to broadcast, and a key with over ten rows as hot."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 10)
+
+
 @pytest.fixture
 def uncoalesced(spark):
     """Makes every shuffle use all its partitions, however few rows there are."""

@@ -28,6 +28,8 @@ ARROW_TYPES = {
 
 
 def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -54,6 +56,11 @@ def candidate(name: str | None, seat: str = "Seat", state: str | None = "Alpha",
     return {"year": year, "state_name": state, "constituency_name": seat, "candidate_name": name, **others}
 
 
+def csv_file(name: str, *lines: str, **others) -> dict:
+    """A row for the landed files."""
+    return {"file_name": name, "content": "\n".join(lines).encode(), **others}
+
+
 def add_input(folder: Path, name: str, rows: Iterable[dict]) -> None:
     """Add a file with these rows to an input table of a data folder."""
     table_folder = Path(folder) / f"{name}.parquet"

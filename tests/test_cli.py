@@ -3,11 +3,12 @@
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.crosscheck import duckdb_sql
 from tallyhouse.ingest.opendata import opendata_table
 from tallyhouse.schemas import GOLD_CANDIDATES, SILVER_CENSUS
 from tallyhouse.upkeep import jobs as upkeep
 from tallyhouse.warehouse import Warehouse
-from tests.support import frame, tuples
+from tests.support import frame, run_duckdb, tuples
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -43,7 +44,8 @@ def test_stored_tables_can_be_listed_queried_and_compacted(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "team's [warehouse]")
     gold = warehouse.table(GOLD_CANDIDATES)
     gold.replace(frame(spark, [(2014, 1), (2019, 1)], year="int", won="int"))
-    gold.replace_partitions(frame(spark, [(2019, 0)], year="int", won="int"))
+    of_2019 = [file for file in gold.files() if "year=2019" in file]
+    gold.replace_files(of_2019, frame(spark, [(2019, 0)], year="int", won="int"))
     warehouse.table(opendata_table("seats")).append(frame(spark, [("40",)], seats="string").toDF("no. of seats"))
     warehouse.create(SILVER_CENSUS)
 
@@ -56,3 +58,25 @@ def test_stored_tables_can_be_listed_queried_and_compacted(spark, tmp_path):
     assert answer("SELECT *, (SELECT count(*) FROM silver.census_demographics) FROM bronze.seats") == [("40", 0)]
     ((_, rows, superseded),) = tuples(upkeep.compact_table(spark, warehouse.root, table=GOLD_CANDIDATES.name))
     assert (rows, len(superseded)) == (2, 2)
+
+
+def test_the_published_layers_hold_what_their_statements_give(spark, data_dir):
+    sources = {
+        "bronze.election_results": "FROM election_results",
+        "bronze.candidate_affidavits": "FROM candidate_affidavits",
+        "bronze.census_demographics": "FROM census_districts",
+        "silver.election_results": duckdb_sql("silver_election_results"),
+        "silver.candidate_affidavits": duckdb_sql("silver_affidavits"),
+        "silver.census_demographics": duckdb_sql("silver_census"),
+        "gold.candidate_features": duckdb_sql("gold_candidate_features"),
+        "gold.candidate_features_state": duckdb_sql("gold_state_features"),
+    }
+    tables = {name: run_duckdb(data_dir, sql) for name, sql in sources.items()}
+    expected = [
+        (name, column, len(rows), len(rows) - rows[column].null_count)
+        for name, rows in tables.items()
+        for column in rows.column_names
+    ]
+    figures = upkeep.publish_warehouse_tables(spark, data_dir)
+    assert tuples(figures, "table_name", "column_name", "row_count", "filled") == sorted(expected)
+    assert dict(spark.table(GOLD_CANDIDATES.name).dtypes) == GOLD_CANDIDATES.columns

@@ -8,18 +8,24 @@ import random
 import pytest
 
 from tallyhouse.errors import JobFailedError
-from tallyhouse.ingest import jobs
+from tallyhouse.ingest import jobs, opendata
+from tallyhouse.ingest.affidavits import DEAD_LINKS
 from tallyhouse.ingest.bronze import OVERLONG_RECORDS
 from tallyhouse.ingest.opendata import opendata_table
+from tallyhouse.ingest.results import UNLISTED_COLUMNS
 from tallyhouse.schemas import BRONZE_RESULTS
-from tallyhouse.sources import csv_files
+from tallyhouse.sources import csv_files, csv_paths
 from tests.odd_rows import PAGES
 from tests.plain_loads import PlainLoads
-from tests.support import add_input, assert_same_rows, input_frame, records, tuples, write_inputs
+from tests.support import add_input, assert_same_rows, csv_file, frame, input_frame, records, tuples, write_inputs
 
 
-def csv_file(name: str, *lines: str, **others) -> dict:
-    return {"file_name": name, "content": "\n".join(lines).encode(), **others}
+@pytest.fixture
+def small_splits(spark):
+    """Makes Spark share even a small file out among several tasks."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2001")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 @pytest.mark.parametrize("name", [name for name in vars(PlainLoads) if not name.startswith("_")])
@@ -29,12 +35,12 @@ def test_rows_equal_plain_python(job_rows, data_dir, name):
     assert_same_rows(job_rows(data_dir), expected)
 
 
-def test_any_cell_survives_the_round_trip_through_a_csv_file(spark):
+def test_any_cell_survives_the_round_trip_through_a_csv_file(spark, tmp_path, small_splits):
     chance = random.Random(1)
     pieces = [*'ab  ,,""\n\r\t\\#;\'\x00\x1a\x85\u2028\ufeffé😀', "NA", "\r\n"]
     files, expected = [], []
     for file_id in range(1, 61):
-        width, text = chance.randint(1, 5), io.StringIO()
+        width, text = {1: 17, 2: 64, 3: 65}.get(file_id) or chance.randint(1, 5), io.StringIO()
         rows = [["".join(chance.choices(pieces, k=chance.randint(0, 4))) for _ in range(width)] for _ in range(50)]
         quoting, line_end = chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), chance.choice(["\n", "\r\n"])
         csv.writer(text, quoting=quoting, lineterminator=line_end).writerows([["header"] * width, *rows])
@@ -44,8 +50,45 @@ def test_any_cell_survives_the_round_trip_through_a_csv_file(spark):
 
     blocks, shown = csv_files.file_blocks(input_frame(spark, "landed_files", files)), ("file_id", "row_no", "cells")
     assert tuples(csv_files.all_records(blocks).where("row_no > 0"), *shown) == expected
-    padded = [(file_id, row_no, cells + [None] * (5 - len(cells))) for file_id, row_no, cells in expected]
-    assert tuples(csv_files.loadable_records(blocks, {}), *shown) == padded
+    assert tuples(csv_files.loadable_records(blocks, {}), *shown) == expected
+
+    paths = [tmp_path / f"a b+{file_id}%20[x].csv" for file_id in range(1, 61)]
+    for path, file in zip(paths, files):
+        path.write_bytes(file["content"])
+    listed = [(file_id, path.name, f"file:{path}", True) for file_id, path in enumerate(paths, start=1)]
+    listed = frame(spark, listed, file_id="int", file_name="string", path="string", wanted="boolean")
+    assert tuples(csv_files.loadable_records(csv_paths.scan_paths(listed).blocks, {}), *shown) == expected
+
+
+def test_a_path_is_loaded_once_across_many_splits(spark, tmp_path, empty_data_dir, warehouse, small_splits):
+    names = [[f'"two\n\nlines, ""{n}""\n"', f'5" {n}', f'"{n},\n"', "René"][n % 4] for n in range(3000)]
+    content = "Votes,Candidate\r\n\r\n" + "".join(f"{n},{name}\r\n" for n, name in enumerate(names)) + "1,2,3"
+    path = tmp_path / "lok_sabha.csv"
+    path.write_bytes(b"\xef\xbb\xbf" + content.encode("latin-1"))
+    for _ in range(2):
+        account = jobs.ingest_path(spark, empty_data_dir, warehouse.root, path=str(path))
+        assert tuples(account.drop("path")) == [(1, path.name, "results", "latin-1", 3001, 1, 3000, sum(range(3000)))]
+    expected = [(int(votes) + 1, name) for votes, name in list(csv.reader(io.StringIO(content, newline="")))[2:-1]]
+    assert tuples(warehouse.read(BRONZE_RESULTS), "row_no", "candidate_name") == expected
+    with pytest.raises(FileNotFoundError, match="no file or folder"):
+        jobs.ingest_path(spark, empty_data_dir, path=str(tmp_path / "absent"))
+
+
+def test_a_very_wide_file_is_loaded_whole_and_changes_no_other(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(opendata, "MAX_COLUMNS", 5)
+    lines = [",".join([*(f"h{n}" for n in range(2000)), "Votes"]), ",".join(map(str, range(2001)))]
+    files = [csv_file(name, *rows) for name in ("lok_sabha.csv", "datagov.csv") for rows in (lines, ["zone", "x"])]
+    data = write_inputs(tmp_path, landed_files=files)
+    assert tuples(jobs.ingest_election_files(spark, data, warehouse.root), "votes") == [(None,), (2000,)]
+    assert warehouse.table(UNLISTED_COLUMNS).count() == 2001
+    jobs.ingest_opendata_files(spark, data, warehouse.root)
+    stored = warehouse.read(opendata_table(opendata.IMPORT_TABLE))
+    assert tuples(stored.selectExpr("zone", "size(further_fields)")) == [(None, 1997), ("x", 0)]
+
+
+@pytest.mark.parametrize("name", ["ingest_census_sheets", "ingest_affidavit_pages"])
+def test_hot_states_and_pages_are_salted_without_changing_the_rows(spark, data_dir, salted, name):
+    assert_same_rows(getattr(jobs, name)(spark, data_dir), getattr(PlainLoads(data_dir), name)())
 
 
 def test_unbalanced_quotes_do_not_stop_the_load(spark, tmp_path):
@@ -99,6 +142,17 @@ def test_files_are_landed_from_a_folder_once(spark, tmp_path, empty_data_dir, wa
     assert tuples(loaded, "source_file", "candidate_name") == [("lok sabha.csv", "René"), ("lok_sabha.csv", "Asha")]
 
 
+def test_landing_a_folder_keeps_the_deliveries_of_the_data_folder(spark, tmp_path, warehouse):
+    data = write_inputs(tmp_path, landed_files=[csv_file("lok_sabha_1.csv", "Votes", "1")])
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "lok_sabha_2.csv").write_text("Votes\n2\n")
+    jobs.land_files(spark, data, warehouse.root, folder=str(tmp_path / "inbox"))
+    assert tuples(jobs.ingest_election_files(spark, data, warehouse.root), "file_id", "votes") == [(1, 1), (2, 2)]
+    add_input(tmp_path, "landed_files", [csv_file("lok_sabha_3.csv", "Votes", "3", file_id=2)])
+    with pytest.raises(JobFailedError, match="both have a landed file 2"):
+        jobs.ingest_election_files(spark, data, warehouse.root)
+
+
 def test_new_candidates_are_added_once(spark, tmp_path, warehouse):
     data = write_inputs(
         tmp_path,
@@ -118,6 +172,7 @@ def test_a_dead_link_is_reported_and_loaded_once_it_works(spark, tmp_path, wareh
         jobs.ingest_affidavit_pages(spark, data, warehouse.root, year=1999, strict=True)
     assert jobs.ingest_affidavit_pages(spark, data, warehouse.root, year=2024, strict=True).count() == 4
     assert "1 links lead to failed or missing pages" in caplog.text
+    assert tuples(warehouse.read(DEAD_LINKS), "url") == [(PAGES[-1]["url"],)]
     add_input(tmp_path, "affidavit_pages", [{**PAGES[-1], "page_id": 99, "status": 200}])
     assert jobs.ingest_affidavit_pages(spark, data, warehouse.root, strict=True).count() == 6
 

@@ -8,11 +8,14 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.crosscheck import duckdb_sql
 from tallyhouse.ingest.bronze import OVERLONG_RECORDS
+from tallyhouse.ingest.jobs import land_files
 from tallyhouse.schemas import BRONZE_RESULTS, GOLD_CANDIDATES, SILVER_RESULTS
 from tallyhouse.streaming import jobs, streams
 from tallyhouse.warehouse import Table
 from tests.plain_loads import PlainLoads
-from tests.support import add_input, assert_same_rows, candidate, read_input, run_duckdb, tuples, write_inputs
+from tests.support import add_input, assert_same_rows, candidate, csv_file, read_input, run_duckdb, tuples, write_inputs
+
+RESULT_HEADER = "Year,State_Name,Constituency_Name,Candidate,Position"
 
 
 def shuffled_halves(folder: str, name: str) -> tuple[list[dict], list[dict]]:
@@ -88,3 +91,33 @@ def test_a_displaced_row_is_withdrawn_from_the_standings(spark, tmp_path, wareho
     stop_after_writing(stream, GOLD_CANDIDATES)
     assert tuples(stream()) == [(2009, "X", 1, 1, 100.0), (2014, "X", 1, 0, 0.0)]
     assert tuples(warehouse.read(GOLD_CANDIDATES), "affidavit_id", "result_id") == [(1, 2019), (2009, 2009), (2014, 1)]
+
+
+def test_a_landed_file_passes_from_one_stream_to_the_next(spark, tmp_path, warehouse):
+    data = write_inputs(tmp_path, candidate_affidavits=[candidate("A", party="X")])
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "lok_sabha.csv").write_text(f"{RESULT_HEADER}\n2019,Alpha,Seat,A,1\n")
+    land_files(spark, data, warehouse.root, folder=str(tmp_path / "inbox"))
+    jobs.stream_ingest_results(spark, data, warehouse.root)
+    assert tuples(jobs.stream_party_standings(spark, data, warehouse.root)) == [(2019, "X", 1, 1, 100.0)]
+
+
+def test_a_late_file_displaces_later_ones_but_no_starting_row(spark, tmp_path, warehouse, stop_after_writing):
+    def results(file_id: int, position: int) -> dict:
+        lines = [f"2019,Alpha,Seat,{name},{place}" for place in (position, 9) for name in ("Start", "New")]
+        return csv_file("lok_sabha.csv", RESULT_HEADER, *lines, file_id=file_id)
+
+    filed = csv_file("affidavits.csv", "year,constituency_name,candidate_name,party", "2019,Seat,New,Y", file_id=6)
+    data = write_inputs(
+        tmp_path,
+        election_results=[candidate("Start", position=2)],
+        candidate_affidavits=[candidate("Start", party="X")],
+        landed_files=[results(5, position=3), filed],
+    )
+    stream = partial(jobs.stream_deliveries_to_gold, spark, data, warehouse.root, files_per_batch=1)
+    assert tuples(stream(), "party", "candidates", "wins") == [("X", 1, 0), ("Y", 1, 0)]
+    add_input(tmp_path, "landed_files", [results(-3, position=1)])
+    add_input(tmp_path, "landed_files", [results(4, position=4)])
+    stop_after_writing(stream, SILVER_RESULTS)
+    assert tuples(stream(), "party", "candidates", "wins") == [("X", 1, 0), ("Y", 1, 1)]
+    assert warehouse.table(BRONZE_RESULTS).count() == 13

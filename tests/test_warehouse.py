@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.naming import named_folder
 from tallyhouse.operators.merge import replace_groups, upsert
 from tallyhouse.schemas import TableSpec
 from tallyhouse.session import SHARED_FOLDER_SETTING, scratch_folder
@@ -45,11 +46,11 @@ def test_table_names_cannot_leave_the_warehouse(warehouse):
         warehouse.table(TableSpec("bronze.../x", {}))
 
 
-@pytest.mark.parametrize("write", ["replace", "append", "replace_partitions"])
+@pytest.mark.parametrize("write", ["replace", "append", "replace_files"])
 def test_a_write_that_stops_leaves_the_table_as_it_was(spark, table, write):
     failing = votes(spark, *STORED).withColumn("votes", F.when(F.col("name") == "c", F.raise_error("stopped")))
     with pytest.raises(Exception, match="stopped"):
-        getattr(table, write)(failing)
+        getattr(table, write)(*[table.files()] * (write == "replace_files"), failing)
     assert tuples(table.read()) == STORED
 
 
@@ -71,6 +72,43 @@ def test_upsert_rewrites_only_the_years_with_changes(spark, table):
     assert upsert(table, incoming, KEY, more_votes).isEmpty()
 
 
+def test_a_one_row_update_rewrites_one_file_and_a_replay_none(spark, table):
+    table.replace(votes(spark, *((2019, str(n), n) for n in range(200))).repartition(10))
+    before = table.files()
+    upsert(table, votes(spark, (2019, "7", -1)), KEY, F.lit(True))
+    after = table.files()
+    assert (len(before), len(before - after)) == (10, 1)
+    replace_groups(table, votes(spark, (2019, "7", -1), (2019, "8", 8)), KEY)
+    assert table.files() == after
+    assert tuples(table.read(), "votes") == [(n,) for n in range(-1, 200) if n != 7]
+
+
+def test_a_published_name_follows_every_write(spark, warehouse):
+    table = warehouse.table(VOTES)
+    writes = [
+        table.publish,
+        lambda: table.replace(votes(spark, *STORED)),
+        lambda: table.append(votes(spark, (2024, "d", 4))),
+        lambda: table.append(votes(spark, (2029, "e", 5))),
+        lambda: upsert(table, votes(spark, (2019, "b", 7)), KEY, F.lit(True)),
+        table.publish,
+    ]
+    for write, count in zip(writes, [0, 4, 5, 6, 6, 6], strict=True):
+        write()
+        current = tuples(table.read())
+        assert len(current) == count
+        assert tuples(spark.newSession().sql("SELECT year, name, votes FROM silver.votes")) == current
+    assert tuples(spark.read.parquet(named_folder(spark, VOTES.name)[0]), *VOTES.columns) == current
+
+
+def test_publishing_never_drops_a_table_of_somebody_else(spark, warehouse):
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS silver")
+    spark.range(1).write.saveAsTable("silver.taken")
+    with pytest.raises(ValueError, match="no warehouse published"):
+        warehouse.table(TableSpec("silver.taken", {"id": "int"})).publish()
+    assert spark.table("silver.taken").count() == 1
+
+
 def test_new_keys_are_appended_without_rewriting(spark, table):
     before = files_of(table, 2019)
     upsert(table, votes(spark, (2019, "new", 1)), KEY, F.lit(True))

@@ -10,7 +10,7 @@ from tallyhouse.ingest.opendata import IMPORT_TABLE, opendata_table
 from tallyhouse.plans.jobs import ingestion_run
 from tallyhouse.schemas import BRONZE_AFFIDAVITS, BRONZE_CENSUS
 from tallyhouse.sources.workbooks import workbook_grids
-from tests.support import input_frame, records, tuples, write_inputs
+from tests.support import csv_file, input_frame, records, tuples, write_inputs
 
 NAMESPACES = 'xmlns="urn:example:sheet" xmlns:r="urn:example:links"'
 
@@ -71,3 +71,25 @@ def test_each_kind_reaches_its_table_once_and_damaged_files_are_left_out(spark,
 def test_an_unknown_kind_is_refused(spark, empty_data_dir):
     with pytest.raises(ValueError, match="Unknown kind"):
         jobs.ingest_workbooks(spark, empty_data_dir, kind="results")
+
+
+def test_the_table_of_workbooks_is_routed_by_name_and_accounted_for(spark, tmp_path, warehouse):
+    amounts = "<row><c><v>1.5E7</v></c></row><row><c><v>41.999999999999993</v></c></row>"
+    contents = {
+        "pca.xlsx": workbook(text_rows("District Name|TOT_P", "Hill|12", "Total|12")),
+        "affidavits.xlsx": workbook(text_rows("Total Assets") + amounts),
+        "datagov.xlsx": workbook(text_rows("seats", "40")),
+        "census.xlsx": b"",
+        "census.xlsx.part": b"",
+    }
+    books = [{"file_name": name, "content": content} for name, content in contents.items()]
+    data = write_inputs(tmp_path, landed_workbooks=books, landed_files=[csv_file("pca.csv", "District Name", "Dale")])
+    jobs.ingest_census_files(spark, data, warehouse.root)
+    account = jobs.ingest_excel_workbooks(spark, data, warehouse.root)
+    assert tuples(account.selectExpr("file_id", "kind", "loaded_rows", "control_total", "error IS NOT NULL")) == [
+        (1, "census", 1, 12, False),
+        (2, "affidavits", 2, 15_000_042, False),
+        (3, "opendata", 1, None, False),
+        (4, "census", 0, None, True),
+        (5, None, 0, None, False),
+    ]
