@@ -1,14 +1,15 @@
 """The candidate explorer: filtered and paged gold rows, their display labels, and the export of all pages."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_of, named
+from tallyhouse.functions.columns import all_of, any_of, named, record
 from tallyhouse.functions.labels import initials, party_class
-from tallyhouse.operators.frames import small_frame
+from tallyhouse.operators.frames import aggregate_to_rows, small_frame
 from tallyhouse.operators.ranking import Order, number_rows, ranked
 from tallyhouse.schemas import CANDIDATE_KEY, GOLD_CANDIDATES, GOLD_IDS, without
 
@@ -47,26 +48,43 @@ def _search_pattern(spark: SparkSession, search: str) -> str:
 
 
 def matching(
-    features: DataFrame,
+    spark: SparkSession,
     state: str | None = None,
     party: str | None = None,
     year: int | None = None,
     search: str | None = None,
-) -> DataFrame:
-    """The rows that equal every filter and hold the pattern ``search`` in the candidate's or the seat's name.
+) -> Column:
+    """Whether a row equals every filter and holds the pattern ``search`` in the candidate's or the seat's name.
 
     A filter that is left out or empty keeps everything.
     """
     filters = {"state_name": state, "party": party, "year": year}
     conditions = [F.col(column) == value for column, value in filters.items() if value]
     if search:
-        pattern = _search_pattern(features.sparkSession, search)
+        pattern = _search_pattern(spark, search)
         conditions.append(F.col("candidate_name").rlike(pattern) | F.col("constituency_name").rlike(pattern))
-    return features.where(all_of(conditions))
+    return all_of(conditions)
+
+
+def paging_totals(features: DataFrame, requests: Mapping[str, tuple[Column, Page]]) -> DataFrame:
+    """For each named condition and page, the matching rows, their pages and the rows on that page, from one pass."""
+    answers = []
+    for name, (condition, page) in requests.items():
+        total, skipped = F.count_if(condition), min((page.number - 1) * page.size, 2**62)
+        answer = record(
+            request=name,
+            page=F.lit(page.number).cast("bigint"),
+            per_page=page.size,
+            total=total,
+            total_pages=F.ceil(total / page.size),
+            page_rows=F.least(F.greatest(total - skipped, F.lit(0)), F.lit(page.size)).cast("int"),
+        )
+        answers.append(answer)
+    return aggregate_to_rows(features.where(any_of(condition for condition, _ in requests.values())), answers)
 
 
 def page_of(rows: DataFrame, page: Page) -> DataFrame:
-    """One page of gold rows, newest election first, with ``row_no``, ``total`` and ``total_pages``.
+    """One page of gold rows, newest election first, with ``row_no``, ``page``, ``total`` and ``total_pages``.
 
     ``rows`` is read twice.
     """
@@ -78,6 +96,7 @@ def page_of(rows: DataFrame, page: Page) -> DataFrame:
     on_page = numbered.where(F.col("rank").between(last - page.size + 1, last))
     return on_page.withColumn("total", rows.agg(F.count("*")).scalar()).select(
         F.col("rank").cast("bigint").alias("row_no"),
+        F.lit(page.number).cast("bigint").alias("page"),
         "total",
         F.ceil(F.col("total") / page.size).alias("total_pages"),
         *rows.columns,

@@ -1,12 +1,14 @@
 """Entry points of the reports. They read stored silver and gold tables, or else derive them from bronze."""
 
 import logging
+import math
 import re
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import affidavits, census, dashboard, elections, estimates, explorer, profiling
+from tallyhouse.analytics import affidavits, census, dashboard, elections, estimates, explorer, profiling, swings
 from tallyhouse.curate import gold
 from tallyhouse.lakehouse import Lakehouse
 from tallyhouse.schemas import GOLD_CANDIDATES, SILVER_RESULTS
@@ -67,20 +69,61 @@ def browse_candidates(
     wanted = explorer.Page(page, per_page)
     lake = Lakehouse(spark, data_dir, warehouse_dir)
     shown = lake.features.select(*explorer.BRIEF_COLUMNS) if brief else lake.features
-    kept = explorer.matching(shown, state, party, year, re.escape(search) if search and literal else search)
-    return explorer.page_of(lake.for_reuse(GOLD_CANDIDATES, kept), wanted)
+    kept = explorer.matching(spark, state, party, year, re.escape(search) if search and literal else search)
+    return explorer.page_of(lake.for_reuse(GOLD_CANDIDATES, shown.where(kept)), wanted)
+
+
+def middle_page(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, per_page: int = explorer.USUAL_PER_PAGE
+) -> DataFrame:
+    """The page of browse_candidates that lies halfway through the unfiltered listing."""
+    first = explorer.Page(size=per_page)
+    lake = Lakehouse(spark, data_dir, warehouse_dir)
+    rows = lake.for_reuse(GOLD_CANDIDATES, lake.features)
+    return explorer.page_of(rows, explorer.Page(max(math.ceil(rows.count() / per_page / 2), first.number), per_page))
+
+
+def count_candidates(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    state: str | None = None,
+    party: str | None = None,
+    year: int | None = None,
+    search: str | None = None,
+    page: int = 1,
+    per_page: int = explorer.USUAL_PER_PAGE,
+) -> DataFrame:
+    """The paging totals of a request to browse_candidates, also if nothing matches or the page is past the end."""
+    request = explorer.matching(spark, state, party, year, search), explorer.Page(page, per_page)
+    return explorer.paging_totals(Lakehouse(spark, data_dir, warehouse_dir).features, {"": request}).drop("request")
+
+
+def explorer_totals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """What count_candidates gives for six saved requests, from the widest to an empty one."""
+    where, page = partial(explorer.matching, spark), explorer.Page
+    requests = {
+        "all": (where(), page()),
+        "blank": (where(state="", party="", year=0, search=""), page()),
+        "filtered": (where(party="IND", year=2019), page(2, 25)),
+        "searched": (where(state="Varundesh", search="pur|van"), page(size=200)),
+        "no_match": (where(party="IND", year=1900), page()),
+        "past_end": (where(party="IND"), page(1_000_000_000, 200)),
+    }
+    return explorer.paging_totals(Lakehouse(spark, data_dir, warehouse_dir).features, requests)
 
 
 def explorer_page(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """A saved view of browse_candidates: the second page of 25 among the independents of 2019."""
-    return browse_candidates(spark, data_dir, warehouse_dir, party="IND", year=2019, page=2, per_page=25)
+    return browse_candidates(spark, data_dir, warehouse_dir, party="IND", year=2019, page=2, per_page=25).drop("page")
 
 
 def explorer_search(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """A saved search of browse_candidates: the first 200 matches of a pattern within one state, in brief."""
     return browse_candidates(
         spark, data_dir, warehouse_dir, state="Varundesh", search=r"^dr\.|pur|van", per_page=200, brief=True
-    )
+    ).drop("page")
 
 
 def explorer_export(
@@ -122,6 +165,12 @@ def state_turnout(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return elections.states_by_turnout(lake.over_silver(elections.mean_turnout, SILVER_RESULTS))
 
 
+def party_vote_swing(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """How each party's vote share and seats in each state changed from one general election to the next."""
+    lake = Lakehouse(spark, data_dir, warehouse_dir)
+    return swings.vote_swings(lake.over_silver(swings.party_totals, SILVER_RESULTS), lake.inputs.states)
+
+
 def class_balance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How unevenly winners and losers are represented, in all results and in the training table."""
     lake = Lakehouse(spark, data_dir, warehouse_dir)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import JobFailedError
 from tallyhouse.lakehouse import Lakehouse
-from tallyhouse.quality import audits, checks
+from tallyhouse.quality import audits, checks, electors
 from tallyhouse.schemas import (
     BRONZE_AFFIDAVITS,
     BRONZE_CENSUS,
@@ -92,3 +92,11 @@ def bronze_load_summary(
 ) -> DataFrame:
     """The years and states in the bronze results, and the size of the recent elections."""
     return audits.load_summary(Lakehouse(spark, data_dir, warehouse_dir).bronze(BRONZE_RESULTS), since)
+
+
+def reconcile_official_electors(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The official number of electors of each contest beside that in the results."""
+    lake = Lakehouse(spark, data_dir, warehouse_dir)
+    states = lake.inputs.states
+    official = electors.official_electors(lake.inputs.read("opendata_pages"), states)
+    return electors.reconcile(official, lake.over_silver(electors.reported_electors, SILVER_RESULTS), states)

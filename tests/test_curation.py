@@ -1,21 +1,29 @@
 """Silver, gold and the checks where plain SQL can't say what they do: missing columns, merges and reports."""
 
+import json
 import logging
 
 import pytest
 
 from tallyhouse.crosscheck import duckdb_sql
-from tallyhouse.curate import jobs, silver
+from tallyhouse.curate import jobs, lineage, silver
 from tallyhouse.curate.corrections import DATA_COLUMNS
 from tallyhouse.errors import JobFailedError
+from tallyhouse.lakehouse import Lakehouse
 from tallyhouse.quality import checks
-from tallyhouse.quality.jobs import constraint_audit, cross_state_matches, quarantine_bad_results
-from tallyhouse.schemas import CANDIDATE_KEY, SILVER, SILVER_AFFIDAVITS, SILVER_RESULTS
+from tallyhouse.quality.jobs import (
+    constraint_audit,
+    cross_state_matches,
+    quarantine_bad_results,
+    reconcile_official_electors,
+)
+from tallyhouse.schemas import BRONZE_RESULTS, CANDIDATE_KEY, GOLD, SILVER, SILVER_AFFIDAVITS, SILVER_RESULTS
 from tallyhouse.sources.inputs import Inputs
 from tests.plain_loads import PlainLoads
 from tests.support import (
     assert_same_rows,
     candidate,
+    csv_file,
     input_frame,
     read_input,
     records,
@@ -84,6 +92,79 @@ def test_corrections_replace_or_add_rows_and_a_second_merge_changes_nothing(spar
     assert_same_rows(again, [{**row, "action": "unchanged"} for row in expected])
 
 
+def test_corrected_and_new_candidates_reach_both_gold_tables_with_bronze_ids(spark, tmp_path, warehouse):
+    lines = [f"2019,Alpha,Seat,{name},{position}" for name, position in [("a", 3), ("a", 2), ("New", 1), ("Same", 4)]]
+    data = write_inputs(
+        tmp_path,
+        election_results=[candidate("A", position=1), candidate("Same", position=4), candidate("Other", position=5)],
+        candidate_affidavits=[candidate(name) for name in ("A", "New", "Same", "Other")],
+        landed_files=[csv_file("lok_sabha.csv", "Year,State_Name,Constituency_Name,Candidate,Position", *lines)],
+    )
+    Lakehouse(spark, data, warehouse.root).promote(*SILVER)
+    gold = jobs.propagate_result_corrections(spark, data, warehouse.root)
+    assert tuples(gold.selectExpr("candidate_name", "least(result_id, 4)", "won", "change")) == [
+        ("A", 1, 0, "updated"),
+        ("New", 4, 1, "inserted"),
+        ("Other", 3, 0, "unchanged"),
+        ("Same", 2, 0, "unchanged"),
+    ]
+    ids = tuples(warehouse.read(SILVER_RESULTS), "result_id")
+    assert len(ids) == len(set(ids) & set(tuples(warehouse.read(BRONZE_RESULTS), "result_id"))) == 4
+    rebuilt = Lakehouse(spark, data, warehouse.root)
+    assert_same_rows(rebuilt.features, rebuilt.derive_features())
+    assert_same_rows(rebuilt.state_features, rebuilt.derive_state_features())
+
+    tables = [warehouse.table(spec) for spec in (BRONZE_RESULTS, SILVER_RESULTS, *GOLD)]
+    before = [table.files() for table in tables]
+    assert set(tuples(jobs.propagate_result_corrections(spark, data, warehouse.root), "change")) == {("unchanged",)}
+    assert [table.files() for table in tables] == before
+
+
+def test_every_bronze_row_is_traced_and_every_promotion_logged(spark, tmp_path, warehouse):
+    data = write_inputs(
+        tmp_path,
+        election_results=[candidate(None), candidate("A"), candidate(None), candidate(" a")],
+        candidate_affidavits=[candidate("A Winner"), candidate("A")],
+        census_districts=[{"total_population": size} for size in (5, 5, 0, None)],
+    )
+    expected = [
+        *[("affidavits", 1, "promoted", 1), ("affidavits", 2, "repeated", 1)],
+        *[("census", n, "promoted", n) for n in (1, 2)],
+        *[("census", n, "no_population", None) for n in (3, 4)],
+        *[("results", n, "promoted", n) for n in (1, 2)],
+        *[("results", n, "repeated", n - 2) for n in (3, 4)],
+    ]
+    for _ in range(2):
+        fates = jobs.promotion_lineage(spark, data, warehouse.root)
+        assert tuples(fates, "dataset", "bronze_id", "fate", "kept_id") == expected
+    times = tuples(warehouse.read(lineage.PROMOTIONS), "promoted_at")
+    assert (len(times), len(set(times))) == (6, 2)
+    assert set(tuples(warehouse.read(lineage.BRONZE_FATES).where("fate = 'promoted'"), "promoted_at")) == {times[-1]}
+
+
+def test_the_last_official_figure_meets_the_first_in_the_results(spark, tmp_path):
+    figures = [("Old", "seat", 100), ("ALPHA", "Seat", "2e2"), ("Alpha", "Seat", "-"), ("Alpha", "No_Result", 0)]
+    listed = [{"year": 2019, "state_ut": state, "pc_name": seat, "electors": count} for state, seat, count in figures]
+    page = {"pull_id": 1, "dataset": "electors_constituency", "page_no": 0, "status": 200}
+    data = write_inputs(
+        tmp_path,
+        opendata_pages=[{**page, "body": json.dumps({"records": [*listed, {"year": 2019}]})}],
+        election_results=[candidate("A"), candidate("B", state="Old", electors=210), candidate("C", electors=999)],
+        state_aliases=[{"alias": "Old", "state_name": "Alpha"}],
+    )
+    assert tuples(reconcile_official_electors(spark, data)) == [
+        (2019, "Alpha", "No Result", 1, 0, 0, None, None),
+        (2019, "Alpha", "Seat", 2, 200, 3, 210, 5.0),
+    ]
+
+
+def test_a_hot_seat_is_salted_on_its_way_to_the_census(spark, data_dir, salted, capsys):
+    features = Lakehouse(spark, data_dir).derive_features()
+    features.explain()
+    assert "_lane" in capsys.readouterr().out
+    assert_same_rows(features, run_duckdb(data_dir, duckdb_sql("gold_candidate_features")))
+
+
 def test_the_gold_join_can_respect_the_state_where_one_is_filed(spark, tmp_path):
     data = write_inputs(
         tmp_path,

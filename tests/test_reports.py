@@ -11,7 +11,7 @@ from tallyhouse.cli import all_jobs
 from tallyhouse.crosscheck import duckdb_sql
 from tallyhouse.curate.jobs import gold_candidate_features
 from tallyhouse.schemas import GOLD_IDS
-from tests.support import records, run_duckdb, tuples
+from tests.support import candidate, records, run_duckdb, tuples, write_inputs
 
 
 def statement_rows(folder: str, name: str) -> list[dict]:
@@ -45,7 +45,35 @@ def test_the_pages_together_hold_each_row_once(spark, data_dir, gold_dir, listin
         rows = jobs.browse_candidates(spark, data_dir, gold_dir, page=page, per_page=200)
         found += sorted(records(rows), key=lambda row: row["row_no"])
     totals = {"total": len(listing), "total_pages": pages}
-    assert found == [{"row_no": place, **totals, **row} for place, row in enumerate(listing, start=1)]
+    assert found == [{"row_no": n + 1, "page": n // 200 + 1, **totals, **row} for n, row in enumerate(listing)]
+    past_the_end = jobs.count_candidates(spark, data_dir, gold_dir, page=pages + 1, per_page=200)
+    assert records(past_the_end) == [{"page": pages + 1, "per_page": 200, **totals, "page_rows": 0}]
+
+
+@pytest.mark.parametrize(
+    ("name", "least", "top"),
+    [
+        ("dashboard_party_stats", 5, 10),
+        ("party_win_rates", 10, 15),
+        ("party_criminal_share", 30, 15),
+        ("major_party_performance", 50, 15),
+    ],
+)
+def test_a_party_needs_just_the_minimum_and_ties_at_the_cut_go_by_name(spark, tmp_path, name, least, top):
+    # All of the smallest party win and declare a case. Two of "Z" do, and one of each other party.
+    fields = {"A small": (least - 1, least - 1), "Z": (least, 2)} | {f"P{n:02d}": (least, 1) for n in range(20)}
+    rows = [
+        candidate(f"{party} {n}", party=party, position=1 if n < marked else 2, criminal_cases=int(n < marked))
+        for party, (size, marked) in fields.items()
+        for n in range(size)
+    ]
+    report = getattr(jobs, name)(spark, write_inputs(tmp_path, election_results=rows, candidate_affidavits=rows))
+    assert tuples(report, "rank", "party") == list(enumerate(["Z", *(f"P{n:02d}" for n in range(top - 1))], start=1))
+
+
+def test_years_without_affidavits_are_dropped_at_the_scan(spark, tmp_path, capsys):
+    data = write_inputs(tmp_path, candidate_affidavits=[candidate("A", year=year) for year in (2019, None, 2014)])
+    assert re.search(r"PushedFilters: .*In\(year, \[2014,2019\]\)", plan_of(jobs.party_win_rates(spark, data), capsys))
 
 
 @pytest.mark.parametrize(
