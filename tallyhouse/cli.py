@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args
 
 from pyspark.errors import AnalysisException
@@ -29,16 +30,23 @@ _HELP = {
     "warehouse_dir": "the folder with the stored tables; without it, the job is a trial run in the shared folder",
 }
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The public functions of these modules that take a session."""
     return {
         name: job
-        for module in (plans, ingest, quality, curate, matching, analytics, model, streaming, upkeep)
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        for module in modules
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and name[0] != "_" and "spark" in inspect.signature(job).parameters
     }
 
 
+def all_jobs() -> Jobs:
+    return jobs_of(plans, ingest, quality, curate, matching, analytics, model, streaming, upkeep)
+
+
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if name in ("spark", "strict"):
@@ -53,10 +61,10 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Election analytics on Spark.")
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallyhouse", description="Runs one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         _add_job_options(command, job)
         command.add_argument("--master", help="the Spark master, unless spark-submit chooses it")
@@ -74,12 +82,13 @@ def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
         rows.show(arguments.show, truncate=False)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> int:
     """Run one job; returns the exit status, so that a scheduler can act on a failed gate."""
-    arguments = _parser().parse_args(argv)
+    jobs = jobs or all_jobs()
+    arguments = _parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    job = all_jobs()[arguments.job]
+    job = jobs[arguments.job]
     spark = build_session(arguments.master)
     spark.sparkContext.setLogLevel(arguments.spark_log_level)
     given = {**vars(arguments), "spark": spark, "strict": True}
