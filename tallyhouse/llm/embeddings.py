@@ -3,6 +3,9 @@
 A vector is described by its nearest pivots in order, and entered in the inverted lists of the first few. Vectors
 that meet in a list are candidates if they share enough pivots, and their cosine is then computed exactly. So no
 link is false; of those right at a threshold of 0.98, about 99 in 100 are found, and more of the closer ones.
+
+Vectors within half the angle of a link from one pivot all link with each other, by the triangle inequality. They
+form a clan, whose links are counted without comparing its pairs.
 """
 
 import math
@@ -16,10 +19,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.tiles import TILE, tiled, unite
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.groups import with_group_totals
 from tallyhouse.operators.joins import join_skewed
 from tallyhouse.session import materialize
 
 _SCORES_AT_ONCE = 2**22
+_ROUNDING_MARGIN = 1e-12
 
 
 @dataclass(frozen=True)
@@ -47,7 +52,8 @@ def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
 def choose_pivots(distinct: DataFrame, min_cosine: float, settings: IndexSettings) -> np.ndarray:
     """Pivots of the most common width, at least three times the angle of a link apart.
 
-    Pivots from within one group of near copies would be in a different order for each of its members.
+    Several pivots within one group of near copies would be in a different order for each of its members. So such a
+    group gets one, at the mean of its members in the sample.
     """
     usual = distinct.groupBy("width").count().orderBy(F.desc("count"), "width").first()
     if usual is None:
@@ -56,20 +62,23 @@ def choose_pivots(distinct: DataFrame, min_cosine: float, settings: IndexSetting
     drawn = distinct.where(F.col("width") == usual["width"]).orderBy(F.xxhash64("id"), "id").limit(wanted)
     sample = _unit_rows(drawn.select("vector").toArrow()["vector"].combine_chunks())
     too_close = math.cos(min(3 * math.acos(min_cosine), math.pi / 3))
-    kept = 0
-    for candidate in sample:
-        if not kept or (sample[:kept] @ candidate).max() < too_close:
-            sample[kept] = candidate
+    sums, kept = sample.copy(), 1
+    for candidate in sample[1:]:
+        cosines = sample[:kept] @ candidate
+        if cosines.max() >= min_cosine:
+            sums[cosines.argmax()] += candidate
+        elif cosines.max() < too_close:
+            sample[kept] = sums[kept] = candidate
             kept += 1
-    return sample[:kept]
+    return sums[:kept] / np.linalg.norm(sums[:kept], axis=1, keepdims=True)
 
 
 def nearest_pivots(vector: Column | str, pivots: np.ndarray, count: int) -> Column:
-    """The numbers of the nearest pivots, nearest first. Vectors of another width all get the same."""
+    """The ``order`` of the nearest pivots and the ``cosine`` with the first; for another width, any order and 0."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<order: array<int>, cosine: double>")
     def describe(vectors: pa.Array) -> pa.Array:
-        orders = np.tile(np.arange(count, dtype=np.int32), (len(vectors), 1))
+        orders, cosines = np.tile(np.arange(count, dtype=np.int32), (len(vectors), 1)), np.zeros(len(vectors))
         fitting = np.flatnonzero(pc.list_value_length(vectors).to_numpy() == pivots.shape[1])
         step = max(_SCORES_AT_ONCE // len(pivots), 1)
         for start in range(0, len(fitting), step):
@@ -77,7 +86,9 @@ def nearest_pivots(vector: Column | str, pivots: np.ndarray, count: int) -> Colu
             distances = -_unit_rows(vectors.take(rows)) @ pivots.T
             nearest = np.argpartition(distances, count - 1)[:, :count]
             orders[rows] = np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(), 1)
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * count, orders.ravel())
+            cosines[rows] = -distances.min(axis=1)
+        lists = pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * count, orders.ravel())
+        return pa.StructArray.from_arrays([lists, cosines], ["order", "cosine"])
 
     return describe(vector)
 
@@ -102,6 +113,8 @@ def _compare_tile(tile: pa.Table, min_cosine: float, settings: IndexSettings) ->
     # A pair may meet in several lists, and counts in the lowest.
     listed = orders[:, : settings.listed_under]
     candidates &= _shared_pivots(listed[left], listed[right], below=tile["pivot"][0].as_py()) == 0
+    clans = tile["clan"].fill_null(-1).to_numpy()
+    candidates &= (clans[left, None] != clans[right]) | (clans[right] < 0)
     if not two_blocks:
         candidates = np.triu(candidates, 1)
 
@@ -115,17 +128,24 @@ def _compare_tile(tile: pa.Table, min_cosine: float, settings: IndexSettings) ->
     return pa.table({"id": ids, "links": links, "root": ids[roots]}).filter(links > 0)
 
 
-def _tile_reports(distinct: DataFrame, min_cosine: float, settings: IndexSettings) -> DataFrame:
+def _reports(distinct: DataFrame, min_cosine: float, settings: IndexSettings) -> DataFrame:
+    """Rows (id, links, root) from the tiles and the clans, which between them count each link once."""
+
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, min_cosine, settings)
 
     pivots = choose_pivots(distinct, min_cosine, settings)
-    order = nearest_pivots("vector", pivots, min(settings.described_by, len(pivots)))
-    described = materialize(distinct.withColumn("order", order))
+    nearest = nearest_pivots("vector", pivots, min(settings.described_by, len(pivots)))
+    in_clan = F.col("cosine") > math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
+    described = distinct.select("*", F.inline(F.array(nearest))).withColumn("clan", F.when(in_clan, F.col("order")[0]))
+    described = materialize(described.drop("cosine"))
+    totals = {"members": F.sum("copies"), "root": F.min("id")}
+    clans = with_group_totals(described.where("clan IS NOT NULL"), ["label", "clan"], totals, spread_by=["id"])
     entries = described.withColumn("pivot", F.explode(F.slice("order", 1, settings.listed_under)))
     inverted_list = ["label", "width", "pivot"]
     tiles = tiled(entries, inverted_list, settings.block_rows).groupBy(*inverted_list, *TILE)
-    return materialize(tiles.applyInArrow(compare, "id bigint, links bigint, root bigint"))
+    compared = tiles.applyInArrow(compare, "id bigint, links bigint, root bigint")
+    return materialize(compared.union(clans.selectExpr("id", "members - copies", "root")))
 
 
 def near_duplicate_vectors(
@@ -138,6 +158,8 @@ def near_duplicate_vectors(
     zero or holds a null or non-finite number, or with one of another width. An id stands for one vector: a repeated
     row counts once and is returned as often as it occurs. Other columns are ignored, and no rows give no rows.
     """
+    if not 0 < min_cosine < 1:
+        raise ValueError(f"min_cosine must lie between 0 and 1, not {min_cosine}")
     finite = F.forall("embedding", lambda number: F.abs(number) < math.inf)
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     rows = embeddings.select("vec_id", "label", F.when(usable, F.col("embedding")).alias("vector"))
@@ -145,7 +167,7 @@ def near_duplicate_vectors(
     counted = rows.dropna().groupBy(value).agg(F.min("vec_id").alias("id"), F.count_distinct("vec_id").alias("copies"))
     distinct = materialize(counted.withColumns({"id": F.col("id").cast("bigint"), "width": F.size("vector")}))
 
-    reports = _tile_reports(distinct, min_cosine, settings)
+    reports = _reports(distinct, min_cosine, settings)
     roots = connected_components(reports.select("id", "root")).toDF("id", "root")
     copied = distinct.where("copies > 1")
     links = reports.select("id", "links").union(copied.selectExpr("id", "copies - 1"))

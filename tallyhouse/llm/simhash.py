@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import map_texts
 from tallyhouse.llm.golay import MAX_DISTANCE, fuzzy_keys
 from tallyhouse.llm.shingles import shingle_hashes
-from tallyhouse.llm.tiles import TILE, tiled, unite, with_crowd_size
+from tallyhouse.llm.tiles import TILE, tiled, unite
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.groups import with_group_totals
 from tallyhouse.operators.joins import broadcast_if_small, join_skewed, total_bytes
 from tallyhouse.session import materialize
 
@@ -47,21 +48,6 @@ def _key_lists(fingerprints: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, counts).cumsum(dtype=np.int32), keys)
 
 
-def _in_tiles(keyed: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
-    """Rows (tile, id, fingerprint) such that no tile is large and close fingerprints with a common key share one.
-
-    A crowded bucket is first thinned by the pigeonhole principle again: of ``max_distance + 1`` interleaved slices
-    of the bits, close fingerprints agree in one. That separates strangers, whose number grows with the corpus.
-    """
-    sized = with_crowd_size(keyed, ["key"], block_rows)
-    slices = max_distance + 1
-    masks = [np.uint64(sum(1 << bit for bit in range(low, BITS, slices))).astype(np.int64) for low in range(slices)]
-    parts = [F.xxhash64("key", mask, F.col("fingerprint").bitwiseAND(mask)) for mask in map(F.lit, masks)]
-    thinned = sized.where("group_size IS NOT NULL").select(F.explode(F.array(parts)).alias("part"), "id", "fingerprint")
-    crowded = tiled(thinned, ["part"], block_rows).select(F.xxhash64("part", *TILE).alias("tile"), "id", "fingerprint")
-    return crowded.union(sized.where("group_size IS NULL").select("key", "id", "fingerprint"))
-
-
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The columns of rows that are sorted by tile, cut only between tiles."""
     held = np.empty((3, 0), np.int64)
@@ -84,12 +70,45 @@ def _spanning_links(tile: np.ndarray, ids: np.ndarray, fingerprints: np.ndarray,
     return pa.record_batch({"one": ids[linked], "other": ids[roots][linked]})
 
 
-def _links(classes: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
+def _links(rows: DataFrame, tile: Column, max_distance: int) -> DataFrame:
+    """A spanning forest of the close fingerprints in each tile. Tiles whose numbers collide merely count as one."""
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_spanning_links(*columns, max_distance) for columns in _whole_tiles(batches))
 
-    tiles = _in_tiles(classes.select(F.explode("keys").alias("key"), "id", "fingerprint"), max_distance, block_rows)
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(verify, "one bigint, other bigint")
+    tiles = rows.select(tile.alias("tile"), "id", "fingerprint").repartition("tile").sortWithinPartitions("tile")
+    return tiles.mapInArrow(verify, "one bigint, other bigint")
+
+
+def _links_across_blocks(crowded: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
+    """The links between different clans in crowded buckets.
+
+    These are first thinned by the pigeonhole principle again: of ``max_distance + 1`` interleaved slices of the bits,
+    close fingerprints agree in one. That separates strangers, whose number grows with the corpus.
+    """
+    slices = max_distance + 1
+    masks = [np.uint64(sum(1 << bit for bit in range(low, BITS, slices))).astype(np.int64) for low in range(slices)]
+    parts = [F.xxhash64("key", mask, F.col("fingerprint").bitwiseAND(mask)) for mask in map(F.lit, masks)]
+    thinned = crowded.select(F.explode(F.array(parts)).alias("part"), "id", "fingerprint", "clan")
+    tiles = tiled(thinned, ["part"], block_rows).withColumn("id", F.coalesce("clan", "id"))
+    return _links(tiles, F.xxhash64("part", *TILE), max_distance)
+
+
+def _roots(classes: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
+    """Rows (id, root) for the distinct fingerprints that can reach one with a lower id.
+
+    A crowded bucket is first searched block by block. That already connects most members of a large group of near
+    copies, which then needn't be compared across the blocks.
+    """
+    keyed, size = classes.select(F.explode("keys").alias("key"), "id", "fingerprint"), F.col("group_size")
+    sized = with_group_totals(keyed, ["key"], {}, spread_by=["id"], having=size > block_rows)
+    block = F.zeroifnull(F.pmod(F.xxhash64("id", "key"), F.ceil(size / block_rows)))
+    roots = connected_components(_links(sized, F.shiftleft(block, 32) + F.col("key"), max_distance))
+    crowded = sized.where(size.isNotNull())
+    if not crowded.isEmpty():
+        in_clans = materialize(crowded.join(roots.toDF("id", "clan"), "id", "left"))
+        roots = connected_components(roots.union(_links_across_blocks(in_clans, max_distance, block_rows)))
+    return roots.toDF("id", "root")
 
 
 def group_fingerprints(fingerprints: DataFrame, max_distance: int = 4, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -103,7 +122,7 @@ def group_fingerprints(fingerprints: DataFrame, max_distance: int = 4, block_row
     lowest = F.min("doc_id").cast("bigint")
     classes = rows.dropna().groupBy("fingerprint").agg(lowest.alias("id"), F.count("*").alias("n"))
     classes = materialize(classes.withColumn("keys", F.arrow_udf(_key_lists, "array<int>")("fingerprint")))
-    roots = connected_components(_links(classes, max_distance, block_rows)).toDF("id", "root")
+    roots = _roots(classes, max_distance, block_rows)
     grouped = classes.join(roots, "id", "left").where("n > 1 OR root IS NOT NULL")
     grouped = grouped.selectExpr("fingerprint", "coalesce(root, id) AS root")
     found = join_skewed(rows, grouped, ["fingerprint"], spread_by=["doc_id"])

@@ -1,7 +1,8 @@
 """Comparing the rows of each bucket with one another, when a bucket may be too large for one task.
 
-A crowded bucket is dealt into blocks, and every two blocks meet in one tile. A tile reports a spanning forest of
-the links that it finds, so a group of copies costs a row per member rather than a row per pair.
+A crowded bucket is dealt into blocks, and every two blocks meet in one tile. What crowds a bucket is usually one group
+of near copies. If these are known to belong together, as a *clan*, their blocks meet only those of the other rows,
+so their cost grows with their number and not with its square. A tile reports a spanning forest of its links.
 """
 
 from collections.abc import Sequence
@@ -10,27 +11,37 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.groups import with_group_totals
+from tallyhouse.operators.joins import join_skewed
 
 TILE = ["low_block", "high_block"]
 
 
-def with_crowd_size(rows: DataFrame, bucket: Sequence[str], block_rows: int) -> DataFrame:
-    """Add ``group_size``: the rows in the bucket if they are more than ``block_rows``, else null."""
-    return with_group_totals(rows, bucket, {}, ["id"], having=F.col("group_size") > block_rows)
+def _crowded_buckets(rows: DataFrame, bucket: Sequence[str], block_rows: int) -> DataFrame:
+    """The buckets of over ``block_rows`` rows, with their largest clan, its blocks, and those of the other rows."""
+    clans = rows.groupBy(*bucket, "clan").count()
+    largest = F.max(F.when(F.isnotnull("clan"), F.struct("count", "clan")))
+    sizes = clans.groupBy(*bucket).agg(F.sum("count").alias("size"), largest.alias("largest"))
+    clan_size = F.zeroifnull("largest.count")
+    return sizes.where(F.col("size") > block_rows).select(
+        *bucket,
+        F.col("largest.clan").alias("main_clan"),
+        F.ceil(clan_size / block_rows).alias("inner_blocks"),
+        F.ceil((F.col("size") - clan_size) / block_rows).alias("outer_blocks"),
+    )
 
 
 def tiled(rows: DataFrame, bucket: Sequence[str], block_rows: int) -> DataFrame:
-    """Copy each row, known by ``id``, to the tiles of its block: add the ``TILE`` columns and ``in_high_block``.
+    """Copy rows with an ``id`` and a ``clan``, which may be null, to their tiles: add ``TILE`` and ``in_high_block``.
 
-    Two rows of a bucket lie on different sides of exactly one tile, or else together in one whose blocks are equal.
+    Unless they share a clan, two rows of a bucket lie on different sides of exactly one tile, or else together in
+    one whose two blocks are equal.
     """
-    blocks = F.coalesce(F.ceil(F.col("group_size") / block_rows), F.lit(1))
-    own, other = F.pmod(F.xxhash64("id", *bucket), blocks), F.col("other_block")
-    copies = with_crowd_size(rows, bucket, block_rows).withColumn(
-        "other_block", F.explode(F.sequence(F.lit(0), blocks - 1))
-    )
-    return copies.select(
+    sized = join_skewed(rows, _crowded_buckets(rows, bucket, block_rows), bucket, spread_by=["id"])
+    inner, outer = F.zeroifnull("inner_blocks"), F.coalesce("outer_blocks", F.lit(1))
+    is_inner, lot = F.col("clan") == F.col("main_clan"), F.xxhash64("id", *bucket)
+    own, other = F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)), F.col("other_block")
+    partners = F.when(is_inner, outer).otherwise(outer + inner)
+    return sized.withColumn("other_block", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1)))).select(
         *rows.columns,
         F.least(own, other).alias("low_block"),
         F.greatest(own, other).alias("high_block"),

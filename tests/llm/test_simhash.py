@@ -79,12 +79,18 @@ def test_chains_and_crowds_are_grouped_whole(spark, max_distance, block_rows):
 
 
 def test_a_crowded_bucket_is_cut_into_small_tiles(spark):
-    rows = spark.range(900).selectExpr("id", "if(id < 600, -1, id) AS key")
+    rows = spark.range(900).selectExpr("id", "if(id < 600, -1, id) AS key", "int(NULL) AS clan")
     sizes = [row["count"] for row in records(tiled(rows, ["key"], 50).groupBy("key", *TILE).count())]
     assert len(sizes) == 300 + 12 * 13 // 2
     assert max(sizes) < 150
 
 
+def test_a_clan_meets_the_other_rows_but_not_itself(spark):
+    rows = spark.range(3000).selectExpr("id", "id % 2 AS key", "if(id < 40 AND id % 2 = 0, NULL, 7) AS clan")
+    copies = dict(tuples(tiled(rows, ["key"], 50).groupBy("id").count()))
+    assert copies == {number: 31 if number < 40 else 1 for number in range(0, 3000, 2)}
+
+
 @pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, -1])
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
