@@ -63,21 +63,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(documents, quality_score("text", train_quality_model(documents, labels)), MIN_QUALITY)
 
 
-def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None, folder: str | None = None) -> DataFrame:
-    """Pack these documents into ``folder`` and list each piece with a checksum in place of its ids."""
+def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None, folder: str | None = None) -> DataFrame:
+    """Pack these documents into ``folder``; returns each piece with its ids, their checksum and its offset."""
     tokenizer = _tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     pieces = pack_documents(documents, tokenizer, END_OF_DOCUMENT, SEQUENCE_LENGTH, by_word=True, folder=folder)
     # A piece fills its sequence.
     offset = F.lit(0).cast("bigint").alias("offset")
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", offset)
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", offset, "ids")
 
 
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Cut all documents into sequences whose lengths are powers of two, and list them."""
-    return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir, folder)
+    """Write all documents to a new folder as sequences whose lengths are powers of two, and list them."""
+    return training_sequences(read_table(spark, data_dir, "documents"), tokenizer_dir, folder).drop("ids")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
