@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import read_table, training_set
-from tallyhouse.llm.jobs import MAX_BIT_DISTANCE, MIN_QUALITY, MIN_TOXICITY, SHINGLE_WORDS, packing_manifest
+from tallyhouse.llm.jobs import MAX_BIT_DISTANCE, MIN_QUALITY, MIN_TOXICITY, SHINGLE_WORDS, training_sequences
 from tallyhouse.llm.quality import quality_score, train_quality_model
 from tallyhouse.llm.secret_scan import redact_secrets, train_secret_tagger
 from tallyhouse.llm.simhash import drop_near_duplicates
@@ -43,8 +43,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into sequences whose lengths are powers of two, and list them."""
-    return packing_manifest(docs)
+    """Cut every row, repeated or not, into sequences of token ids whose lengths are powers of two."""
+    return training_sequences(docs)
 
 
 STAGES = [
