@@ -6,15 +6,15 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe, sketches
+from tallyhouse.llm import bpe
 from tallyhouse.llm.corpus import held_out, read_table, training_set
 from tallyhouse.llm.embeddings import near_duplicate_vectors
 from tallyhouse.llm.licenses import scan_licenses
-from tallyhouse.llm.neighbours import with_next_text
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.quality import quality_score, train_quality_model
 from tallyhouse.llm.secret_scan import PATTERNS, TAGGED, secret_spans, train_secret_tagger
 from tallyhouse.llm.simhash import near_duplicate_groups
+from tallyhouse.llm.sketches import sketch
 from tallyhouse.llm.toxicity import toxicity_score, train_toxicity_model
 from tallyhouse.llm.url_filter import ALLOW, BLOCK, judge_urls
 from tallyhouse.operators.frames import small_frame
@@ -80,33 +80,9 @@ def packed_sequences(
     return training_sequences(read_table(spark, data_dir, "documents"), tokenizer_dir, folder).drop("ids")
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint each document, and show how the fingerprint tells an edited copy from an unrelated text.
-
-    The unrelated text is the next document. In the copy, the start of that one replaces the last third.
-    """
-    paired = with_next_text(read_table(spark, data_dir, "documents"))
-    paired = paired.withColumn("n_chars", F.length("text").cast("bigint"))
-    third = F.floor(F.col("n_chars") / 3)
-    spliced = F.concat(F.left("text", F.col("n_chars") - third), F.left("next_text", third))
-    sketched = paired.withColumn("edited_text", spliced).select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited_text", 256).alias("edited_sha256"),
-        *(sketches.sketch(name).alias(name) for name in ("text", "edited_text", "next_text")),
-    )
-    own, edited, following = F.col("text"), F.col("edited_text"), F.col("next_text")
-    return sketched.select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        sketches.as_text(own).alias("fingerprint"),
-        sketches.as_text(edited).alias("edited_fingerprint"),
-        sketches.resemblance(own, edited).alias("near_edited"),
-        sketches.resemblance(own, following).alias("near_next"),
-        sketches.containment(own, edited).alias("share_in_edited"),
-        sketches.containment(own, following).alias("share_in_next"),
-    )
+def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document the sketch from which its overlap with any other text can be estimated."""
+    return read_table(spark, data_dir, "documents").select("doc_id", sketch("text").alias("sketch"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,16 +6,21 @@ sketch of several texts together is the union of theirs. A text too short to hav
 by its least hash, which the sketch records too.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import list_array, map_texts
 from tallyhouse.llm.shingles import shingle_hashes
+from tallyhouse.operators.joins import join_skewed
+
+SCALE, SHINGLE_WORDS = 8, 5
 
 
-def sketch(text: Column | str, scale: int = 8, shingle_words: int = 5) -> Column:
+def sketch(text: Column | str, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
     """A struct of the whole text's distinct ``hashes`` in the lowest ``1 / scale`` of the range, and the ``least``.
 
     Hashes have 63 bits and ascend. Null, empty and blank texts have no hashes, and null as the least. Only sketches
@@ -60,3 +65,28 @@ def as_text(sketched: Column) -> Column:
     """The hashes in decimal, joined by commas; the least hash if there are none."""
     least = F.coalesce(sketched["least"].cast("string"), F.lit(""))
     return F.when(F.size(sketched["hashes"]) == 0, least).otherwise(F.array_join(sketched["hashes"], ","))
+
+
+def compare_texts(rows: DataFrame, text: str, others: Sequence[str], scale: int = SCALE) -> DataFrame:
+    """Replace these text columns by their sketches, and add ``near_<other>`` and ``share_in_<other>`` for each other.
+
+    Those are the resemblance of ``text`` with the other and its containment in it, and replace columns of the same
+    names. Null texts count as empty. Every row gives one row, repeated or not, and nothing is shuffled.
+    """
+    measures = {"near": resemblance, "share_in": containment}
+    sketched = rows.withColumns({name: sketch(name, scale) for name in (text, *others)})
+    return sketched.withColumns(
+        {f"{name}_{other}": of(F.col(text), F.col(other)) for name, of in measures.items() for other in others}
+    )
+
+
+def containment_in_merged(parts: DataFrame, wholes: DataFrame) -> DataFrame:
+    """For rows (doc_id, sketch), the ``share`` of each id's shingles that occur anywhere among the ``wholes``.
+
+    The merged sketch of a collection is a table of distinct hashes, so it may have any size; the hashes of much-quoted
+    passages are salted. Rows with equal or null ids are merged as well. Without hashes the share is null.
+    """
+    merged = wholes.select(F.explode("sketch.hashes").alias("hash"), F.lit(True).alias("found")).distinct()
+    asked = parts.select("doc_id", F.explode_outer("sketch.hashes").alias("hash")).distinct()
+    answered = join_skewed(asked, merged, ["hash"], spread_by=["doc_id"])
+    return answered.groupBy("doc_id").agg(F.try_divide(F.count("found"), F.count("hash")).alias("share"))

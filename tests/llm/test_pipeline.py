@@ -54,7 +54,7 @@ def test_a_stage_passes_odd_rows_and_other_columns_through(spark, odd_texts, nam
         jobs.toxicity_scores,
         jobs.quality_scores,
         jobs.packed_sequences,
-        jobs.document_fingerprints,
+        jobs.document_sketches,
         jobs.document_licenses,
         jobs.token_round_trips,
         jobs.secret_findings,

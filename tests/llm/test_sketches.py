@@ -1,12 +1,10 @@
-"""Sketches against sets of shingles, and the pairing of neighbours against sorting."""
-
-import hashlib
+"""Sketches against sets of shingles."""
 
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import jobs, neighbours, sketches
+from tallyhouse.llm import jobs, sketches
 from tests.llm.support import documents, plan_of, prose, with_clashing_columns
 from tests.support import frame, records, tuples
 
@@ -21,21 +19,13 @@ def plain_sketch(text: str) -> set[int]:
     return {value for value in plain_hashes(text) if value < 2**60}
 
 
-def test_the_job_sketches_each_text_and_its_splice_with_the_next(spark, odd_corpus, odd_texts):
-    found = jobs.document_fingerprints(spark, odd_corpus)
-    assert plan_of(found).count("Exchange") == 1
-    rows = records(found)
-    assert sorted(row["doc_id"] for row in rows) == list(range(len(odd_texts)))
-    for row in rows:
-        text, following = odd_texts[row["doc_id"]] or "", odd_texts[row["doc_id"] - 1] or ""
-        edited = text[: len(text) - len(text) // 3] + following[: len(text) // 3]
-        assert (row["n_chars"], row["edited_sha256"]) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        for column, source in [("fingerprint", text), ("edited_fingerprint", edited)]:
-            assert row[column] == ",".join(map(str, sorted(plain_sketch(source)) or sorted(plain_hashes(source))[:1]))
-        own = plain_sketch(text)
-        for column, other in [("near_edited", plain_sketch(edited)), ("near_next", plain_sketch(following))]:
-            assert row[column] == len(own & other) / len(own | other) if own | other else row[column] in (0, 1)
-        assert edited != text or row["near_edited"] == 1
+def test_the_job_keeps_every_hash_below_the_threshold(spark, odd_corpus, odd_texts):
+    found = jobs.document_sketches(spark, odd_corpus)
+    assert "Exchange" not in plan_of(found)
+    assert {row["doc_id"]: row["sketch"] for row in records(found)} == {
+        doc_id: {"hashes": sorted(plain_sketch(text or "")), "least": min(plain_hashes(text or ""), default=None)}
+        for doc_id, text in enumerate(odd_texts)
+    }
 
 
 def test_containment_holds_between_very_unequal_texts_and_through_merges(spark):
@@ -56,14 +46,22 @@ def test_containment_holds_between_very_unequal_texts_and_through_merges(spark):
     assert measures.unchanged and measures.unknown is None
 
 
-@pytest.mark.parametrize("ranges", [1, 5, 1000])
-def test_neighbours_do_not_depend_on_the_ranges(spark, monkeypatch, ranges):
-    monkeypatch.setattr(neighbours, "MAX_RANGES", ranges)
-    ids = [None, -(2**63), *range(-20, 40, 3), 50, 50, 50, 2**63 - 2, 2**63 - 1]
-    given = [(doc_id, f"text {place:03d}") for place, doc_id in enumerate(ids)]
-    found = neighbours.with_next_text(with_clashing_columns(documents(spark, given)))
-    assert tuples(found) == [(*row, given[place - 1][1]) for place, row in enumerate(given)]
+def test_texts_too_short_for_a_hash_are_compared_by_their_least(spark):
+    assert not plain_sketch("x") | plain_sketch("y")
+    pairs = [(1, None, ""), (1, None, ""), (2, "x", "X"), (3, "x", "y"), (4, "x", prose(1)), (None, prose(1), prose(1))]
+    rows = with_clashing_columns(frame(spark, pairs, doc_id="int", text="string", other="string"))
+    compared = sketches.compare_texts(rows.withColumn("near_other", F.lit("clash")), "text", ["other"])
+    expected = [(None, 1, 1), (1, 1, None), (1, 1, None), (2, 1, None), (3, 0, None), (4, 0, None)]
+    assert tuples(compared, "doc_id", "near_other", "share_in_other") == expected
+
 
+def test_containment_in_a_collection_equals_that_in_the_union_of_its_sketches(spark, salted):
+    def sketched(rows):
+        return with_clashing_columns(documents(spark, rows)).withColumn("sketch", sketches.sketch("text"))
 
-def test_a_lone_document_follows_itself(spark):
-    assert tuples(neighbours.with_next_text(documents(spark, [(9, "only")]))) == [(9, "only", "only")]
+    wholes = [prose(1, 500), prose(2, 500), prose(2, 500), ""]
+    parts = [(n, f"{wholes[0]} {wholes[1][:900]} {prose(n, 20 * n)}") for n in range(3, 40)]
+    union = set().union(*map(plain_sketch, wholes))
+    expected = [(n, len(plain_sketch(text) & union) / len(plain_sketch(text))) for n, text in parts]
+    found = sketches.containment_in_merged(sketched([(None, None), *parts, parts[0]]), sketched(enumerate(wholes)))
+    assert tuples(found) == [(None, None), *expected]
