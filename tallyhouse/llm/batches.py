@@ -1,7 +1,8 @@
 """Running Python over a text column in chunks of bounded size."""
 
-from collections.abc import Callable, Hashable, Iterator, Sequence
-from itertools import chain, pairwise
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from itertools import count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +14,21 @@ CHUNK_BYTES = 2**20
 MAX_REMEMBERED_WORDS = 600_000
 
 
-def _chunks(texts: pa.Array) -> Iterator[list[bytes]]:
-    chunk_of_text = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // CHUNK_BYTES
+def _chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[list[bytes]]:
+    chunk_of_text = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // chunk_bytes
     cuts = np.flatnonzero(np.diff(chunk_of_text)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
         yield texts[start:stop].to_pylist()
 
 
 def map_texts(
-    text: Column | str, convert: Callable[[list[bytes]], pa.Array], return_type: str, bulky: bool = False
+    text: Column | str,
+    convert: Callable[[list[bytes]], pa.Array],
+    return_type: str,
+    bulky: bool = False,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
-    """The column that ``convert`` makes of whole UTF-8 texts, about ``CHUNK_BYTES`` at a time; null is empty.
+    """The column that ``convert`` makes of whole UTF-8 texts, about ``chunk_bytes`` at a time; null is empty.
 
     Each task has its own copy of ``convert``. ``bulky`` results leave Python chunk by chunk instead of batch by
     batch, at the price of a Python process for this column alone.
@@ -31,7 +36,7 @@ def map_texts(
 
     def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(convert, _chunks(batch))
+            yield from map(convert, _chunks(batch, chunk_bytes))
 
     def by_batch(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(by_chunk([batch])))
@@ -50,16 +55,31 @@ def list_array(rows: Sequence[np.ndarray], dtype: type) -> pa.ListArray:
 class WordMemo:
     """Encodes texts word by word, working out each distinct word once. It starts afresh when it is full."""
 
-    def __init__(self, encode_words: Callable[[list], list[bytes]], capacity: int = MAX_REMEMBERED_WORDS):
+    def __init__(self, encode_words: Callable[[list], pa.ListArray], capacity: int = MAX_REMEMBERED_WORDS):
         self._encode_words = encode_words
         self._capacity = capacity
-        self._known: dict[Hashable, bytes] = {}
-
-    def encode(self, texts: Sequence[Sequence[Hashable]]) -> list[bytes]:
-        """For each list of words, their encodings end to end."""
-        if len(self._known) > self._capacity:
-            self._known.clear()
-        new = list(set(chain.from_iterable(texts)).difference(self._known))
-        if new:
-            self._known.update(zip(new, self._encode_words(new), strict=True))
-        return [b"".join(map(self._known.__getitem__, words)) for words in texts]
+        self._encodings = list_array([], np.int32)
+        self._numbers: defaultdict[Hashable, int] = defaultdict()
+
+    def look_up(self, words: Sequence[Hashable]) -> pa.ListArray:
+        """The ids of each word."""
+        numbered = self._numbered([words])
+        return self._encodings.take(numbered.values)
+
+    def encode(self, texts: Iterable[Sequence[Hashable]]) -> pa.ListArray:
+        """For each list of words, their ids end to end."""
+        numbered = self._numbered(texts)
+        by_word = self._encodings.take(numbered.values)
+        return pa.ListArray.from_arrays(by_word.offsets.take(numbered.offsets), by_word.values)
+
+    def _numbered(self, texts: Iterable[Sequence[Hashable]]) -> pa.ListArray:
+        """The places of the words among the encodings, to which those of the new words are added."""
+        if len(self._numbers) > self._capacity:
+            self._numbers.clear()
+            self._encodings = list_array([], np.int32)
+        # A new word gets the next place.
+        self._numbers.default_factory, number_of = count(len(self._numbers)).__next__, self._numbers.__getitem__
+        numbered = list_array([np.fromiter(map(number_of, words), np.int32, len(words)) for words in texts], np.int32)
+        if newest := list(islice(reversed(self._numbers), len(self._numbers) - len(self._encodings))):
+            self._encodings = pa.concat_arrays([self._encodings, self._encode_words(newest[::-1])])
+        return numbered

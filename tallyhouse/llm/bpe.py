@@ -6,11 +6,8 @@ million bytes of short ones; scanning for the lowest pair would be quadratic.
 """
 
 import base64
-from array import array
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import accumulate, pairwise
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -20,11 +17,13 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import WordMemo, list_array, map_texts
+from tallyhouse.llm.batches import WordMemo, map_texts
 from tallyhouse.llm.rank_queue import RankQueue
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pre-tokens of this much text share a pass through the ranks.
+CHUNK_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -45,70 +44,108 @@ def read_vocabulary(path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
     return Vocabulary({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
 
-def merge_pre_tokens(pre_tokens: list[bytes], ranks: dict[bytes, int], queue: RankQueue) -> Iterator[list[int]]:
-    """The ids of each pre-token. They share one pass through the queue, which is left empty."""
-    data = b"".join(pre_tokens)
-    spans = list(pairwise(accumulate(map(len, pre_tokens), initial=0)))
-    rank_of, push = ranks.get, queue.push
-    # A part is known by the position of its first byte. The first part of a pre-token has none before it.
-    following = list(range(1, len(data) + 1))
-    preceding = list(range(-1, len(data)))
-    pair_rank = [rank_of(data[position : position + 2]) for position in range(len(data))]
-    for _, end in spans:
-        preceding[end], pair_rank[end - 1] = -1, None
-    for position, rank in enumerate(pair_rank):
-        if rank is not None:
-            push(rank, position)
-
-    for rank, left in queue.drain():
-        if pair_rank[left] != rank:
-            # Stale: one of the two parts has been merged with another since.
-            continue
-        right = following[left]
-        following[left] = end = following[right]
-        pair_rank[left] = pair_rank[right] = None
-        if preceding[end] >= 0:
-            preceding[end] = left
-            pair_rank[left] = rank = rank_of(data[left : following[end]])
-            if rank is not None:
-                push(rank, left)
-        if (before := preceding[left]) >= 0:
-            pair_rank[before] = rank = rank_of(data[before:end])
-            if rank is not None:
-                push(rank, before)
-
-    for position, end in spans:
-        ids = []
-        while position < end:
-            ids.append(ranks[data[position : following[position]]])
-            position = following[position]
-        yield ids
+class MergeTable:
+    """The rank of the token that each two tokens make together. ``no_rank`` lies above all ranks."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.no_rank = max(ranks.values()) + 1
+        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        cuts = ((token[:cut], token[cut:], rank) for token, rank in ranks.items() for cut in range(1, len(token)))
+        pairs = sorted((ranks[a] << 32 | ranks[b], rank) for a, b, rank in cuts if a in ranks and b in ranks)
+        keys, merged = zip(*pairs, (2**63 - 1, self.no_rank))
+        self._keys, self._merged = np.array(keys, np.int64), np.array(merged, np.int32)
+
+    def rank(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+        keys = np.int64(left) << 32 | right
+        places = self._keys.searchsorted(keys)
+        return np.where(self._keys[places] == keys, self._merged[places], self.no_rank)
+
+
+class _Parts:
+    """Pre-tokens end to end as one linked list, with borders between them that merge with nothing.
+
+    A part is known by the position of its first byte, and ``pair_rank`` is the rank of it and the next together.
+    """
+
+    def __init__(self, pre_tokens: list[bytes], table: MergeTable):
+        self._table = table
+        self._borders = np.cumsum([0, *(len(pre_token) + 1 for pre_token in pre_tokens)])
+        self._ids = table.byte_ids[np.frombuffer(b" ".join([b"", *pre_tokens, b""]), np.uint8)]
+        self._ids[self._borders] = table.no_rank
+        self._following = np.arange(1, len(self._ids) + 1, dtype=np.int32)
+        self._preceding = self._following - 2
+        self.pair_rank = table.rank(self._ids, np.roll(self._ids, -1))
+
+    def next_in_turn(self, rank: int, left: np.ndarray) -> np.ndarray:
+        """Those of the pairs of the lowest rank that merging one by one from the left would take in a row."""
+        overlaps = left[1:] == self._following[left[:-1]]
+        if overlaps.any():
+            places = np.arange(len(left))
+            left = left[(places - np.maximum.accumulate(places * ~np.append(False, overlaps))) % 2 == 0]
+        if len(left) == 1:
+            return left
+        # A merge that gives a pair of still lower rank holds up the rest of its pre-token. Trained ranks never do.
+        after, ids_before = self._following[self._following[left]], self._ids[self._preceding[left]]
+        ids_before[1:][after[:-1] == left[1:]] = rank
+        undercuts = np.minimum(self._table.rank(ids_before, rank), self._table.rank(rank, self._ids[after])) < rank
+        if not undercuts.any():
+            return left
+        last_undercut = np.maximum.accumulate(np.append(-1, np.where(undercuts, left, -1)))[:-1]
+        return left[last_undercut < self._borders[self._borders.searchsorted(left) - 1]]
+
+    def merge(self, rank: int, left: np.ndarray) -> np.ndarray:
+        """Join these parts with the ones after them; returns the positions of the new pairs."""
+        right = self._following[left]
+        after = self._following[right]
+        self._ids[left], self._ids[right], self.pair_rank[right] = rank, self._table.no_rank, self._table.no_rank
+        self._following[left], self._preceding[after] = after, left
+        before = self._preceding[left]
+        new = np.concatenate([left, before[:1], before[1:][before[1:] != left[:-1]]])
+        self.pair_rank[new] = self._table.rank(self._ids[new], self._ids[self._following[new]])
+        return new
+
+    def id_lists(self) -> pa.ListArray:
+        remaining = np.flatnonzero(self._ids != self._table.no_rank)
+        return pa.ListArray.from_arrays(remaining.searchsorted(self._borders).astype(np.int32), self._ids[remaining])
+
+
+def merge_pre_tokens(pre_tokens: list[bytes], table: MergeTable) -> pa.ListArray:
+    """The ids of each pre-token. They share one pass through the queue, in which a bucket is merged at a time."""
+    parts, queue = _Parts(pre_tokens, table), RankQueue(table.no_rank)
+    queue.push(parts.pair_rank, np.arange(len(parts.pair_rank), dtype=np.int32))
+    for rank, positions in queue.drain():
+        # An entry is stale if one of its two parts has been merged with another since.
+        fresh = positions[parts.pair_rank[positions] == rank]
+        if len(fresh):
+            new = parts.merge(rank, parts.next_in_turn(rank, fresh))
+            waiting = np.concatenate([new, fresh[parts.pair_rank[fresh] == rank]])
+            queue.push(parts.pair_rank[waiting], waiting)
+    return parts.id_lists()
+
+
+def _encode_pre_tokens(pre_tokens: list[str], ranks: dict[bytes, int], table: MergeTable) -> pa.ListArray:
+    """A pre-token that is a token stays whole, even if no chain of merges leads to it."""
+    raw = [pre_token.encode() for pre_token in pre_tokens]
+    whole = pa.array([*map(ranks.get, raw)], pa.int32())
+    alone = pa.ListArray.from_arrays(np.arange(len(raw) + 1, dtype=np.int32), whole)
+    return pc.if_else(whole.is_valid(), alone, merge_pre_tokens(raw, table))
 
 
 class _Encoder:
-    """One task's encoder; its queue and memo are made where it runs."""
+    """One task's encoder; its memo is made where it runs."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._ranks = vocabulary.ranks
+        self._table = MergeTable(vocabulary.ranks)
         self._pattern = regex.compile(vocabulary.pattern)
 
-    @cached_property
-    def _queue(self) -> RankQueue:
-        return RankQueue(max(self._ranks.values()) + 1)
-
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_pre_tokens)
-
-    def _encode_pre_tokens(self, pre_tokens: list[str]) -> list[bytes]:
-        ranks, raw = self._ranks, [pre_token.encode() for pre_token in pre_tokens]
-        # A pre-token that is a token stays whole, even if no chain of merges leads to it.
-        merged = merge_pre_tokens([piece for piece in raw if piece not in ranks], ranks, self._queue)
-        return [array("i", [ranks[piece]] if piece in ranks else next(merged)).tobytes() for piece in raw]
+        return WordMemo(partial(_encode_pre_tokens, ranks=self._ranks, table=self._table))
 
     def __call__(self, texts: list[bytes]) -> pa.Array:
-        pre_tokens = [self._pattern.findall(text.decode(errors="replace"), concurrent=False) for text in texts]
-        return list_array([np.frombuffer(ids, np.int32) for ids in self._memo.encode(pre_tokens)], np.int32)
+        split = partial(self._pattern.findall, concurrent=False)
+        return self._memo.encode(split(text.decode(errors="replace")) for text in texts)
 
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
@@ -116,7 +153,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     Of pairs with equal rank the leftmost is merged first. Bytes that aren't UTF-8 are read as U+FFFD.
     """
-    return map_texts(text, _Encoder(vocabulary), "array<int>", bulky=True)
+    return map_texts(text, _Encoder(vocabulary), "array<int>", bulky=True, chunk_bytes=CHUNK_BYTES)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:

@@ -10,13 +10,14 @@ import struct
 from collections.abc import Iterator
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.files import glob_escaped
-from tallyhouse.llm.batches import WordMemo, map_texts
+from tallyhouse.llm.batches import WordMemo, list_array, map_texts
 from tallyhouse.session import scratch_folder
 
 ID_BYTES = 4
@@ -58,15 +59,16 @@ class _Cutter:
         normalized = {ord(char): normalizer.normalize_str(char) if normalizer else char for char in _LETTERS + _MARKS}
         return {code: splitter.pre_tokenize_str(char)[0][0] for code, char in normalized.items()}
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: list[bytes]) -> pa.ListArray:
         """Plain words go straight to the tokenizer's model, which spares them its costly tracking of offsets."""
         tokenize, spellings = self._tokenizer.model.tokenize, self._spellings
-        return [
+        encoded = [
             _packed([token.id for run in plain.groups() if run for token in tokenize(run.translate(spellings))])
             if (plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace")))
             else self._encode_text(word)
             for word in words
         ]
+        return list_array([np.frombuffer(ids, "<u4") for ids in encoded], np.int32)
 
     def _encode_text(self, text: bytes) -> bytes:
         return _packed(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
@@ -76,7 +78,10 @@ class _Cutter:
         return [(start, length, ids[start * ID_BYTES : (start + length) * ID_BYTES]) for start, length in pieces]
 
     def __call__(self, texts: list[bytes]) -> pa.Array:
-        encoded = self._memo.encode([text.split() for text in texts]) if self._memo else map(self._encode_text, texts)
+        if self._memo:
+            encoded = map(_packed, self._memo.encode(map(bytes.split, texts)).to_pylist())
+        else:
+            encoded = map(self._encode_text, texts)
         return pa.array([self._cut(ids + self._ending) for ids in encoded], _PIECES)
 
 

@@ -1,44 +1,47 @@
 """A priority queue for small integer ranks: a bucket for each rank under a hierarchy of bitmaps."""
 
 from collections.abc import Iterator
-from heapq import heappop, heappush
+from itertools import pairwise
+
+import numpy as np
 
 WORD_BITS = 64
 
 
 class RankQueue:
-    """Hands out positions by lowest rank, and within a rank from left to right.
+    """Hands out the buckets of positions, lowest rank first.
 
     A bit of the bottom level tells that a bucket is in use, a bit of a higher level that a word below is not zero.
     The lowest rank is found with one find-first-set per level, however many positions wait.
     """
 
     def __init__(self, ranks: int):
-        self._buckets: list[list[int]] = [[] for _ in range(ranks)]
+        self._ranks = ranks
+        self._buckets: dict[int, list[np.ndarray]] = {}
         self._levels: list[list[int]] = []
-        self._serving = -1
         words = ranks
         while not self._levels or words > 1:
             words = -(-words // WORD_BITS)
             self._levels.append([0] * words)
 
-    def push(self, rank: int, position: int) -> None:
-        bucket = self._buckets[rank]
-        if not bucket:
-            self._mark(rank)
-            if rank < self._serving:
-                self._serving = -1
-        heappush(bucket, position)
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Put each position in the bucket of its rank; ranks beyond the queue's are ignored."""
+        wanted = np.flatnonzero(ranks < self._ranks)
+        if not len(wanted):
+            return
+        order = wanted[ranks[wanted].argsort()]
+        ranks, positions = ranks[order], positions[order]
+        starts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist()]
+        for rank, (start, end) in zip(ranks[starts].tolist(), pairwise([*starts, len(ranks)])):
+            if rank not in self._buckets:
+                self._open(rank)
+            self._buckets[rank].append(positions[start:end])
 
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Remove and yield (rank, position) until none is left, taking in what is pushed meanwhile."""
+    def drain(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Remove and yield each rank with its positions in ascending order, taking in what is pushed meanwhile."""
         while self._levels[-1][0]:
-            self._serving = rank = self._lowest()
-            bucket = self._buckets[rank]
-            while bucket and self._serving == rank:
-                yield rank, heappop(bucket)
-            if not bucket:
-                self._unmark(rank)
+            rank = self._lowest()
+            yield rank, np.sort(np.concatenate(self._close(rank)))
 
     def _lowest(self) -> int:
         index = 0
@@ -47,14 +50,17 @@ class RankQueue:
             index = index * WORD_BITS + (word & -word).bit_length() - 1
         return index
 
-    def _mark(self, index: int) -> None:
+    def _open(self, rank: int) -> None:
+        self._buckets[rank], index = [], rank
         for level in self._levels:
             index, bit = divmod(index, WORD_BITS)
             level[index] |= 1 << bit
 
-    def _unmark(self, index: int) -> None:
+    def _close(self, rank: int) -> list[np.ndarray]:
+        index = rank
         for level in self._levels:
             index, bit = divmod(index, WORD_BITS)
             level[index] &= ~(1 << bit)
             if level[index]:
-                return
+                break
+        return self._buckets.pop(rank)

@@ -4,13 +4,14 @@ import hashlib
 import heapq
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import bpe, jobs
-from tallyhouse.llm.batches import WordMemo
+from tallyhouse.llm.batches import WordMemo, list_array
 from tallyhouse.llm.rank_queue import RankQueue
 from tests.llm.support import documents, plan_of, tokenizer_file, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
@@ -39,17 +40,16 @@ def merged_by_definition(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 def test_the_queue_serves_like_a_heap_while_it_is_added_to(ranks):
     chance, queue, heap = random.Random(ranks), RankQueue(ranks), []
 
-    def push():
-        entry = chance.choice([0, ranks - 1, chance.randrange(ranks)]), chance.randrange(50)
-        queue.push(*entry)
-        heapq.heappush(heap, entry)
-
-    for _ in range(300):
-        push()
-    for entry in queue.drain():
-        assert entry == heapq.heappop(heap)
-        if chance.random() < 0.6:
-            push()
+    def push(size: int):
+        entries = [(chance.choice([0, ranks - 1, chance.randrange(ranks)]), chance.randrange(50)) for _ in range(size)]
+        queue.push(*np.array([*entries, (ranks, 0)]).T)
+        for entry in entries:
+            heapq.heappush(heap, entry)
+
+    push(300)
+    for rank, positions in queue.drain():
+        assert [(rank, position) for position in positions] == [heapq.heappop(heap) for _ in positions]
+        push(chance.random() < 0.6)
     assert not heap
 
 
@@ -58,13 +58,14 @@ def test_the_queue_serves_like_a_heap_while_it_is_added_to(ranks):
 def test_merges_follow_any_order_of_ranks(tokens, words):
     ranks = BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
     words = [word.encode() for word in words]
-    merged = bpe.merge_pre_tokens(words, ranks, RankQueue(len(ranks)))
-    assert list(merged) == [merged_by_definition(word, ranks) for word in words]
+    merged = bpe.merge_pre_tokens(words, bpe.MergeTable(ranks))
+    assert merged.to_pylist() == [merged_by_definition(word, ranks) for word in words]
 
 
 def test_a_huge_pre_token_is_merged_from_the_left():
     ranks = BYTES | {b"aa": 256, b"aaaa": 257}
-    assert list(bpe.merge_pre_tokens([b"a" * 400_003], ranks, RankQueue(258))) == [[257] * 100_000 + [256, 97]]
+    merged = bpe.merge_pre_tokens([b"a" * 400_003], bpe.MergeTable(ranks))
+    assert merged.to_pylist() == [[257] * 100_000 + [256, 97]]
 
 
 def test_the_job_gives_the_library_s_ids_and_the_text_back(spark, odd_corpus, odd_texts, vocabulary):
@@ -100,6 +101,6 @@ def test_a_vocabulary_must_cover_all_bytes():
 
 
 def test_a_full_memo_starts_afresh_without_changing_results():
-    memo = WordMemo(lambda words: [word.upper() for word in words], capacity=1)
-    assert memo.encode([[b"a", b"b", b"a"], []]) == [b"ABA", b""]
-    assert memo.encode([[b"b", b"c"]]) == [b"BC"]
+    memo = WordMemo(lambda words: list_array([np.array([*word.upper()]) for word in words], np.int32), capacity=1)
+    assert memo.encode([[b"a", b"b", b"a"], []]).to_pylist() == [[*b"ABA"], []]
+    assert memo.encode([[b"b", b"c"]]).to_pylist() == [[*b"BC"]]
