@@ -6,32 +6,36 @@ documents, and no token is shuffled: each task writes its pieces straight into t
 """
 
 import re
-import struct
+from array import array
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.files import glob_escaped
-from tallyhouse.llm.batches import WordMemo, list_array, map_texts
+from tallyhouse.llm.batches import WordMemo, map_texts
 from tallyhouse.session import scratch_folder
 
 ID_BYTES = 4
 # A sequence id is the bucket's exponent above this many bits of serial number.
 SERIAL_BITS = 58
+CHUNK_BYTES = 4 * 2**20
 
+_PIECES_TYPE = "array<struct<start: bigint, length: bigint, ids: binary>>"
 _PIECES = pa.list_(pa.struct({"start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}))
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _MARKS = '!"#$%&()*+,-./:;=?@|'
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]*)([{re.escape(_MARKS)}]*)")
+_RUN = re.compile(f"[{_LETTERS}]+|[{re.escape(_MARKS)}]+")
+_MARKS_AFTER_LETTER = rf"([{_LETTERS}])([{re.escape(_MARKS)}]+\s)"
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def _packed(ids: np.ndarray | list[int]) -> bytes:
+    return np.asarray(ids, f"<u{ID_BYTES}").tobytes()
 
 
 def binary_pieces(tokens: int, max_length: int) -> Iterator[tuple[int, int]]:
@@ -43,46 +47,55 @@ def binary_pieces(tokens: int, max_length: int) -> Iterator[tuple[int, int]]:
         start += length
 
 
+def _encoded(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
+    """Runs of letters or of marks go straight to the tokenizer's model, which spares them its tracking of offsets."""
+    normalize, tokenize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str, tokenizer.model.tokenize
+    spellings = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(normalize(c))[0][0] for c in _LETTERS + _MARKS}
+    ids, ends = array("i"), array("i", [0])
+    for word in words:
+        if _RUN.fullmatch(word):
+            ids.fromlist([token.id for token in tokenize(word.translate(spellings))])
+        else:
+            ids.fromlist(_encoded(tokenizer, word))
+        ends.append(len(ids))
+    return pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
+
+
+def _encode_by_word(texts: list[str], memo: WordMemo) -> list[np.ndarray]:
+    words = pc.ascii_split_whitespace(pc.replace_substring_regex(pa.array(texts), _MARKS_AFTER_LETTER, r"\1 \2"))
+    distinct = words.values.dictionary_encode()
+    by_word = memo.look_up(distinct.dictionary.to_numpy(zero_copy_only=False)).take(distinct.indices)
+    return np.split(by_word.values.to_numpy(), by_word.offsets.take(words.offsets).to_numpy()[1:-1])
+
+
 class _Cutter:
-    """Turns texts into lists of pieces."""
+    """Turns one task's texts into lists of pieces."""
 
     def __init__(self, tokenizer: Tokenizer, end_id: int, max_length: int, by_word: bool):
         self._tokenizer = tokenizer
         self._ending = _packed([end_id])
         self._max_length = max_length
-        self._memo = WordMemo(self._encode_words) if by_word else None
+        self._by_word = by_word
 
     @cached_property
-    def _spellings(self) -> dict[int, str]:
-        """What the normalizer and the pre-tokenizer make of each character of a plain word."""
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        normalized = {ord(char): normalizer.normalize_str(char) if normalizer else char for char in _LETTERS + _MARKS}
-        return {code: splitter.pre_tokenize_str(char)[0][0] for code, char in normalized.items()}
-
-    def _encode_words(self, words: list[bytes]) -> pa.ListArray:
-        """Plain words go straight to the tokenizer's model, which spares them its costly tracking of offsets."""
-        tokenize, spellings = self._tokenizer.model.tokenize, self._spellings
-        encoded = [
-            _packed([token.id for run in plain.groups() if run for token in tokenize(run.translate(spellings))])
-            if (plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace")))
-            else self._encode_text(word)
-            for word in words
-        ]
-        return list_array([np.frombuffer(ids, "<u4") for ids in encoded], np.int32)
-
-    def _encode_text(self, text: bytes) -> bytes:
-        return _packed(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+    def _memo(self) -> WordMemo:
+        return WordMemo(partial(_encode_words, self._tokenizer))
 
     def _cut(self, ids: bytes) -> list[tuple[int, int, bytes]]:
         pieces = binary_pieces(len(ids) // ID_BYTES, self._max_length)
         return [(start, length, ids[start * ID_BYTES : (start + length) * ID_BYTES]) for start, length in pieces]
 
     def __call__(self, texts: list[bytes]) -> pa.Array:
-        if self._memo:
-            encoded = map(_packed, self._memo.encode(map(bytes.split, texts)).to_pylist())
+        decoded = [text.decode(errors="replace") for text in texts]
+        if self._by_word:
+            encoded = _encode_by_word(decoded, self._memo)
         else:
-            encoded = map(self._encode_text, texts)
-        return pa.array([self._cut(ids + self._ending) for ids in encoded], _PIECES)
+            encoded = (_encoded(self._tokenizer, text) for text in decoded)
+        return pa.array([self._cut(_packed(ids) + self._ending) for ids in encoded], _PIECES)
 
 
 def pack_documents(
@@ -110,7 +123,7 @@ def pack_documents(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     cutter = _Cutter(tokenizer, end_id, max_length, by_word)
-    cut = map_texts("text", cutter, "array<struct<start: bigint, length: bigint, ids: binary>>", bulky=True)
+    cut = map_texts("text", cutter, _PIECES_TYPE, bulky=True, chunk_bytes=CHUNK_BYTES)
     last = F.element_at("pieces", -1)
     pieces = (
         documents.select("doc_id", cut.alias("pieces"))
