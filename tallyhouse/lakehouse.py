@@ -94,7 +94,7 @@ class Lakehouse:
         return given.unionByName(own)
 
     def highest_file_id(self) -> int:
-        given = [self.inputs.read(name) for name in ("landed_files", "landed_workbooks") if self.inputs.has(name)]
+        given = [self.inputs.read("landed_files")] if self.inputs.has("landed_files") else []
         return union_all([*given, self.warehouse.read(LANDED_FILES)]).agg(F.max("file_id")).first()[0] or 0
 
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:

@@ -79,9 +79,7 @@ def publish_views(warehouse: Warehouse) -> None:
     Each layer is a namespace there, which is created if it is missing. A published table needs no view.
     """
     for name, table in stored_tables(warehouse).items():
-        if table.is_published():
-            table.publish()
-        else:
+        if not table.has_current_name():
             free_name(warehouse.spark, name)
             warehouse.spark.sql(f"CREATE VIEW {name} AS {_current_rows_sql(table)}")
 

@@ -7,6 +7,7 @@ nothing is ever deleted. One process writes to a table at a time.
 """
 
 import re
+import time
 import uuid
 from collections.abc import Collection, Iterator
 from typing import NamedTuple
@@ -98,16 +99,22 @@ class Table:
     def superseded(self) -> list[str]:
         """Folders that no new reader uses, for the site's retention policy to expire."""
         in_use = {write.folder for write in self._current_writes()}
-        return sorted(f"{self.path}/{write.folder}" for write in self._writes() if write.folder not in in_use)
+        older_copies = sorted(path.name for path in find(self.spark, self.path, "copy-*"))[:-1]
+        older_writes = [write.folder for write in self._writes() if write.folder not in in_use]
+        return sorted(f"{self.path}/{folder}" for folder in older_writes + older_copies)
 
     def publish(self) -> None:
         """Give the table its name in the session's catalog, and keep that current after every write from now on."""
         self.create()
-        if not self.is_published():
+        if not self._is_published():
             write_note(self.spark, f"{self.path}/_published", "")
         self._update_name()
 
-    def is_published(self) -> bool:
+    def has_current_name(self) -> bool:
+        """Whether the session's catalog has the table, as it is now, under its name."""
+        return named_folder(self.spark, self.spec.name)[1] == next((write.folder for write in self._writes()), "")
+
+    def _is_published(self) -> bool:
         return exists(self.spark, f"{self.path}/_published")
 
     def _update_name(self) -> None:
@@ -122,7 +129,7 @@ class Table:
         elif last.kind == ADDED and earlier and earlier[0].kind != WHOLE and earlier[0].folder == version:
             self.read_paths([last.folder]).drop(FILE).write.parquet(folder, "append", self.spec.partition_by)
         elif version != last.folder:
-            folder = f"{self.path}/copy-{uuid.uuid4().hex[:12]}"
+            folder = f"{self.path}/copy-{last.number:08d}-{time.time_ns()}"
             self.read().write.parquet(folder, partitionBy=self.spec.partition_by)
         give_name(self.spark, self.spec, self.read().schema, folder, last.folder)
 
@@ -133,7 +140,7 @@ class Table:
         if spec.partition_by:
             rows = rows.sortWithinPartitions(spec.partition_by, *spec.sort_by)
         self._save(rows, kind, spec.partition_by, retired)
-        if self.is_published():
+        if self._is_published():
             self._update_name()
 
     def _save(self, rows: DataFrame, kind: str, partition_by: str | None = None, retired: Collection[str] = ()) -> None:
