@@ -7,18 +7,19 @@ from itertools import count, islice, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2**20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 * 2**20
 MAX_REMEMBERED_WORDS = 600_000
 
 
-def _chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[list[bytes]]:
-    chunk_of_text = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // chunk_bytes
-    cuts = np.flatnonzero(np.diff(chunk_of_text)) + 1
-    for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
-        yield texts[start:stop].to_pylist()
+def chunks(rows: pa.Array, sizes: pa.Array, chunk_size: int) -> Iterator[pa.Array]:
+    """Slices of the rows whose sizes add up to about ``chunk_size``; no row is cut."""
+    chunk_of_row = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // chunk_size
+    cuts = np.flatnonzero(np.diff(chunk_of_row)) + 1
+    return (rows[start:stop] for start, stop in pairwise([0, *cuts.tolist(), len(rows)]))
 
 
 def map_texts(
@@ -32,11 +33,17 @@ def map_texts(
 
     Each task has its own copy of ``convert``. ``bulky`` results leave Python chunk by chunk instead of batch by
     batch, at the price of a Python process for this column alone.
+
+    Spark's usual batches of 64 MB are held several times over outside the JVM's heap, so a session that has no
+    ``BATCH_SETTING`` of its own is given ``BATCH_BYTES``.
     """
+    settings = SparkSession.active().conf
+    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, None) or str(BATCH_BYTES))
 
     def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(convert, _chunks(batch, chunk_bytes))
+            for texts in chunks(batch, pc.binary_length(batch), chunk_bytes):
+                yield convert(texts.to_pylist())
 
     def by_batch(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(by_chunk([batch])))

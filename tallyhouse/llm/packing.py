@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from tallyhouse.files import glob_escaped
 from tallyhouse.llm.batches import WordMemo, map_texts
@@ -24,7 +25,7 @@ from tallyhouse.session import scratch_folder
 ID_BYTES = 4
 # A sequence id is the bucket's exponent above this many bits of serial number.
 SERIAL_BITS = 58
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 3 * 2**20
 
 _PIECES_TYPE = "array<struct<start: bigint, length: bigint, ids: binary>>"
 _PIECES = pa.list_(pa.struct({"start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}))
@@ -83,6 +84,9 @@ class _Cutter:
 
     @cached_property
     def _memo(self) -> WordMemo:
+        # A BPE model's own cache would never be hit, and its memory outlives the task.
+        if isinstance(self._tokenizer.model, BPE):
+            self._tokenizer.model._resize_cache(0)
         return WordMemo(partial(_encode_words, self._tokenizer))
 
     def _cut(self, ids: bytes) -> list[tuple[int, int, bytes]]:
