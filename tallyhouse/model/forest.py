@@ -17,7 +17,7 @@ from tallyhouse.session import side_by_side
 
 TREES = 100
 # Each level is a pass over the training rows; deeper trees hardly rank the holdout any better.
-MAX_DEPTH = 10
+MAX_DEPTH = 8
 # Spark's trees hold a four-byte bin for every slot of every row, however sparse the rows are.
 SLOTS_PER_TASK = 20_000_000
 FEWEST_TASKS = 8
