@@ -17,13 +17,14 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import WordMemo, map_texts
+from tallyhouse.llm.batches import WordMemo, chunks, map_texts
 from tallyhouse.llm.rank_queue import RankQueue
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The pre-tokens of this much text share a pass through the ranks.
-CHUNK_BYTES = 16 * 2**20
+CHUNK_BYTES = 6 * 2**20
+IDS_PER_CHUNK = 2**18
 
 
 @dataclass(frozen=True)
@@ -161,10 +162,15 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     by_rank = {rank: token for token, rank in vocabulary.ranks.items()}
     tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
 
-    @F.arrow_udf("binary")
-    def join_tokens(lists: pa.Array) -> pa.Array:
+    def join_tokens(chunk: pa.Array) -> pa.Array:
+        # A copy has only its own ids as values, unlike a slice.
+        lists = pa.concat_arrays([chunk])
         known = pc.and_(pc.greater_equal(lists.values, 0), pc.less(lists.values, len(tokens)))
         parts = tokens.take(pc.if_else(known, lists.values, None))
         return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts, mask=lists.is_null()), b"")
 
-    return join_tokens(ids)
+    @F.arrow_udf("binary")
+    def decode_batch(lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([*map(join_tokens, chunks(lists, pc.list_value_length(lists), IDS_PER_CHUNK))])
+
+    return decode_batch(ids)
