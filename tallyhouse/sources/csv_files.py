@@ -8,8 +8,6 @@ Records that fit their header are then read by Spark's CSV parser with a declare
 to know the number of fields, so header rows, overlong records and very wide files are split by a pattern instead.
 """
 
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +18,8 @@ from tallyhouse.sources.headers import Layout
 RECORDS_PER_BLOCK = 256
 # A data cell with this text, or with none, stands for a missing value.
 NULL_CELL = "NA"
-# A file is read with the first of these numbers of declared cells that its header fits.
-DECLARED_WIDTHS = (16, 32, 64)
+# Files with more headers than this have no say in the declared schema.
+MAX_DECLARED_CELLS = 64
 
 # Only a doubled quote is an escape; by default the parser would also swallow backslashes and NUL characters.
 _CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "nullValue": NULL_CELL, "emptyValue": NULL_CELL}
@@ -127,20 +125,17 @@ def all_records(blocks: DataFrame) -> DataFrame:
 def loadable_records(blocks: DataFrame, layout: Layout, in_order: bool = False) -> DataFrame:
     """Rows (file_id, file_name, row_no, cells) and the layout's columns of the data records that aren't overlong.
 
-    A record has a cell for each header of its own file, and costs the same whatever other files there are. With
+    A record has a cell for each header of its own file, and a very wide file costs the others nothing. With
     ``in_order`` the rows come sorted by file and record, at the price of sorting only the blocks.
     """
-    width, parsed, choices = F.col("width"), {}, []
-    for narrower, declared in pairwise([0, *DECLARED_WIDTHS]):
-        schema = ddl({f"cell_{place}": "string" for place in range(declared)})
-        padded = F.concat("text", F.repeat(F.lit(","), declared - F.col("field_count")))
-        name, fits = f"parsed_{declared}", width.between(narrower + 1, declared)
-        parsed[name] = F.when(fits, F.from_csv(padded, schema, _CSV_OPTIONS))
-        choices.append(F.when(fits, F.expr(f"slice(array({name}.*), 1, width)")))
-    cells = F.coalesce(*choices, _values(_fields(F.col("text"))))
+    widths = blocks.select(F.size("headers").alias("width")).where(F.col("width") <= MAX_DECLARED_CELLS)
+    declared = widths.agg(F.max("width")).first()[0] or 1
+    schema = ddl({f"cell_{place}": "string" for place in range(declared)})
+    fits, padded = F.col("width") <= declared, F.concat("text", F.repeat(F.lit(","), declared - F.col("field_count")))
+    cells = F.when(fits, F.expr("slice(array(parsed.*), 1, width)")).otherwise(_values(_fields(F.col("text"))))
     return (
         _numbered(blocks.orderBy("file_id", "block_no") if in_order else blocks, layout)
         .where("row_no > 0 AND field_count <= width")
-        .withColumns(parsed)
+        .withColumn("parsed", F.when(fits, F.from_csv(padded, schema, _CSV_OPTIONS)))
         .select("file_id", "file_name", "row_no", cells.alias("cells"), *layout)
     )
