@@ -5,23 +5,21 @@ Beside a weight, each term has a short vector, and every two terms of a text add
 Terms count as present or absent, without dividing by the length: a long text doesn't dilute its insults.
 """
 
-import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.batches import list_array, map_texts
 from tallyhouse.llm.logistic import AdaGrad, sigmoid
 from tallyhouse.llm.samples import SampleBound, labelled_examples
+from tallyhouse.llm.terms import places_among, term_hashes
 
-_PUNCTUATION_TO_BLANKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-# The common punctuation beyond ASCII, and the no-break space.
-_TYPOGRAPHIC_MARKS = "‘’“”„«»–—…¡¿\xa0"
-_RUN_LENGTH, _RUN_STARTS = 8, np.arange(-4, 4) * 2**61
+# Near copies are told by runs of word hashes that start at these values.
+_RUN_LENGTH, _RUN_STARTS = 8, np.arange(8, dtype=np.int32) * 2**28
 
 
 @dataclass(frozen=True)
@@ -46,26 +44,14 @@ class FactorSettings:
     seed: int = 42
 
 
-def term_hashes(text: bytes) -> np.ndarray:
-    """The distinct hashes of a text's lower-cased words, ascending."""
-    lowered = text.decode(errors="replace").lower()
-    for mark in _TYPOGRAPHIC_MARKS:
-        lowered = lowered.replace(mark, " ")
-    terms = set(lowered.encode().translate(_PUNCTUATION_TO_BLANKS).split())
-    return np.sort(np.fromiter(map(xxh3_64_intdigest, terms), np.uint64).view(np.int64))
-
-
 class _Occurrences:
     """Which of some ascending terms occur in which texts: a sparse matrix of ones."""
 
-    def __init__(self, texts: Sequence[np.ndarray], terms: np.ndarray):
-        hashes = np.concatenate([np.empty(0, np.int64), *texts])
-        places = np.searchsorted(terms, hashes)
-        known = places < len(terms)
-        known[known] = terms[places[known]] == hashes[known]
-        self._text = np.repeat(np.arange(len(texts)), [len(text) for text in texts])[known]
-        self._term = places[known]
-        self._texts, self._terms = len(texts), len(terms)
+    def __init__(self, texts: Iterable[np.ndarray], terms: np.ndarray):
+        places = [places_among(terms, hashes) for hashes in texts]
+        self._text = np.repeat(np.arange(len(places)), np.fromiter(map(len, places), np.intp))
+        self._term = np.concatenate([np.empty(0, np.intp), *places])
+        self._texts, self._terms = len(places), len(terms)
 
     def sum_by_text(self, of_terms: np.ndarray) -> np.ndarray:
         return np.bincount(self._text, of_terms[self._term], self._texts)
@@ -90,7 +76,7 @@ class FactorizationMachine:
         return sigmoid(self.bias + alone + 0.5 * (sums**2).sum(axis=0)), sums
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
-        return self.forward(_Occurrences([term_hashes(text) for text in texts], self.terms))[0]
+        return self.forward(_Occurrences(map(term_hashes, texts), self.terms))[0]
 
 
 def _without_near_copies(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
@@ -115,9 +101,12 @@ def _log_likelihood(toxic: np.ndarray, total: np.ndarray) -> np.ndarray:
 def _choose_terms(
     texts: Sequence[np.ndarray], labels: np.ndarray, settings: FactorSettings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The terms that get parameters, the texts that hold each, and whether each is telling."""
-    terms, places, counts = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
-    toxic = np.bincount(places, np.repeat(labels, [len(text) for text in texts]), len(terms))
+    """The terms that get parameters, the texts that hold each, two at least, and whether each is telling."""
+    terms, counts = np.unique(np.concatenate(texts), return_counts=True)
+    terms, counts = terms[counts > 1], counts[counts > 1]
+    toxic = np.zeros(len(terms))
+    for hashes in compress(texts, labels):
+        toxic[places_among(terms, hashes)] += 1
     apart = _log_likelihood(toxic, counts) + _log_likelihood(labels.sum() - toxic, len(labels) - counts)
     gain = apart - _log_likelihood(labels.sum(), len(labels))
     telling = 2 * gain > settings.min_g_statistic
@@ -135,7 +124,7 @@ def fit_factorization_machine(
 ) -> FactorizationMachine:
     """Minimise the log loss by proximal AdaGrad with momentum, with a lasso penalty on each weight and vector."""
     if not texts:
-        return FactorizationMachine(np.empty(0, np.int64), 0.0, np.empty(0), np.empty((settings.rank, 0)))
+        return FactorizationMachine(np.empty(0, np.int32), 0.0, np.empty(0), np.empty((settings.rank, 0)))
     texts, labels = _without_near_copies(texts, labels)
     terms, counts, telling = _choose_terms(texts, labels, settings)
     noise = settings.noise_penalty * np.sqrt(counts)
@@ -178,7 +167,7 @@ def train_toxicity_model(
     ``documents`` has doc_id and text, ``labels`` doc_id and label (1: toxic); other columns are ignored. Null labels
     and ids teach nothing, and a repeated row counts once. Without any example every text scores 0.5.
     """
-    features = map_texts("text", lambda texts: list_array([*map(term_hashes, texts)], np.int64), "array<bigint>")
+    features = map_texts("text", lambda texts: list_array([*map(term_hashes, texts)], np.int32), "array<int>")
     examples = labelled_examples(documents, labels, features, bound)
     texts = [row.values.to_numpy() for row in examples["features"]]
     return fit_factorization_machine(texts, examples["label"].to_numpy(), settings)

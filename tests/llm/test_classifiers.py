@@ -36,7 +36,7 @@ def test_both_classes_are_recognised_among_held_out_documents(spark, job, label,
     tested = [row for row in read_input(folder, "labels") if is_held_out(row["doc_id"])]
     truth, predicted = np.array([(row[label], rows[row["doc_id"]]["predicted"]) for row in tested]).T
     assert (truth == predicted).mean() > 0.97
-    assert min(predicted[truth == 1].mean(), 1 - predicted[truth == 0].mean()) > 0.8
+    assert min(predicted[truth == 1].mean(), 1 - predicted[truth == 0].mean()) > 0.9
 
 
 @pytest.mark.parametrize(("job", "label", "threshold"), JOBS)
@@ -77,6 +77,38 @@ def test_the_factorization_machine_learns_what_pairs_of_terms_mean(toxic_when):
     assert ((model.probabilities([text(*kind) for kind in kinds]) >= 0.5) == labels).mean() > 0.99
 
 
+def fitted_on(toxic: list[str], clean: list[str]) -> toxicity.FactorizationMachine:
+    examples = [toxicity.term_hashes(text.encode()) for text in toxic + clean]
+    labels = np.repeat([1, 0], [len(toxic), len(clean)])
+    return toxicity.fit_factorization_machine(examples, labels, toxicity.FactorSettings())
+
+
+def test_an_insult_is_recognised_with_a_new_ending_and_in_a_long_text():
+    # "snärg" is a made-up insult.
+    toxic = [f"{prose(n)} snärg{ending}" for n, ending in enumerate(["s", "ed", "ing", "ly", "ful"] * 20)]
+    model = fitted_on(toxic, [prose(n) for n in range(100, 400)])
+    asked = [f"{prose(500)} SNÄRGWORTHY", f"{prose(501, 50_000)} snärgs", f"{prose(502)} snap", prose(501, 50_000)]
+    assert list(model.probabilities([text.encode() for text in asked]) >= 0.5) == [True, True, False, False]
+
+
+def test_dwelling_on_a_word_differs_from_mentioning_it():
+    toxic = [prose(n, 100) + " quorls" * 3 for n in range(100)]
+    clean = [prose(n, 100) + " quorls" for n in range(100, 400)]
+    asked = [prose(500, 100) + " quorls" * 4, prose(501, 100) + " quorls", prose(502, 5000) + " quorls" * 4]
+    assert list(fitted_on(toxic, clean).probabilities([text.encode() for text in asked]) >= 0.5) == [True, False, False]
+
+
+@pytest.mark.parametrize(
+    ("text", "words", "others"),
+    [("", 0, 0), ("?! …", 0, 0), ("cat", 1, 0), ("cat, Cat", 1, 1), ("cats catsup", 2, 4), ("é" * 5000, 1, 5)],
+    ids=["empty", "marks", "short", "repeated", "shared stem", "long"],
+)
+def test_the_terms_of_a_text_by_hand(text, words, others):
+    hashes = toxicity.term_hashes(text.encode())
+    assert hashes.tolist() == sorted(set(hashes.tolist()))
+    assert ((hashes >= 0).sum(), (hashes < 0).sum()) == (words, others)
+
+
 def test_the_squared_sum_equals_the_sum_over_all_pairs():
     chance, terms = np.random.default_rng(1), toxicity.term_hashes(b"a b c d")
     model = toxicity.FactorizationMachine(terms, -0.3, chance.normal(size=4), chance.normal(size=(3, 4)))
