@@ -1,11 +1,15 @@
 """The bounded samples that models are fitted on. Scoring never samples."""
 
+import math
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import broadcast_if_small, measured
+from tallyhouse.session import written
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -15,23 +19,42 @@ class SampleBound:
     text_bytes: int = 48 * 2**20
 
 
+def _early_draws(ids: DataFrame, share: float) -> DataFrame:
+    """The distinct rows whose ``draw`` lies in this lowest share of its range."""
+    highest = min(int(share * 2**64), 2**64 - 1) - 2**63
+    return ids.withColumn("draw", F.xxhash64("doc_id")).where(F.col("draw") <= highest).distinct()
+
+
+def _candidates(texts: DataFrame, ids: DataFrame, rows: int) -> DataFrame:
+    """The shortest text of each of the earliest ids: a few more than ``rows``, or all that there are.
+
+    The texts are read once, unless many of the ids are repeated or have none; then more ids are drawn.
+    """
+    total, wanted = ids.count(), rows + 4 * math.isqrt(rows) + 16
+    while True:
+        drawn = broadcast_if_small(*measured(_early_draws(ids, wanted / max(total, 1))))
+        shortest = texts.join(drawn, "doc_id").groupBy(drawn.columns).agg(F.min(F.struct("size", "text")).alias("own"))
+        found = written(shortest.select(*drawn.columns, "own.*"), "sample")
+        if wanted >= total or (count := found.count()) >= rows:
+            return found
+        wanted = 2 * wanted * rows // max(count, 1)
+
+
 def sample_documents(documents: DataFrame, bound: SampleBound, among: DataFrame | None = None) -> DataFrame:
     """The first documents in the order of ``draw``, a hash of the id, as far as the bound allows.
 
     The result has doc_id, text, draw and the columns of ``among``, which lists the eligible ids once each. Rows
     without an id are left out, and of rows that share one the shortest counts. The same rows give the same
-    sample whatever their layout, and no text is shuffled unless it is in the sample.
+    sample whatever their layout. Ids are drawn before any text is read, and only the drawn documents are shuffled.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("size", F.octet_length("text")).where(F.col("size") <= bound.text_bytes)
-    sizes = texts.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("size").alias("size"))
-    if among is not None:
-        sizes = sizes.join(among, "doc_id")
-    drawn = sizes.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "doc_id").limit(bound.rows)
+    ids = documents.select("doc_id") if among is None else among
+    found = _candidates(texts, ids.where("doc_id IS NOT NULL"), bound.rows)
+    first = found.select("doc_id", "draw", "size").orderBy("draw", "doc_id").limit(bound.rows)
     fits = F.sum("size").over(Window.orderBy("draw", "doc_id")) <= bound.text_bytes
-    chosen = drawn.withColumn("fits", fits).where("fits").drop("fits")
-    sample = texts.join(F.broadcast(chosen), ["doc_id", "size"])
-    return sample.groupBy(*chosen.drop("size").columns).agg(F.min("text").alias("text"))
+    chosen = first.withColumn("fits", fits).where("fits").select("doc_id")
+    return found.join(F.broadcast(chosen), "doc_id", "left_semi").drop("size")
 
 
 def labelled_examples(documents: DataFrame, labels: DataFrame, features: Column, bound: SampleBound) -> pa.Table:
