@@ -38,9 +38,29 @@ def _gnu(kind: str, short: str, version: str) -> str:
     return f"{name}( as published by the free software foundation)?( either)? ?(version |v ?)?{version}"
 
 
-def _creative_commons(*terms: str) -> str:
-    spelled = {"nc": "nc|non ?commercial", "nd": "nd|no ?deriv[a-z]*", "sa": "sa|share ?alike"}
-    return "(cc by|creative commons attribution)" + "".join(f" ({spelled[term]})" for term in terms)
+# The Creative Commons conditions beside attribution, their combinations, and the versions with their spellings.
+_CC_CONDITIONS = {"NC": "nc|non ?commercial", "ND": "nd|no ?deriv[a-z]*( works)?", "SA": "sa|share ?alike"}
+_CC_CATEGORIES = {
+    ("NC", "ND"): "restricted",
+    ("NC", "SA"): "restricted",
+    ("NC",): "restricted",
+    ("ND",): "restricted",
+    ("SA",): "copyleft",
+    (): "permissive",
+}
+_CC_VERSIONS = {"4.0": "4", "3.0": "3", "2.5": "2 5", "2.0": "2"}
+
+
+def _creative_commons() -> dict[str, tuple[str, str]]:
+    """Each combination in each version. A notice without a known version still has its conditions."""
+    names = {}
+    for conditions, category in _CC_CATEGORIES.items():
+        family = "-".join(["CC-BY", *conditions])
+        name = "(cc by|creative commons attribution)" + "".join(f" ({_CC_CONDITIONS[one]})" for one in conditions)
+        for version, spelled in _CC_VERSIONS.items():
+            names[f"{family}-{version}"] = category, f"{name}( license)? (version |v ?)?{spelled}"
+        names[f"LicenseRef-{family}"] = category, name
+    return names
 
 
 # How a notice names a licence. A name comes before any that it starts with.
@@ -58,14 +78,7 @@ _NAMES = {
     "ISC": ("permissive", "isc"),
     "BSD-3-Clause": ("permissive", "bsd 3 clause|(3 clause|new|modified) bsd"),
     "BSD-2-Clause": ("permissive", "bsd 2 clause|(2 clause|simplified) bsd"),
-    "CC-BY-NC-ND-4.0": ("restricted", _creative_commons("nc", "nd") + " 4"),
-    "CC-BY-NC-SA-4.0": ("restricted", _creative_commons("nc", "sa") + " 4"),
-    "CC-BY-NC-4.0": ("restricted", _creative_commons("nc") + " 4"),
-    "CC-BY-ND-4.0": ("restricted", _creative_commons("nd") + " 4"),
-    "CC-BY-SA-4.0": ("copyleft", _creative_commons("sa") + " 4"),
-    "CC-BY-SA-3.0": ("copyleft", _creative_commons("sa") + " 3"),
-    "CC-BY-4.0": ("permissive", _creative_commons() + " 4"),
-    "CC-BY-3.0": ("permissive", _creative_commons() + " 3"),
+    **_creative_commons(),
     "CC0-1.0": ("public-domain", "cc0|creative commons zero"),
     "Unlicense": ("public-domain", "unlicense"),
 }

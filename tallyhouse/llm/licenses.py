@@ -19,12 +19,20 @@ UNKNOWN = "unknown"
 
 # A sentence ends at a full stop or colon, at an empty line and before an SPDX tag. It may span the lines of a comment.
 _SENTENCE_END = r"[.:\n](?:(?<!\n|\bv\.|\binc\.|identifier:)\s|(?<=\n)[ \t\r#*/;%-]*+(?:\n|(?=spdx-)))"
+_SPDX_TAG = "spdx-license-identifier:"
+# A licence that follows the tag or the previous operator of an SPDX expression, and the operator after it.
+_SPDX_OPERAND = rf"((?:{_SPDX_TAG}|\G(?!\A))[ \t(]*+[\w.+-]++(?: with [\w.+-]++)?)[ )]++(?:and|or)(?=[ (])"
 
 
 def _has_keyword(text: Column, keywords: Sequence[str]) -> Column:
     return reduce(or_, map(text.contains, keywords))
 
 
+def _with_single_tags(text: Column) -> Column:
+    """Give each licence of an expression like ``mit and (isc or gpl-3.0)`` a tag, and so a sentence, of its own."""
+    return F.when(text.contains(_SPDX_TAG), F.regexp_replace(text, _SPDX_OPERAND, f"$1\n{_SPDX_TAG}")).otherwise(text)
+
+
 def _normalised(sentence: Column) -> Column:
     spelled = F.replace(F.replace(sentence, F.lit("licenc"), F.lit("licens")), F.lit("©"), F.lit(" copyright "))
     return F.regexp_replace(F.concat(F.lit(" "), spelled, F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
@@ -57,6 +65,7 @@ def scan_licenses(
     """For each row of (doc_id, text): doc_id, licenses, category and sentence_ids.
 
     ``licenses`` lists each licence once in the order of the text, and ``category`` is that of the strictest, or null.
+    Every licence of an SPDX expression counts, also where ``OR`` offers a choice.
     ``sentence_ids`` is the evidence; a sentence with a keyword that matches no pattern shows as ``unknown`` and
     interrupts a rule, so an altered licence isn't taken for the original.
 
@@ -65,7 +74,7 @@ def scan_licenses(
     """
     text = F.col("text")
     lowered = documents.select("doc_id", F.lower(F.coalesce(text, F.lit(""))).alias("text"))
-    split = F.split(F.when(_has_keyword(text, keywords), text).otherwise(""), _SENTENCE_END)
+    split = F.split(F.when(_has_keyword(text, keywords), _with_single_tags(text)).otherwise(""), _SENTENCE_END)
     legal = F.transform(F.filter(split, lambda sentence: _has_keyword(sentence, keywords)), _normalised)
     identifiers = F.transform(legal, lambda sentence: _identifier(sentence, sentences))
     identified = lowered.select("doc_id", identifiers.alias("sentence_ids"))

@@ -39,6 +39,17 @@ CASES = [
     (GPL.replace("GNU", "GNU Lesser").replace("2", "2.1"), ["LGPL-2.1"], "copyleft"),
     ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], "copyleft"),
     ("// SPDX-License-Identifier: ISC\n// SPDX-License-Identifier: AGPL-3.0-only", ["ISC", "AGPL-3.0"], "copyleft"),
+    ("// SPDX-License-Identifier: MIT AND GPL-3.0-or-later", ["MIT", "GPL-3.0"], "copyleft"),
+    (
+        "SPDX-License-Identifier: ((Apache-2.0 WITH LLVM-exception) OR ISC) AND (MIT OR MPL-2.0)\nRed or GPL-3.0",
+        ["Apache-2.0", "ISC", "MIT", "MPL-2.0"],
+        "copyleft",
+    ),
+    ("MIT or GPL-3.0 were considered\nSPDX-License-Identifier: ISC", ["ISC"], "permissive"),
+    ("Licensed under a Creative Commons Attribution-NonCommercial 3.0 License.", ["CC-BY-NC-3.0"], "restricted"),
+    ("Licensed under Creative Commons Attribution-No Derivative Works 2.5.", ["CC-BY-ND-2.5"], "restricted"),
+    ("Available under the Creative Commons Attribution-ShareAlike License 4.0", ["CC-BY-SA-4.0"], "copyleft"),
+    ("Released under CC BY 2.0. Released under CC BY-NC.", ["CC-BY-2.0", "LicenseRef-CC-BY-NC"], "restricted"),
     ("Licenced under CC BY-NC-SA 4.0. Released under the MIT licence. " * 2, ["CC-BY-NC-SA-4.0", "MIT"], "restricted"),
     ("It is not licensed under the MIT License. Sie kam mit dem Zug. A driving license expires.", [], None),
     (f"{prose(1, 200_000)}\nThis work is in the public domain", ["LicenseRef-Public-Domain"], "public-domain"),
