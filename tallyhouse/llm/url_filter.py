@@ -8,7 +8,16 @@ rule allows stays allowed whatever its aliases are.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.urls import ascii_lower, declared_addresses, resolve, url_host, url_identity, url_path
+from tallyhouse.llm.urls import (
+    ascii_lower,
+    declared_addresses,
+    declared_base,
+    head_tags,
+    resolve,
+    url_host,
+    url_identity,
+    url_path,
+)
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import join_skewed
 from tallyhouse.session import materialize
@@ -39,13 +48,17 @@ class _Rules:
 
 def alias_edges(pages: DataFrame) -> DataFrame:
     """Rows (url, target) for each canonical link and refresh redirect in the ``html`` of the pages."""
-    declared = pages.select("url", F.explode(declared_addresses("html")).alias("reference"))
-    return declared.select("url", resolve(F.col("url"), F.col("reference")).alias("target"))
+    tagged = pages.select("url", head_tags("html").alias("tags")).withColumn("base", declared_base("tags"))
+    declared = tagged.select("url", "base", F.explode(declared_addresses("tags")).alias("reference"))
+    based = declared.withColumn("base", F.coalesce(resolve(F.col("url"), F.col("base")), "url"))
+    return based.select("url", resolve(F.col("base"), F.col("reference")).alias("target"))
 
 
 def _inherited_blocks(edges: DataFrame, rules: _Rules) -> DataFrame:
     """Rows (identity, blocked_alias) for the members of every class of aliases in which a rule blocks one."""
-    below = connected_components(edges.select(url_identity("url"), url_identity("target"))).toDF("url", "root")
+    # Once stored, a target isn't resolved anew for each part of its identity and each filter on that.
+    ends = materialize(edges).select(url_identity("url"), url_identity("target"))
+    below = connected_components(ends).toDF("url", "root")
     members = materialize(rules.apply(below.union(below.select("root", "root"))))
     blocked = members.where(F.col("verdict") == BLOCK).groupBy("root").agg(F.min("url").alias("cause"))
     reached = join_skewed(members.select("url", "root"), blocked, ["root"], spread_by=["url"], how="inner")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 # Comments and scripts are matched only to be skipped.
-_HEAD_TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*+)>)"
+_HEAD_TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:base|link|meta)\s[^<>]*+)>)"
+_BASE_TAG = r"(?is)^base(?=.*\shref\s*=)"
 _CANONICAL_TAG = r"""(?is)^link(?=.*\srel\s*=\s*["']?\s*canonical\b)"""
 _REFRESH_TAG = r"""(?is)^meta(?=.*\shttp-equiv\s*=\s*["']?\s*refresh\b)"""
 _HREF = r"""(?i)\shref\s*=\s*["']?\s*([^"'\s]*)"""
@@ -33,20 +34,32 @@ def url_path(url: Column | str) -> Column:
 
 
 def url_identity(url: Column | str) -> Column:
-    """Host, path and query, which tell one resource whatever the scheme and fragment; null without a host."""
+    """Host, path and query, which tell a resource whatever its scheme, web port and fragment; null without a host."""
+    host = F.regexp_replace(url_host(url), r":(?:80|443)\z", "")
     path = F.coalesce(F.nullif(url_path(url), F.lit("")), F.lit("/"))
-    return F.concat(F.lit("://"), F.nullif(url_host(url), F.lit("")), path, _part(url, 3))
+    return F.concat(F.lit("://"), F.nullif(host, F.lit("")), path, _part(url, 3))
 
 
-def declared_addresses(html: Column | str) -> Column:
-    """The targets of a page's canonical links and refresh redirects, as written."""
+def head_tags(html: Column | str) -> Column:
+    """A page's base, link and meta tags outside comments and scripts, without their angle brackets."""
+    return F.array_remove(F.regexp_extract_all(html, F.lit(_HEAD_TAG), 1), "")
+
+
+def declared_base(tags: Column | str) -> Column:
+    """The address that a page's relative links start from, as written; null if it names none."""
+    first = F.get(F.filter(tags, lambda tag: tag.rlike(_BASE_TAG)), 0)
+    return F.nullif(F.regexp_extract(first, _HREF, 1), F.lit(""))
+
+
+def declared_addresses(tags: Column | str) -> Column:
+    """The targets of the canonical links and refresh redirects among a page's ``head_tags``, as written."""
 
     def target(tag: Column) -> Column:
         canonical = F.when(tag.rlike(_CANONICAL_TAG), F.regexp_extract(tag, _HREF, 1))
         either = canonical.when(tag.rlike(_REFRESH_TAG), F.regexp_extract(tag, _REFRESH_TARGET, 1))
         return F.replace(either, F.lit("&amp;"), F.lit("&"))
 
-    return F.filter(F.transform(F.regexp_extract_all(html, F.lit(_HEAD_TAG), 1), target), lambda found: found != "")
+    return F.filter(F.transform(tags, target), lambda found: found != "")
 
 
 def _without_dot_segments(path: Column) -> Column:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import jobs, urls
-from tallyhouse.llm.url_filter import judge_urls
+from tallyhouse.llm.url_filter import alias_edges, judge_urls
 from tallyhouse.operators import joins
 from tests.llm.support import plan_of, with_clashing_columns
 from tests.support import frame, read_input, sample_folder, tuples
@@ -73,6 +73,9 @@ def test_blocks_reach_all_aliases_but_the_allowed(spark, monkeypatch, broadcast_
         ("http://c.test/?a=1&b=2", None, "block", "example.com/de/"),
         ("http://c.test/?a=1", canonical("http://c.test/?a=1"), "allow", None),
         ("http://d.test/", f"<!--{hidden}--><script>{hidden}</script><link rel=next href=//bad.net/x>", "allow", None),
+        ("http://e.test/", canonical("https://bad.net:443/x"), "block", "bad.net/x"),
+        ("http://f.test/", canonical("http://a.test:8080/1"), "allow", None),
+        ("http://g.test/", '<base href="//a.test/dir/">' + canonical("2"), "block", "bad.net/x"),
         (None, hidden, "allow", None),
         *((f"http://short.test/{n}", None, "block", "bad.net/x") for n in range(40)),
     ]
@@ -81,6 +84,19 @@ def test_blocks_reach_all_aliases_but_the_allowed(spark, monkeypatch, broadcast_
     assert tuples(found, "page_id", "verdict", "blocked_alias") == [(n, *case[2:]) for n, case in enumerate(cases)]
 
 
+def test_relative_links_start_from_the_first_base(spark):
+    targets = {
+        "": "http://a.test/dir/next",
+        '<base href="">': "http://a.test/dir/next",
+        '<!--<base href="http://b.test/">-->': "http://a.test/dir/next",
+        '<base target="_top"><BASE HREF=../up/><base href="http://b.test/">': "http://a.test/up/next",
+        '<base href="https://b.test/x/y">': "https://b.test/x/next",
+    }
+    pages = [(f"http://a.test/dir/{n}", head + canonical("next")) for n, head in enumerate(targets)]
+    edges = alias_edges(frame(spark, pages, url="string", html="string"))
+    assert [target for _, target in tuples(edges)] == list(targets.values())
+
+
 def test_references_resolve_like_in_the_standard_library(spark):
     references = "g ./g g/ /g //g/h ?y g?y#s #s . .. ../g ../../../g g/../h /./g https://x/y".split()
     pairs = [(base, reference) for base in ("http://a/b/c/d?q", "http://a/") for reference in references]
