@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model.features import Scale, encoding_stages, fit_categories, fit_numbers, slot_names
 from tallyhouse.model.split import SEED
+from tallyhouse.model.trees import grow_forest
 from tallyhouse.operators.frames import cached, small_frame
 from tallyhouse.schemas import GOLD_IDS
 from tallyhouse.session import side_by_side
@@ -18,9 +19,10 @@ from tallyhouse.session import side_by_side
 TREES = 100
 # Each level is a pass over the training rows; deeper trees hardly rank the holdout any better.
 MAX_DEPTH = 8
-# Spark's trees hold a four-byte bin for every slot of every row, however sparse the rows are.
-SLOTS_PER_TASK = 20_000_000
-FEWEST_TASKS = 8
+# MLlib's trainer holds a four-byte bin for every slot of every row, however sparse the rows are.
+# Beyond this many, the forest is grown from the slots that are set.
+MAX_DENSE_SLOTS = 160_000_000
+DENSE_TASKS = 8
 
 
 def _without_noise(scale: Scale) -> Scale:
@@ -40,12 +42,16 @@ def fit_forest(train: DataFrame) -> PipelineModel | None:
     if not classes.has_both:
         return None
     stages = encoding_stages([_without_noise(scale) for scale in scales], list(categories))
-    tasks = max(FEWEST_TASKS, math.ceil(classes.total * (len(scales) + len(categories)) / SLOTS_PER_TASK))
-    laid_out = train.repartition(tasks, *GOLD_IDS).sortWithinPartitions(*GOLD_IDS)
-    weight = (F.rint(classes.weight() * 4096) / 4096).alias("weight")
     classifier = RandomForestClassifier(
         featuresCol="encoded", labelCol="won", weightCol="weight", numTrees=TREES, maxDepth=MAX_DEPTH, seed=SEED
     )
+    if classes.total * (len(scales) + len(categories)) > MAX_DENSE_SLOTS:
+        scaling, _, assembler = stages
+        numbers, weights = assembler.getInputCols()[:-1], [classes.total / 2 / n for n in (classes.lost, classes.won)]
+        grown = grow_forest(classifier, scaling.transform(train), numbers, list(categories), weights)
+        return PipelineModel([*stages, grown])
+    laid_out = train.repartition(DENSE_TASKS, *GOLD_IDS).sortWithinPartitions(*GOLD_IDS)
+    weight = (F.rint(classes.weight() * 4096) / 4096).alias("weight")
     with cached(PipelineModel(stages).transform(laid_out).select("encoded", "won", weight)) as rows:
         return PipelineModel([*stages, classifier.fit(rows)])
 
