@@ -1,5 +1,6 @@
 """The forest of a table with too many rows and categories to hold a bin for each pair of them."""
 
+from statistics import mean
 from unittest.mock import Mock
 
 import pytest
@@ -46,3 +47,12 @@ def test_a_wide_forest_uses_rare_categories_and_ignores_the_layout(spark, monkey
     assert first == second
     assert [result_id for result_id, probability in first if probability > 0.5] == [0, 1, 2, 3]
     assert models[0].stages[-1].numFeatures == 5 and forest.importances(models[0])["party_Rare"] > 0
+
+
+def test_a_wide_forest_scores_every_valid_request(spark, data_dir, trained):
+    scores = jobs.score_candidate_profiles(spark, data_dir, trained.root)
+    valid = jobs.validate_candidate_profiles(spark, data_dir).where("valid")
+    assert tuples(scores, "profile_id") == tuples(valid, "profile_id")
+    chances = tuples(scores, "party", "win_probability")
+    major, independent = (mean(chance for party, chance in chances if party == name) for name in ("PVJM", "IND"))
+    assert 0 < independent < major < 100
