@@ -56,3 +56,9 @@ def test_a_wide_forest_scores_every_valid_request(spark, data_dir, trained):
     chances = tuples(scores, "party", "win_probability")
     major, independent = (mean(chance for party, chance in chances if party == name) for name in ("PVJM", "IND"))
     assert 0 < independent < major < 100
+
+
+def test_a_wide_forest_names_its_important_inputs(spark, data_dir, trained):
+    shares = forest.importances(store.load_model(trained))
+    assert sum(shares.values()) == pytest.approx(1) and min(shares.values()) >= 0
+    assert ("total_assets",) in tuples(jobs.model_feature_importance(spark, data_dir, trained.root), "feature")
