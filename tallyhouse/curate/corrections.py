@@ -13,6 +13,7 @@ from tallyhouse.lakehouse import Lakehouse
 from tallyhouse.operators.groups import keep_last
 from tallyhouse.operators.joins import join_null_safe, join_skewed
 from tallyhouse.operators.merge import Footprint, replace_groups, upsert
+from tallyhouse.operators.sieves import Lookup
 from tallyhouse.schemas import (
     BRONZE_RESULTS,
     CANDIDATE_KEY,
@@ -26,7 +27,7 @@ from tallyhouse.schemas import (
     TableSpec,
     without,
 )
-from tallyhouse.session import materialize, side_by_side
+from tallyhouse.session import materialize, materialize_all, side_by_side, written
 from tallyhouse.sources.landing import choose_files
 from tallyhouse.warehouse import Warehouse
 
@@ -47,7 +48,8 @@ def take_in_corrections(lake: Lakehouse, file_name: str | None, *needed: TableSp
     files = choose_files(lake.landed_files, "results", file_name)
     load_result_files(lake.warehouse, files, lake.inputs.headers["results"])
     delivered = join_skewed(lake.bronze(BRONZE_RESULTS), files.select("file_id"), ["file_id"], ["row_no"], "inner")
-    return materialize(silver_results(one_delivery_each(delivered, "results", keep_last), lake.inputs.parties))
+    lasts = written(one_delivery_each(delivered, "results", keep_last), "corrections")
+    return materialize(silver_results(lasts, lake.inputs.parties))
 
 
 def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
@@ -58,14 +60,14 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> DataFrame
     table = warehouse.table(SILVER_RESULTS)
     differs = ~all_of(F.equal_null(column, f"stored.{column}") for column in DATA_COLUMNS)
     actions = upsert(table, corrections, CANDIDATE_KEY, replaces=differs, keeping=["result_id"])
-    merged = join_null_safe(table.read(), actions, CANDIDATE_KEY, "left")
+    merged = Lookup.of(actions, CANDIDATE_KEY).join(table.read(), "left")
     return merged.select(*DATA_COLUMNS, "action").fillna({"action": "unchanged"})
 
 
-def _update_gold(lake: Lakehouse, corrections: DataFrame) -> None:
+def _update_gold(lake: Lakehouse, candidates: Footprint) -> None:
     """Join the named candidates again. Unchanged ones are among them, so a rerun completes a run that stopped."""
-    named_in = Footprint.of(corrections, FILING_KEY, partition_by="year").matches
-    results, affidavits = (named_in(lake.warehouse.read(spec)) for spec in (SILVER_RESULTS, SILVER_AFFIDAVITS))
+    silver = (lake.warehouse.read(spec) for spec in (SILVER_RESULTS, SILVER_AFFIDAVITS))
+    results, affidavits = materialize_all(*map(candidates.matches, silver))
 
     def update_candidates() -> None:
         matches = gold.filings(results, affidavits, how="inner")
@@ -88,13 +90,17 @@ def propagate_corrections(lake: Lakehouse, file_name: str | None = None) -> Data
     lake.rebuild_gold(*(spec for spec in GOLD if not lake.is_stored(spec)))
     identity = ["affidavit_id", "state_name", "census_id"]
     # No write removes a file, so this still reads the earlier rows afterwards.
-    before = lake.warehouse.read(GOLD_CANDIDATES).select(*identity, F.struct("*").alias("before"))
+    earlier = lake.warehouse.read(GOLD_CANDIDATES)
     merge_corrections(lake.warehouse, corrections)
-    _update_gold(lake, corrections)
+    candidates = Footprint.of(corrections, FILING_KEY, partition_by="year")
+    _update_gold(lake, candidates)
+    current = lake.warehouse.read(GOLD_CANDIDATES)
+    before = candidates.matches(earlier).select(*identity, F.struct("*").alias("before"))
     same = all_of(F.equal_null(column, f"before.{column}") for column in GOLD_CANDIDATES.columns)
     change = F.when(F.isnull("before"), "inserted").when(same, "unchanged").otherwise("updated")
-    compared = join_null_safe(lake.warehouse.read(GOLD_CANDIDATES), before, identity, "left")
-    return compared.select(*GOLD_CANDIDATES.columns, change.alias("change"))
+    compared = join_null_safe(candidates.matches(current), before, identity, "left")
+    untouched = candidates.others(current).withColumn("change", F.lit("unchanged"))
+    return compared.select(*GOLD_CANDIDATES.columns, change.alias("change")).unionByName(untouched)
 
 
 def repair_census_codes(census: DataFrame) -> DataFrame:

@@ -121,6 +121,17 @@ def test_groups_are_replaced_as_a_whole(spark, table):
     assert tuples(table.read().where("year = 2019")) == [(2019, "b", 6), (2019, "c", 3)]
 
 
+def test_merges_too_large_to_broadcast_give_the_same_rows(spark, table, salted):
+    incoming = votes(spark, (None, None, 5), (2014, "a", 0), (2024, "d", 4))
+    changes = upsert(table, incoming, KEY, F.col("votes") > F.col("stored.votes"))
+    assert tuples(changes, "name", "action") == [(None, "updated"), ("d", "inserted")]
+    untouched = files_of(table, 2014)
+    groups = [(None, None, 6), (2014, "a", 1), (2019, "b", 2), (2019, "b", 2), (2019, "bb", 9)]
+    replace_groups(table, votes(spark, *groups), KEY)
+    assert tuples(table.read()) == [*groups, (2019, "c", 3), (2024, "d", 4)]
+    assert files_of(table, 2014) == untouched
+
+
 def test_compaction_keeps_the_rows_and_deletes_nothing(spark, table):
     table.append(votes(spark, (2024, "d", 4)))
     assert table.superseded() == []
