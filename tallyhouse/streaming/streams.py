@@ -24,8 +24,9 @@ from tallyhouse.lakehouse import BRONZE_OF, Lakehouse
 from tallyhouse.model.requests import check_requests, predictions
 from tallyhouse.operators.frames import small_frame, union_all
 from tallyhouse.operators.groups import keep_first
-from tallyhouse.operators.joins import Aliases, Measured, join_null_safe, join_skewed
+from tallyhouse.operators.joins import Aliases, Measured, join_skewed
 from tallyhouse.operators.merge import Footprint, not_yet_in, replace_groups, upsert
+from tallyhouse.operators.sieves import Lookup
 from tallyhouse.quality.checks import CHECKS
 from tallyhouse.schemas import (
     BRONZE_AFFIDAVITS,
@@ -39,7 +40,7 @@ from tallyhouse.schemas import (
     TableSpec,
     without,
 )
-from tallyhouse.session import materialize, side_by_side
+from tallyhouse.session import materialize, materialize_all, side_by_side
 from tallyhouse.sources.headers import HeaderRules
 from tallyhouse.sources.landing import choose_files, named_as_results
 from tallyhouse.warehouse import FILE, Warehouse
@@ -158,7 +159,7 @@ def update_gold(warehouse: Warehouse, districts: Measured, candidates: DataFrame
     """
     affected = [warehouse.read(SILVER_RESULTS), warehouse.read(SILVER_AFFIDAVITS)]
     if warehouse.table(PARTY_STANDINGS).exists():
-        affected = map(Footprint.of(candidates, FILING_KEY, partition_by="year").matches, affected)
+        affected = materialize_all(*map(Footprint.of(candidates, FILING_KEY, partition_by="year").matches, affected))
     rows = candidate_features(filings(*affected, how="inner"), districts)
     replace_groups(warehouse.table(GOLD_CANDIDATES), rows, FILING_KEY)
     recount_standings(warehouse)
@@ -196,12 +197,13 @@ def merge_deliveries(lake: Lakehouse, source: str, spec: TableSpec, file_ids: Da
     table, row_id = lake.warehouse.table(spec), next(iter(spec.columns))
     (lowest,) = file_ids.agg(F.min("file_id")).first()
     recent = lake.warehouse.read(BRONZE_OF[spec.name]).where(F.col("file_id") >= F.lit(lowest))
-    firsts = one_delivery_each(join_skewed(recent, file_ids, ["file_id"], ["row_no"], "inner"), source, keep_first)
+    delivered = join_skewed(recent, file_ids, ["file_id"], ["row_no"], "inner")
+    firsts = materialize(one_delivery_each(delivered, source, keep_first))
     places = recent.select(row_id, F.struct(*FILE_PLACE).alias("place"))
     cleaned = materialize(TRANSFORMS[spec.name](firsts, lake.inputs.parties).join(places, row_id))
     holders = Footprint.of(cleaned, CANDIDATE_KEY, spec.partition_by).matches(table.read()).join(places, row_id)
-    holders = holders.select(*CANDIDATE_KEY, F.col("place").alias("holder_place"))
-    rivals = join_null_safe(cleaned, holders, CANDIDATE_KEY, "left")
+    holders = materialize(holders.select(*CANDIDATE_KEY, F.col("place").alias("holder_place")))
+    rivals = Lookup.of(holders, CANDIDATE_KEY).join(cleaned, "left")
     upsert(table, rivals, CANDIDATE_KEY, replaces=F.col("place") < F.col("holder_place"))
     return cleaned.drop("place")
 

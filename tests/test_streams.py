@@ -9,6 +9,8 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.crosscheck import duckdb_sql
 from tallyhouse.ingest.bronze import OVERLONG_RECORDS
 from tallyhouse.ingest.jobs import land_files
+from tallyhouse.operators import sieves
+from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.schemas import BRONZE_RESULTS, GOLD_CANDIDATES, SILVER_RESULTS
 from tallyhouse.streaming import jobs, streams
 from tallyhouse.warehouse import Table
@@ -121,3 +123,22 @@ def test_a_late_file_displaces_later_ones_but_no_starting_row(spark, tmp_path, w
     stop_after_writing(stream, SILVER_RESULTS)
     assert tuples(stream(), "party", "candidates", "wins") == [("X", 1, 0), ("Y", 1, 1)]
     assert warehouse.table(BRONZE_RESULTS).count() == 13
+
+
+def test_a_large_batch_reaches_gold_without_shuffling_other_candidates(spark, tmp_path, warehouse, salted, monkeypatch):
+    names = [f"Name {number}" for number in range(2_000)]
+    data = write_inputs(
+        tmp_path,
+        election_results=[candidate(name, position=2) for name in names],
+        candidate_affidavits=[candidate(name, party="X") for name in [*names, "New"]],
+        landed_files=[csv_file("lok_sabha.csv", RESULT_HEADER, "2019,Alpha,Seat,New,1", "2019,Alpha,Seat,Name 1,1")],
+    )
+    shuffled = []
+
+    def counted_join(caught, *arguments):
+        shuffled.append(caught.count())
+        return join_null_safe(caught, *arguments)
+
+    monkeypatch.setattr(sieves, "join_null_safe", counted_join)
+    assert tuples(jobs.stream_deliveries_to_gold(spark, data, warehouse.root)) == [(2019, "X", 2_001, 1, 0.05)]
+    assert 0 < max(shuffled) < 10
