@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.curate import silver
 from tallyhouse.operators import joins, sieves
+from tallyhouse.operators.groups import keep_first, keep_last
 from tallyhouse.operators.merge import Footprint
-from tests.support import frame, tuples
+from tests.support import candidate, frame, input_frame, tuples
 
 KEY = ["year", "name"]
 
@@ -45,3 +47,14 @@ def test_lookups_are_exact_with_null_and_repeated_keys_however_full_the_sieve(sp
     lookup = sieves.Lookup.of(details, KEY)
     for how in ("left", "left_semi", "left_anti"):
         assert tuples(lookup.join(table, how)) == tuples(joins.join_null_safe(table, details, KEY, how))
+
+
+@pytest.mark.parametrize(("keep", "start"), [(keep_first, 0), (keep_last, 10)])
+def test_only_repeated_candidates_are_shuffled_whole(spark, monkeypatch, keep, start):
+    monkeypatch.setattr(sieves, "FEW_ROWS", 0)
+    names = [None, *(f"name {number}" for number in range(1_999))]
+    again = [name and name.upper() for name in names[:10]]
+    bronze = input_frame(spark, "election_results", map(candidate, names + again))
+    kept = silver.one_delivery_each(bronze.selectExpr("*", "1 AS file_id", "result_id - 1 AS row_no"), "results", keep)
+    assert largest_shuffle(kept) < 100
+    assert tuples(kept, "row_no") == [(row_no,) for row_no in range(start, start + 2_000)]
