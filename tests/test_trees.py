@@ -62,3 +62,9 @@ def test_a_wide_forest_names_its_important_inputs(spark, data_dir, trained):
     shares = forest.importances(store.load_model(trained))
     assert sum(shares.values()) == pytest.approx(1) and min(shares.values()) >= 0
     assert ("total_assets",) in tuples(jobs.model_feature_importance(spark, data_dir, trained.root), "feature")
+
+
+def test_higher_bands_of_a_wide_forest_win_more_often(spark, data_dir, trained):
+    bands = jobs.model_calibration(spark, data_dir, trained.root, bands=2)
+    (_, lower, seldom), (_, upper, often) = tuples(bands, "band", "candidates", "share_that_won")
+    assert lower + upper == trained.read(training.HOLDOUT_SCORES).count() and seldom < often
