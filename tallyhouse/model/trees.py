@@ -3,6 +3,7 @@
 MLlib's trainer holds a bin for every slot of every row, so its cost is rows times categories, and larger tables have
 more of both. Here a row is its binned numbers and the slots that it sets. Each level of all trees is one aggregation:
 tasks count the rows that each candidate split would send right, and Spark sums the counts and picks the best splits.
+Most slots are rare parties, so trying or following a split by party touches only that party's rows.
 
 The method is MLlib's: a Poisson bootstrap of all rows per tree, the square root of all slots as candidates per node,
 and weighted Gini gain. The result is an MLlib model, which is saved, loaded and applied like any other.
@@ -77,20 +78,70 @@ def _binned(rows: DataFrame, thresholds: dict[str, list[float]], categories: Seq
     return rows.select(lot, *(F.col(name).cast("smallint") for name in ["won", *bins]), *slots)
 
 
-def _open_nodes(
-    tree: list[Node], rows: np.ndarray, inputs: list[np.ndarray], input_of: np.ndarray
-) -> Iterator[tuple[int, np.ndarray]]:
-    """The place of each node whose split is being sought, with the rows that reach it."""
-    numbers, pending = len(inputs) - len(CATEGORICAL_INPUTS), [(0, rows)]
-    while pending:
-        place, rows = pending.pop()
-        node = tree[place]
-        if node.candidates is not None:
-            yield place, rows
-        elif node.left > 0:
-            values = inputs[input_of[node.slot]][rows]
-            right = values > node.bin if node.slot < numbers else values == node.slot
-            pending += [(node.left, rows.compress(~right)), (node.left + 1, rows.compress(right))]
+class _TaskRows:
+    """One task's rows in the order of party and label, so that a party's losers and its winners are two runs.
+
+    Each input is kept as ``2 * value + label``. A node's rows are the ``copies`` drawn of each row from ``start`` on,
+    with 0 for a row that doesn't reach it.
+    """
+
+    def __init__(self, table: pa.Table, input_of: np.ndarray, bins: int):
+        lots, won, *inputs = (column.to_numpy() for column in table.columns)
+        self.input_of, self.bins, self.party = input_of, bins, len(inputs) - len(CATEGORICAL_INPUTS)
+        order = np.argsort(inputs[self.party] * 2 + won)
+        self.lots, self.won = lots[order], won[order].astype(np.uint8)
+        self.inputs = [(values * 2 + won)[order] for values in inputs]
+        self.runs = np.searchsorted(self.inputs[self.party], np.arange(2 * len(input_of) + 1))
+
+    def open_nodes(self, tree: list[Node], drawn: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """The place, start and copies of each node whose split is being sought. This uses ``drawn`` up."""
+        pending = [(0, 0, drawn)]
+        while pending:
+            place, start, copies = pending.pop()
+            node = tree[place]
+            if node.candidates is not None:
+                yield place, start, copies
+            elif node.left > 0 and self.input_of[node.slot] == self.party:
+                low, high = (max(self.runs[2 * slot] - start, 0) for slot in (node.slot, node.slot + 1))
+                if copies[low:high].any():
+                    pending.append((node.left + 1, start + low, copies[low:high].copy()))
+                    copies[low:high] = 0
+                pending.append((node.left, start, copies))
+            elif node.left > 0:
+                values = self.inputs[self.input_of[node.slot]][start : start + len(copies)] >> 1
+                right = copies * (values > node.bin if node.slot < self.party else values == node.slot)
+                pending += [(node.left, start, copies - right), (node.left + 1, start, right)]
+
+    def _of_parties(self, slots: np.ndarray, start: int, copies: np.ndarray) -> np.ndarray:
+        """A node's losers and winners in each of these parties, from their runs alone."""
+        runs = (2 * slots[:, None] + [0, 1]).ravel()
+        low = np.maximum(self.runs[runs] - start, 0)
+        sizes = np.maximum(np.minimum(self.runs[runs + 1] - start, len(copies)) - low, 0)
+        run_of = np.repeat(np.arange(len(runs)), sizes)
+        rows = np.arange(len(run_of)) + (low + sizes - sizes.cumsum())[run_of]
+        return np.bincount(run_of, copies[rows], len(runs)).reshape(-1, 2)
+
+    def splits(self, candidates: np.ndarray, start: int, copies: np.ndarray) -> Iterator[tuple]:
+        """Slots and bins, with the losers and winners of a node that they send right."""
+        reach, columns = slice(start, start + len(copies)), self.input_of[candidates]
+        won = int((copies * self.won[reach]).sum(dtype=np.uint32))
+        total = np.array([int(copies.sum(dtype=np.uint32)) - won, won])
+        if not total.any():
+            return
+        yield -1, 0, total[None]
+        parties = candidates[columns == self.party]
+        yield parties, 0, self._of_parties(parties, start, copies)
+        if others := set(columns.tolist()) - {self.party}:
+            rows = np.flatnonzero(copies > 0)
+            weights = copies[rows].astype(float)
+            for column in others:
+                size = self.bins if column < self.party else len(self.input_of)
+                counts = np.bincount(self.inputs[column][reach][rows], weights, 2 * size).reshape(size, 2)
+                if column < self.party:
+                    yield column, np.arange(size), total - counts.cumsum(axis=0)
+                else:
+                    slots = candidates[columns == column]
+                    yield slots, 0, counts[slots]
 
 
 def _tally(
@@ -99,25 +150,16 @@ def _tally(
     """The losers and winners of one task that each candidate split sends right; slot -1 has all of the node's."""
     if not (held := list(batches)):
         return
-    lots, won, *inputs = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
-    numbers = len(inputs) - len(CATEGORICAL_INPUTS)
+    rows = _TaskRows(pa.Table.from_batches(held), input_of, bins)
     chances = np.cumsum([1 / math.e / math.factorial(copies) for copies in range(12)])
     poisson = np.searchsorted(chances, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+    draws = np.empty(len(rows.lots), np.uint64)
     for number, (tree, salt) in enumerate(zip(trees, salts, strict=True)):
-        drawn, lines = poisson[(lots * salt >> 48) & 0xFFFF], []
-        for place, rows in _open_nodes(tree, np.flatnonzero(drawn > 0), inputs, input_of):
-            labels, copies, candidates = won[rows], drawn[rows].astype(float), tree[place].candidates
-            total = np.bincount(labels, copies, 2)
-            splits = [(-1, 0, total[None])]
-            for column in set(input_of[candidates].tolist()):
-                size = bins if column < numbers else len(input_of)
-                counts = np.bincount(inputs[column][rows] * 2 + labels, copies, 2 * size).reshape(size, 2)
-                if column < numbers:
-                    splits.append((column, np.arange(bins), total - counts.cumsum(axis=0)))
-                else:
-                    slots = candidates[input_of[candidates] == column]
-                    splits.append((slots, 0, counts[slots]))
-            for slot, top_bin, right in splits:
+        np.multiply(rows.lots, salt, out=draws.view(np.int64))
+        draws >>= 48
+        lines = []
+        for place, start, copies in rows.open_nodes(tree, poisson.take(draws.view(np.int64))):
+            for slot, top_bin, right in rows.splits(tree[place].candidates, start, copies):
                 line = np.empty((len(right), len(_TALLY)), np.int64)
                 line[:, :2], line[:, 2], line[:, 3], line[:, 4:] = (number, place), slot, top_bin, right
                 lines.append(line)

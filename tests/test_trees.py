@@ -3,6 +3,8 @@
 from statistics import mean
 from unittest.mock import Mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
@@ -68,3 +70,36 @@ def test_higher_bands_of_a_wide_forest_win_more_often(spark, data_dir, trained):
     bands = jobs.model_calibration(spark, data_dir, trained.root, bands=2)
     (_, lower, seldom), (_, upper, often) = tuples(bands, "band", "candidates", "share_that_won")
     assert lower + upper == trained.read(training.HOLDOUT_SCORES).count() and seldom < often
+
+
+def tallied(tree: list[trees.Node], parties: int, **columns: np.ndarray) -> dict[tuple, tuple]:
+    """One task's counts for rows with one number, a party and one of two education levels, each drawn once."""
+    batch = pa.record_batch({"lot": np.full(len(columns["won"]), -(2**63)), **columns})
+    counted = trees._tally([tree], np.array([1]), np.array([0, *[1] * parties, 2, 2]), 4, iter([batch]))
+    lines = [line for part in counted for line in part.to_pylist()]
+    return {(line["node"], line["slot"], line["bin"]): (line["lost"], line["won"]) for line in lines}
+
+
+def test_trying_a_party_costs_only_its_own_rows(monkeypatch):
+    number, counting = np.arange(60_000), Mock(wraps=np.bincount)
+    monkeypatch.setattr(np, "bincount", counting)
+    tree = [trees.Node(slot=9, left=1), trees.Node(candidates=np.array([7, 9, 20_000])), trees.Node()]
+    columns = {"number": number % 4, "party": 1 + number // 3, "education": 20_001 + number % 2}
+    counts = tallied(tree, 20_000, won=number % 3 // 2, **columns)
+    assert counts == {(1, -1, 0): (39_998, 19_999), (1, 7, 0): (2, 1), (1, 20_000, 0): (2, 1)}
+    assert sum(len(rows) + cells for (rows, _, cells), _ in counting.call_args_list) < 100
+
+
+def test_tallies_equal_plain_counts_below_every_kind_of_split():
+    random = np.random.default_rng(0)
+    won, number, party, education = (random.integers(*ends, 500) for ends in [(0, 2), (0, 4), (1, 5), (6, 8)])
+    tree = [trees.Node(slot=0, bin=1, left=1), trees.Node(slot=3, left=3), trees.Node(slot=5, left=5)]
+    tree += [trees.Node(candidates=random.permutation(8)) for _ in range(6)]
+    tree[4] = trees.Node(slot=7, left=7)
+    reach = {3: (number <= 1) & (party != 3), 5: number > 1}
+    reach |= {place: (number <= 1) & (party == 3) & (education == place - 1) for place in (7, 8)}
+    right = {(-1, 0): True, **{(0, top): number > top for top in range(4)}}
+    right |= {(slot, 0): (party == slot) | (education == slot) for slot in range(1, 8)}
+    sent = {(place, *split): won[reach[place] & right[split]] for place in reach for split in right}
+    expected = {key: (len(labels) - labels.sum(), labels.sum()) for key, labels in sent.items() if len(labels)}
+    assert tallied(tree, 5, won=won, number=number, party=party, education=education) == expected
