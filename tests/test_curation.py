@@ -8,6 +8,7 @@ import pytest
 from tallyhouse.crosscheck import duckdb_sql
 from tallyhouse.curate import jobs, lineage, silver
 from tallyhouse.curate.corrections import DATA_COLUMNS
+from tallyhouse.curate.gold import filings
 from tallyhouse.errors import JobFailedError
 from tallyhouse.lakehouse import Lakehouse
 from tallyhouse.quality import checks
@@ -165,6 +166,18 @@ def test_a_hot_seat_is_salted_on_its_way_to_the_census(spark, data_dir, salted,
     assert_same_rows(features, run_duckdb(data_dir, duckdb_sql("gold_candidate_features")))
 
 
+@pytest.mark.parametrize("stored", [[], [SILVER_RESULTS]], ids=["bronze", "silver"])
+def test_hot_seats_are_found_without_computing_the_matches(spark, tmp_path, salted, monkeypatch, capsys, stored):
+    field = [candidate(f"C{number}", state=["Alpha", "ALPHA "][number % 2]) for number in range(12)]
+    lake = Lakehouse(spark, write_inputs(tmp_path, election_results=field, candidate_affidavits=field))
+    lake.require(*stored)
+    assert tuples(lake.derive_features(), "affidavit_id", "result_id") == [(number, number) for number in range(1, 13)]
+    tripwire = "assert_true(affidavit_id + result_id < 0, 'The matches were computed') IS NULL"
+    monkeypatch.setattr("tallyhouse.curate.gold.filings", lambda *sides, **how: filings(*sides, **how).where(tripwire))
+    lake.derive_features().explain()
+    assert "_lane" in capsys.readouterr().out
+
+
 def test_the_gold_join_can_respect_the_state_where_one_is_filed(spark, tmp_path):
     data = write_inputs(
         tmp_path,
