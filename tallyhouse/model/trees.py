@@ -11,7 +11,7 @@ and weighted Gini gain. The result is an MLlib model, which is saved, loaded and
 
 import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -78,6 +78,20 @@ def _binned(rows: DataFrame, thresholds: dict[str, list[float]], categories: Seq
     return rows.select(lot, *(F.col(name).cast("smallint") for name in ["won", *bins]), *slots)
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as one value, which Spark can cache and hand to every level without converting the rows again."""
+    for batch in batches:
+        block = pa.BufferOutputStream()
+        with pa.ipc.new_stream(block, batch.schema) as writer:
+            writer.write_batch(batch)
+        yield pa.record_batch({"block": [block.getvalue().to_pybytes()]})
+
+
+def _on_unpacked(step: Callable, packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = (block.as_py() for batch in packed for block in batch["block"])
+    return step(batch for block in blocks for batch in pa.ipc.open_stream(block))
+
+
 class _TaskRows:
     """One task's rows in the order of party and label, so that a party's losers and its winners are two runs.
 
@@ -237,11 +251,12 @@ def grow_forest(
     salts, level = random.integers(2**63, size=len(trees)) | 1, [tree[0] for tree in trees]
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK))
     binned = _binned(rows, dict(zip(numbers, thresholds, strict=True)), categories, seed).repartition(tasks, "lot")
-    with cached(binned):
+    with cached(binned.mapInArrow(_packed, "block binary")) as blocks:
         for _ in range(classifier.getMaxDepth()):
             for node in level:
                 node.candidates = random.choice(width, math.ceil(math.sqrt(width)), replace=False)
-            tallies = binned.mapInArrow(partial(_tally, trees, salts, input_of, bins), ddl(_TALLY))
+            tally = partial(_tally, trees, salts, input_of, bins)
+            tallies = blocks.mapInArrow(partial(_on_unpacked, tally), ddl(_TALLY))
             # One row for each node of this level.
             found = sorted(_best_splits(tallies, weights).collect())
             for node in level:

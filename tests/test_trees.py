@@ -103,3 +103,13 @@ def test_tallies_equal_plain_counts_below_every_kind_of_split():
     sent = {(place, *split): won[reach[place] & right[split]] for place in reach for split in right}
     expected = {key: (len(labels) - labels.sum(), labels.sum()) for key, labels in sent.items() if len(labels)}
     assert tallied(tree, 5, won=won, number=number, party=party, education=education) == expected
+
+
+def test_the_levels_read_blocks_that_hold_every_row_once(spark, monkeypatch):
+    caching = Mock(wraps=trees.cached)
+    monkeypatch.setattr(trees, "cached", caching)
+    forest.fit_forest(made_up_gold(spark, 6000))
+    blocks = caching.call_args.args[0].toArrow()
+    assert len(blocks) <= spark.sparkContext.defaultParallelism
+    lots = trees._on_unpacked(pa.Table.from_batches, blocks.to_batches())["lot"]
+    assert len(lots) == len(lots.unique()) == 6000
