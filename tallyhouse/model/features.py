@@ -1,8 +1,9 @@
 """The model's inputs: thirteen numbers, filled and scaled, then party and education as one-hot slots."""
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
@@ -27,12 +28,16 @@ _CATEGORIES_SQL = f"array({', '.join(_CATEGORY_SQL.values())})"
 
 @dataclass(frozen=True)
 class Scale:
-    """How one numeric column is prepared: nulls become the median, then it is centred and scaled."""
+    """How one numeric column is prepared: nulls become the median, then it is centred and scaled.
+
+    ``quantiles``, where they were asked for, are evenly spaced among the filled values, from the least to the greatest.
+    """
 
     column: str
     median: float
     mean: float
     deviation: float
+    quantiles: tuple[float, ...] = ()
 
     @classmethod
     def after_filling(cls, given: Row, rows: int) -> "Scale":
@@ -49,6 +54,11 @@ class Scale:
         filled = f"coalesce(nanvl(double({self.column}), NULL), {self.median!r}D)"
         return f"({filled} - {self.mean!r}D) / {self.deviation!r}D"
 
+    def thresholds(self) -> list[float]:
+        """The scaled quantiles as the upper ends of all bins but the last."""
+        scaled = {(value - self.mean) / self.deviation for value in self.quantiles if self.deviation}
+        return sorted(scaled)[:-1] or [0.0]
+
 
 @dataclass(frozen=True)
 class ClassCounts:
@@ -74,14 +84,41 @@ class ClassCounts:
         return F.try_divide(F.lit(self.total / 2), F.when(F.col("won") == 1, self.won).otherwise(self.lost))
 
 
-def fit_numbers(rows: DataFrame) -> tuple[list[Scale], ClassCounts]:
-    """The scale of each numeric input that has any value, with its exact median, and the class sizes."""
+def _quantile_marks(rows: int, steps: int) -> Column:
+    """For ``describe``: the at most ``2 * steps`` values that are quantiles if nulls sort either last or first."""
+    reaches_step = [
+        f"({place}) * {steps} DIV {rows} > ({place} - copies) * {steps} DIV {rows}"
+        for place in ("running_copies", f"running_copies + {rows} - total_copies")
+    ]
+    return F.sort_array(F.collect_list(F.when(F.expr(" OR ".join(reaches_step)), F.struct("running_copies", "value"))))
+
+
+def _filled_quantiles(given: Row, rows: int, steps: int) -> tuple[float, ...]:
+    """The exact quantiles of a column once its nulls are the median, which moves only the greater values up."""
+    places, values = zip((0, -math.inf), *given.marks, (math.inf, math.inf), strict=True)
+
+    def filled(place: int) -> float:
+        moved_up, unmoved = (values[bisect_left(places, place - nulls)] for nulls in (rows - given.n, 0))
+        return min(max(given.p50, moved_up), unmoved)
+
+    return given.min, *(filled((step * rows + steps - 1) // steps) for step in range(1, steps + 1))
+
+
+def fit_numbers(rows: DataFrame, steps: int = 0) -> tuple[list[Scale], ClassCounts]:
+    """The scale of each numeric input that has any value, with its exact median, and the class sizes.
+
+    With ``steps``, the same sort also gives the quantiles that cut each filled input into that many equal parts.
+    """
+    classes = ClassCounts.of(rows)
     counts = value_counts(rows, {name: without_nan(F.col(name).cast("double")) for name in NUMERIC_INPUTS})
-    described, classes = side_by_side(
-        rows.sparkSession, lambda: describe(counts).collect(), lambda: ClassCounts.of(rows)
-    )
-    described.sort(key=lambda given: NUMERIC_INPUTS.index(given.series))
-    return [Scale.after_filling(given, classes.total) for given in described], classes
+    marks = {"marks": _quantile_marks(classes.total, steps)} if steps else {}
+    described = sorted(describe(counts, **marks).collect(), key=lambda given: NUMERIC_INPUTS.index(given.series))
+
+    def scale_of(given: Row) -> Scale:
+        quantiles = _filled_quantiles(given, classes.total, steps) if steps else ()
+        return replace(Scale.after_filling(given, classes.total), quantiles=quantiles)
+
+    return [scale_of(given) for given in described], classes
 
 
 def scaled_matrix(features: DataFrame, scales: Sequence[Scale], classes: ClassCounts) -> DataFrame:

@@ -36,19 +36,20 @@ def fit_forest(train: DataFrame) -> PipelineModel | None:
     The same rows give the same model on any cluster: they are laid out by their ids, since the forest
     draws its samples per partition, and the weights are binary fractions, whose sums are exact.
     """
+    classifier = RandomForestClassifier(
+        featuresCol="encoded", labelCol="won", weightCol="weight", numTrees=TREES, maxDepth=MAX_DEPTH, seed=SEED
+    )
     (scales, classes), categories = side_by_side(
-        train.sparkSession, lambda: fit_numbers(train), lambda: fit_categories(train)
+        train.sparkSession, lambda: fit_numbers(train, classifier.getMaxBins() - 1), lambda: fit_categories(train)
     )
     if not classes.has_both:
         return None
-    stages = encoding_stages([_without_noise(scale) for scale in scales], list(categories))
-    classifier = RandomForestClassifier(
-        featuresCol="encoded", labelCol="won", weightCol="weight", numTrees=TREES, maxDepth=MAX_DEPTH, seed=SEED
-    )
+    scales = [_without_noise(scale) for scale in scales]
+    stages = encoding_stages(scales, list(categories))
     if classes.total * (len(scales) + len(categories)) > MAX_DENSE_SLOTS:
         scaling, _, assembler = stages
-        numbers, weights = assembler.getInputCols()[:-1], [classes.total / 2 / n for n in (classes.lost, classes.won)]
-        grown = grow_forest(classifier, scaling.transform(train), numbers, list(categories), weights)
+        numbers = dict(zip(assembler.getInputCols()[:-1], map(Scale.thresholds, scales), strict=True))
+        grown = grow_forest(classifier, scaling.transform(train), numbers, list(categories), classes)
         return PipelineModel([*stages, grown])
     laid_out = train.repartition(DENSE_TASKS, *GOLD_IDS).sortWithinPartitions(*GOLD_IDS)
     weight = (F.rint(classes.weight() * 4096) / 4096).alias("weight")

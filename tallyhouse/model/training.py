@@ -64,12 +64,13 @@ def _log_training(features: DataFrame, scores: DataFrame) -> None:
 
 
 def train_and_save(warehouse: Warehouse) -> DataFrame:
-    """Train on the stored gold table, which is read once, store the holdout's scores and return them.
+    """Train on the stored gold table, store the holdout's scores and return them.
 
     The model replaces the older one only after its saved copy has reproduced those scores. If the
     training rows lack a class, nothing is saved and there are no scores.
     """
-    split = with_split(materialize(warehouse.read(GOLD_CANDIDATES).select(*GOLD_IDS, "won", *PROFILE_FIELDS)))
+    # Stored files never change, so all passes see the same rows, and each reads only the columns that it needs.
+    split = with_split(warehouse.read(GOLD_CANDIDATES).select(*GOLD_IDS, "won", *PROFILE_FIELDS))
     model = fit_forest(split.where("split = 'train'"))
     if model is None:
         log.warning("No model was trained: the training rows need both winners and losers")

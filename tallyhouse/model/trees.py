@@ -22,10 +22,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.model.features import CATEGORICAL_INPUTS
-from tallyhouse.operators.distributions import value_counts
+from tallyhouse.model.features import CATEGORICAL_INPUTS, ClassCounts
 from tallyhouse.operators.frames import cached, small_frame
-from tallyhouse.operators.ranking import running_totals
 from tallyhouse.schemas import GOLD_IDS, ddl
 from tallyhouse.session import scratch_folder
 
@@ -55,15 +53,6 @@ class Node:
     left: int = -1
 
 
-def _thresholds(rows: DataFrame, numbers: Sequence[str], bins: int) -> list[list[float]]:
-    """For each number, the values at its exact quantiles, which are the upper ends of all its bins but the last."""
-    counts = value_counts(rows, {name: F.col(name) for name in numbers})
-    below_top = running_totals(counts, "series", "value", "copies").where("running_copies < total_copies")
-    quantile = F.expr(f"running_copies * {bins - 1} DIV total_copies")
-    ends = below_top.groupBy("series", quantile).agg(F.min("value").alias("value")).collect()
-    return [sorted(end.value for end in ends if end.series == name) or [0.0] for name in numbers]
-
-
 def _binned(rows: DataFrame, thresholds: dict[str, list[float]], categories: Sequence[str], seed: int) -> DataFrame:
     """Each row's lot and label, the bin of each number, and the slot that each categorical input sets."""
     bins, slots = [f"bin_{name}" for name in thresholds], [f"slot_{name}" for name in CATEGORICAL_INPUTS]
@@ -233,24 +222,25 @@ def _as_model(
 def grow_forest(
     classifier: RandomForestClassifier,
     rows: DataFrame,
-    numbers: Sequence[str],
+    numbers: dict[str, list[float]],
     categories: Sequence[str],
-    weights: Sequence[float],
+    classes: ClassCounts,
 ) -> RandomForestClassificationModel:
-    """Fit a forest with the classifier's trees, depth, bins and seed, and these weights of losers and winners.
+    """Fit a forest with the classifier's trees, depth, bins and seed, in which the rows' ``classes`` weigh the same.
 
-    The rows have the gold ids, ``won``, the ``numbers`` without nulls, and the array ``categories``. The model's slots
-    are the numbers and then the categories. Draws follow from the ids and counts are whole, so layout doesn't matter.
+    ``numbers`` has each number's thresholds: the upper ends of all its bins but the last. The rows have the gold ids,
+    ``won``, those numbers without nulls, and the array ``categories``. The model's slots are the numbers and then the
+    categories. Draws follow from the ids and counts are whole, so layout doesn't matter.
     """
     spark, bins, seed = rows.sparkSession, classifier.getMaxBins(), classifier.getSeed()
-    thresholds = _thresholds(rows, numbers, bins) if numbers else []
+    thresholds, weights = list(numbers.values()), [classes.total / 2 / n for n in (classes.lost, classes.won)]
     owners = [len(numbers) + CATEGORICAL_INPUTS.index(name.partition("_")[0]) for name in categories]
     input_of = np.array([*range(len(numbers)), *owners])
     width, random = len(input_of), np.random.default_rng(seed)
     trees = [[Node()] for _ in range(classifier.getNumTrees())]
     salts, level = random.integers(2**63, size=len(trees)) | 1, [tree[0] for tree in trees]
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK))
-    binned = _binned(rows, dict(zip(numbers, thresholds, strict=True)), categories, seed).repartition(tasks, "lot")
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(classes.total / ROWS_PER_TASK))
+    binned = _binned(rows, numbers, categories, seed).repartition(tasks, "lot")
     with cached(binned.mapInArrow(_packed, "block binary")) as blocks:
         for _ in range(classifier.getMaxDepth()):
             for node in level:

@@ -42,10 +42,11 @@ def _quantile(level: float) -> Column:
     return lower + (upper - lower) * F.max(place - F.floor(place))
 
 
-def describe(counts: DataFrame) -> DataFrame:
+def describe(counts: DataFrame, **further: Column) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each series that has values.
 
     Spark's own exact ``percentile`` would gather each series in one task; here the sort is distributed.
+    ``further`` aggregates share that sort: they see each value's ``running_copies`` and ``total_copies``.
     """
     weighed = counts.withColumn("mass", F.col("value") * F.col("copies"))
     mean = F.col("total_mass") / F.col("total_copies")
@@ -56,6 +57,7 @@ def describe(counts: DataFrame) -> DataFrame:
         "min": F.min("value"),
         **{name: _quantile(level) for name, level in QUARTILES.items()},
         "max": F.max("value"),
+        **further,
     }
     return running_totals(weighed, "series", "value", "copies", "mass").groupBy("series").agg(*named(measures))
 

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import re
 
 import pytest
 
@@ -178,6 +179,13 @@ def test_hot_seats_are_found_without_computing_the_matches(spark, tmp_path, salt
     assert "_lane" in capsys.readouterr().out
 
 
+def test_sorts_of_candidates_begin_with_the_name_rather_than_the_few_years(spark, data_dir, capsys):
+    lake = Lakehouse(spark, data_dir)
+    filings(lake.results, lake.affidavits.hint("merge"), how="inner").explain()
+    first_keys = re.findall(r"Sort \[(\w+)", capsys.readouterr().out)
+    assert set(first_keys) == {"candidate_name", "result_candidate_name"}
+
+
 def test_the_gold_join_can_respect_the_state_where_one_is_filed(spark, tmp_path):
     data = write_inputs(
         tmp_path,

@@ -10,7 +10,9 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tallyhouse.curate.jobs import gold_candidate_features
-from tallyhouse.model import forest, jobs, store, training, trees
+from tallyhouse.model import features, forest, jobs, store, training, trees
+from tallyhouse.operators import ranking
+from tallyhouse.schemas import GOLD_CANDIDATES
 from tallyhouse.warehouse import Warehouse
 from tests.support import records, sample_folder, tuples
 from tests.test_model import area_under_roc, made_up_gold
@@ -113,3 +115,33 @@ def test_the_levels_read_blocks_that_hold_every_row_once(spark, monkeypatch):
     assert len(blocks) <= spark.sparkContext.defaultParallelism
     lots = trees._on_unpacked(pa.Table.from_batches, blocks.to_batches())["lot"]
     assert len(lots) == len(lots.unique()) == 6000
+
+
+def test_training_sorts_the_numbers_once_and_makes_no_copy_of_gold(spark, warehouse, monkeypatch):
+    sorting, copying = Mock(wraps=ranking._sorted_slices), Mock(wraps=training.materialize)
+    monkeypatch.setattr(ranking, "_sorted_slices", sorting)
+    monkeypatch.setattr(training, "materialize", copying)
+    warehouse.table(GOLD_CANDIDATES).replace(made_up_gold(spark, 700))
+    assert training.train_and_save(warehouse).count() == 140
+    assert sorting.call_count == 1
+    assert [call.args[0].columns for call in copying.call_args_list] == [list(training.HOLDOUT_SCORES.columns)]
+
+
+@pytest.mark.parametrize("size", [9, 1000])
+def test_thresholds_are_the_exact_quantiles_of_the_prepared_numbers(spark, size):
+    number = F.col("id")
+    columns = {
+        "total_liabilities": F.when(number % 3 > 0, number * number),
+        "total_population": F.when(number % 100 < 2, number),
+        "criminal_cases": (number == 3).cast("int"),
+        "literacy_rate": F.when(number % 5 > 0, F.sin(number)).otherwise(float("nan")),
+        "sex_ratio": F.when(number > 0, number).otherwise(1e20),
+    }
+    gold = made_up_gold(spark, size, **columns)
+    scales, classes = features.fit_numbers(gold, steps=31)
+    prepared = features.scaled_matrix(gold, scales, classes).toArrow()
+    assert {scale.column for scale in scales} == {*columns, "total_assets", "electors"}
+    for scale in scales:
+        values, copies = np.unique(prepared[scale.column], return_counts=True)
+        _, firsts = np.unique(copies.cumsum()[:-1] * 31 // size, return_index=True)
+        assert scale.thresholds() == (values[firsts].tolist() or [0.0]), scale.column
